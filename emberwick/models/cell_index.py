@@ -1,0 +1,118 @@
+"""Approximate nearest neighbours through an inverted file (Jegou and others, 2011).
+
+The vectors are clustered into cells, and a vector is compared only with those in its nearest cells.
+How many cells that takes depends on the data, so it is measured: a few hundred vectors are searched
+exactly, and the number of probes is the least that would have found the wanted share of their neighbours.
+"""
+
+import math
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from emberwick.functions.arrays import positions_by_value, to_numpy, unit_rows
+from emberwick.functions.columns import keyed_hash
+from emberwick.models.shards import Shard, Shards, Sums, shard_count
+from emberwick.operators.inference import batch_predict
+from emberwick.operators.neighbors import Blocks, Search, possible_neighbors, ranked_neighbors, tile_side
+from emberwick.operators.skew import spread
+from emberwick.workspace import store
+
+# Every task gets all cell centres, so their number is bounded.
+MAX_CELLS = 2**15
+
+_TRIAL_VECTORS = 400
+_REFINEMENTS = 3
+_ROWS_AT_ONCE = 512
+
+
+def _some(vectors: DataFrame, key: str, count: int, seed: int) -> DataFrame:
+    return vectors.orderBy(keyed_hash(seed, key), key).limit(count)
+
+
+def _home_cells(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    slabs = np.split(vectors, range(_ROWS_AT_ONCE, len(vectors), _ROWS_AT_ONCE))
+    return np.concatenate([(slab @ centres.T).argmax(axis=1) for slab in slabs])
+
+
+def _cell_sums(centres: np.ndarray, _: int, shard: Shard) -> Sums:
+    vectors = unit_rows(shard["vector"])
+    cells = _home_cells(centres, vectors)
+    return (np.stack([np.bincount(cells, axis, len(centres)) for axis in vectors.T], axis=1),)
+
+
+def _fit_centres(corpus: DataFrame, rows: int, seed: int) -> np.ndarray:
+    """Unit-length centres from a few iterations of spherical k-means."""
+    seeds = _some(corpus, "neighbor_id", min(4 * math.isqrt(rows), MAX_CELLS), seed)
+    centres = unit_rows(to_numpy(seeds.toArrow()["vector"]))
+    with Shards(corpus, ["neighbor_id"], ["vector"], shard_count(rows, centres[0].nbytes)) as shards:
+        for _ in range(_REFINEMENTS):
+            (sums,) = shards.total(partial(_cell_sums, centres))
+            centres = unit_rows(sums[sums.any(axis=1)]) if sums.any() else centres
+    return centres
+
+
+def _probes_needed(vectors: DataFrame, filed: DataFrame, centres: np.ndarray, k: int, recall: float, seed: int) -> int:
+    """How many of its nearest cells a vector must visit to find the share ``recall`` of its neighbours."""
+    trial = store(_some(vectors, "id", _TRIAL_VECTORS, seed))
+    true_neighbors = Search(k + 1).run(trial, filed.withColumnRenamed("cell", "home")).filter("id <> neighbor_id")
+
+    def cells_until(trial_vectors: np.ndarray, home: np.ndarray) -> np.ndarray:
+        nearness = trial_vectors @ centres.T
+        return (nearness >= np.take_along_axis(nearness, home[:, None], axis=1)).sum(axis=1)
+
+    visits = batch_predict(true_neighbors.join(trial, "id"), ["vector", "home"], lambda: cells_until, "cells int", [])
+    return math.ceil(visits.agg(F.percentile("cells", recall)).first()[0] or 1)
+
+
+def _itineraries(centres: np.ndarray, probes: int, shelves: int, vectors: np.ndarray) -> pa.Array:
+    """For each vector and shelf, those of the vector's nearest cells that lie on the shelf."""
+    cells = np.argpartition(vectors @ centres.T, -probes, axis=1)[:, -probes:]
+    stops = (np.arange(len(vectors))[:, None] * shelves + cells % shelves).ravel()
+    order = np.argsort(stops)
+    visited, starts = np.unique(stops[order], return_index=True)
+    per_shelf = pa.ListArray.from_arrays(np.append(starts, len(order)), cells.ravel()[order].astype(np.int32))
+    return pa.ListArray.from_arrays(np.searchsorted(visited, np.arange(len(vectors) + 1) * shelves), per_shelf)
+
+
+def _probed_cells(queries: pa.Table, corpus: pa.Table) -> Blocks:
+    probes = queries["probes"].combine_chunks()
+    asker = probes.value_parent_indices().to_numpy()
+    members = dict(positions_by_value(corpus["cell"].to_numpy()))
+    for cell, entries in positions_by_value(probes.flatten().to_numpy()):
+        if cell in members:
+            yield asker[entries], members[cell]
+
+
+def approximate_neighbors(vectors: DataFrame, k: int = 10, recall: float = 0.88, seed: int = 42) -> DataFrame:
+    """Up to ``k`` near neighbours of every vector, with true cosines, in the form of ``most_similar``.
+
+    About the share ``recall`` of the true neighbours is found. Small cells are grouped on shelves, so
+    that a vector is shuffled once per shelf and not once per cell; a crowded shelf is tiled.
+    """
+    search = Search(k + 1)
+    corpus = possible_neighbors(vectors, search.k)
+    rows = corpus.count()
+    if rows <= _TRIAL_VECTORS:
+        return ranked_neighbors(search.run(vectors, corpus).filter("id <> neighbor_id"), k)
+
+    centres = _fit_centres(corpus, rows, seed)
+    home_cells = partial(_home_cells, centres)
+    filed = store(batch_predict(spread(corpus), ["vector"], lambda: home_cells, "cell int", corpus.columns, _ROWS_AT_ONCE))
+    side = tile_side(vectors, rows * rows)
+    shelves = math.ceil(rows / side)
+    plan_visits = partial(_itineraries, centres, _probes_needed(vectors, filed, centres, k, recall, seed + 1), shelves)
+    planned = store(
+        batch_predict(vectors, ["vector"], lambda: plan_visits, "visits array<array<int>>", vectors.columns, _ROWS_AT_ONCE)
+    )
+    queries = planned.select("id", "vector", F.explode("visits").alias("probes"))
+    matches = search.in_tiles(
+        queries.withColumn("shelf", F.col("probes")[0] % shelves),
+        filed.withColumn("shelf", F.col("cell") % shelves),
+        2 * side,
+        _probed_cells,
+    )
+    return ranked_neighbors(matches.filter("id <> neighbor_id"), k)

@@ -1,0 +1,154 @@
+"""Training rows held on the executors as NumPy arrays, for fits that pass over them many times."""
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from emberwick.functions.arrays import pack, to_numpy, unpack
+from emberwick.functions.columns import keyed_hash, named
+from emberwick.workspace import store
+
+Shard = dict[str, np.ndarray]
+Sums = tuple[np.ndarray, ...]
+
+SHARD_BYTES = 64 * 2**20
+
+_PACKED = "shard int, arrays binary"
+_SHUFFLE_SEED = 7919
+# No task, and not this process either, ever adds up more partial sums than this.
+_FAN_IN = 64
+# Pending changes are replayed on every pass until there are this many; then they are written out.
+_MAX_PENDING = 10
+
+
+def shard_count(rows: int, row_bytes: int) -> int:
+    """How many shards to cut. It depends on the data alone, so a fit is the same on any cluster.
+
+    Number and size of the shards grow alike, until a shard reaches ``SHARD_BYTES``.
+    """
+    balanced = 2 ** int(math.log(max(rows / 256, 1), 4))
+    return max(balanced, math.ceil(rows * row_bytes / SHARD_BYTES))
+
+
+def _packed_row(number: int, arrays) -> pa.RecordBatch:
+    return pa.record_batch({"shard": pa.array([number], pa.int32()), "arrays": [pack(arrays)]})
+
+
+def _arrays(table: pa.Table, columns: Sequence[str]) -> Shard:
+    return {name: to_numpy(table[name]) for name in columns}
+
+
+def _added(partials: pa.Table) -> Sums:
+    """Add in shard order, so that floating-point sums do not depend on which task finished first."""
+    parts = map(unpack, partials.sort_by("shard")["arrays"])
+    return reduce(lambda total, part: tuple(a + b for a, b in zip(total, part, strict=True)), parts)
+
+
+def _add_group(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
+    return pa.Table.from_batches([_packed_row(key[0].as_py(), _added(partials))])
+
+
+class Shards:
+    """A cached table with one row per shard, each a random share of the input as arrays.
+
+    Rows are assigned and ordered by a hash of ``key``, so a shard that is lost with its executor is
+    rebuilt identically. Use it in a ``with`` block, which releases the cache.
+    """
+
+    def __init__(self, df: DataFrame, key: Sequence[str], columns: Sequence[str], count: int):
+        def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if filled := list(batches):
+                table = pa.Table.from_batches(filled)
+                yield _packed_row(table["_shard"][0].as_py(), _arrays(table, columns))
+
+        draw = keyed_hash(_SHUFFLE_SEED, *map(named, key))
+        self.count = count
+        self._pending: list[Callable[[Shard], Shard]] = []
+        self._table = (
+            df.select(*map(named, columns), draw.alias("_draw"), F.pmod(draw, count).cast("int").alias("_shard"))
+            .repartitionById(count, "_shard")
+            .sortWithinPartitions("_draw")
+            .mapInArrow(pack_partition, _PACKED)
+            .persist()
+        )
+
+    def __enter__(self) -> "Shards":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._table.unpersist()
+
+    def flat_map(self, emit: Callable[[int, Shard], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+        """The rows that ``emit(shard number, shard)`` makes of all shards."""
+        pending = tuple(self._pending)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number, arrays in zip(batch["shard"].to_pylist(), batch["arrays"], strict=True):
+                    shard = unpack(arrays)
+                    for change in pending:
+                        shard |= change(shard)
+                    yield from emit(number, shard)
+
+        return self._table.mapInArrow(run, schema)
+
+    def total(self, measure: Callable[[int, Shard], Sums]) -> Sums:
+        """The element-wise sum of ``measure(shard number, shard)`` over all shards, added as a tree."""
+        partials = self.flat_map(lambda number, shard: [_packed_row(number, measure(number, shard))], _PACKED)
+        remaining = self.count
+        while remaining > _FAN_IN:
+            remaining = math.ceil(remaining / _FAN_IN)
+            grouped = partials.withColumn("group", F.col("shard") % remaining).groupBy("group")
+            partials = grouped.applyInArrow(_add_group, _PACKED)
+        return _added(pa.Table.from_pylist([row.asDict() for row in partials.collect()]))
+
+    def update(self, change: Callable[[Shard], Shard]) -> None:
+        """From now on, every shard has the arrays that ``change`` returns for it."""
+        self._pending.append(change)
+        if len(self._pending) == _MAX_PENDING:
+            changed = store(self.flat_map(lambda number, shard: [_packed_row(number, shard)], _PACKED))
+            self._table.unpersist()
+            self._table, self._pending = changed.persist(), []
+
+
+class Tally:
+    """A table of counts whose size has a known, small bound, with the interface of :class:`Shards`.
+
+    When the distinct inputs of a model are few, their counts carry all that a fit needs to know.
+    Spark then counts once, and the steps of the fit need no further passes over the data.
+    """
+
+    MAX_ROWS = 2**16
+
+    def __init__(self, counts: DataFrame, key: Sequence[str], columns: Sequence[str]):
+        table = counts.orderBy(*key).limit(self.MAX_ROWS + 1).toArrow()
+        if table.num_rows > self.MAX_ROWS:
+            raise ValueError(f"a tally holds at most {self.MAX_ROWS} rows")
+        self._shard = _arrays(table, columns)
+
+    def __enter__(self) -> "Tally":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._shard = {}
+
+    def total(self, measure: Callable[[int, Shard], Sums]) -> Sums:
+        """What ``measure`` makes of the counts."""
+        return measure(0, self._shard)
+
+    def update(self, change: Callable[[Shard], Shard]) -> None:
+        """Replace the arrays that ``change`` returns."""
+        self._shard |= change(self._shard)
+
+
+def open_counts(counts: DataFrame, key: str, most_rows: int, row_bytes: int) -> Shards | Tally:
+    """Grouped counts as a tally if ``most_rows``, a bound on their number, proves them few; else as shards."""
+    if most_rows <= Tally.MAX_ROWS:
+        return Tally(counts, [key], counts.columns)
+    counts = store(counts)
+    return Shards(counts, [key], counts.columns, shard_count(counts.count(), row_bytes))
