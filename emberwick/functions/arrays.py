@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -50,6 +51,11 @@ def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield int(values[positions[0]]), positions
 
 
+def positions_in(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted integer stands among the known ones, or -1."""
+    return pc.index_in(wanted, pa.array(known, pa.int64())).fill_null(-1).to_numpy()
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * values)

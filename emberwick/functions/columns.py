@@ -20,6 +20,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True when at least one condition holds."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
     return F.abs(value.cast("double")) < float("inf")
@@ -53,6 +58,11 @@ def constant(values: Sequence | Mapping, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
+def entry_at(values: Sequence, position: Column) -> Column:
+    """The entry of a short list at a position from 0, or null."""
+    return F.get(F.lit(list(values)), position)
+
+
 def mapped(value: Column, mapping: Mapping) -> Column:
     """What ``mapping`` holds for ``value``, or null. Meant for a handful of entries."""
     return F.coalesce(*[F.when(value == old, new) for old, new in mapping.items()], F.lit(None))

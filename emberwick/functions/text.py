@@ -22,8 +22,27 @@ def strip(text: Column) -> Column:
 
 
 def terms(text: Column) -> Column:
-    """The terms of the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)
+    """The terms of the lower-cased text, in order. A null text has none."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM_PATTERN), 0)
+
+
+def term_hashes(tokens: Column) -> Column:
+    """Each term as its 64-bit hash, which stands for it in tasks without a join to the vocabulary."""
+    return F.transform(tokens, lambda term: F.xxhash64(term))
+
+
+def run_lengths(sorted_terms: Column) -> Column:
+    """Each distinct ``term`` of a sorted array column with its ``occurrences``."""
+
+    def edges(step: int) -> Column:
+        marks = F.transform(sorted_terms, lambda term, i: F.when(~term.eqNullSafe(F.get(sorted_terms, i + step)), i))
+        return F.array_compact(marks)
+
+    return F.zip_with(
+        edges(-1),
+        edges(1),
+        lambda first, last: F.struct(F.get(sorted_terms, first).alias("term"), (last - first + 1).alias("occurrences")),
+    )
 
 
 def chunks(text: Column, max_chars: int) -> Column:

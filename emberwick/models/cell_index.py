@@ -6,6 +6,7 @@ exactly, and the number of probes is the least that would have found the wanted
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -14,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberwick.functions.arrays import positions_by_value, to_numpy, unit_rows
-from emberwick.functions.columns import keyed_hash
+from emberwick.functions.columns import keyed_uniform
 from emberwick.models.shards import Shard, Shards, Sums, shard_count
 from emberwick.operators.inference import batch_predict
 from emberwick.operators.neighbors import Blocks, Search, possible_neighbors, ranked_neighbors, tile_side
-from emberwick.operators.skew import spread
+from emberwick.operators.skew import TILE, spread, tile
 from emberwick.workspace import store
 
 # Every task gets all cell centres, so their number is bounded.
@@ -29,8 +30,10 @@ _REFINEMENTS = 3
 _ROWS_AT_ONCE = 512
 
 
-def _some(vectors: DataFrame, key: str, count: int, seed: int) -> DataFrame:
-    return vectors.orderBy(keyed_hash(seed, key), key).limit(count)
+def _some(corpus: DataFrame, rows: int, count: int, seed: int) -> DataFrame:
+    """A seeded choice of ``count`` of the rows. The filter keeps the rows that meet in one task few."""
+    draw = keyed_uniform(seed, "neighbor_id")
+    return corpus.filter(draw < 2 * count / rows).orderBy(draw, "neighbor_id").limit(count)
 
 
 def _home_cells(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -46,7 +49,7 @@ def _cell_sums(centres: np.ndarray, _: int, shard: Shard) -> Sums:
 
 def _fit_centres(corpus: DataFrame, rows: int, seed: int) -> np.ndarray:
     """Unit-length centres from a few iterations of spherical k-means."""
-    seeds = _some(corpus, "neighbor_id", min(4 * math.isqrt(rows), MAX_CELLS), seed)
+    seeds = _some(corpus, rows, min(4 * math.isqrt(rows), MAX_CELLS), seed)
     centres = unit_rows(to_numpy(seeds.toArrow()["vector"]))
     with Shards(corpus, ["neighbor_id"], ["vector"], shard_count(rows, centres[0].nbytes)) as shards:
         for _ in range(_REFINEMENTS):
@@ -55,9 +58,8 @@ def _fit_centres(corpus: DataFrame, rows: int, seed: int) -> np.ndarray:
     return centres
 
 
-def _probes_needed(vectors: DataFrame, filed: DataFrame, centres: np.ndarray, k: int, recall: float, seed: int) -> int:
+def _probes_needed(trial: DataFrame, filed: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
     """How many of its nearest cells a vector must visit to find the share ``recall`` of its neighbours."""
-    trial = store(_some(vectors, "id", _TRIAL_VECTORS, seed))
     true_neighbors = Search(k + 1).run(trial, filed.withColumnRenamed("cell", "home")).filter("id <> neighbor_id")
 
     def cells_until(trial_vectors: np.ndarray, home: np.ndarray) -> np.ndarray:
@@ -87,6 +89,10 @@ def _probed_cells(queries: pa.Table, corpus: pa.Table) -> Blocks:
             yield asker[entries], members[cell]
 
 
+def _annotated(vectors: DataFrame, annotate: Callable, schema: str) -> DataFrame:
+    return store(batch_predict(vectors, ["vector"], lambda: annotate, schema, vectors.columns, _ROWS_AT_ONCE))
+
+
 def approximate_neighbors(vectors: DataFrame, k: int = 10, recall: float = 0.88, seed: int = 42) -> DataFrame:
     """Up to ``k`` near neighbours of every vector, with true cosines, in the form of ``most_similar``.
 
@@ -99,20 +105,15 @@ def approximate_neighbors(vectors: DataFrame, k: int = 10, recall: float = 0.88,
     if rows <= _TRIAL_VECTORS:
         return ranked_neighbors(search.run(vectors, corpus).filter("id <> neighbor_id"), k)
 
-    centres = _fit_centres(corpus, rows, seed)
-    home_cells = partial(_home_cells, centres)
-    filed = store(batch_predict(spread(corpus), ["vector"], lambda: home_cells, "cell int", corpus.columns, _ROWS_AT_ONCE))
-    side = tile_side(vectors, rows * rows)
-    shelves = math.ceil(rows / side)
-    plan_visits = partial(_itineraries, centres, _probes_needed(vectors, filed, centres, k, recall, seed + 1), shelves)
-    planned = store(
-        batch_predict(vectors, ["vector"], lambda: plan_visits, "visits array<array<int>>", vectors.columns, _ROWS_AT_ONCE)
-    )
-    queries = planned.select("id", "vector", F.explode("visits").alias("probes"))
-    matches = search.in_tiles(
-        queries.withColumn("shelf", F.col("probes")[0] % shelves),
-        filed.withColumn("shelf", F.col("cell") % shelves),
-        2 * side,
-        _probed_cells,
+    centres, side = _fit_centres(corpus, rows, seed), tile_side(vectors, rows * rows)
+    filed = _annotated(spread(corpus), partial(_home_cells, centres), "cell int")
+    trial = store(_some(corpus, rows, _TRIAL_VECTORS, seed + 1)).withColumnRenamed("neighbor_id", "id")
+    probes, shelves = _probes_needed(trial, filed, centres, k, recall), math.ceil(rows / side)
+    queries = (
+        _annotated(vectors, partial(_itineraries, centres, probes, shelves), "visits array<array<int>>")
+        .select("id", "vector", F.explode("visits").alias("probes"))
+        .withColumn("shelf", F.col("probes")[0] % shelves)
     )
+    tiled = tile(queries, filed.withColumn("shelf", F.col("cell") % shelves), ["shelf"], 2 * side)
+    matches = search.in_tiles(*tiled, ["shelf", *TILE], _probed_cells)
     return ranked_neighbors(matches.filter("id <> neighbor_id"), k)

@@ -117,22 +117,6 @@ def binomial_glm(df: DataFrame, terms: Terms, label: str) -> Logit:
         design.unpersist()
 
 
-def logistic_estimator(rows: int, features: str, label: str, inverse_penalty: float = 1.0) -> LogisticRegression:
-    """An estimator that minimises ``inverse_penalty`` times the summed log loss plus half the squared weights.
-
-    Features are penalised in their own units and the intercept is free. MLlib averages the loss, so
-    the penalty is divided by the number of training ``rows``.
-    """
-    return LogisticRegression(
-        featuresCol=features,
-        labelCol=label,
-        regParam=1 / (inverse_penalty * rows),
-        standardization=False,
-        maxIter=1000,
-        tol=1e-9,
-    )
-
-
 @dataclass(frozen=True)
 class SoftmaxModel:
     """A penalised logistic regression over an array of features. Without a fit, all classes are equally likely."""
@@ -150,11 +134,25 @@ class SoftmaxModel:
 
 
 def logistic_regression(
-    df: DataFrame, features: str, label: str, classes: int = 2, inverse_penalty: float = 1.0
+    df: DataFrame,
+    features: str,
+    label: str,
+    classes: int = 2,
+    inverse_penalty: float = 1.0,
+    standardize: bool = False,
+    tolerance: float = 1e-4,
 ) -> SoftmaxModel:
-    """Fit labels from 0 to ``classes - 1`` by cross-entropy with an L2 penalty, on an array column."""
+    """Fit labels from 0 to ``classes - 1`` on an array column.
+
+    Minimises ``inverse_penalty`` times the summed cross-entropy plus half the squared weights, with a
+    free intercept. Weights are penalised in the features' own units unless ``standardize`` is set.
+    """
     rows = df.count()
     if not rows:
         return SoftmaxModel(features, classes, None)
-    examples = df.select(array_to_vector(named(features)).alias("_vector"), named(label).alias("_label"))
-    return SoftmaxModel(features, classes, logistic_estimator(rows, "_vector", "_label", inverse_penalty).fit(examples))
+    # MLlib averages the loss, hence the division by the rows.
+    estimator = LogisticRegression(
+        featuresCol="_vector", regParam=1 / (inverse_penalty * rows), standardization=standardize, tol=tolerance
+    )
+    examples = df.select(array_to_vector(named(features)).alias("_vector"), named(label).alias("label"))
+    return SoftmaxModel(features, classes, estimator.fit(examples))

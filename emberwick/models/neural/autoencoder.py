@@ -116,7 +116,7 @@ def vae_fit(
     hidden: int = 400,
     latent: int = 2,
     optimizer: Optimizer = Adam(0.001),
-    schedule: Schedule = Schedule(epochs=10, batch_size=32, patience=None),
+    schedule: Schedule = Schedule(epochs=10, batch_size=64, patience=None),
 ) -> Autoencoder:
     """Train on all rows of an array column of ``width`` values, minimising reconstruction plus KL loss."""
     examples = df.select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emberwick.functions.arrays import pack, to_numpy, unpack
 from emberwick.functions.columns import keyed_hash, named
-from emberwick.workspace import store
+from emberwick.workspace import RollingTable, store
 
 Shard = dict[str, np.ndarray]
 Sums = tuple[np.ndarray, ...]
@@ -21,12 +21,12 @@ SHARD_BYTES = 64 * 2**20
 _PACKED = "shard int, arrays binary"
 _SHUFFLE_SEED = 7919
 # No task, and not this process either, ever adds up more partial sums than this.
-_FAN_IN = 64
+_FAN_IN = 16
 # Pending changes are replayed on every pass until there are this many; then they are written out.
 _MAX_PENDING = 10
 
 
-def shard_count(rows: int, row_bytes: int) -> int:
+def shard_count(rows: int, row_bytes: float) -> int:
     """How many shards to cut. It depends on the data alone, so a fit is the same on any cluster.
 
     Number and size of the shards grow alike, until a shard reaches ``SHARD_BYTES``.
@@ -39,8 +39,8 @@ def _packed_row(number: int, arrays) -> pa.RecordBatch:
     return pa.record_batch({"shard": pa.array([number], pa.int32()), "arrays": [pack(arrays)]})
 
 
-def _arrays(table: pa.Table, columns: Sequence[str]) -> Shard:
-    return {name: to_numpy(table[name]) for name in columns}
+def _arrays(table: pa.Table) -> Shard:
+    return {name: to_numpy(table[name]) for name in table.column_names}
 
 
 def _added(partials: pa.Table) -> Sums:
@@ -57,18 +57,27 @@ class Shards:
     """A cached table with one row per shard, each a random share of the input as arrays.
 
     Rows are assigned and ordered by a hash of ``key``, so a shard that is lost with its executor is
-    rebuilt identically. Use it in a ``with`` block, which releases the cache.
+    rebuilt identically. A shard has an array per column, or whatever ``prepare`` makes of those columns.
+    Use it in a ``with`` block, which releases the cache.
     """
 
-    def __init__(self, df: DataFrame, key: Sequence[str], columns: Sequence[str], count: int):
+    def __init__(
+        self,
+        df: DataFrame,
+        key: Sequence[str],
+        columns: Sequence[str],
+        count: int,
+        prepare: Callable[[pa.Table], Shard] = _arrays,
+    ):
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if filled := list(batches):
                 table = pa.Table.from_batches(filled)
-                yield _packed_row(table["_shard"][0].as_py(), _arrays(table, columns))
+                yield _packed_row(table["_shard"][0].as_py(), prepare(table.select(columns)))
 
         draw = keyed_hash(_SHUFFLE_SEED, *map(named, key))
         self.count = count
         self._pending: list[Callable[[Shard], Shard]] = []
+        self._written = RollingTable()
         self._table = (
             df.select(*map(named, columns), draw.alias("_draw"), F.pmod(draw, count).cast("int").alias("_shard"))
             .repartitionById(count, "_shard")
@@ -111,7 +120,7 @@ class Shards:
         """From now on, every shard has the arrays that ``change`` returns for it."""
         self._pending.append(change)
         if len(self._pending) == _MAX_PENDING:
-            changed = store(self.flat_map(lambda number, shard: [_packed_row(number, shard)], _PACKED))
+            changed = self._written.store(self.flat_map(lambda number, shard: [_packed_row(number, shard)], _PACKED))
             self._table.unpersist()
             self._table, self._pending = changed.persist(), []
 
@@ -125,11 +134,11 @@ class Tally:
 
     MAX_ROWS = 2**16
 
-    def __init__(self, counts: DataFrame, key: Sequence[str], columns: Sequence[str]):
-        table = counts.orderBy(*key).limit(self.MAX_ROWS + 1).toArrow()
+    def __init__(self, counts: DataFrame, key: str):
+        table = counts.orderBy(key).limit(self.MAX_ROWS + 1).toArrow()
         if table.num_rows > self.MAX_ROWS:
             raise ValueError(f"a tally holds at most {self.MAX_ROWS} rows")
-        self._shard = _arrays(table, columns)
+        self._shard = _arrays(table)
 
     def __enter__(self) -> "Tally":
         return self
@@ -149,6 +158,6 @@ class Tally:
 def open_counts(counts: DataFrame, key: str, most_rows: int, row_bytes: int) -> Shards | Tally:
     """Grouped counts as a tally if ``most_rows``, a bound on their number, proves them few; else as shards."""
     if most_rows <= Tally.MAX_ROWS:
-        return Tally(counts, [key], counts.columns)
+        return Tally(counts, key)
     counts = store(counts)
     return Shards(counts, [key], counts.columns, shard_count(counts.count(), row_bytes))

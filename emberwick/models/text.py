@@ -1,102 +1,56 @@
-"""Text classifiers on term counts, as MLlib pipelines."""
+"""Text classifiers: spam verdicts and topics."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberwick.functions.columns import named
+from emberwick.functions.columns import entry_at, named
 from emberwick.functions.text import terms
-from emberwick.models.linear import logistic_estimator
+from emberwick.models.term_regression import TermRegression
 from emberwick.operators.metrics import decide_labels
-from emberwick.workspace import store
-
-# Every task gets the model's weights, so their number is bounded.
-MAX_WEIGHTS = 2**22
 
 VERDICTS = ["NOT SPAM", "SPAM"]
 
 
-def _terms_of(text: str) -> Column:
-    return terms(F.coalesce(named(text), F.lit(""))).alias("_terms")
-
-
-def _examples(df: DataFrame, text: str, label: str) -> DataFrame:
-    return df.select(_terms_of(text), named(label).cast("double").alias("_label"))
-
-
-def _blank_examples(df: DataFrame, classes: int) -> DataFrame:
-    """One empty text per class."""
-    return _examples(df.sparkSession.range(classes, numPartitions=1).withColumn("text", F.lit("")), "text", "id")
+def spam_verdicts(model: TermRegression, df: DataFrame, text: str) -> DataFrame:
+    """Add the ``probability`` of spam, and the ``verdict`` 'SPAM' above a half, else 'NOT SPAM'."""
+    return decide_labels(model.transform(df, text), "probability", "verdict", names=VERDICTS)
 
 
 @dataclass(frozen=True)
-class TextClassifier:
-    """A fitted vocabulary and classifier. Scoring is stateless, so it works on streams too."""
+class TopicClassifier:
+    """A fitted :func:`topic_classifier`."""
 
     fitted: PipelineModel
+    names: Sequence[str]
 
     def transform(self, df: DataFrame, text: str) -> DataFrame:
-        """Add ``probabilities``, the chance of each class. A null text counts as empty."""
-        scored = self.fitted.transform(df.select("*", _terms_of(text)))
-        return scored.select(*map(named, df.columns), vector_to_array("probability").alias("probabilities"))
-
-    def save(self, path: str) -> None:
-        """Store the vocabulary and the weights in a new folder."""
-        self.fitted.save(path)
+        """Add the likeliest class as ``predicted``, its ``topic_name``, and its probability as ``confidence``."""
+        scored = self.fitted.transform(df.withColumn("_terms", terms(named(text))))
+        predicted = F.col("prediction").cast("int")
+        return scored.select(
+            *map(named, df.columns),
+            predicted.alias("predicted"),
+            entry_at(self.names, predicted).alias("topic_name"),
+            F.array_max(vector_to_array("probability")).alias("confidence"),
+        )
 
-    @classmethod
-    def load(cls, path: str) -> "TextClassifier":
-        """The classifier stored by :meth:`save`."""
-        return cls(PipelineModel.load(path))
 
-
-def spam_classifier(df: DataFrame, text: str, label: str, max_weights: int = MAX_WEIGHTS) -> TextClassifier:
-    """A logistic regression of a 0/1 label on unscaled term counts, with an L2 penalty.
-
-    Each training term gets its own weight, and unseen terms are ignored. Should the terms come near
-    ``max_weights``, none is dropped: they are hashed into that many weights instead.
-    """
-    examples = store(_examples(df, text, label))
-    rows = examples.count()
-    if not rows:
-        examples, rows = _blank_examples(df, 2), 2
-    estimate = examples.select(F.explode("_terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
-    # The estimate is good to about 5%, so half the limit leaves ample room.
-    if 0 < estimate <= max_weights / 2:
-        counter = CountVectorizer(inputCol="_terms", outputCol="_counts", vocabSize=max_weights)
-    else:
-        counter = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=max_weights if estimate else 1)
-    regression = logistic_estimator(rows, "_counts", "_label").setFamily("binomial")
-    return TextClassifier(Pipeline(stages=[counter, regression]).fit(examples))
-
-
-def spam_verdicts(classifier: TextClassifier, df: DataFrame, text: str) -> DataFrame:
-    """Add the ``probability`` of spam, and the ``verdict`` 'SPAM' above a half, else 'NOT SPAM'."""
-    scored = classifier.transform(df, text).withColumn("probability", F.col("probabilities")[1])
-    return decide_labels(scored.drop("probabilities"), "probability", "verdict", names=VERDICTS)
-
-
-def topic_classifier(df: DataFrame, text: str, label: str, classes: int, slots: int = 2**18) -> TextClassifier:
-    """Multinomial naive Bayes on hashed term counts, for labels from 0 to ``classes - 1``.
+def topic_classifier(df: DataFrame, text: str, label: str, names: Sequence[str], slots: int = 2**16) -> TopicClassifier:
+    """Multinomial naive Bayes on which hashed terms occur, for labels that are positions in ``names``.
 
     It takes one pass, has a fixed size, and adds only whole numbers, so every run gives the same model.
     An empty example per class keeps a class that the data lacks in its place.
     """
-    counter = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=slots)
-    bayes = NaiveBayes(featuresCol="_counts", labelCol="_label", smoothing=0.01)
-    examples = _examples(df, text, label).union(_blank_examples(df, classes))
-    return TextClassifier(Pipeline(stages=[counter, bayes]).fit(examples))
-
-
-def named_topics(classifier: TextClassifier, df: DataFrame, text: str, names: Sequence[str]) -> DataFrame:
-    """Add the likeliest class as ``predicted``, its ``topic_name``, and its probability as ``confidence``."""
-    scored = decide_labels(classifier.transform(df, text), "probabilities")
-    return scored.withColumns(
-        {"topic_name": F.lit(list(names))[F.col("predicted")], "confidence": F.array_max("probabilities")}
-    ).drop("probabilities")
+    blanks = df.sparkSession.range(len(names), numPartitions=1).select(F.lit(""), "id")
+    examples = df.select(named(text), named(label)).union(blanks)
+    counter = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=slots, binary=True)
+    bayes = NaiveBayes(featuresCol="_counts", labelCol="_label")
+    prepared = examples.select(terms(named(text)).alias("_terms"), named(label).cast("double").alias("_label"))
+    return TopicClassifier(Pipeline(stages=[counter, bayes]).fit(prepared), names)

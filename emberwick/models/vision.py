@@ -30,7 +30,7 @@ def image_classifier(
     labelled = subset_classes(images, "class_name", classes)
     features = store(backbone_features(labelled, load_backbone, ["image_id", "class_name", "class_id"], steps))
     examples = sample_exact(features, "image_id", train_share, seed)
-    head = logistic_regression(train_rows(examples), "features", "class_id", len(classes))
+    head = logistic_regression(train_rows(examples), "features", "class_id", len(classes), standardize=True)
     return decide_labels(head.transform(examples), "probabilities", names=classes).select(
         "image_id",
         "split",

@@ -85,6 +85,10 @@ def duplicate_rows(df: DataFrame, subset: Sequence[str], order_by: Sequence[str]
     ranking = [*order_by, *[name for name in df.columns if name not in (*subset, *order_by)]]
     marked = df.withColumn("_fingerprint", F.xxhash64(*map(named, subset)))
     repeated = store(marked.groupBy("_fingerprint").count().filter("count > 1").drop("count"))
+    layout = [named(name) for name in (*subset, "occurrence", *ranking)]
+    if repeated.isEmpty():
+        return df.limit(0).withColumn("occurrence", F.lit(2).cast("bigint")).select(*layout)
+
     variants = store(
         marked.join(repeated, "_fingerprint", "left_semi")
         .groupBy(*map(named, df.columns))
@@ -92,7 +96,6 @@ def duplicate_rows(df: DataFrame, subset: Sequence[str], order_by: Sequence[str]
     )
     order = [named(name).asc_nulls_last() for name in ranking or subset]
     numbered = with_running_totals(variants, subset, order, rows=F.col("_copies"))
-    last = F.col("running_rows")
+    last, cores = F.col("running_rows"), df.sparkSession.sparkContext.defaultParallelism
     runs = split_runs(numbered, F.greatest(last - F.col("_copies") + 1, F.lit(2)), last)
-    repeats = expand_runs(runs.repartition(*map(named, subset), "run_first"), "occurrence")
-    return repeats.select(*map(named, [*subset, "occurrence", *ranking]))
+    return expand_runs(runs.repartition(cores, *map(named, subset), "run_first"), "occurrence").select(*layout)

@@ -1,35 +1,41 @@
 """How numbers are distributed: summaries, quantiles, correlations, histograms and densities."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberwick.functions.columns import constant, finite, is_finite, named
+from emberwick.functions.columns import any_of, finite, is_finite, named
 from emberwick.operators.cleaning import melt
 from emberwick.operators.ordering import with_running_totals
-from emberwick.workspace import store
+from emberwick.workspace import small_table, store
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
+_BUCKETS_PER_LOG_UNIT = 256
 # Beyond this many bandwidths the normal density is zero in double precision.
 _KERNEL_REACH = 39
 # Values this close, in parts of a bandwidth, are merged. That changes no density by over 0.3%.
 _KERNEL_BINS = 256
 
 
-def ranked_values(values: DataFrame, by: str) -> DataFrame:
-    """Each distinct ``value`` of each group with its ``rows``, and running and total counts of both.
-
-    Equal values are counted before anything is sorted, and the sort is spread over tasks, whereas the
-    built-in exact ``percentile`` keeps all distinct values of a group in one task's memory.
-    """
-    counts = values.groupBy(named(by), "value").agg(F.count("*").alias("rows"))
+def _ranked(counts: DataFrame, by: str) -> DataFrame:
     return with_running_totals(counts, [by], ["value"], rows=F.col("rows"), values=F.lit(1))
 
 
+def _value_counts(values: DataFrame, by: str) -> DataFrame:
+    return values.groupBy(named(by), "value").agg(F.count("*").alias("rows"))
+
+
+def ranked_values(values: DataFrame, by: str) -> DataFrame:
+    """Each distinct ``value`` of each group with its ``rows``, and running and total counts of both."""
+    return _ranked(_value_counts(values, by), by)
+
+
 def finite_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The finite values of these columns in long form: ``column_name`` and ``value``."""
     numbers = df.select(*[named(name).cast("double").alias(name) for name in columns])
@@ -45,21 +51,48 @@ def _quantile(q: float) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
+def _holds_a_quartile(by: str) -> Column:
+    """For a table of buckets, whether a bucket holds a value next to a quartile's position."""
+    group = Window.partitionBy(named(by))
+    end, total = F.sum("rows").over(group.orderBy("bucket")), F.sum("rows").over(group)
+    return any_of((q * (total - 1)).between(end - F.col("rows") - 1, end) for q in QUARTILES.values())
+
+
 def _group_summaries(values: DataFrame, by: str) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of ``value`` per non-null group."""
-    moments = values.groupBy(named(by)).agg(
-        F.count("*").alias("value_count"), F.avg("value").alias("mean_value"), F.stddev_samp("value").alias("std_dev")
-    )
-    order_statistics = (
-        ranked_values(values, by)
-        .groupBy(named(by))
+    """Count, mean, sample deviation, extremes and exact quartiles of ``value`` per non-null group.
+
+    The built-in exact ``percentile`` keeps a group's distinct values in one task. Here a first scan sums
+    up logarithmic buckets, of which the range of doubles allows 363,000 per group. A second scan opens
+    only the buckets that hold a quartile, and their values are ranked across tasks.
+    """
+    value, rows = F.col("value"), F.col("rows")
+    bucketed = values.withColumn("bucket", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT))
+    group = Window.partitionBy(named(by))
+    buckets = store(
+        bucketed.groupBy(named(by), "bucket")
         .agg(
-            F.min("value").alias("min_value"),
-            *[_quantile(q).alias(name) for name, q in QUARTILES.items()],
-            F.max("value").alias("max_value"),
+            F.count("*").alias("rows"),
+            F.avg(value).alias("mean"),
+            F.var_pop(value).alias("variance"),
+            F.min(value).alias("value"),
+            F.max(value).alias("top"),
         )
+        .withColumn("group_mean", F.sum(rows * F.col("mean")).over(group) / F.sum(rows).over(group))
+        .withColumn("is_open", _holds_a_quartile(by))
+    )
+    opened = _value_counts(bucketed.join(buckets.filter("is_open"), [by, "bucket"], "left_semi"), by)
+    ranked = _ranked(opened.union(buckets.filter("NOT is_open").select(named(by), value, rows)), by)
+    quartiles = ranked.groupBy(named(by)).agg(*[_quantile(q).alias(name) for name, q in QUARTILES.items()])
+
+    squares = F.sum(rows * (F.col("variance") + F.pow(F.col("mean") - F.col("group_mean"), 2)))
+    moments = buckets.groupBy(named(by)).agg(
+        F.sum(rows).alias("value_count"),
+        F.max("group_mean").alias("mean_value"),
+        F.sqrt(F.try_divide(squares, F.sum(rows) - 1)).alias("std_dev"),
+        F.min(value).alias("min_value"),
+        F.max("top").alias("max_value"),
     )
-    return moments.join(order_statistics, by)
+    return moments.join(quartiles, by).select(*map(named, moments.columns[:-1]), *QUARTILES, "max_value")
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -86,30 +119,43 @@ def approximate_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int =
     return df.agg(F.array(*map(summary, columns)).alias("summaries")).select(F.inline("summaries"))
 
 
+def _summed_products(numbers: DataFrame) -> np.ndarray:
+    """The sum over all rows of x times its transpose, where x is a 1 followed by the row's values.
+
+    Values are taken relative to one of the rows, which keeps the sums small and a constant column at
+    exactly 0. A null becomes NaN, which carries through every sum that it enters. One matrix product
+    per batch is many times faster than an aggregate expression per pair.
+    """
+    width = len(numbers.columns) + 1
+    origin = np.array(numbers.first() or 0, dtype=float)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((width, width))
+        for batch in batches:
+            x = np.insert(batch.to_tensor(null_to_nan=True).to_numpy() - origin, 0, 1, axis=1)
+            sums += x.T @ x
+        yield pa.record_batch({"cell": np.arange(sums.size), "product": sums.ravel()})
+
+    cells = numbers.mapInArrow(multiply, "cell bigint, product double").groupBy("cell").sum("product").collect()
+    return np.reshape([total for _, total in sorted(cells)] or np.zeros(width**2), (width, width))
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for every pair of columns, from one scan.
 
     No row is dropped: the coefficient is null if either column is constant or holds a missing or
     infinite value anywhere.
     """
-    # A gap becomes NaN, which carries through every sum that it enters.
-    numbers = df.select(
-        *[F.coalesce(named(name).cast("double"), F.lit(math.nan)).alias(f"x{i}") for i, name in enumerate(columns)]
-    )
-    pairs = list(combinations(range(len(columns)), 2))
-    moments = numbers.agg(
-        F.array(*[F.stddev_pop(name) for name in numbers.columns]).alias("deviations"),
-        F.array(*[F.covar_pop(f"x{a}", f"x{b}") for a, b in pairs]).alias("covariances"),
-    )
-    pair = constant(pairs, "array<array<int>>")[F.col("pair")]
-    names, deviations = F.lit(list(columns)), F.col("deviations")
-    coefficient = F.try_divide("covariance", deviations[pair[0]] * deviations[pair[1]])
-    clamped = F.least(F.greatest(coefficient, F.lit(-1.0)), F.lit(1.0))
-    return moments.select("deviations", F.posexplode("covariances").alias("pair", "covariance")).select(
-        names[pair[0]].alias("column_a"),
-        names[pair[1]].alias("column_b"),
-        F.when(is_finite(coefficient), clamped).alias("correlation"),
-    )
+    sums = _summed_products(df.select(*[named(name).cast("double") for name in columns]))
+    with np.errstate(all="ignore"):
+        scatter = sums[1:, 1:] - np.outer(sums[0, 1:], sums[0, 1:]) / sums[0, 0]
+        spreads = np.sqrt(np.diag(scatter))
+        coefficients = scatter / np.outer(spreads, spreads)
+    rows = [
+        (columns[a], columns[b], np.clip(coefficients[a, b], -1, 1) if np.isfinite(coefficients[a, b]) else None)
+        for a, b in combinations(range(len(columns)), 2)
+    ]
+    return small_table(df.sparkSession, rows, "column_a string, column_b string, correlation double")
 
 
 def _classed_values(df: DataFrame, column: str, by: str) -> tuple[DataFrame, float, float]:

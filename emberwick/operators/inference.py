@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from emberwick.functions.arrays import to_arrow, to_numpy
-from emberwick.functions.columns import named
+from emberwick.functions.columns import entry_at, named
 from emberwick.functions.vectors import array_sum, top_probability
 from emberwick.operators.metrics import decide_labels
 
@@ -86,7 +86,7 @@ def classify(
     return decide_labels(scored, "scores", "class_id").select(
         *map(named, keep),
         "class_id",
-        F.lit(list(names))[F.col("class_id")].alias("class_name"),
+        entry_at(names, F.col("class_id")).alias("class_name"),
         top_probability(F.col("scores")).alias("confidence"),
     )
 

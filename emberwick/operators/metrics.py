@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from emberwick.functions.columns import all_finite, named, ratio_or_zero
+from emberwick.functions.columns import all_finite, entry_at, named, ratio_or_zero
 from emberwick.functions.vectors import argmax
 from emberwick.operators.ordering import with_running_totals
 
@@ -34,7 +34,7 @@ def decide_labels(
         number = argmax(value)
     else:
         number = (value > threshold if strict else value >= threshold).cast("int")
-    return df.withColumn(into, F.lit(list(names))[number] if names else number)
+    return df.withColumn(into, entry_at(names, number) if names else number)
 
 
 def _outcomes(df: DataFrame, label: str, prediction: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberwick.functions.columns import finite, is_missing, named
+from emberwick.functions.columns import entry_at, finite, is_missing, named
 from emberwick.operators.cleaning import columns_of_kind, melt
 from emberwick.operators.ordering import with_running_totals
 
@@ -21,9 +21,9 @@ def table_info(df: DataFrame) -> DataFrame:
     )
     position = F.col("position")
     return counts.select("*", F.posexplode("gaps").alias("position", "missing")).select(
-        F.lit(df.columns)[position].alias("column_name"),
+        entry_at(df.columns, position).alias("column_name"),
         (position + 1).alias("column_no"),
-        F.lit([data_type for _, data_type in df.dtypes])[position].alias("data_type"),
+        entry_at([data_type for _, data_type in df.dtypes], position).alias("data_type"),
         "row_count",
         (F.col("row_count") - F.col("missing")).alias("present"),
         "missing",

@@ -10,6 +10,7 @@ from emberwick.operators.generation import generate_text, render_prompts
 from emberwick.operators.inference import Loader, batch_predict
 from emberwick.operators.neighbors import Search
 from emberwick.operators.text import chunk_text
+from emberwick.workspace import store
 
 # What separates the retrieved chunks, and the prompt that they are wrapped in.
 CHUNK_SEPARATOR = "\n\n---\n\n"
@@ -46,7 +47,7 @@ def retrieve(questions: DataFrame, index: DataFrame, load_encoder: Loader, top_k
     single precision, so scores tie at 6 decimals; the lower document and then the earlier chunk wins.
     """
     asked = questions.select("item_id", F.coalesce("question", F.lit("")).alias("question"))
-    queries = embed_text(asked, "question", load_encoder, asked.columns).withColumnRenamed("embedding", "vector")
+    queries = store(embed_text(asked, "question", load_encoder, asked.columns)).withColumnRenamed("embedding", "vector")
     corpus = index.select("doc_id", "chunk_no", "chunk", F.col("embedding").alias("vector"))
     return Search(_hit_count(top_k), cosine=False, decimals=6).run(queries, corpus)
 

@@ -25,6 +25,26 @@ def spread(table: DataFrame) -> DataFrame:
     return table
 
 
+def _placed(df: DataFrame, names: Sequence[str], own: str, other: str) -> DataFrame:
+    """Hash each row into one of its own side's parts, and repeat it for every part of the other side."""
+    own_parts, other_parts = (F.greatest(f"{part}s", F.lit(1)).cast("bigint") for part in (own, other))
+    columns = [named(name) for name in names]
+    return df.select(
+        *columns,
+        F.pmod(F.xxhash64(*columns), own_parts).alias(own),
+        F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(other),
+    )
+
+
+def tile_whole(left: DataFrame, right: DataFrame, left_parts: int, right_parts: int) -> tuple[DataFrame, DataFrame]:
+    """:func:`tile` without a key: cogrouped on ``TILE``, every part of one table meets every part of the other."""
+    parts = {"_left_parts": F.lit(left_parts), "_right_parts": F.lit(right_parts)}
+    return (
+        _placed(left.withColumns(parts), left.columns, *TILE),
+        _placed(right.withColumns(parts), right.columns, *reversed(TILE)),
+    )
+
+
 def tile(left: DataFrame, right: DataFrame, keys: Sequence[str], side: int) -> tuple[DataFrame, DataFrame]:
     """Prepare a many-to-many join so that no task meets more than about ``side`` rows of either input.
 
@@ -43,17 +63,10 @@ def tile(left: DataFrame, right: DataFrame, keys: Sequence[str], side: int) -> t
         )
         .filter(F.greatest("_left_parts", "_right_parts") > 1)
     )
-
-    def placed(df: DataFrame, own: str, other: str) -> DataFrame:
-        own_parts, other_parts = (F.greatest(f"{part}s", F.lit(1)) for part in (own, other))
-        columns = [named(name) for name in df.columns]
-        return df.join(crowded, list(keys), "left").select(
-            *columns,
-            F.pmod(F.xxhash64(*columns), own_parts).alias(own),
-            F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(other),
-        )
-
-    return placed(left, *TILE), placed(right, *reversed(TILE))
+    return (
+        _placed(left.join(crowded, list(keys), "left"), left.columns, *TILE),
+        _placed(right.join(crowded, list(keys), "left"), right.columns, *reversed(TILE)),
+    )
 
 
 def split_runs(df: DataFrame, first: Column, last: Column, length: int = 65_536) -> DataFrame:

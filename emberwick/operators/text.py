@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberwick.functions.columns import named
-from emberwick.functions.text import chunks, terms
+from emberwick.functions.text import chunks, run_lengths, terms
 from emberwick.operators.inference import batch_predict
 from emberwick.operators.ordering import with_row_index
 from emberwick.operators.skew import gather
@@ -41,10 +41,12 @@ def vocabulary_of(counts: DataFrame) -> DataFrame:
 def term_counts(df: DataFrame, key: str, text: str, vocabulary: DataFrame | None = None) -> DataFrame:
     """The sparse matrix of ``occurrences`` per document and ``term``, with each ``term_id``.
 
-    Terms outside a given ``vocabulary`` are ignored. The vocabulary stays a table of any size.
+    Terms are counted within each row, without a shuffle. The vocabulary stays a table of any size;
+    terms outside a given one are ignored.
     """
-    occurring = df.select(named(key), F.explode(terms(named(text))).alias("term"))
-    counts = store(occurring.groupBy(named(key), "term").agg(F.count("*").alias("occurrences")))
+    in_order = df.select(named(key), F.sort_array(terms(named(text))).alias("_terms"))
+    counted = in_order.select(named(key), F.inline(run_lengths(F.col("_terms"))))
+    counts = store(counted.withColumn("occurrences", F.col("occurrences").cast("bigint")))
     known = vocabulary_of(counts) if vocabulary is None else vocabulary
     return counts.join(known, "term").select(named(key), "term", "term_id", "occurrences")
 

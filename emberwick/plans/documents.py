@@ -66,15 +66,23 @@ def rag_index_build(
     return spark.read.parquet(f"{folder}/chunk_index")
 
 
+def _index(spark: SparkSession, data_dir: str, index_dir: str | None, load_encoder: Loader) -> DataFrame:
+    """The index that ``rag_index_build`` stored in ``index_dir``, or else one made on the fly."""
+    if index_dir:
+        return spark.read.parquet(f"{index_dir}/chunk_index")
+    return retrieval.build_index(_documents(spark, data_dir), load_encoder)
+
+
 def rag_question_context(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     load_encoder: Loader = stand_ins.hashing_encoder,
     top_k: int = 2,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Retrieve each question's best chunks and build its prompt. Also writes the ranked ``sources``."""
-    index = retrieval.build_index(_documents(spark, data_dir), load_encoder)
+    index = _index(spark, data_dir, index_dir, load_encoder)
     hits = store(retrieval.retrieve(_questions(spark, data_dir), index, load_encoder, top_k))
     publish(out_dir, sources=hits.drop("question"))
     return retrieval.build_context(hits).selectExpr(
@@ -87,7 +95,8 @@ def rag_answer(
     data_dir: str,
     load_encoder: Loader = stand_ins.hashing_encoder,
     load_model: Loader = stand_ins.word_chain_writer,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Answer every question from its two best chunks with a caller's language model, citing the sources."""
-    index = retrieval.build_index(_documents(spark, data_dir), load_encoder)
+    index = _index(spark, data_dir, index_dir, load_encoder)
     return retrieval.rag_answer(_questions(spark, data_dir), index, load_encoder, load_model, top_k=2)

@@ -5,11 +5,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberwick.models import stand_ins, text
-from emberwick.operators import metrics
+from emberwick.models import stand_ins
+from emberwick.models.term_regression import fit_term_regression
+from emberwick.models.text import spam_verdicts, topic_classifier
+from emberwick.operators import metrics, text
 from emberwick.operators.inference import Loader, extract_entities, sentiment
 from emberwick.operators.sampling import held_out_rows, train_rows, with_split
-from emberwick.operators.text import tokenize_padded as padded_token_ids
 from emberwick.sources.tables import read_messages
 from emberwick.workspace import publish, store
 
@@ -27,8 +28,8 @@ def spam_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = No
         F.col("spam").alias("actual"),
         "body",
     )
-    classifier = text.spam_classifier(train_rows(emails), "body", "actual")
-    verdicts = store(text.spam_verdicts(classifier, emails, "body").drop("body"))
+    classifier = fit_term_regression(train_rows(emails), "message_id", "body", "actual")
+    verdicts = store(spam_verdicts(classifier, emails, "body").drop("body"))
     test = metrics.decide_labels(held_out_rows(verdicts), "probability")
     publish(out_dir, test_metrics=metrics.binary_metrics(test), test_report=metrics.classification_report(test))
     return verdicts
@@ -37,17 +38,16 @@ def spam_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def train_spam_filter(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Train on all labelled mail and store the ``spam_filter`` for the stream; returns its training loss."""
     labelled = read_messages(spark, data_dir, "email", "spam").filter(F.col("spam").isin(0, 1))
-    classifier = text.spam_classifier(labelled, "body", "spam")
-    classifier.save(f"{out_dir}/spam_filter")
-    return metrics.log_loss(classifier.transform(labelled, "body"), "spam", "probabilities")
+    classifier = fit_term_regression(labelled, "message_id", "body", "spam")
+    classifier.save(spark, f"{out_dir}/spam_filter")
+    return metrics.log_loss(classifier.transform(labelled, "body"), "spam", "probability")
 
 
 def complaint_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn three topics from the labelled complaints and give every complaint a named topic."""
     complaints = store(read_messages(spark, data_dir, "complaint", "topic")).withColumnRenamed("topic", "actual")
     labelled = complaints.filter(F.col("actual").isin(*range(len(TOPICS))))
-    classifier = text.topic_classifier(labelled, "body", "actual", len(TOPICS))
-    return text.named_topics(classifier, complaints, "body", TOPICS).drop("body")
+    return topic_classifier(labelled, "body", "actual", TOPICS).transform(complaints, "body").drop("body")
 
 
 def tokenize_padded(
@@ -56,7 +56,7 @@ def tokenize_padded(
     """Turn each complaint into a fixed number of subword ids with an attention mask."""
     vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     complaints = read_messages(spark, data_dir, "complaint")
-    return padded_token_ids(complaints, "body", vocabulary_file, pad_id, ["message_id"], length)
+    return text.tokenize_padded(complaints, "body", vocabulary_file, pad_id, ["message_id"], length)
 
 
 def _with_body(spark: SparkSession, data_dir: str) -> DataFrame:

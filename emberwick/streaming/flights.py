@@ -39,6 +39,12 @@ def refresh_flight_stats(
     return table.latest()
 
 
+def _combined(statistics: DataFrame) -> DataFrame:
+    """Any number of rows of counts and top speeds as exactly one."""
+    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in statistics.columns if name != "max_velocity"]
+    return statistics.agg(*counts, F.max("max_velocity").alias("max_velocity"))
+
+
 def _added_by_batch(sightings: DataFrame) -> DataFrame:
     """Each aircraft's contribution to the statistics. It is new if all its sightings ever are in this batch."""
     in_batch = F.count_if(F.col("seen_ever").isNull())
@@ -62,13 +68,11 @@ def update_flight_stats(
     seen_ever = states.groupBy("icao24").agg(F.count("*").alias("seen_ever"))
 
     def add(sightings: DataFrame, batch: int) -> None:
-        counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("num_flights", "num_aircraft")]
-        together = _added_by_batch(sightings).union(table.latest())
-        table.write(together.agg(*counts, F.max("max_velocity").alias("max_velocity")), batch)
+        table.write(_combined(_added_by_batch(sightings).union(table.latest())), batch)
 
     sightings = states.unionByName(seen_ever, allowMissingColumns=True)
     for_each_batch(sightings, "update", add, f"{out_dir}/checkpoints/running_statistics")
-    return table.latest()
+    return _combined(table.latest())
 
 
 def estimate_flight_stats(
@@ -86,7 +90,7 @@ def estimate_flight_stats(
     )
     table = VersionedTable(spark, f"{out_dir}/estimated_statistics", statistics.schema)
     for_each_batch(statistics, "complete", table.write, f"{out_dir}/checkpoints/estimated_statistics")
-    return table.latest()
+    return _combined(table.latest())
 
 
 def replay_flights(

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from emberwick.functions.dates import parse_iso_date
 from emberwick.functions.text import strip
-from emberwick.models.text import TextClassifier, spam_verdicts
+from emberwick.models.term_regression import TermRegression
+from emberwick.models.text import spam_verdicts
 from emberwick.operators.generation import render_prompts
 from emberwick.sources.tables import INBOX_MESSAGES
 from emberwick.streaming.feeds import FILES_PER_BATCH, drop_repeats, stream_ingest, stream_source
@@ -46,7 +47,7 @@ def score_new_mail(spark: SparkSession, landing_dir: str, out_dir: str, files_pe
 
     The filter is the one that the job ``train_spam_filter`` stored in the same ``out_dir``.
     """
-    classifier = TextClassifier.load(f"{out_dir}/spam_filter")
+    classifier = TermRegression.load(spark, f"{out_dir}/spam_filter")
     messages = stream_source(spark, landing_dir, INBOX_MESSAGES, files_per_batch)
     new_mail = messages.filter("channel = 'email' AND spam IS NULL").select("message_id", "body")
     verdicts = drop_repeats(spam_verdicts(classifier, new_mail, "body").drop("body"), "message_id")

@@ -52,6 +52,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def _write_scratch(df: DataFrame, partition_by: Sequence[str] = ()) -> tuple[str, DataFrame]:
+    spark = df.sparkSession
+    path = new_folder(spark, "scratch")
+    df.write.partitionBy(*partition_by).parquet(path)
+    file_system, location = _file_system(spark, path)
+    file_system.deleteOnExit(location)
+    return path, spark.read.schema(df.schema).parquet(path)
+
+
 def store(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a scratch table in the shared workspace and return the table.
 
@@ -59,12 +68,22 @@ def store(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     the real size, so a join broadcasts the table only while it is small and otherwise shuffles it,
     with adaptive execution splitting hot keys. The table is removed when the application ends.
     """
-    spark = df.sparkSession
-    path = new_folder(spark, "scratch")
-    df.write.partitionBy(*partition_by).parquet(path)
-    file_system, location = _file_system(spark, path)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(df.schema).parquet(path)
+    return _write_scratch(df, partition_by)[1]
+
+
+class RollingTable:
+    """A scratch table that an iterative fit rewrites many times. Only its latest version takes up space."""
+
+    def __init__(self):
+        self._own_folder: str | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Like :func:`store`, and then remove the version that this object wrote before."""
+        superseded, (self._own_folder, table) = self._own_folder, _write_scratch(df)
+        if superseded:
+            file_system, location = _file_system(df.sparkSession, superseded)
+            file_system.delete(location, True)
+        return table
 
 
 def in_parallel[Item, Result](

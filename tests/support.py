@@ -8,7 +8,39 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    """Rows as an Arrow table with the types of a Spark DDL schema."""
+    struct = StructType.fromDDL(schema)
+    return pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
+
+
+def from_columns(spark: SparkSession, **columns) -> DataFrame:
+    """A table from lists or arrays. The rows of a matrix become arrays."""
+    lists = {name: values.tolist() if isinstance(values, np.ndarray) else values for name, values in columns.items()}
+    return spark.createDataFrame(pa.table(lists))
+
+
+def stored_rows(folder: str, name: str) -> list[dict]:
+    """The rows of a Parquet file or folder, read without Spark."""
+    return pq.read_table(Path(folder, name)).to_pylist()
+
+
+def as_frame(df: DataFrame, *order: str) -> pd.DataFrame:
+    """The rows as a pandas frame in the order of these columns."""
+    return df.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The physical plan as text; after an action, as adaptive execution left it."""
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def _plain(value):
