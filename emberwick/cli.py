@@ -30,7 +30,8 @@ STREAMING_JOBS = (
 
 def batch_jobs() -> dict[str, Job]:
     """Every public function of the modules in ``emberwick.plans``, by name."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "emberwick.plans.")]
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in modules

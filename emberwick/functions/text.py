@@ -11,8 +11,8 @@ TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwick.functions.columns import keyed_uniform, named
-from emberwick.models.shards import Shard, Shards, Sums, shard_count
 from emberwick.operators.scaling import log1p_features, standardize
+from emberwick.operators.shards import Shard, Shards, Sums, shard_count
 
 
 def _squared_distances(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
@@ -46,6 +46,13 @@ def _draw_centre(points: DataFrame, features: Sequence[str], centres: Sequence,
     return list(drawn) if drawn else None
 
 
+def _seeded_centres(points: DataFrame, features: Sequence[str], k: int, seed: int) -> list[list[float]]:
+    centres = []
+    while len(centres) < k and (drawn := _draw_centre(points, features, centres, seed + len(centres))):
+        centres.append(drawn)
+    return centres
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin([np.square(points - centre).sum(axis=1) for centre in centres], axis=0)
 
@@ -75,14 +82,12 @@ def fit_kmeans(
     """
     points = df.select(named(key).alias("_key"), *[named(name).cast("double").alias(name) for name in features])
     rows = points.count()
-    centres = [] if start is None else list(start)
-    while start is None and len(centres) < k and (drawn := _draw_centre(points, features, centres, seed + len(centres))):
-        centres.append(drawn)
-    centres, earlier = np.array(centres, dtype=float), None
+    centres = np.array(_seeded_centres(points, features, k, seed) if start is None else start, dtype=float)
     if not rows:
         return Clusters(features, centres)
 
     packed = points.select("_key", F.array(*map(named, features)).alias("point"))
+    earlier = None
     with Shards(packed, ["_key"], ["point"], shard_count(rows, 8 * (len(features) + len(centres)))) as shards:
         for iteration in range(max_iterations):
             sizes, sums, moved = shards.total(partial(_cluster_sums, centres, earlier))

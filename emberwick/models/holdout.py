@@ -33,7 +33,12 @@ def labelled_examples(df: DataFrame, label: Column, finite: Sequence[str] = ())
 
 
 def holdout_predictions(
-    examples: DataFrame, key: str, features: Sequence[str], learner: Learner, test_size: float, score: str = "probability"
+    examples: DataFrame,
+    key: str,
+    features: Sequence[str],
+    learner: Learner,
+    test_size: float,
+    score: str = "probability",
 ) -> DataFrame:
     """Fit on a seeded training split, and store every row's ``split``, ``actual``, score and ``predicted``."""
     model = learner(train_rows(with_split(examples, key, test_size)), features, "actual")
@@ -48,12 +53,12 @@ def cross_validate(examples: DataFrame, key: str, features: Sequence[str], learn
     Folds follow the order of ``key``, and are fitted at the same time.
     """
     folded = store(stratified_folds(examples.select(*map(named, [key, "actual", *features])), "actual", key, k))
-    actual = F.col("actual")
+    counts = F.count("*"), F.count_if(F.col("actual") == 1), F.count_if(F.col("actual") == F.col("predicted"))
 
     def assess(fold: int) -> tuple[int, int, int, int]:
         model = learner(folded.filter(F.col("fold") != fold), features, "actual")
         scored = decide_labels(model.transform(folded.filter(F.col("fold") == fold)), "probability")
-        return fold, *scored.agg(F.count("*"), F.count_if(actual == 1), F.count_if(actual == F.col("predicted"))).first()
+        return fold, *scored.agg(*counts).first()
 
     folds = [
         (fold, rows, positives, correct, correct / rows)

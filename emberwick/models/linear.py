@@ -61,7 +61,8 @@ class LinearClassifier:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the unclipped ``score``, and ``predicted``, which is 1 from the threshold on."""
-        return decide_labels(df.withColumn("score", self.model.value()), "score", threshold=self.threshold, strict=False)
+        scored = df.withColumn("score", self.model.value())
+        return decide_labels(scored, "score", threshold=self.threshold, strict=False)
 
 
 def linear_probability(df: DataFrame, features: Sequence[str], label: str, threshold: float = 0.5) -> LinearClassifier:

@@ -14,7 +14,7 @@ from emberwick.functions.columns import named
 from emberwick.models.neural.layers import Dense, Stack, Weights
 from emberwick.models.neural.optimizers import Adam, Optimizer
 from emberwick.models.neural.training import Schedule, Trained, train
-from emberwick.models.shards import Shard, Sums, open_counts
+from emberwick.operators.shards import Shard, Sums, open_counts
 from emberwick.workspace import small_table, store
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from emberwick.functions.arrays import positions_in, sigmoid
 from emberwick.functions.columns import named
 from emberwick.functions.text import term_hashes, terms
-from emberwick.models.shards import Shard, Shards, Sums, shard_count
+from emberwick.operators.shards import Shard, Shards, Sums, shard_count
 from emberwick.workspace import store
 
 # Every task gets all weights, so their number is bounded: this many terms have their own, and if there

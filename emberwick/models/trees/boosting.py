@@ -15,9 +15,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from emberwick.functions.arrays import sigmoid
-from emberwick.models.shards import Shard, Shards, Sums, Tally, open_counts
 from emberwick.models.trees.binning import MISSING_BIN, Binning
 from emberwick.models.trees.tree import Tree
+from emberwick.operators.shards import Shard, Shards, Sums, Tally, open_counts
 
 # What a tree is fitted to, per cell: the pull towards class 1, the mass that resists it, and any
 # further sums that the leaf values need.

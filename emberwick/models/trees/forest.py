@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberwick.functions.arrays import pack, positions_by_value, to_arrow, unpack
-from emberwick.models.shards import Shard, Shards, shard_count
 from emberwick.models.trees.binning import MAX_BINS, Binning
 from emberwick.models.trees.tree import Tree
 from emberwick.models.trees.unpruned import CELLS, best_splits, class_shares, grow, is_mixed, sparse_histogram
+from emberwick.operators.shards import Shard, Shards, shard_count
 from emberwick.workspace import store
 
 # Every task gets all crowns, so their size is checked.
@@ -61,6 +61,7 @@ class _Recipe:
         return shard["bins"][rows > 0].astype(np.uint8), counts.astype(np.min_scalar_type(rows.max()))
 
     def histograms(self, crowns: Sequence[Tree], crowded: dict, number: int, shard: Shard) -> Iterator[pa.RecordBatch]:
+        """A shard's share of the histogram of each crowded leaf."""
         for tree, leaves in crowded.items():
             bins, counts = self.sample(tree, number, shard)
             for leaf, cells in positions_by_value(crowns[tree].leaf_of(bins)):
@@ -71,6 +72,7 @@ class _Recipe:
                     yield pa.record_batch(keys | dict(zip(_SUMS, sums.T, strict=True)))
 
     def split_leaf(self, key: tuple[pa.Scalar, ...], histogram: pa.Table) -> pa.Table:
+        """The best branching of one leaf, from its summed histogram."""
         tree, leaf = (part.as_py() for part in key)
         histogram = histogram.sort_by("slot")
         sums = np.stack([histogram[name].to_numpy() for name in _SUMS], axis=1)
@@ -78,8 +80,9 @@ class _Recipe:
         found, *branching = best_splits(histogram["slot"].to_numpy(), sums, self.features[tree], self.per_split, rng)
         return _leaf_row(tree, leaf, (found + leaf, *branching))
 
-    def parcels(self, crowns: Sequence[Tree], number: int, shard: Shard) -> Iterator[pa.RecordBatch]:
-        for tree, crown in enumerate(crowns):
+    def parcels(self, unfinished: Sequence[Tree], number: int, shard: Shard) -> Iterator[pa.RecordBatch]:
+        """A shard's drawn cells, packed into one row per tree and unfinished leaf."""
+        for tree, crown in enumerate(unfinished):
             bins, counts = self.sample(tree, number, shard)
             rows = [
                 _parcel(tree, leaf, number, bins[cells], counts[cells])
@@ -90,6 +93,7 @@ class _Recipe:
                 yield pa.RecordBatch.from_pylist(rows)
 
     def finish_leaf(self, key: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
+        """The subtree grown from all the cells of one leaf."""
         tree, leaf = (part.as_py() for part in key)
         rng = np.random.default_rng([self.seed, 2, tree, leaf])
         subtree = grow(*_joined(parcels, "shard"), self.features[tree], self.per_split, rng)
@@ -124,6 +128,14 @@ def _grow_crowns(cells: Shards, recipe: _Recipe, root: Tree, cells_per_task: int
             crowns[tree] = crowns[tree].split(*_joined(splits.take(own), "leaf"))
 
 
+def _unfinished_leaves(crown: Tree, cells_per_task: int) -> Tree:
+    """The crown with, as values, whether a node needs a subtree.
+
+    A leaf that is still crowded needs none: the tree's features cannot tell its cells apart.
+    """
+    return crown.with_values(is_mixed(crown) & (crown.values[:, CELLS] <= cells_per_task))
+
+
 def _routes(crowns: Sequence[Tree], bins: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
     """Each tree and crown leaf, with the positions of the rows that reach it."""
     for tree, crown in enumerate(crowns):
@@ -208,11 +220,10 @@ def _fit(df: DataFrame, label: str, binning: Binning, recipe: _Recipe, cells_per
     root = Tree.root([rows, positives, cell_count] if cell_count else [2, 1, 0])
     with Shards(counts, ["bins"], counts.columns, shard_count(cell_count, 64)) as cells:
         crowns = _grow_crowns(cells, recipe, root, cells_per_task)
-        # A leaf that is still crowded has cells that the tree's features cannot tell apart.
-        unfinished = [crown.with_values(is_mixed(crown) & (crown.values[:, CELLS] <= cells_per_task)) for crown in crowns]
-        tasks = max(
-            df.sparkSession.sparkContext.defaultParallelism, math.ceil(len(crowns) * cell_count / (8 * cells_per_task))
-        )
+        unfinished = [_unfinished_leaves(crown, cells_per_task) for crown in crowns]
+        # A task finishes up to about eight full subtrees, one after the other.
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(len(crowns) * cell_count / (8 * cells_per_task)))
         subtrees = store(
             cells.flat_map(partial(recipe.parcels, unfinished), _PARCELS)
             .repartition(tasks, "tree", "leaf")
@@ -252,5 +263,6 @@ def bagging(
 ) -> Forest:
     """Unpruned trees on rows drawn with replacement and, optionally, on features drawn the same way."""
     rng, width = np.random.default_rng(seed), len(features)
-    drawn = [np.unique(rng.integers(width, size=width)) if bootstrap_features else np.arange(width) for _ in range(trees)]
+    draws = rng.integers(width, size=(trees, width)) if bootstrap_features else [range(width)] * trees
+    drawn = [np.unique(draw) for draw in draws]
     return _fit(df, label, Binning.fit(df, features, max_bins), _Recipe(seed, drawn, width), cells_per_task)

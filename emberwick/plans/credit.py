@@ -112,7 +112,9 @@ def credit_default_logit(spark: SparkSession, data_dir: str, out_dir: str | None
     return predictions
 
 
-def _predict_approval(loans: DataFrame, key: str, features: Sequence[str], label: str, out_dir: str | None) -> DataFrame:
+def _predict_approval(
+    loans: DataFrame, key: str, features: Sequence[str], label: str, out_dir: str | None
+) -> DataFrame:
     folder = out_dir or new_folder(loans.sparkSession, "loans")
     publish(folder, missing_values=null_counts(loans.select(*map(named, [*features, label]))))
     examples = labelled_examples(loans, yes_or_no(label), features)

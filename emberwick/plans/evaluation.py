@@ -33,7 +33,8 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 ROC_CURVE_SQL = """
 SELECT row_number() OVER down AS point, threshold,
        sum(positives) OVER down::BIGINT AS true_positives, sum(negatives) OVER down::BIGINT AS false_positives,
-       true_positives / nullif(sum(positives) OVER (), 0) AS tpr, false_positives / nullif(sum(negatives) OVER (), 0) AS fpr
+       true_positives / nullif(sum(positives) OVER (), 0) AS tpr,
+       false_positives / nullif(sum(negatives) OVER (), 0) AS fpr
 FROM (SELECT loan_amount / monthly_income AS threshold, sum(target) AS positives, sum(1 - target) AS negatives
       FROM credit_accounts
       WHERE target IN (0, 1) AND isfinite(loan_amount) AND isfinite(monthly_income) AND monthly_income > 0 GROUP BY 1)
@@ -56,7 +57,8 @@ WITH recorded AS (
 
 def auc_and_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area and cross-entropy of the recorded churn probabilities, per contract type."""
-    quality = metrics.probability_quality(_recorded_churn(spark, data_dir), "actual", "churn_probability", ["contract_type"])
+    customers = _recorded_churn(spark, data_dir)
+    quality = metrics.probability_quality(customers, "actual", "churn_probability", ["contract_type"])
     return quality.withColumnsRenamed({"rows": "customers", "positives": "churners"})
 
 

@@ -79,7 +79,8 @@ SELECT column_name, category, count(*) AS customers,
        if(category IS NULL, NULL, count(*) / sum(count(*)) OVER known) AS share,
        if(category IS NULL, NULL, row_number() OVER (known ORDER BY count(*) DESC, category)) AS place
 FROM shop_customers UNPIVOT INCLUDE NULLS (
-    category FOR column_name IN (first_name, last_name, loyalty_tier, internet_service, contract_type, churn_reason, churn)
+    category FOR column_name
+    IN (first_name, last_name, loyalty_tier, internet_service, contract_type, churn_reason, churn)
 )
 GROUP BY column_name, category WINDOW known AS (PARTITION BY column_name, category IS NULL)
 """

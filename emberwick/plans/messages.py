@@ -63,7 +63,9 @@ def _with_body(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_messages(spark, data_dir).filter(F.col("body").isNotNull())
 
 
-def message_sentiment(spark: SparkSession, data_dir: str, load_model: Loader = stand_ins.word_list_sentiment) -> DataFrame:
+def message_sentiment(
+    spark: SparkSession, data_dir: str, load_model: Loader = stand_ins.word_list_sentiment
+) -> DataFrame:
     """Label every message positive or negative, with a confidence, using a caller's text model."""
     return sentiment(_with_body(spark, data_dir), "body", load_model, ["message_id"])
 

@@ -28,7 +28,7 @@ def _code_page(encoding: str) -> dict[str, str]:
     decoded = bytes(range(256)).decode(encoding, errors="replace")
     if len(decoded) != 256:
         raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte encoding")
-    return {chr(byte): real for byte, real in enumerate(decoded) if real != "�"}
+    return {chr(byte): real for byte, real in enumerate(decoded) if real != "\ufffd"}
 
 
 def _any_of(characters) -> str:

@@ -24,7 +24,9 @@ def flight_statistics(states: DataFrame) -> DataFrame:
     return states.agg(F.count("*").alias("num_flights"), F.count_distinct("icao24").alias("num_aircraft"), _top_speed())
 
 
-def ingest_flights(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def ingest_flights(
+    spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Append newly landed aircraft states, unchanged, to the table ``states``."""
     stream = stream_source(spark, landing_dir, FLIGHT_STATES, files_per_batch)
     return stream_ingest(stream, f"{out_dir}/states", f"{out_dir}/checkpoints/states")
@@ -114,7 +116,9 @@ def replay_flights(
     )
 
     def log_snapshots(states: DataFrame, batch: int) -> None:
-        sizes = states.groupBy("time_ingest").agg(F.count("*").alias("states"), F.count_distinct("icao24").alias("aircraft"))
+        sizes = states.groupBy("time_ingest").agg(
+            F.count("*").alias("states"), F.count_distinct("icao24").alias("aircraft")
+        )
         table.write(sizes.withColumn("batch_no", F.lit(batch).cast("bigint")), batch)
 
     writer = stream.writeStream.foreachBatch(log_snapshots)

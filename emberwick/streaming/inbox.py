@@ -42,7 +42,9 @@ def route_install_requests(
     return stream_ingest(drop_repeats(due, "message_id"), f"{out_dir}/outbox", f"{out_dir}/checkpoints/outbox")
 
 
-def score_new_mail(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def score_new_mail(
+    spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Append a verdict on each unlabelled email, once, to the table ``verdicts``.
 
     The filter is the one that the job ``train_spam_filter`` stored in the same ``out_dir``.

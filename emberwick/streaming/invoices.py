@@ -8,7 +8,9 @@ from emberwick.streaming.feeds import FILES_PER_BATCH, for_each_batch, stream_so
 from emberwick.streaming.sinks import KeyedTable
 
 
-def update_invoices(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def update_invoices(
+    spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Merge newly landed invoice lines into the table ``invoices``.
 
     There is no watermark, because no line is too late for its invoice. A batch writes only the

@@ -119,6 +119,10 @@ _CREDIT_ACCOUNTS = [
     for number in range(-3, 45)
 ]
 
+_PATIENT_STAYS = 2 * [
+    (f"P{i}", 30 + i, nan if i == 1 else 25.0, 0, i % 4, i, 3.0, ["Yes", "No", None][i % 3]) for i in range(12)
+]
+
 
 def _series(series_id: int, kind: str, values: list) -> list[tuple]:
     rows = []
@@ -159,7 +163,7 @@ _LABELLED_IMAGES = [
 
 _BODIES = [
     "Great, GREAT and awful! NASA Ada Lovelace-Byron met IBM HP Élan Zoë Xi.",
-    " Subject: first \n second: last　",
+    " Subject: first \n second: last\u3000",
     "useless² great_deal İstanbul ΟΔΟΣ",
     " no break here\t",
     "",
@@ -227,7 +231,7 @@ TABLES = {
     "patient_stays": (
         "patient_id string, age int, bmi double, blood_pressure int, days_hospitalized int, num_lab_tests int, "
         "satisfaction_score double, readmitted string",
-        2 * [(f"P{i}", 30 + i, nan if i == 1 else 25.0, 0, i % 4, i, 3.0, ["Yes", "No", None][i % 3]) for i in range(12)],
+        _PATIENT_STAYS,
     ),
     "sensor_readings": (
         "series_id bigint, kind string, measured_at timestamp_ntz, received_at timestamp_ntz, heart_rate double, "

@@ -33,7 +33,9 @@ def test_train_and_test_tables_hold_every_row_once(spark, small_dir, out_dir):
     assert sum(row.copies for row in sides) == len(stored_rows(small_dir, "patient_stays.parquet"))
 
 
-@pytest.mark.parametrize(("rows", "size", "chosen"), [(20_000, 0.8, 16_000), (100, 0.29, 29), (9, 0, 0), (9, 12, 9), (0, 0.8, 0)])
+@pytest.mark.parametrize(
+    ("rows", "size", "chosen"), [(20_000, 0.8, 16_000), (100, 0.29, 29), (9, 0, 0), (9, 12, 9), (0, 0.8, 0)]
+)
 def test_an_exact_sample_has_its_size(spark, rows, size, chosen):
     assert train_rows(sample_exact(spark.range(rows), "id", size)).count() == chosen
 

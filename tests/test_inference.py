@@ -61,7 +61,9 @@ def test_the_best_span_equals_trying_all_spans(spark):
         score, i, j = min((-starts[i] - ends[j], i, j) for i, j in spans)
         expected.append((len(context), i, j, -score, context[i : j + 1]))
     df = from_columns(spark, key=range(61), question=["?"] * 61, context=[*contexts, None])
-    answers = inference.extract_answers(df, "question", "context", lambda: lambda _, texts: map(scores, texts), ["key"], 4)
+    answers = inference.extract_answers(
+        df, "question", "context", lambda: lambda _, texts: map(scores, texts), ["key"], 4
+    )
     assert_rows(answers, expected)
 
 
@@ -107,7 +109,9 @@ def test_one_failing_prompt_spares_its_batch(spark, load_fussy_model):
 def test_each_answer_fills_the_next_prompt(spark, load_fussy_model):
     steps = {"name": "name a {dish} bar", "menu": "menu of {name}"}
     chained = generation.prompt_chain(from_columns(spark, dish=["soup", "bad"]), steps, load_fussy_model)
-    expected = [("soup", "NAME A SOUP BAR", "MENU OF NAME A SOUP BAR", None), ("bad", None, None, "RuntimeError: refused")]
+    expected = [
+        ("soup", "NAME A SOUP BAR", "MENU OF NAME A SOUP BAR", None), ("bad", None, None, "RuntimeError: refused")
+    ]
     assert_rows(chained, expected)
 
 

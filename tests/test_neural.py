@@ -60,7 +60,9 @@ def test_training_ignores_held_out_rows_and_the_layout(spark):
     honest = fit(x > 0, "true", 1)
     for other in (fit((x > 0) ^ (split == "test"), "true", 5), fit(x > 0, "split = 'train'", 1)):
         assert all(np.array_equal(a, b) for a, b in zip(honest.weights, other.weights, strict=True))
-    assert rows_of(honest.history.select("epoch", "split")) == [(i, side) for i in (1, 2) for side in ("held_out", "train")]
+    assert rows_of(honest.history.select("epoch", "split")) == [
+        (i, side) for i in (1, 2) for side in ("held_out", "train")
+    ]
 
 
 def test_the_sigmoid_network_learns_the_and_gate(spark):

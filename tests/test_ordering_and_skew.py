@@ -50,7 +50,9 @@ def test_head_takes_mixed_directions(spark):
 def test_tiles_meet_every_pair_once_and_stay_small(spark):
     left = [("hot", i) for i in range(120)] + [("cold", 0), ("left only", 0)]
     right = [("hot", i) for i in range(90)] + [("cold", 1), ("cold", 2)] + [("right only", i) for i in range(50)]
-    a, b = tile(small_table(spark, left, "key string, a int"), small_table(spark, right, "key string, b int"), ["key"], 20)
+    a, b = tile(
+        small_table(spark, left, "key string, a int"), small_table(spark, right, "key string, b int"), ["key"], 20
+    )
 
     pairs = [(key, x, y) for (key, x), (other, y) in product(left, right) if key == other]
     assert_rows(a.join(b, ["key", *TILE]).drop(*TILE), pairs)

@@ -69,7 +69,9 @@ def test_lists_are_delivered_in_order(spark, small_dir, many_partitions, job, so
 def test_churn_counts_the_customers_who_did_not_return(spark):
     placed = [(customer, datetime(2024, 1, 5), "Shipped") for customer in (1, 2, 3)]
     placed += [(customer, datetime(2024, 2, 5), "Shipped") for customer in (1, 1, 4)]
-    churn = customers.monthly_churn(small_table(spark, placed, "customer_id int, order_date timestamp_ntz, order_status string"))
+    churn = customers.monthly_churn(
+        small_table(spark, placed, "customer_id int, order_date timestamp_ntz, order_status string")
+    )
     assert_rows(churn, [(date(2024, 1, 1), 0, 3, 0, 0, None, -3), (date(2024, 2, 1), 3, 2, 1, 2, 2 / 3, -1)])
 
 
@@ -107,7 +109,7 @@ def test_scaled_segments_equal_a_plain_lloyd_iteration(spark, small_dir):
     expected = [
         (number, metric, int((cluster == number).sum()), float(round(Decimal(f"{mean:.8f}"), 2)))
         for number in set(cluster.tolist())
-        for metric, mean in zip(["Recency", "Frequency", "Monetary"], values[cluster == number].mean(axis=0), strict=True)
+        for metric, mean in zip(map(str.title, sales.RFM), values[cluster == number].mean(axis=0), strict=True)
     ]
     assert_rows(retail.scaled_segment_profile(spark, small_dir), expected)
 

@@ -23,7 +23,9 @@ def test_csv_round_trip(spark, out_dir, encoding):
     texts = [*ODD_TEXTS, "\r", "\n", "\\N", "null", "\x00", "\x81\x80"]
     df = from_columns(spark, **{"text €": texts, "key": range(len(texts))})
     write_csv(df, out_dir, encoding)
-    expected = [None if text in ("", "NA", None) else text.encode(encoding, "replace").decode(encoding) for text in texts]
+    expected = [
+        None if text in ("", "NA", None) else text.encode(encoding, "replace").decode(encoding) for text in texts
+    ]
     loaded = read_csv(spark, out_dir, encoding=encoding)
     assert loaded.dtypes == [("text €", "string"), ("key", "int")]
     assert_rows(loaded, [(text, key) for key, text in enumerate(expected)])
@@ -39,7 +41,9 @@ def test_a_windows_export_is_ingested(spark, tmp_path, out_dir):
 
 
 def test_a_hot_key_is_spread_over_files_that_a_lookup_can_skip(spark, out_dir, many_partitions):
-    df = spark.range(6000, numPartitions=12).select(F.when(F.col("id") % 2 == 0, 3001).otherwise(F.col("id")).alias("key"))
+    df = spark.range(6000, numPartitions=12).select(
+        F.when(F.col("id") % 2 == 0, 3001).otherwise(F.col("id")).alias("key")
+    )
     write_clustered(df, "key", out_dir)
     files = [pq.read_table(part)["key"].to_pylist() for part in sorted(Path(out_dir).glob("part*"))]
     assert [(key,) for keys in files for key in keys] == rows_of(df)
@@ -55,14 +59,20 @@ def test_laid_out_tables_keep_their_rows_and_the_lookup_reaches_the_scan(spark,
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 def test_exported_chats_hold_every_complete_turn_in_order(spark, request, out_dir, tables):
     data_dir = request.getfixturevalue(tables)
-    turns = [turn for turn in stored_rows(data_dir, "conversations.parquet") if None not in (turn["role"], turn["text"])]
-    turns.sort(key=lambda turn: (turn["role"] != "system", turn["turn"] is None, turn["turn"], turn["role"], turn["text"]))
+    turns = [
+        turn for turn in stored_rows(data_dir, "conversations.parquet") if None not in (turn["role"], turn["text"])
+    ]
+    turns.sort(
+        key=lambda turn: (turn["role"] != "system", turn["turn"] is None, turn["turn"], turn["role"], turn["text"])
+    )
     exported = documents.chat_jsonl_export(spark, data_dir, out_dir).toArrow().to_pylist()
     assert sum(row["message_count"] for row in exported) == len(turns)
     for row in exported:
         own = [{"role": turn["role"], "content": turn["text"]} for turn in turns if turn["conv_id"] == row["conv_id"]]
         assert json.loads(row["json_line"]) == {"messages": own} == {"messages": row["messages"]}
-    written = [line for part in Path(out_dir).glob("chats.jsonl/part*") for line in part.read_text("utf-8").splitlines()]
+    written = [
+        line for part in Path(out_dir).glob("chats.jsonl/part*") for line in part.read_text("utf-8").splitlines()
+    ]
     assert sorted(written) == sorted(row["json_line"] for row in exported)
     loaded = read_chat_jsonl(spark, f"{out_dir}/chats.jsonl").turns
     assert_rows(loaded.select("role", "text"), [(turn["role"], turn["text"]) for turn in turns])
@@ -75,7 +85,9 @@ def test_a_system_message_can_be_put_first(spark):
 
 def test_bad_chat_lines_are_set_aside_whole(spark, tmp_path, out_dir):
     good = '{"conv_id": 1, "messages": [{"role": "user", "content": "a\\nb"}, {"role": null}]}'
-    bad = [good[:-1], good + " trailing", good + good, good + "}", good.replace('"', "'"), "[1]", '{"messages": 3}', "{}"]
+    bad = [
+        good[:-1], good + " trailing", good + good, good + "}", good.replace('"', "'"), "[1]", '{"messages": 3}', "{}"
+    ]
     (tmp_path / "chats.jsonl").write_text("\n".join([good, "", *bad]))
     turns = documents.ingest_chat_files(spark, f"{tmp_path}/chats.jsonl", out_dir)
     assert_rows(turns, [(1, 0, "user", "a\nb"), (1, 1, None, None)])

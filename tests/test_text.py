@@ -37,7 +37,9 @@ def embedded(chunk: str) -> np.ndarray:
 
 def all_chunks(data_dir: str) -> list[tuple]:
     rows = stored_rows(data_dir, "documents.parquet")
-    return [(row["doc_id"], i, chunk, embedded(chunk)) for row in rows for i, chunk in enumerate(packed(row["text"], 800))]
+    return [
+        (row["doc_id"], i, chunk, embedded(chunk)) for row in rows for i, chunk in enumerate(packed(row["text"], 800))
+    ]
 
 
 @pytest.mark.parametrize("limit", [1, 5, 12])
@@ -78,7 +80,9 @@ def test_contexts_equal_scoring_every_chunk(spark, request, out_dir, tables):
 @pytest.mark.parametrize(("top_k", "hits"), [(0, 1), (9, 4), ("2", 2), ("many", 3)])
 def test_the_number_of_hits_is_made_sensible(spark, top_k, hits):
     index = retrieval.build_index(from_columns(spark, doc_id=range(4), text=["tea"] * 4), stand_ins.hashing_encoder)
-    found = retrieval.retrieve(from_columns(spark, item_id=[1], question=["tea?"]), index, stand_ins.hashing_encoder, top_k)
+    found = retrieval.retrieve(
+        from_columns(spark, item_id=[1], question=["tea?"]), index, stand_ins.hashing_encoder, top_k
+    )
     assert_rows(found.select("place", "doc_id"), enumerate(range(hits), 1))
 
 
@@ -126,7 +130,9 @@ def test_a_topic_without_examples_keeps_its_number(spark, awkward_dir):
 def test_terms_that_share_contexts_get_similar_vectors(spark):
     rng = random.Random(0)
     texts = [[f"{theme}{rng.randrange(12)}" for _ in range(60)] for theme in "abc" * 150] + [["once"], [], None]
-    fitted = as_frame(SkipGram(width=16, subsample=0.1).fit(from_columns(spark, text=texts), F.col("text"), parts=3), "term")
+    fitted = as_frame(
+        SkipGram(width=16, subsample=0.1).fit(from_columns(spark, text=texts), F.col("text"), parts=3), "term"
+    )
     assert len(fitted) == 36 and fitted.occurrences.sum() == 27_000
     directions = np.stack([vector / np.linalg.norm(vector) for vector in fitted.vector])
     nearest = (directions @ directions.T - 2 * np.eye(36)).argmax(axis=1)
