@@ -16,6 +16,10 @@ from emberwick.functions.columns import keyed_uniform, named
 from emberwick.operators.scaling import log1p_features, standardize
 from emberwick.operators.shards import Shard, Shards, Sums, shard_count
 
+# Among billions of points a few keep changing sides for hundreds of passes. A seeded fit ends when no
+# more than this share of them is nearer to another cluster's mean.
+_STRAGGLER_SHARE = 1e-4
+
 
 def _squared_distances(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     def squared_distance(centre: Sequence[float]) -> Column:
@@ -87,17 +91,17 @@ def fit_kmeans(
         return Clusters(features, centres)
 
     packed = points.select("_key", F.array(*map(named, features)).alias("point"))
-    earlier = None
+    earlier, stragglers = None, 0
     with Shards(packed, ["_key"], ["point"], shard_count(rows, 8 * (len(features) + len(centres)))) as shards:
         for iteration in range(max_iterations):
             sizes, sums, moved = shards.total(partial(_cluster_sums, centres, earlier))
-            if not moved:
-                break
+            if moved <= stragglers:
+                return Clusters(features, earlier)
             earlier, centres = centres, centres.copy()
             centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
+            stragglers = _STRAGGLER_SHARE * rows if start is None and sizes.all() else 0
             if start is None and not sizes.all():
-                redrawn = _draw_centre(points, features, centres[sizes > 0], seed + k + iteration)
-                centres[np.argmin(sizes)] = redrawn
+                centres[np.argmin(sizes)] = _draw_centre(points, features, centres[sizes > 0], seed + k + iteration)
     return Clusters(features, centres)
 
 

@@ -51,6 +51,7 @@ def topic_classifier(df: DataFrame, text: str, label: str, names: Sequence[str],
     blanks = df.sparkSession.range(len(names), numPartitions=1).select(F.lit(""), "id")
     examples = df.select(named(text), named(label)).union(blanks)
     counter = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=slots, binary=True)
-    bayes = NaiveBayes(featuresCol="_counts", labelCol="_label")
+    # Most slots stay empty, so the usual smoothing of one count each would drown the real counts.
+    bayes = NaiveBayes(featuresCol="_counts", labelCol="_label", smoothing=0.05)
     prepared = examples.select(terms(named(text)).alias("_terms"), named(label).cast("double").alias("_label"))
     return TopicClassifier(Pipeline(stages=[counter, bayes]).fit(prepared), names)

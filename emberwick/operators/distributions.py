@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberwick.functions.columns import any_of, finite, is_finite, named
+from emberwick.functions.columns import any_of, is_finite, named
 from emberwick.operators.cleaning import melt
 from emberwick.operators.ordering import with_running_totals
 from emberwick.workspace import small_table, store
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
+_SKETCH_GROUPS = 1024
 _BUCKETS_PER_LOG_UNIT = 256
 # Beyond this many bandwidths the normal density is zero in double precision.
 _KERNEL_REACH = 39
@@ -95,28 +96,42 @@ def _group_summaries(values: DataFrame, by: str) -> DataFrame:
     return moments.join(quartiles, by).select(*map(named, moments.columns[:-1]), *QUARTILES, "max_value")
 
 
+def _for_every_column(summaries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give a column without values its row too."""
+    names = small_table(summaries.sparkSession, zip(columns), "column_name string")
+    return names.join(summaries, "column_name", "left").fillna({"value_count": 0})
+
+
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact count, mean, sample deviation, extremes and quartiles of each column's finite values."""
-    names = df.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-    summaries = _group_summaries(finite_cells(df, columns), "column_name")
-    return names.join(summaries, "column_name", "left").fillna({"value_count": 0})
+    return _for_every_column(_group_summaries(finite_cells(df, columns), "column_name"), columns)
 
 
-def approximate_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
-    """Exact count and extremes, and quartiles off by at most ``1 / accuracy`` in rank, without a sort."""
+def approximate_quartiles(df: DataFrame, columns: Sequence[str], sketch_size: int = 16_384) -> DataFrame:
+    """Exact count and extremes, and quartiles from KLL sketches, in one scan and without a sort.
 
-    def summary(name: str) -> Column:
-        value = finite(named(name).cast("double"))
-        estimates = F.percentile_approx(value, list(QUARTILES.values()), accuracy)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("value_count"),
-            F.min(value).alias("min_value"),
-            *[estimates[position].alias(quartile) for position, quartile in enumerate(QUARTILES)],
-            F.max(value).alias("max_value"),
+    At the default size a quartile is off by about 0.02% in rank. The sketches are merged in two steps,
+    so no task has to merge those of all input splits.
+    """
+    sketches = (
+        finite_cells(df, columns)
+        .withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
+        .groupBy("column_name", "group")
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("value").alias("least"),
+            F.max("value").alias("greatest"),
+            F.kll_sketch_agg_double("value", sketch_size).alias("sketch"),
         )
-
-    return df.agg(F.array(*map(summary, columns)).alias("summaries")).select(F.inline("summaries"))
+    )
+    merged = F.kll_merge_agg_double("sketch", sketch_size)
+    summaries = sketches.groupBy("column_name").agg(
+        F.sum("rows").alias("value_count"),
+        F.min("least").alias("min_value"),
+        *[F.kll_sketch_get_quantile_double(merged, F.lit(q)).alias(name) for name, q in QUARTILES.items()],
+        F.max("greatest").alias("max_value"),
+    )
+    return _for_every_column(summaries, columns)
 
 
 def _summed_products(numbers: DataFrame) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Turning scores into labels, and measuring how good predictions are."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -10,7 +11,10 @@ from pyspark.sql.types import ArrayType
 from emberwick.functions.columns import all_finite, entry_at, named, ratio_or_zero
 from emberwick.functions.vectors import argmax
 from emberwick.operators.ordering import with_running_totals
+from emberwick.operators.skew import TILE, tile_whole
+from emberwick.workspace import store
 
+_CLASSES_PER_TILE = 1024
 _MEASURES = ["precision", "recall", "f1"]
 # Chances are raised to this before taking logarithms, so that one confident mistake stays finite.
 _LEAST_CHANCE = 1e-15
@@ -68,24 +72,16 @@ def binary_metrics(df: DataFrame, label: str = "actual", prediction: str = "pred
     )
 
 
-def confusion_matrix(
-    df: DataFrame, label: str = "actual", prediction: str = "predicted", max_classes: int = 10_000
-) -> DataFrame:
+def confusion_matrix(df: DataFrame, label: str = "actual", prediction: str = "predicted") -> DataFrame:
     """Rows per ``actual`` and ``predicted`` class, with a zero for every empty cell.
 
-    The result grows with the square of the classes, so more than ``max_classes`` fail the query;
-    :func:`emberwick.operators.profiling.crosstab` lists the filled cells of any number.
+    The result has a row for every two classes, so with very many of them its grid is made in tiles.
     """
-    cells = _cells(df, label, prediction)
-    classes = cells.select(F.explode(F.array("actual", "predicted")).alias("class")).distinct()
-    listed = F.collect_list("class")
-    too_many = F.raise_error(f"a confusion matrix takes at most {max_classes} classes")
-    zeros = (
-        classes.limit(max_classes + 1)
-        .agg(F.when(F.size(listed) > max_classes, too_many).otherwise(listed).alias("classes"))
-        .select(F.explode("classes").alias("actual"), "classes")
-        .select("actual", F.explode("classes").alias("predicted"), F.lit(0).alias("rows"))
-    )
+    cells = store(_cells(df, label, prediction))
+    classes = cells.select(F.explode(F.array("actual", "predicted"))).distinct()
+    parts = math.ceil(classes.count() / _CLASSES_PER_TILE)
+    down, across = tile_whole(classes.toDF("actual"), classes.toDF("predicted"), parts, parts)
+    zeros = down.join(across, TILE).select("actual", "predicted", F.lit(0))
     return cells.union(zeros).groupBy("actual", "predicted").agg(F.sum("rows").alias("rows"))
 
 

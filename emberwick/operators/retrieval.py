@@ -22,15 +22,19 @@ QUESTION_PROMPT = (
 DEFAULT_HITS = 3
 
 
-def embed_text(df: DataFrame, text: str, load_encoder: Loader, keep: Sequence[str], batch_size: int = 256) -> DataFrame:
-    """Each text's ``embedding``, from an encoder that returns a row of numbers per text."""
-    return batch_predict(df, [text], load_encoder, "embedding array<float>", keep, batch_size)
+def embed_text(
+    df: DataFrame, text: str, load_encoder: Loader, keep: Sequence[str], precision: str = "float", batch_size: int = 256
+) -> DataFrame:
+    """Each text's ``embedding`` in 'float' or 'double', from an encoder that returns a row of numbers per text."""
+    return batch_predict(df, [text], load_encoder, f"embedding array<{precision}>", keep, batch_size)
 
 
-def build_index(documents: DataFrame, load_encoder: Loader, max_chars: int = 800) -> DataFrame:
+def build_index(
+    documents: DataFrame, load_encoder: Loader, max_chars: int = 800, precision: str = "float"
+) -> DataFrame:
     """Cut documents with ``doc_id`` and ``text`` into ``chunk_no``, ``chunk`` and ``embedding``."""
     chunks = chunk_text(documents, "text", ["doc_id"], max_chars)
-    return embed_text(chunks, "chunk", load_encoder, chunks.columns)
+    return embed_text(chunks, "chunk", load_encoder, chunks.columns, precision)
 
 
 def _hit_count(top_k) -> int:
@@ -43,11 +47,12 @@ def _hit_count(top_k) -> int:
 def retrieve(questions: DataFrame, index: DataFrame, load_encoder: Loader, top_k=DEFAULT_HITS) -> DataFrame:
     """The chunks with the highest dot product for each ``item_id`` and ``question``, with ``score`` and ``place``.
 
-    ``top_k`` may come straight from a form: it is at least 1, and 3 if it is no number. Embeddings have
-    single precision, so scores tie at 6 decimals; the lower document and then the earlier chunk wins.
+    ``top_k`` may come straight from a form: it is at least 1, and 3 if it is no number. Stored embeddings
+    have single precision, so scores tie at 6 decimals; the lower document and then the earlier chunk wins.
     """
     asked = questions.select("item_id", F.coalesce("question", F.lit("")).alias("question"))
-    queries = store(embed_text(asked, "question", load_encoder, asked.columns)).withColumnRenamed("embedding", "vector")
+    embedded = embed_text(asked, "question", load_encoder, asked.columns, "double")
+    queries = store(embedded.withColumnRenamed("embedding", "vector"))
     corpus = index.select("doc_id", "chunk_no", "chunk", F.col("embedding").alias("vector"))
     return Search(_hit_count(top_k), cosine=False, decimals=6).run(queries, corpus)
 

@@ -3,15 +3,14 @@
 The reports take lines from :func:`prepare_lines`. Money is summed as exact decimals.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberwick.functions.columns import named, ratio_or_zero
 from emberwick.functions.dates import month_label, whole_days
-from emberwick.operators.cleaning import fill_missing, parse_timestamps
-from emberwick.operators.ordering import head
+from emberwick.operators.cleaning import fill_missing, melt, parse_timestamps
 from emberwick.workspace import store
 
 INVOICE_KEY = ["invoice_no", "customer_id", "country"]
@@ -106,11 +105,20 @@ def monthly_revenue(invoices: DataFrame) -> DataFrame:
     )
 
 
-def top_groups(df: DataFrame, key: str, measure: str, n: int = 15) -> DataFrame:
-    """The ``n`` non-null keys with the highest ``total`` of a measure; ties go to the lower key."""
-    known = df.filter(named(key).isNotNull() & named(measure).isNotNull())
-    totals = known.groupBy(named(key)).agg(F.sum(named(measure)).alias("total"))
-    return head(totals, [F.desc("total"), named(key)], n)
+def top_groups(df: DataFrame, key: str, measures: Mapping[str, Column], n: int = 15) -> DataFrame:
+    """Per ``measure``, the ``n`` non-null keys with the highest ``total``; ties go to the lower key.
+
+    All measures share one scan, and each task forwards only its own best ``n`` of each.
+    """
+    sums = [F.sum(value).alias(name) for name, value in measures.items()]
+    totals = df.filter(named(key).isNotNull()).groupBy(named(key)).agg(*sums)
+    place = F.row_number().over(Window.partitionBy("measure").orderBy(F.desc("total"), named(key)))
+    return (
+        melt(totals, [key], list(measures), "measure", "total")
+        .filter(F.col("total").isNotNull())
+        .select("measure", place.alias("place"), named(key), "total")
+        .filter(F.col("place") <= n)
+    )
 
 
 def rfm(lines: DataFrame, snapshot: Column | None = None) -> DataFrame:

@@ -70,7 +70,7 @@ def _index(spark: SparkSession, data_dir: str, index_dir: str | None, load_encod
     """The index that ``rag_index_build`` stored in ``index_dir``, or else one made on the fly."""
     if index_dir:
         return spark.read.parquet(f"{index_dir}/chunk_index")
-    return retrieval.build_index(_documents(spark, data_dir), load_encoder)
+    return retrieval.build_index(_documents(spark, data_dir), load_encoder, precision="double")
 
 
 def rag_question_context(

@@ -144,14 +144,8 @@ SELECT invoice_month, sum(revenue) AS revenue, count(DISTINCT invoice_no) AS inv
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 leading countries by net revenue, returns included, and by units sold."""
-    lines = _lines(spark, data_dir)
-    by_revenue, by_quantity = (
-        sales.top_groups(rows, "country", measure).select(
-            F.lit(measure).alias("measure"), "place", "country", F.col("total").cast("double")
-        )
-        for measure, rows in (("revenue", lines), ("quantity", sales.valid_sales(lines)))
-    )
-    return by_revenue.union(by_quantity)
+    measures = {"revenue": F.col("revenue"), "quantity": F.when(F.col("is_sale"), F.col("quantity"))}
+    return money_as_double(sales.top_groups(_lines(spark, data_dir), "country", measures))
 
 
 TOP_COUNTRIES_SQL = f"""{_WITH_INVOICES}

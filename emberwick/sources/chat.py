@@ -10,7 +10,7 @@ from emberwick.operators.skew import gather
 LINE_SCHEMA = "conv_id bigint, messages array<struct<role:string,content:string>>"
 
 # Characters that JSON allows unescaped but that some readers take for the end of a line.
-_UNICODE_LINE_BREAKS = "\x85  "
+_UNICODE_LINE_BREAKS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 
 
 class ChatFiles(NamedTuple):

@@ -26,29 +26,30 @@ def _is_utf8(encoding: str) -> bool:
 def _code_page(encoding: str) -> dict[str, str]:
     """For each byte that the encoding defines, its Latin-1 character and its real character."""
     decoded = bytes(range(256)).decode(encoding, errors="replace")
-    if len(decoded) != 256:
-        raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte encoding")
+    if len(decoded) != 256 or not decoded[:128].isascii():
+        raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte extension of ASCII")
     return {chr(byte): real for byte, real in enumerate(decoded) if real != "\ufffd"}
 
 
-def _any_of(characters) -> str:
-    return "".join(rf"\x{{{ord(character):x}}}" for character in characters)
+def _map_non_ascii(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """Change the text values that are not plain ASCII. Most are, and they are the same in every code page."""
 
+    def changed(text: Column) -> Column:
+        return F.when(F.octet_length(text) == F.length(text), text).otherwise(change(text))
 
-def _map_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
-    return df.withColumns({name: change(named(name)) for name in columns_of_kind(df, "text")})
+    return df.withColumns({name: changed(named(name)) for name in columns_of_kind(df, "text")})
 
 
 def _translated(df: DataFrame, table: dict[str, str]) -> DataFrame:
-    """Swap characters in all text values and column names."""
+    """Swap characters in all text values and column names. One that the table lacks becomes ``?``."""
     swaps = {old: new for old, new in table.items() if old != new}
-    old, new = "".join(swaps), "".join(swaps.values())
+    unknown = r"[^\x00-\x7f" + "".join(character for character in table if not character.isascii()) + "]"
 
     def swapped(text: Column) -> Column:
-        is_ascii = F.octet_length(text) == F.length(text)
-        return F.when(is_ascii, text).otherwise(F.translate(text, old, new))
+        return F.translate(F.regexp_replace(text, unknown, "?"), "".join(swaps), "".join(swaps.values()))
 
-    return _map_text(df, swapped).toDF(*[name.translate(str.maketrans(old, new)) for name in df.columns])
+    names = ["".join(table.get(character, "?") for character in name) for name in df.columns]
+    return _map_non_ascii(df, swapped).toDF(*names)
 
 
 def read_csv(
@@ -85,5 +86,4 @@ def write_csv(df: DataFrame, path: str, encoding: str = "utf-8", index_by: Seque
         df.write.options(**_DIALECT).csv(path)
         return
     carriers = {real: carrier for carrier, real in _code_page(encoding).items()}
-    encodable = _map_text(df, lambda text: F.regexp_replace(text, f"[^{_any_of(carriers)}]", "?"))
-    _translated(encodable, carriers).write.options(**_DIALECT).csv(path, encoding=_CARRIER)
+    _translated(df, carriers).write.options(**_DIALECT).csv(path, encoding=_CARRIER)

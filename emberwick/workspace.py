@@ -79,7 +79,8 @@ class RollingTable:
 
     def store(self, df: DataFrame) -> DataFrame:
         """Like :func:`store`, and then remove the version that this object wrote before."""
-        superseded, (self._own_folder, table) = self._own_folder, _write_scratch(df)
+        superseded = self._own_folder
+        self._own_folder, table = _write_scratch(df)
         if superseded:
             file_system, location = _file_system(df.sparkSession, superseded)
             file_system.delete(location, True)

@@ -163,7 +163,7 @@ _LABELLED_IMAGES = [
 
 _BODIES = [
     "Great, GREAT and awful! NASA Ada Lovelace-Byron met IBM HP Élan Zoë Xi.",
-    " Subject: first \n second: last\u3000",
+    "\xa0Subject: first \n second: last\u3000",
     "useless² great_deal İstanbul ΟΔΟΣ",
     " no break here\t",
     "",
@@ -173,7 +173,7 @@ _FORMS = [
     (" a@example.org ", "2024-03-16"),
     ("b@example.org", "2024-03-17"),
     ("{preferred_install_date}", "1999-12-31"),
-    (" \t ", "2024-03-10"),
+    (" \t\xa0", "2024-03-10"),
     (None, "2024-03-10"),
     *[("c@example.org", day) for day in ("2024-3-10", "2024-02-30", "2024-03-10 ", "2024-03-10\n", None)],
 ]
@@ -196,7 +196,7 @@ _EMBEDDINGS = [*_VECTORS, _VECTORS[0], [0.0] * 64, [1.0] * 63, [1.0] * 63 + [Non
 
 _CONVERSATIONS = [
     *[(1, 2, "user", text) for text in ODD_TEXTS],
-    *[(1, 7, "system", "line separator\x85"), (1, None, "assistant", "unnumbered"), (1, 0, None, "no role")] * 2,
+    *[(1, 7, "system", "a\N{LINE SEPARATOR}b\x85"), (1, None, "assistant", "unnumbered"), (1, 0, None, "no role")] * 2,
     (2, None, None, None),
     (-50, 0, "user", "hello"),
 ]

@@ -80,7 +80,8 @@ def test_exported_chats_hold_every_complete_turn_in_order(spark, request, out_di
 
 def test_a_system_message_can_be_put_first(spark):
     turns = from_columns(spark, conv_id=[1], turn=[0], role=["user"], text=["hi"])
-    assert_rows(chat_lines(turns, "Be brief.").select("messages"), [([("system", "Be brief."), ("user", "hi")],)])
+    line = '{"messages":[{"role":"system","content":"Be brief."},{"role":"user","content":"hi"}]}'
+    assert_rows(chat_lines(turns, "Be brief."), [(1, 2, [("system", "Be brief."), ("user", "hi")], line)])
 
 
 def test_bad_chat_lines_are_set_aside_whole(spark, tmp_path, out_dir):

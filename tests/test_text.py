@@ -45,7 +45,7 @@ def all_chunks(data_dir: str) -> list[tuple]:
 @pytest.mark.parametrize("limit", [1, 5, 12])
 def test_chunks_equal_packing_line_by_line(spark, limit):
     rng = random.Random(limit)
-    texts = ["".join(rng.choices("ab😀\n\n \t\r  ", k=rng.randint(0, 60))) for _ in range(300)] + [None]
+    texts = ["".join(rng.choices("ab😀\n\n \t\r\xa0\x85", k=rng.randint(0, 60))) for _ in range(300)] + [None]
     chunks = text.chunk_text(from_columns(spark, key=range(len(texts)), text=texts), "text", ["key"], limit)
     assert_rows(chunks, [(key, *chunk) for key, one in enumerate(texts) for chunk in enumerate(packed(one, limit))])
 

@@ -1,11 +1,12 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from emberwick import cli
-from emberwick.workspace import in_parallel, publish, rows_if_few, shared_root, store
+from emberwick.workspace import RollingTable, in_parallel, publish, rows_if_few, shared_root, store
 from tests.support import assert_rows, stored_rows
 
 
@@ -15,6 +16,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_rolling_table_removes_only_its_own_earlier_version(spark):
+    source, versions = store(spark.range(3)), RollingTable()
+    first = versions.store(source)
+    second = versions.store(first.selectExpr("id + 1"))
+    assert_rows(second, [(1,), (2,), (3,)])
+    still_there = [Path(urlparse(table.inputFiles()[0]).path).exists() for table in (source, first, second)]
+    assert still_there == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
