@@ -96,7 +96,7 @@ def fit_kmeans(
         for iteration in range(max_iterations):
             sizes, sums, moved = shards.total(partial(_cluster_sums, centres, earlier))
             if moved <= stragglers:
-                return Clusters(features, earlier)
+                return Clusters(features, earlier if moved else centres)
             earlier, centres = centres, centres.copy()
             centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
             stragglers = _STRAGGLER_SHARE * rows if start is None and sizes.all() else 0
