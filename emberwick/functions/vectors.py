@@ -34,7 +34,8 @@ def argmax(scores: Column) -> Column:
 
 def top_probability(scores: Column) -> Column:
     """The softmax probability of the highest score."""
-    return 1 / array_sum(F.transform(scores, lambda score: F.exp(score - F.array_max(scores))))
+    highest = F.array_repeat(F.array_max(scores), F.size(scores))
+    return 1 / array_sum(F.zip_with(scores, highest, lambda score, top: F.exp(score - top)))
 
 
 def summed_cross_entropy(truth: Column, estimate: Column, floor: float = 1e-12) -> Column:

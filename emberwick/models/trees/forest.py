@@ -152,7 +152,7 @@ class Forest:
     subtrees: DataFrame
     fitted_cells: int
 
-    def transform(self, df: DataFrame, broadcast_bytes: int = 128 * 2**20) -> DataFrame:
+    def transform(self, df: DataFrame, broadcast_bytes: int = 32 * 2**20) -> DataFrame:
         """Add ``probability``, the trees' mean share of class 1.
 
         A forest of up to ``broadcast_bytes`` is sent to the rows. For a larger one, the distinct cells

@@ -87,7 +87,7 @@ def duplicate_rows(df: DataFrame, subset: Sequence[str], order_by: Sequence[str]
     repeated = store(marked.groupBy("_fingerprint").count().filter("count > 1").drop("count"))
     layout = [named(name) for name in (*subset, "occurrence", *ranking)]
     if repeated.isEmpty():
-        return df.limit(0).withColumn("occurrence", F.lit(2).cast("bigint")).select(*layout)
+        return df.filter(F.lit(False)).withColumn("occurrence", F.lit(2).cast("bigint")).select(*layout)
 
     variants = store(
         marked.join(repeated, "_fingerprint", "left_semi")

@@ -21,7 +21,7 @@ SHARD_BYTES = 64 * 2**20
 _PACKED = "shard int, arrays binary"
 _SHUFFLE_SEED = 7919
 # No task, and not this process either, ever adds up more partial sums than this.
-_FAN_IN = 16
+_FAN_IN = 8
 # Pending changes are replayed on every pass until there are this many; then they are written out.
 _MAX_PENDING = 10
 
