@@ -54,11 +54,12 @@ def _add_group(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
 
 
 class Shards:
-    """A cached table with one row per shard, each a random share of the input as arrays.
+    """A stored and cached table with one row per shard, each a random share of the input as arrays.
 
-    Rows are assigned and ordered by a hash of ``key``, so a shard that is lost with its executor is
-    rebuilt identically. A shard has an array per column, or whatever ``prepare`` makes of those columns.
-    Use it in a ``with`` block, which releases the cache.
+    Rows are assigned and ordered by a hash of ``key``, so the shards do not depend on the input's layout.
+    One that is lost with its executor is read again from the shared folder. A shard has an array per
+    column, or whatever ``prepare`` makes of those columns. Use it in a ``with`` block, which releases
+    the cache.
     """
 
     def __init__(
@@ -78,13 +79,13 @@ class Shards:
         self.count = count
         self._pending: list[Callable[[Shard], Shard]] = []
         self._written = RollingTable()
-        self._table = (
+        packed = (
             df.select(*map(named, columns), draw.alias("_draw"), F.pmod(draw, count).cast("int").alias("_shard"))
             .repartitionById(count, "_shard")
             .sortWithinPartitions("_draw")
             .mapInArrow(pack_partition, _PACKED)
-            .persist()
         )
+        self._table = self._written.store(packed).persist()
 
     def __enter__(self) -> "Shards":
         return self
