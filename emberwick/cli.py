@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -28,10 +29,8 @@ STREAMING_JOBS = (
 )
 
 
-def batch_jobs() -> dict[str, Job]:
-    """Every public function of the modules in ``emberwick.plans``, by name."""
-    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-    modules = [importlib.import_module(module.name) for module in found]
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of these modules, by name."""
     return {
         name: function
         for module in modules
@@ -40,6 +39,12 @@ def batch_jobs() -> dict[str, Job]:
     }
 
 
+def batch_jobs() -> dict[str, Job]:
+    """The jobs of all modules in ``emberwick.plans``."""
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return jobs_in(*[importlib.import_module(module.name) for module in found])
+
+
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
@@ -52,9 +57,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run one job. A batch job's result goes to ``OUT_DIR/result``; a streaming job keeps its own tables."""
-    jobs = batch_jobs() | {job.__name__: job for job in STREAMING_JOBS}
+    jobs = jobs or batch_jobs() | {job.__name__: job for job in STREAMING_JOBS}
     options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("emberwick").setLevel(logging.INFO)

@@ -52,6 +52,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared workspace that is removed when the application ends."""
+    path = new_folder(spark, "scratch")
+    file_system, location = _file_system(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def _write_scratch(df: DataFrame, partition_by: Sequence[str] = ()) -> tuple[str, DataFrame]:
     spark = df.sparkSession
     path = new_folder(spark, "scratch")
