@@ -25,6 +25,9 @@ BLOCK_BYTES = 8 * 2**20
 
 # A corpus is spread over all cores as long as that leaves a block this many bytes.
 _LEAST_BLOCK_BYTES = 2**16
+# Beyond this many blocks, a task takes several, one after the other.
+_MOST_TASKS = 2**17
+_REPLIES = "owner int, block int, answers binary"
 
 Arrays = dict[str, np.ndarray]
 
@@ -73,11 +76,10 @@ class Blocks:
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
-        spark = docs.sparkSession
-        cores = spark.sparkContext.defaultParallelism
+        cores = docs.sparkSession.sparkContext.defaultParallelism
         size = docs.agg(F.sum(F.octet_length(whole_text()) + ROW_BYTES)).first()[0] or 1
         self.count = max(math.ceil(size / block_bytes), min(cores, math.ceil(size / _LEAST_BLOCK_BYTES)))
-        self._partitions = min(self.count, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        self._partitions = min(self.count, _MOST_TASKS)
         self._key = unused_name(docs, "block")
         block = F.pmod(F.xxhash64(row_key()), F.lit(self.count)).cast("int")
         self._docs = docs.withColumn(self._key, block)
@@ -145,9 +147,6 @@ class Blocks:
         return self._grouped(questions, "owner").cogroup(self._grouped(dealt, "owner")).applyInArrow(run, _REPLIES)
 
 
-_REPLIES = "owner int, block int, answers binary"
-
-
 def _replies(asked: pa.Table, values: np.ndarray) -> pa.Table:
     sizes = pc.list_value_length(asked.columns[-1]).to_numpy()
     answers = byte_strings(values.view(np.uint8), offsets_of(sizes) * values.itemsize)
