@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberwick.functions.columns import named
-from emberwick.llm.columns import whole_text
+from emberwick.llm.columns import encodable_text
 from emberwick.llm.subwords import Encoder, is_byte_level, on_workers
 from emberwick.llm.texts import byte_strings, flat_bytes, offsets_of, python_values, text_slices, with_measures
 
@@ -121,7 +121,7 @@ def encode(docs: DataFrame, tokenizer_path: str, leaf_bytes: int = LEAF_BYTES) -
     """
     _require_byte_level(tokenizer_path)
     joiner = on_workers(docs.sparkSession, tokenizer_path, Joiner)
-    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = docs.select("doc_id", encodable_text().alias("text"))
 
     def schema(columns: str) -> StructType:
         return StructType([texts.schema["doc_id"], *StructType.fromDDL(columns)]).toNullable()

@@ -14,6 +14,11 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(named(name).cast("string"), F.lit(""))
 
 
+def encodable_text() -> Column:
+    """The whole text, with bytes that are not UTF-8 replaced by U+FFFD, as a tokenizer needs it."""
+    return F.make_valid_utf8(whole_text())
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and every other character as it is."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

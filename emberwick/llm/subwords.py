@@ -7,9 +7,10 @@ this worker has not met yet, and the rest is a lookup. Tokenizers of other kinds
 
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import batched, chain, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 from string import ascii_letters, punctuation
 
@@ -37,6 +38,8 @@ _WORD_NORMALIZERS = [
 _CUT_BEFORE, _CUT_BETWEEN = 1, 2
 _MEMORY_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 2048
+# The Latin, Greek and Cyrillic letters end here. No two of them combine under normalisation.
+_ALPHABETS_END = 0x500
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,7 +55,11 @@ def _steps(part: dict | None, plural: str) -> list[dict]:
 
 
 def _has_plain_added_tokens(config: dict) -> bool:
-    return not any(token[flag] for token in config["added_tokens"] for flag in ("single_word", "lstrip", "rstrip"))
+    """Whether added tokens hold no white space and are matched whatever stands around them."""
+    return not any(
+        token["single_word"] or token["lstrip"] or token["rstrip"] or set(token["content"]) & set(WHITE_SPACE)
+        for token in config["added_tokens"]
+    )
 
 
 def is_byte_level(config: dict) -> bool:
@@ -79,18 +86,13 @@ def _is_word_level(config: dict) -> bool:
 def _safe_cuts(config: dict) -> np.ndarray:
     """For each pair of bytes, whether the tokenizer always splits before the pair, or between the two."""
     cuts = np.zeros((256, 256), np.uint8)
-    if not (is_byte_level(config) or _is_word_level(config)):
-        return cuts
     added = [token["content"].encode() for token in config["added_tokens"]]
-    cuts[ord(" "), 0x21:] = _CUT_BEFORE
-    cuts[ord(" "), [space.encode()[0] for space in WHITE_SPACE] + [token[0] for token in added]] = 0
+    visible = np.setdiff1d(range(0x21, 0x100), [text[0] for text in [*map(str.encode, WHITE_SPACE), *added]])
+    cuts[ord(" "), visible] = _CUT_BEFORE
+    cuts[ord("\n"), visible] = _CUT_BEFORE | _CUT_BETWEEN
     cuts[np.ix_(list(ascii_letters.encode()), list(punctuation.encode()))] = _CUT_BETWEEN
-    cuts[0x21:0x7F, ord("\n")] = _CUT_BETWEEN
-    for token in added:
-        for pair in pairwise(token):
-            cuts[pair] = 0
-        if token.endswith(b" "):
-            cuts[ord(" ")] = 0
+    for pair in chain.from_iterable(map(pairwise, added)):
+        cuts[pair] = 0
     return cuts
 
 
@@ -104,20 +106,78 @@ class TokenSpans:
     text_bounds: np.ndarray
 
 
-class Encoder:
-    """Gives what the library gives for whole texts, without special tokens added, truncation or padding.
+def _spellings(library: Tokenizer) -> dict[int, str]:
+    """What the library's normalizer and splitter make of each common letter inside a word, and of a space before it."""
 
-    It remembers up to 64 MB of words and their tokens.
-    """
+    def pieces(text: str) -> list[str]:
+        normal = library.normalizer.normalize_str(text) if library.normalizer else text
+        return [piece for piece, _ in library.pre_tokenizer.pre_tokenize_str(normal)]
+
+    inside = {code: pieces(f"a{chr(code)}a") for code in range(_ALPHABETS_END) if chr(code).isalpha()}
+    return {code: found[0][1:-1] for code, found in inside.items() if len(found) == 1} | {0x20: pieces(" a")[0][:-1]}
+
+
+class _Memory:
+    """Up to 64 MB of words, each with the list of numbers that ``encode`` gave for it."""
+
+    def __init__(self, encode: Callable[[pa.Array], list[list[int]]]):
+        self._encode = encode
+        self._words, self._results = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def recall(self, words: pa.DictionaryArray) -> pa.ListArray:
+        """The list of each word. Only those that are not remembered are encoded, each once."""
+        known, results = self._words, self._results
+        entry = np.full(len(words.dictionary) + 1, -1)
+        entry[pc.index_in(known, words.dictionary).fill_null(-1).to_numpy()] = np.arange(len(known))
+        if len(missing := np.flatnonzero(entry[:-1] < 0)):
+            entry[missing], new = len(known) + np.arange(len(missing)), words.dictionary.take(missing)
+            calls = (self._encode(new.slice(first, _WORDS_PER_CALL)) for first in range(0, len(new), _WORDS_PER_CALL))
+            learned = [pa.array(lists, results.type) for lists in calls]
+            known, results = pa.concat_arrays([known, new]), pa.concat_arrays([results, *learned])
+        found = results.take(entry[:-1]).take(words.indices)
+        # Frequent words turn up early, so the latest ones are the first to be forgotten.
+        while known.nbytes + results.nbytes > _MEMORY_BYTES:
+            known, results = known[: len(known) * 3 // 4], results[: len(known) * 3 // 4]
+        self._words, self._results = known, results
+        return found
+
+
+class Encoder:
+    """Gives what the library gives for whole texts, without special tokens added, truncation or padding."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.library = Tokenizer.from_str(definition)
+        self.library, config = Tokenizer.from_str(definition), json.loads(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        self.largest_id = max(self.library.get_vocab().values())
-        self._cuts = _safe_cuts(json.loads(definition)).T.ravel()
-        self._known: dict[Callable, tuple[pa.Array, pa.Array]] = {}
+        vocabulary = self.library.get_vocab()
+        self.largest_id = max(vocabulary.values())
+
+        can_be_cut = is_byte_level(config) or _is_word_level(config)
+        self._cuts = _safe_cuts(config).T.ravel() if can_be_cut else np.zeros(2**16, np.uint8)
+        self._spellings = _spellings(self.library) if can_be_cut else {}
+        letters = "".join(filter(str.isalpha, map(chr, self._spellings)))
+        self._is_plain = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
+        self._token_sizes = None
+        if is_byte_level(config):
+            self._token_sizes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
+            for token in config["added_tokens"]:
+                self._token_sizes[token["id"]] = len(token["content"].encode())
+        self._ids, self._offsets = _Memory(self._ids_of), _Memory(self._offsets_of)
+
+    def _ids_of(self, words: pa.Array) -> list[list[int]]:
+        """A word of plain letters is one split, so it goes straight to the merges, which is five times as fast."""
+        merge, spellings, encode = self.library.model.tokenize, self._spellings, self.library.encode
+        return [
+            [token.id for token in merge(word.translate(spellings))]
+            if self._is_plain(word)
+            else encode(word, add_special_tokens=False).ids
+            for word in _decoded(words)
+        ]
+
+    def _offsets_of(self, words: pa.Array) -> list[list[int]]:
+        encodings = self.library.encode_batch(_decoded(words), add_special_tokens=False)
+        return [list(chain.from_iterable(encoding.offsets)) for encoding in encodings]
 
     def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The texts cut at all safe places, and the position of each text's first word."""
@@ -125,58 +185,41 @@ class Encoder:
         pairs = np.ndarray(max(len(data) - 1, 0), "<u2", data, strides=1)
         kinds = self._cuts[pairs]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: len(pairs)] = kinds == _CUT_BEFORE
-        is_cut[1 : len(pairs) + 1] |= kinds == _CUT_BETWEEN
+        is_cut[: len(pairs)] = kinds & _CUT_BEFORE
+        is_cut[1 : len(pairs) + 1] |= kinds >= _CUT_BETWEEN
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return byte_strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
-    def _encoded(self, words: pa.Array, encode: Callable[[Tokenizer, list[str]], list[list[int]]]) -> pa.ListArray:
-        """What ``encode`` gives for each of these distinct words, from memory where possible."""
-        known, results = self._known.get(encode) or (words[:0], pa.array([], pa.list_(pa.int32())))
-        word_of_known = pc.index_in(known, words).fill_null(-1).to_numpy()
-        entry = np.full(len(words) + 1, -1)
-        entry[word_of_known] = np.arange(len(known))
-        new = np.flatnonzero(entry[:-1] < 0)
-        if len(new):
-            entry[new] = len(known) + np.arange(len(new))
-            texts = [word.decode(errors="replace") for word in python_values(words.take(new))]
-            calls = (encode(self.library, list(part)) for part in batched(texts, _WORDS_PER_CALL))
-            learned = [pa.array(lists, results.type) for lists in calls]
-            known, results = pa.concat_arrays([known, words.take(new)]), pa.concat_arrays([results, *learned])
-        found = results.take(entry[:-1])
-        # Frequent words turn up early, so the latest ones are the first to be forgotten.
-        while known.nbytes + results.nbytes > _MEMORY_BYTES:
-            known, results = known[: len(known) * 3 // 4], results[: len(known) * 3 // 4]
-        self._known[encode] = known, results
-        return found
-
     def ids(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text; none for a null."""
         words, first_word = self._words(texts)
-        tokens = self._encoded(words.dictionary, _ids_of).take(words.indices)
+        tokens = self._ids.recall(words)
         return pa.ListArray.from_arrays(tokens.offsets.take(first_word), tokens.values)
 
     def spans(self, texts: pa.Array) -> TokenSpans:
         """Where each token starts and ends. Tokens that share a character all span it."""
+        return self._reported_spans(texts) if self._token_sizes is None else self._measured_spans(texts)
+
+    def _measured_spans(self, texts: pa.Array) -> TokenSpans:
+        """Byte-level tokens tile the text, so their sizes place them."""
+        (data, offsets), tokens = flat_bytes(texts), self.ids(texts)
+        characters_begun = offsets_of(data & 0xC0 != 0x80).astype(np.int32)
+        edges = offsets_of(self._token_sizes[tokens.values.to_numpy()])
+        starts, ends = characters_begun[1:][edges[:-1]] - 1, characters_begun[edges[1:]]
+        return TokenSpans(starts, ends, tokens.offsets.to_numpy(), characters_begun[offsets].astype(np.int64))
+
+    def _reported_spans(self, texts: pa.Array) -> TokenSpans:
         words, first_word = self._words(texts)
-        tokens = self._encoded(words.dictionary, _offsets_of).take(words.indices)
+        tokens = self._offsets.recall(words)
         first_token = tokens.offsets.to_numpy() // 2
         word_starts = offsets_of(pc.utf8_length(words.dictionary.view(pa.string())).take(words.indices).to_numpy())
-        shift = np.repeat(word_starts[:-1], np.diff(first_token))
-        within_word = tokens.values.to_numpy()
-        return TokenSpans(
-            within_word[::2] + shift, within_word[1::2] + shift, first_token[first_word], word_starts[first_word]
-        )
-
-
-def _ids_of(library: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [encoding.ids for encoding in library.encode_batch_fast(texts, add_special_tokens=False)]
+        starts, ends = tokens.values.to_numpy().reshape(-1, 2).T + np.repeat(word_starts[:-1], np.diff(first_token))
+        return TokenSpans(starts, ends, first_token[first_word], word_starts[first_word])
 
 
-def _offsets_of(library: Tokenizer, texts: list[str]) -> list[list[int]]:
-    encodings = library.encode_batch(texts, add_special_tokens=False)
-    return [list(chain.from_iterable(encoding.offsets)) for encoding in encodings]
+def _decoded(words: pa.Array) -> list[str]:
+    return python_values(words.view(pa.string()))
 
 
 def on_workers[Tool](spark: SparkSession, tokenizer_path: str, build: type[Tool]) -> Callable[[], Tool]:

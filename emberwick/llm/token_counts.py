@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberwick.llm.columns import whole_text
+from emberwick.llm.columns import encodable_text
 from emberwick.llm.subwords import Encoder, TokenSpans, on_workers
 from emberwick.llm.texts import offsets_of, run_sums, with_measures
 
@@ -88,6 +88,6 @@ def count_section_tokens(docs: DataFrame, sections: Column, tokenizer_path: str,
         docs,
         lambda texts, parts: _attribute(encoder().spans(texts), parts, rule),
         _COUNTS,
-        whole_text(),
+        encodable_text(),
         sections.cast("array<struct<start:int, end:int>>"),
     )

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberwick.llm.columns import whole_text
+from emberwick.llm.columns import encodable_text
 from emberwick.llm.seekable import TokenFileReader, TokenFileWriter
 from emberwick.llm.subwords import Encoder, on_workers
 from emberwick.llm.texts import offsets_of, text_slices
@@ -90,7 +90,7 @@ def write_token_files(
             files.close()
 
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), encodable_text().alias("text"))
     ranged = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged.mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
 

@@ -17,7 +17,7 @@ from emberwick.workspace import small_table
 from tests.llm.corpus import ODD_TEXTS, byte_tokenizer, digest, documents, odd_rows, prose, sample_rows, word_tokenizer
 from tests.support import assert_rows
 
-FRAGMENTS = [*" \n\t\r.,!'<|>=07aAsß", "  ", "'ll", "the", "aaaa", "é", "́", "̸", "\xa0", " ", "Σ", "語", "😀"]
+FRAGMENTS = [*" \n\t\r.,!'<|>=07aAsßÉя", "  ", "'ll", "the", "aaaa", "é", "́", "̸", "\xa0", " ", "Σ", "İ", "語", "😀"]
 TEXTS = st.lists(
     st.builds(str.__mul__, st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), st.sampled_from([1] * 12 + [2, 3, 150])),
     max_size=120,
