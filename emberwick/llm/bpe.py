@@ -14,7 +14,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -66,9 +65,9 @@ class Joiner(Encoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        decoder = Decoder(definition)
-        self._bytes = decoder.token_bytes
-        self._first_window = max(_FIRST_WINDOW, 2 * decoder.longest_special + 6)
+        self.decoder = Decoder(definition)
+        self._bytes = self.decoder.token_bytes
+        self._first_window = max(_FIRST_WINDOW, 2 * self.decoder.longest_special + 6)
 
     def _splits_character(self, token: int) -> bool:
         return self._bytes[token][0] & 0xC0 == 0x80
@@ -113,11 +112,12 @@ def _require_byte_level(tokenizer_path: str) -> None:
         raise ValueError(f"{tokenizer_path} is not byte-level BPE without a normalizer or a prefix space")
 
 
-def encode(docs: DataFrame, tokenizer_path: str, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, leaf_bytes: int = LEAF_BYTES, decoded: bool = False) -> DataFrame:
     """Each row's ``doc_id`` and ``token_ids``, as the ``tokenizers`` library encodes the whole text.
 
     No special tokens are added, but one that a text spells out is recognised. Only texts of over ``leaf_bytes``
     are shuffled. A null or empty text has no ids, every repeated row keeps its own, and other columns are ignored.
+    With ``decoded``, the same tasks also add what :func:`decode` would, which saves a second Python worker each.
     """
     _require_byte_level(tokenizer_path)
     joiner = on_workers(docs.sparkSession, tokenizer_path, Joiner)
@@ -130,6 +130,9 @@ def encode(docs: DataFrame, tokenizer_path: str, leaf_bytes: int = LEAF_BYTES) -
         for batch in text_slices(batches):
             yield batch.drop_columns("text").append_column("token_ids", joiner().ids(batch["text"]))
 
+    def finished(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return rows.append_column("decoded", joiner().decoder.texts(rows["token_ids"])) if decoded else rows
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             pieces = [halved(text, leaf_bytes) for text in python_values(batch["text"].cast(pa.binary()))]
@@ -141,12 +144,11 @@ def encode(docs: DataFrame, tokenizer_path: str, leaf_bytes: int = LEAF_BYTES) -
     def concatenate(leaves: pa.Table) -> pa.Table:
         _, first_copies = np.unique(leaves["leaf"].to_numpy(), return_index=True)
         ids = joiner().concatenate([leaves["token_ids"][i].values.to_numpy() for i in first_copies.tolist()])
-        doc_ids = leaves["doc_id"].filter(pc.equal(leaves["leaf"], 0))
-        whole = pa.ListArray.from_arrays([0, len(ids)], ids)
-        return pa.table({"doc_id": doc_ids, "token_ids": pa.chunked_array([whole] * len(doc_ids))})
+        whole = {"doc_id": leaves["doc_id"].combine_chunks()[:1], "token_ids": pa.array([ids], pa.list_(pa.int32()))}
+        return pa.Table.from_batches([finished(pa.record_batch(whole))] * (len(leaves) // len(first_copies)))
 
     is_long = F.octet_length("text") > leaf_bytes
-    result = schema("token_ids array<int>")
+    result = schema("token_ids array<int>, decoded string" if decoded else "token_ids array<int>")
     joined = (
         texts.filter(is_long)
         .withColumn("content", F.xxhash64("text"))
@@ -156,7 +158,8 @@ def encode(docs: DataFrame, tokenizer_path: str, leaf_bytes: int = LEAF_BYTES) -
         .groupBy("doc_id", "content")
         .applyInArrow(concatenate, result)
     )
-    return texts.filter(~is_long).mapInArrow(encode_texts, result).union(joined)
+    short = texts.filter(~is_long).mapInArrow(lambda batches: map(finished, encode_texts(batches)), result)
+    return short.union(joined)
 
 
 def decode(df: DataFrame, tokenizer_path: str, ids: str = "token_ids") -> DataFrame:
@@ -176,8 +179,8 @@ def decode(df: DataFrame, tokenizer_path: str, ids: str = "token_ids") -> DataFr
     )
 
 
-def with_digests(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``n_tokens``, ``ids_sha256`` (of the ids in decimal, joined by commas) and ``decoded_sha256``.
+def encode_with_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """:func:`encode` with ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas) and ``decoded_sha256``.
 
     The last equals the SHA-256 of the original text, which shows that no byte was lost.
     """
@@ -186,4 +189,4 @@ def with_digests(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         "ids_sha256": F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return decode(encoded, tokenizer_path).withColumns(digests).drop("decoded")
+    return encode(docs, tokenizer_path, decoded=True).withColumns(digests).drop("decoded")
