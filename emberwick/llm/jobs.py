@@ -3,9 +3,6 @@
 Each reports on every row, with digests in place of bulky outputs such as texts and token ids.
 """
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +15,6 @@ from emberwick.llm.quality import QualityFilter
 from emberwick.llm.simhash import near_duplicates
 from emberwick.llm.substring_dedup import remove_repeated_passages
 from emberwick.llm.subwords import tokenizer_file
-from emberwick.llm.texts import with_measures
 from emberwick.llm.token_counts import count_section_tokens, sections_between
 from emberwick.llm.token_files import read_token_files, write_token_files
 from emberwick.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, mine_rules, url_path
@@ -74,13 +70,9 @@ def token_file_round_trip(
     folder = f"{out_dir or scratch_folder(spark)}/tokens"
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, folder, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-
-    def digests(token_ids: pa.ListArray) -> dict:
-        checksums = [zlib.crc32(ids.astype("<u4")) for ids in token_ids.to_numpy(zero_copy_only=False)]
-        return {"n_tokens": token_ids.value_lengths(), "ids_crc32": checksums}
-
-    stored = read_token_files(spark, folder)
-    return with_measures(stored, digests, "n_tokens bigint, ids_crc32 bigint", F.col("token_ids")).drop("token_ids")
+    ids = F.col("token_ids")
+    digests = {"n_tokens": (F.octet_length(ids) / 4).cast("bigint"), "ids_crc32": F.crc32(ids)}
+    return read_token_files(spark, folder).withColumns(digests).drop("token_ids")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +129,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of the ids and of the text they decode to."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    return bpe.with_digests(bpe.encode(_documents(spark, data_dir), tokenizer), tokenizer).drop("token_ids")
+    return bpe.encode_with_digests(_documents(spark, data_dir), tokenizer).drop("token_ids")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

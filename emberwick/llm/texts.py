@@ -28,7 +28,10 @@ def _slices(values: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     filled = np.cumsum(lengths.fill_null(0).to_numpy() + ROW_BYTES, dtype=np.int64)
     edges = [0, *(np.flatnonzero(np.diff(filled // limit)) + 1).tolist(), len(values)]
-    return ((first, last - first) for first, last in pairwise(edges) if last > first)
+    for first, last in pairwise(edges):
+        if last > first:
+            yield first, last - first
+            pa.default_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

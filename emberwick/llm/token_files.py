@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from emberwick.llm.columns import encodable_text
 from emberwick.llm.seekable import TokenFileReader, TokenFileWriter
 from emberwick.llm.subwords import Encoder, on_workers
-from emberwick.llm.texts import offsets_of, text_slices
+from emberwick.llm.texts import byte_strings, offsets_of, text_slices
 from emberwick.operators.ordering import with_running_totals
 from emberwick.workspace import qualified
 
@@ -28,7 +28,6 @@ FILE_BYTES = 256 * 2**20
 
 _INDEX = "doc_id bigint, file string, frame int, n_tokens bigint"
 _FILES = "file string, start bigint, n_tokens bigint"
-_SLICE_BYTES = 8 * 2**20
 _IDS_PER_BATCH = 2**20
 
 
@@ -77,7 +76,7 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = None
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches):
             files = files or _TaskFiles(folder, 2 if max(encoder().largest_id, end_id) < 2**16 else 4, file_bytes)
             tokens = encoder().ids(batch["text"])
             sizes = tokens.value_lengths().to_numpy().astype(np.int64) + 1
@@ -104,12 +103,12 @@ def write_token_files(
 def _documents(reader: TokenFileReader, frames: np.ndarray, file_start: int) -> Iterator[pa.RecordBatch]:
     for run in np.split(frames, np.flatnonzero(np.diff(reader.starts[frames] // _IDS_PER_BATCH)) + 1):
         ids = [reader.ids(frame) for frame in run.tolist()]
-        offsets = pa.array(offsets_of([len(document) for document in ids]), pa.int32())
+        offsets, values = offsets_of([len(document) for document in ids]), np.concatenate(ids).astype("<u4")
         yield pa.record_batch(
             {
                 "doc_id": pa.array([reader.doc_ids[frame] for frame in run.tolist()], pa.int64()),
                 "start": file_start + reader.starts[run],
-                "token_ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32)),
+                "token_ids": byte_strings(values.view(np.uint8), offsets * values.itemsize),
             }
         )
 
@@ -117,6 +116,7 @@ def _documents(reader: TokenFileReader, frames: np.ndarray, file_start: int) ->
 def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
     """Each document's ``doc_id``, ``start`` (the ids of all documents before it) and ``token_ids``, end id included.
 
+    The ids are packed as little-endian unsigned 32-bit integers, which a training loader maps without parsing.
     With ``wanted``, a table of ``doc_id`` values, only those documents' frames are fetched and decompressed;
     ids that the corpus lacks give no row. A frame that fails its checksum fails the job.
     """
@@ -126,7 +126,8 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     if wanted is None:
         files = files.withColumn("frames", F.lit(None).cast("array<int>"))
     else:
-        found = spark.read.schema(_INDEX).parquet(f"{folder}/index").join(wanted.select("doc_id"), "doc_id", "left_semi")
+        index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
+        found = index.join(wanted.select("doc_id"), "doc_id", "left_semi")
         files = files.join(found.groupBy("file").agg(F.sort_array(F.collect_list("frame")).alias("frames")), "file")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,4 +137,4 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
                 reader = TokenFileReader(file)
                 yield from _documents(reader, np.array(entry["frames"] or range(len(reader.doc_ids))), entry["start"])
 
-    return files.repartition(tasks).mapInArrow(read, "doc_id bigint, start bigint, token_ids array<int>")
+    return files.repartition(tasks).mapInArrow(read, "doc_id bigint, start bigint, token_ids binary")

@@ -22,7 +22,8 @@ from tests.support import assert_rows
 
 def encoded(rows, end_id):
     library = Tokenizer.from_file(word_tokenizer())
-    return [(key, [*library.encode(text or "", add_special_tokens=False).ids, end_id]) for key, text in rows]
+    lists = [(key, library.encode(text or "", add_special_tokens=False).ids) for key, text in rows]
+    return [(key, np.array([*ids, end_id], "<u4").tobytes()) for key, ids in lists]
 
 
 @pytest.fixture
@@ -59,7 +60,7 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, many_partitions, tmp
     stored = read_token_files(spark, folder)
     assert_rows(stored.drop("start"), encoded(odd_rows(), end_id))
     in_order = sorted(stored.collect(), key=lambda row: row.start)
-    assert [row.start for row in in_order] == [0, *accumulate(len(row.token_ids) for row in in_order[:-1])]
+    assert [row.start for row in in_order] == [0, *accumulate(len(row.token_ids) // 4 for row in in_order[:-1])]
     assert [row.doc_id for row in in_order] == sorted(key for key, _ in odd_rows() if key is not None) + [None] * 3
 
 
@@ -79,6 +80,6 @@ def test_only_requested_frames_are_decompressed(spark, out_dir):
 def test_the_job_reports_offsets_and_checksums(spark, small_dir):
     expected, start = [], 0
     for doc_id, ids in encoded(sorted(sample_rows(small_dir)), 1):
-        expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
-        start += len(ids)
+        expected.append((doc_id, start, len(ids) // 4, zlib.crc32(ids)))
+        start += len(ids) // 4
     assert_rows(jobs.token_file_round_trip(spark, small_dir), expected)
