@@ -43,8 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id`` and byte-level BPE ``token_ids``, with digests of them and of their decoding."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    return bpe.with_digests(bpe.encode(docs, tokenizer), tokenizer)
+    return bpe.encode_with_digests(docs, tokenizer_file(BYTE_TOKENIZER))
 
 
 STAGES = [
