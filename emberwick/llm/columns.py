@@ -21,7 +21,8 @@ def encodable_text() -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and every other character as it is."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def row_key(identifier: str = "doc_id", content: str = "text") -> Column:

@@ -5,7 +5,8 @@ consecutive hashes. Two texts that share k + w - 1 words therefore share a kept
 are joined on these fingerprints, and each hit is extended to the windows around it, which are compared as text.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ _SEGMENT_WORDS = 512
 # A fingerprint's low bits hold its place in the segment, so that the smallest hash brings its place along.
 _PLACE_MASK = 2**12 - 1
 _ROW_BYTES = 64
+# Longer windows are winnowed as if they had this many words, which keeps the expressions small.
+_LONGEST_GUARANTEE = 12
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -55,22 +58,38 @@ def _gram_words(guarantee: int) -> int:
     return guarantee // 2 + 1
 
 
-def winnow(words: Column, guarantee: int) -> Column:
-    """The fingerprints of a segment, of which two segments that share ``guarantee`` words share one.
+def winnow(word_hashes: Column, start: Column, guarantee: int) -> Column:
+    """The smallest hash among the grams of the ``guarantee`` words from ``start`` on, with its place in the low bits.
 
-    Each is a hash with the place of its first word in the low 12 bits.
+    It is null if the words run out, or if the run one word earlier has already chosen the same gram.
     """
-    gram = _gram_words(guarantee)
-    hashes = _sliding(words, gram, lambda run, place: F.xxhash64(run).bitwiseAND(~_PLACE_MASK) + place)
-    return F.array_distinct(_with(hashes, lambda h: _sliding(h, guarantee - gram + 1, lambda run, _: F.array_min(run))))
+    gram_words = _gram_words(guarantee)
+    words = [F.get(word_hashes, start + step) for step in range(-1, guarantee)]
 
+    def gram(first: int) -> Column:
+        shifted = [F.shiftleft(word, i) for i, word in enumerate(words[first : first + gram_words])]
+        mixed = reduce(lambda left, right: left.bitwiseXOR(right), shifted)
+        return mixed.bitwiseAND(~_PLACE_MASK).bitwiseOR(start + (first - 1))
 
-def _fingerprints(segments: DataFrame, marks: Column) -> DataFrame:
-    """A row per segment and mark, with its ``fingerprint`` and ``place``."""
-    marked = segments.withColumn("marks", marks).select(*segments.columns, F.explode_outer("marks").alias("mark"))
-    mark = F.col("mark")
-    return marked.withColumns(
-        {"fingerprint": mark.bitwiseAND(~_PLACE_MASK), "place": mark.bitwiseAND(_PLACE_MASK).cast("int")}
+    dropped, *grams = map(gram, range(guarantee - gram_words + 2))
+    chosen, before = (F.least(F.lit(None), *run) for run in (grams, [dropped, *grams[:-1]]))
+    return F.when(~chosen.eqNullSafe(F.when(start > 0, before)) & words[-1].isNotNull(), chosen)
+
+
+def _fingerprints(segments: DataFrame, guarantees: Mapping[int, Column]) -> DataFrame:
+    """A row per segment and kept ``fingerprint``, with its ``place``, for each guarantee whose condition holds.
+
+    Stepping through a segment with ``explode`` keeps the work in generated code, which loops over arrays are not.
+    """
+    hashes, start, mark = F.col("hashes"), F.col("start"), F.col("mark")
+    marks = [F.when(applies, winnow(hashes, start, guarantee)) for guarantee, applies in guarantees.items()]
+    return (
+        segments.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        .select("*", F.posexplode_outer(hashes).alias("start", "first_hash"))
+        .select(*segments.columns, F.array(*marks).alias("marks"))
+        .select(*segments.columns, F.explode_outer("marks").alias("mark"))
+        .filter(mark.isNotNull())
+        .withColumns({"fingerprint": mark.bitwiseAND(~_PLACE_MASK), "place": mark.bitwiseAND(_PLACE_MASK).cast("int")})
     )
 
 
@@ -95,15 +114,15 @@ class BenchmarkIndex:
         length = F.least(F.size("all_words"), F.lit(window)).alias("length")
         segments = store(items.select("item_id", length, _segments(F.col("all_words"), window)).filter("length > 0"))
 
-        halvings = [window >> times for times in range(window.bit_length())]
+        halvings = [min(window, _LONGEST_GUARANTEE) >> times for times in range(window.bit_length())]
         lengths = [row.length for row in segments.select("length").distinct().collect()] or [window]
         guarantee_of = {length: next(fit for fit in halvings if fit <= length) for length in lengths}
         self.guarantees = sorted(set(guarantee_of.values()))
 
         guarantee = mapped(F.col("length"), guarantee_of)
-        marks = F.coalesce(*[F.when(guarantee == each, winnow(F.col("words"), each)) for each in self.guarantees])
+        marked = _fingerprints(segments, {each: guarantee == each for each in self.guarantees})
         slack = mapped(F.col("length"), {length: length - _gram_words(fit) for length, fit in guarantee_of.items()})
-        fingerprints = _fingerprints(segments, marks).select("fingerprint", "length", slack.alias("slack"))
+        fingerprints = marked.select("fingerprint", "length", slack.alias("slack"))
         self._fingerprints = _for_joining(fingerprints.distinct(), F.lit(_ROW_BYTES), broadcast_bytes)
 
         passages = _sliding(F.col("words"), F.col("length"), lambda run, _: F.array_join(run, " "))
@@ -117,9 +136,8 @@ class BenchmarkIndex:
         An occurrence comes once for each fingerprint that leads to it.
         """
         segments = docs.select(row_key().alias("key"), _segments(_words(whole_text()), self.window))
-        marks = F.concat(*[winnow(F.col("words"), guarantee) for guarantee in self.guarantees])
         lead = F.least("place", F.lit(self.window - 1))
-        hits = _fingerprints(segments, marks).select(
+        hits = _fingerprints(segments, dict.fromkeys(self.guarantees, F.lit(True))).select(
             "key",
             "fingerprint",
             (F.col("offset") + F.col("place")).alias("position"),
