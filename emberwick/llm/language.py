@@ -57,7 +57,8 @@ def gram_counts(texts: pa.Array) -> SparseRows:
     """How often each of up to 65,536 texts has the n-grams of each slot. ASCII non-letters count as spaces."""
     folded = np.arange(256, dtype=np.uint32)
     folded[:0x80] = [ord(c.lower() if c in ascii_letters else " ") for c in map(chr, range(0x80))]
-    data, offsets = flat_bytes(pc.binary_join_element_wise(b" ", texts.cast(pa.binary()), b" " * max(GRAM_LENGTHS), b""))
+    padded = pc.binary_join_element_wise(b" ", texts.cast(pa.binary()), b" " * max(GRAM_LENGTHS), b"")
+    data, offsets = flat_bytes(padded)
     data = folded[data]
     # The spaces after a text keep its n-grams out of the next one, and those that start in them are left out.
     text_of = np.repeat(np.arange(len(texts), dtype=np.uint32) << 16, np.diff(offsets))

@@ -80,8 +80,8 @@ class _Grower:
         left = np.array([np.bincount(cells, w, width * _BINS) for w in weights]).reshape(3, width, -1).cumsum(axis=2)
         right = left[:, :, -1:] - left
         (low, left_gain), (high, right_gain) = (self._step(*side[:2], bounds) for side in (left, right))
-        allowed = (np.minimum(left[2], right[2]) >= self._settings.min_leaf_rows) & (self._directions * (high - low) >= 0)
-        gains = np.where(allowed, left_gain + right_gain, -np.inf)
+        large_enough = np.minimum(left[2], right[2]) >= self._settings.min_leaf_rows
+        gains = np.where(large_enough & (self._directions * (high - low) >= 0), left_gain + right_gain, -np.inf)
         best = np.unravel_index(gains.argmax(), gains.shape)
         return gains[best], *best, (low[best] + high[best]) / 2
 
