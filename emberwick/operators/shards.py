@@ -1,11 +1,13 @@
 """Training rows held on the executors as NumPy arrays, for fits that pass over them many times."""
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ SHARD_BYTES = 64 * 2**20
 
 _PACKED = "shard int, arrays binary"
 _SHUFFLE_SEED = 7919
-# No task, and not this process either, ever adds up more partial sums than this.
-_FAN_IN = 8
+# One task, or this process, adds up as many partial sums as fit in SHARD_BYTES, but within these bounds.
+_MIN_FAN_IN, _MAX_FAN_IN = 8, 1024
 # Pending changes are replayed on every pass until there are this many; then they are written out.
 _MAX_PENDING = 10
 
@@ -43,14 +45,14 @@ def _arrays(table: pa.Table) -> Shard:
     return {name: to_numpy(table[name]) for name in table.column_names}
 
 
-def _added(partials: pa.Table) -> Sums:
-    """Add in shard order, so that floating-point sums do not depend on which task finished first."""
-    parts = map(unpack, partials.sort_by("shard")["arrays"])
-    return reduce(lambda total, part: tuple(a + b for a, b in zip(total, part, strict=True)), parts)
+def _changed(shard: Shard, changes: Iterable[Callable[[Shard], Shard]]) -> Shard:
+    return reduce(lambda arrays, change: arrays | change(arrays), changes, shard)
 
 
-def _add_group(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
-    return pa.Table.from_batches([_packed_row(key[0].as_py(), _added(partials))])
+def _added(partials: Iterable[tuple[int, Sums]]) -> Sums:
+    """Add in shard order, so that floating-point sums do not depend on which task finished first."""
+    parts = [sums for _, sums in sorted(partials, key=lambda numbered: numbered[0])]
+    return reduce(lambda total, part: tuple(a + b for a, b in zip(total, part, strict=True)), parts)
 
 
 class Shards:
@@ -59,7 +61,10 @@ class Shards:
     Rows are assigned and ordered by a hash of ``key``, so the shards do not depend on the input's layout.
     One that is lost with its executor is read again from the shared folder. A shard has an array per
     column, or whatever ``prepare`` makes of those columns. Use it in a ``with`` block, which releases
-    the cache.
+    the cache and the table.
+
+    A fit makes hundreds of passes, each with another closure. They run on the table's RDD, because planning
+    each as a new query would take longer than the pass.
     """
 
     def __init__(
@@ -85,13 +90,24 @@ class Shards:
             .sortWithinPartitions("_draw")
             .mapInArrow(pack_partition, _PACKED)
         )
-        self._table = self._written.store(packed).persist()
+        self._fan_in = _MIN_FAN_IN
+        self._hold(packed)
+
+    def _hold(self, packed: DataFrame) -> None:
+        self._table = self._written.store(packed)
+        shards = self._table.rdd.map(lambda row: (row.shard, pickle.loads(row.arrays)))
+        self._cached = shards.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def close(self) -> None:
+        """Release the cache and remove the stored table."""
+        self._cached.unpersist()
+        self._written.clear(self._table.sparkSession)
 
     def __enter__(self) -> "Shards":
         return self
 
     def __exit__(self, *_) -> None:
-        self._table.unpersist()
+        self.close()
 
     def flat_map(self, emit: Callable[[int, Shard], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """The rows that ``emit(shard number, shard)`` makes of all shards."""
@@ -100,30 +116,30 @@ class Shards:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for number, arrays in zip(batch["shard"].to_pylist(), batch["arrays"], strict=True):
-                    shard = unpack(arrays)
-                    for change in pending:
-                        shard |= change(shard)
-                    yield from emit(number, shard)
+                    yield from emit(number, _changed(unpack(arrays), pending))
 
         return self._table.mapInArrow(run, schema)
 
     def total(self, measure: Callable[[int, Shard], Sums]) -> Sums:
         """The element-wise sum of ``measure(shard number, shard)`` over all shards, added as a tree."""
-        partials = self.flat_map(lambda number, shard: [_packed_row(number, measure(number, shard))], _PACKED)
+        pending = tuple(self._pending)
+        partials = self._cached.map(lambda held: (held[0], measure(held[0], _changed(held[1], pending))))
         remaining = self.count
-        while remaining > _FAN_IN:
-            remaining = math.ceil(remaining / _FAN_IN)
-            grouped = partials.withColumn("group", F.col("shard") % remaining).groupBy("group")
-            partials = grouped.applyInArrow(_add_group, _PACKED)
-        return _added(pa.Table.from_pylist([row.asDict() for row in partials.collect()]))
+        while remaining > self._fan_in:
+            remaining = math.ceil(remaining / self._fan_in)
+            partials = partials.groupBy(lambda part, groups=remaining: part[0] % groups, remaining).mapValues(_added)
+        sums = _added(partials.collect())
+        fitting = SHARD_BYTES // (1 + sum(np.asarray(part).nbytes for part in sums))
+        self._fan_in = min(max(fitting, _MIN_FAN_IN), _MAX_FAN_IN)
+        return sums
 
     def update(self, change: Callable[[Shard], Shard]) -> None:
         """From now on, every shard has the arrays that ``change`` returns for it."""
         self._pending.append(change)
         if len(self._pending) == _MAX_PENDING:
-            changed = self._written.store(self.flat_map(lambda number, shard: [_packed_row(number, shard)], _PACKED))
-            self._table.unpersist()
-            self._table, self._pending = changed.persist(), []
+            self._cached.unpersist()
+            self._hold(self.flat_map(lambda number, shard: [_packed_row(number, shard)], _PACKED))
+            self._pending = []
 
 
 class Tally:

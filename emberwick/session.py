@@ -1,5 +1,6 @@
 """A Spark session with the settings the jobs are tuned for."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -25,4 +26,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("emberwick").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local") and os.name == "posix":
+        # Over TCP every Python task waits for a delayed acknowledgement, which adds up in fits of many passes.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
     return builder.getOrCreate()

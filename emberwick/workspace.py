@@ -88,13 +88,18 @@ class RollingTable:
 
     def store(self, df: DataFrame) -> DataFrame:
         """Like :func:`store`, and then remove the version that this object wrote before."""
-        superseded = self._own_folder
-        self._own_folder, table = _write_scratch(df)
-        if superseded:
-            file_system, location = _file_system(df.sparkSession, superseded)
-            file_system.delete(location, True)
+        folder, table = _write_scratch(df)
+        self.clear(df.sparkSession)
+        self._own_folder = folder
         return table
 
+    def clear(self, spark: SparkSession) -> None:
+        """Remove the version that this object wrote last, if any."""
+        if self._own_folder:
+            file_system, location = _file_system(spark, self._own_folder)
+            file_system.delete(location, True)
+        self._own_folder = None
+
 
 def in_parallel[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
