@@ -3,111 +3,140 @@
 Frequent terms occur together so regularly that plain L-BFGS, as in MLlib, needs about a thousand passes
 over the texts to settle. Here each pass also sums the curvature among the most frequent terms, and
 L-BFGS starts from its inverse. That takes about twenty passes.
+
+Every training term has its own weight. Those of a bounded number of common terms are sent to every task. All
+others stay in a table and reach the texts by a join; L-BFGS only needs dot products of them (Chen, Wang and Zhou,
+2014). Where the line is drawn changes the cost of a pass, but not the result.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberwick.functions.arrays import positions_in, sigmoid
+from emberwick.functions.arrays import pack, positions_in, sigmoid, unpack
 from emberwick.functions.columns import named
-from emberwick.functions.text import term_hashes, terms
+from emberwick.functions.text import run_lengths, term_hashes, terms
 from emberwick.operators.shards import Shard, Shards, Sums, shard_count
-from emberwick.workspace import store
+from emberwick.workspace import RollingTable, small_table, store
 
-# Every task gets all weights, so their number is bounded: this many terms have their own, and if there
-# are more, the rarer ones are hashed into as many shared weights again.
-MAX_TERMS = 2**20
+COMMON_TERMS = 2**20
+MAX_PASSES = 300
 
 _DENSE_WEIGHTS = 512
 _ROWS_AT_ONCE = 2048
+_TERMS_PER_PART = 2**16
 _REMEMBERED_STEPS = 20
-_MAX_PASSES = 300
-# The fit ends when a full step could lower the summed loss by no more than about this much.
-_TOLERANCE = 1e-6
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """Which weight is whose: the intercept, the terms with these hashes, then any shared weights."""
-
-    hashes: np.ndarray
-    shared: int
-
-    def __len__(self) -> int:
-        return 1 + len(self.hashes) + self.shared
-
-    def counts(self, texts: pa.ListArray) -> Shard:
-        """Arrays of term hashes as a sparse matrix, in ``row`` and then ``slot`` order."""
-        hashes, row = texts.flatten().to_numpy(), texts.value_parent_indices().to_numpy()
-        slot = 1 + positions_in(self.hashes, hashes)
-        if self.shared:
-            slot = np.where(slot > 0, slot, 1 + len(self.hashes) + hashes % self.shared)
-        intercepts = np.arange(len(texts)) * len(self)
-        cells, count = np.unique(np.append(intercepts, (row * len(self) + slot)[slot > 0]), return_counts=True)
-        row, slot = np.divmod(cells, len(self))
-        return {"row": row.astype(np.int32), "slot": slot.astype(np.int32), "count": count.astype(np.float32)}
-
-
-def _log_odds(weights: np.ndarray, counts: Shard) -> np.ndarray:
-    return np.bincount(counts["row"], counts["count"] * weights[counts["slot"]])
+# The fit ends when a step could lower the summed loss by no more than about this much, or than its rounding error.
+_TOLERANCE, _RELATIVE_TOLERANCE = 1e-6, 1e-13
 
 
 @dataclass(frozen=True)
 class TermRegression:
-    """A fitted model: a table of ``slot``, ``term``, ``hash`` and ``weight``, in slot order.
+    """A fitted model: a stored table of ``term`` and ``weight``, in which the intercept has no term."""
 
-    The intercept and the shared weights have no term.
-    """
-
-    table: pa.Table
+    table: DataFrame
 
     def transform(self, df: DataFrame, text: str) -> DataFrame:
-        """Add the ``probability`` of class 1. A null text has no terms. Works on streams too."""
-        hashes, weights = self.table["hash"].drop_null().to_numpy(), self.table["weight"].to_numpy()
-        shared = df.sparkSession.sparkContext.broadcast((hashes, weights))
-
-        @F.arrow_udf("double")
-        def probability(texts: pa.Array) -> pa.Array:
-            hashes, weights = shared.value
-            return pa.array(sigmoid(_log_odds(weights, _Layout(hashes, len(weights) - len(hashes) - 1).counts(texts))))
-
-        return df.withColumn("probability", probability(term_hashes(terms(named(text)))))
-
-    def save(self, spark: SparkSession, path: str) -> None:
+        """Add the ``probability`` of class 1. Unseen terms are ignored, and a null text has no terms."""
+        intercept = self.table.filter(F.col("term").isNull()).first().weight
+        keyed = df.withColumn("_text", F.md5(F.coalesce(named(text), F.lit(""))))
+        distinct = keyed.select("_text", named(text)).distinct()
+        in_order = distinct.select("_text", F.sort_array(terms(named(text))).alias("terms"))
+        counts = in_order.select("_text", F.inline(run_lengths(F.col("terms"))))
+        # Decimals add up to the same sum in any order.
+        effect = (F.col("weight") * F.col("occurrences")).cast("decimal(28,15)")
+        sums = counts.join(self.table, "term").groupBy("_text").agg(F.sum(effect).cast("double").alias("_sum"))
+        probability = 1 / (1 + F.exp(-intercept - F.coalesce("_sum", F.lit(0.0))))
+        return keyed.join(store(sums), "_text", "left").withColumn("probability", probability).drop("_text", "_sum")
+
+    def save(self, path: str) -> None:
         """Store the vocabulary and the weights as a Parquet table in a new folder."""
-        spark.createDataFrame(self.table).write.parquet(path)
+        self.table.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TermRegression":
         """The model stored by :meth:`save`."""
-        return cls(spark.read.parquet(path).toArrow().sort_by("slot"))
+        return cls(spark.read.parquet(path))
+
 
+@dataclass(frozen=True)
+class _Weights:
+    """Some of the weights, the loss's gradient and curvature in them, and their last moves and changes of gradient.
 
-class _Objective(NamedTuple):
-    """The loss at some weights with its gradient, its curvature per weight, and that among the first weights."""
+    A step is given as a ``mix``: a factor for each remembered move, each remembered change, and the gradient.
+    """
 
-    loss: float
+    values: np.ndarray
     gradient: np.ndarray
     diagonal: np.ndarray
     block: np.ndarray
+    moves: np.ndarray
+    changes: np.ndarray
 
-    def penalised(self, weights: np.ndarray) -> "_Objective":
-        penalty = np.append(0.0, np.ones(len(weights) - 1))
+    @classmethod
+    def zero(cls, size: int) -> "_Weights":
+        return cls(np.zeros(size), np.zeros(size), np.ones(size), np.eye(0), np.zeros((0, size)), np.zeros((0, size)))
+
+    def _solved(self, rows: np.ndarray) -> np.ndarray:
+        dense, others = np.split(rows, [len(self.block)], axis=-1)
+        return np.hstack([np.linalg.solve(self.block, dense.T).T, others / self.diagonal[len(self.block) :]])
+
+    def products(self) -> np.ndarray:
+        """These weights' share of the dot products that decide the next step."""
+        slopes = np.vstack([self.changes, self.gradient])
+        return np.vstack([self.moves @ slopes.T, self._solved(slopes) @ slopes.T])
+
+    def after(self, mix: np.ndarray) -> np.ndarray:
+        """The values after a step."""
+        of_moves, of_changes = np.split(mix[:-1], 2)
+        return self.values + of_moves @ self.moves + self._solved(of_changes @ self.changes + mix[-1] * self.gradient)
+
+    def advanced(self, mix: np.ndarray, penalty, gradient, diagonal, block: np.ndarray) -> "_Weights":
+        """The state after a step, given the unpenalised derivatives there."""
+        values = self.after(mix)
+        gradient = gradient + penalty * values
         # The block is summed in single precision; a slightly heavier diagonal keeps it positive definite.
-        ridge = np.diag((penalty + 1e-6 * self.diagonal + 1e-12)[: len(self.block)])
-        loss = self.loss + penalty @ weights**2 / 2
-        return _Objective(loss, self.gradient + penalty * weights, self.diagonal + penalty, self.block + ridge)
-
-    def solve(self, vector: np.ndarray) -> np.ndarray:
-        dense = len(self.block)
-        return np.append(np.linalg.solve(self.block, vector[:dense]), vector[dense:] / self.diagonal[dense:])
+        block = block + np.diag((penalty + 1e-6 * diagonal + 1e-12)[: len(block)])
+        remembered = slice(-_REMEMBERED_STEPS, None) if mix.any() else slice(0)
+        moves = np.vstack([self.moves, values - self.values])[remembered]
+        changes = np.vstack([self.changes, gradient - self.gradient])[remembered]
+        return _Weights(values, gradient, diagonal + penalty, block, moves, changes)
+
+
+def _next_step(products: np.ndarray) -> tuple[np.ndarray, float]:
+    """The two-loop recursion of L-BFGS on dot products alone: the step's mix, and the decrease that it promises."""
+    steps = len(products) // 2
+    of_moves, of_slopes = np.zeros(steps), np.append(np.zeros(steps), -1.0)
+    for i in reversed(range(steps)):
+        of_slopes[i] = -products[i] @ of_slopes / products[i, i]
+    shares = -of_slopes
+    if steps:
+        of_slopes *= products[steps - 1, steps - 1] / products[-2, -2]
+    for i in range(steps):
+        of_moves[i] = shares[i] - np.append(of_moves, of_slopes) @ products[:, i] / products[i, i]
+    mix = np.append(of_moves, of_slopes)
+    return mix, -mix @ products[:, -1]
+
+
+def _sparse_counts(common: np.ndarray, texts: pa.Table) -> Shard:
+    """Texts as a matrix in ``row`` and then ``slot`` order. Slot 0 is the intercept, and the common terms follow."""
+    hashes, width = texts["terms"].combine_chunks(), 1 + len(common)
+    row, slot = hashes.value_parent_indices().to_numpy(), 1 + positions_in(common, hashes.flatten().to_numpy())
+    intercepts = np.arange(len(texts)) * width
+    cells, count = np.unique(np.append(intercepts, (row * width + slot)[slot > 0]), return_counts=True)
+    row, slot = np.divmod(cells, width)
+    per_text = {name: texts[name].to_numpy() for name in ("key", "label", "offset")}
+    return per_text | {"row": row.astype(np.int32), "slot": slot.astype(np.int32), "count": count.astype(np.float32)}
+
+
+def _log_odds(weights: np.ndarray, shard: Shard) -> np.ndarray:
+    return shard["offset"] + np.bincount(shard["row"], shard["count"] * weights[shard["slot"]])
 
 
 def _loss_sums(weights: np.ndarray, _: int, shard: Shard) -> Sums:
@@ -130,62 +159,128 @@ def _loss_sums(weights: np.ndarray, _: int, shard: Shard) -> Sums:
     )
 
 
-def _direction(at: _Objective, steps: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The two-loop recursion of L-BFGS, from pairs of a move and the change in gradient that it caused."""
-    direction, shares = -at.gradient, []
-    for move, change in reversed(steps):
-        shares.append(move @ direction / (move @ change))
-        direction = direction - shares[-1] * change
-    direction = at.solve(direction)
-    for move, change in steps[-1:]:
-        direction *= move @ change / (change @ at.solve(change))
-    for move, change in steps:
-        direction = direction + (shares.pop() - change @ direction / (move @ change)) * move
-    return direction
-
-
-def _minimise(evaluate: Callable[[np.ndarray], _Objective], weights: np.ndarray) -> np.ndarray:
-    at, steps, length = evaluate(weights), [], 1.0
-    for _ in range(_MAX_PASSES):
-        move = length * _direction(at, steps)
-        promised = -at.gradient @ move
-        if promised < _TOLERANCE:
-            break
-        tried = evaluate(weights + move)
-        if at.loss - tried.loss < 1e-4 * promised:
-            length *= 0.3
-            continue
-        steps = [*steps, (move, tried.gradient - at.gradient)][-_REMEMBERED_STEPS:]
-        weights, at, length = weights + move, tried, 1.0
-    return weights
-
-
-def _own_terms(texts: DataFrame, max_terms: int) -> tuple[pa.Table, bool]:
-    """The terms that get their own weight, most widespread first, and whether those are all the terms."""
-    vocabulary = store(texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count())
-    size, total = vocabulary.agg(F.count("*"), F.sum("count")).first()
-    if size > max_terms:
-        # Fewer than max_terms terms can each have more than this share of the total.
-        vocabulary = vocabulary.filter(F.col("count") > total / max_terms)
-    own = vocabulary.withColumn("hash", F.xxhash64("term")).toArrow()
-    return own.sort_by([("count", "descending"), ("term", "ascending")]).drop_columns("count"), size <= max_terms
-
-
-def fit_term_regression(df: DataFrame, key: str, text: str, label: str, max_terms: int = MAX_TERMS) -> TermRegression:
-    """Fit a 0/1 label. Up to ``max_terms`` training terms each have a weight, and unseen terms are ignored."""
+def _text_slopes(weights: np.ndarray, _: int, shard: Shard) -> Iterator[pa.RecordBatch]:
+    chance = sigmoid(_log_odds(weights, shard))
+    yield pa.record_batch({"key": shard["key"], "slope": chance - shard["label"], "curvature": chance * (1 - chance)})
+
+
+class _RareTerms:
+    """The weights that stay on the executors, as a table of parts, and how often each text has their terms."""
+
+    def __init__(self, texts: DataFrame, vocabulary: DataFrame, parts: int):
+        known = vocabulary.select(F.col("hash").alias("term"))
+        in_order = texts.select("key", F.sort_array("terms").alias("terms"))
+        self._counts = store(in_order.select("key", F.inline(run_lengths(F.col("terms")))).join(known, "term"))
+        self._part, self._versions = F.pmod("term", F.lit(parts)).alias("part"), RollingTable()
+        self._table = small_table(texts.sparkSession, [], "part bigint, products array<double>, arrays binary")
+        self._trial = RollingTable()
+
+    def weights_after(self, mix: np.ndarray) -> DataFrame:
+        """Each ``term`` hash with its ``weight`` after a step."""
+
+        def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for hashes, *state in (unpack(part) for batch in batches for part in batch["arrays"]):
+                yield pa.record_batch({"term": hashes, "weight": _Weights(*state).after(mix)})
+
+        return self._trial.store(self._table.select("arrays").mapInArrow(step, "term bigint, weight double"))
+
+    def offsets(self, weights: DataFrame) -> DataFrame:
+        """What these weights add to each text's log odds."""
+        effects = self._counts.join(weights, "term")
+        return effects.groupBy("key").agg(F.sum(F.col("weight") * F.col("occurrences")).alias("offset"))
+
+    def advance(self, mix: np.ndarray, slopes: DataFrame) -> np.ndarray:
+        """Take a step, given each text's derivatives there, and return the dot products of all parts."""
+
+        def advance_part(key: tuple[pa.Scalar, ...], held: pa.Table, sums: pa.Table) -> pa.Table:
+            sums = sums.sort_by("term")
+            before = _Weights(*unpack(held["arrays"][0])[1:]) if len(held) else _Weights.zero(len(sums))
+            state = before.advanced(mix, 1.0, sums["gradient"].to_numpy(), sums["diagonal"].to_numpy(), np.eye(0))
+            arrays = pack((sums["term"].to_numpy(), *vars(state).values()))
+            return pa.table({"part": [key[0].as_py()], "products": [state.products().ravel()], "arrays": [arrays]})
+
+        count = F.col("occurrences").cast("double")
+        derivatives = F.sum(count * F.col("slope")), F.sum(count * count * F.col("curvature"))
+        sums = self._counts.join(slopes, "key").groupBy("term").agg(*derivatives).toDF("term", "gradient", "diagonal")
+        both = self._table.groupBy("part").cogroup(sums.select("*", self._part).groupBy("part"))
+        self._table = self._versions.store(both.applyInArrow(advance_part, self._table.schema))
+        entries = self._table.select(F.posexplode("products")).groupBy("pos").sum("col")
+        return np.array([total for _, total in sorted(entries.collect())])
+
+
+class _Fit:
+    """The training texts, the common weights, and the rare ones if there are any."""
+
+    def __init__(self, texts: DataFrame, shards: int, common: np.ndarray, rare: _RareTerms | None):
+        self.weights, self.rare, self._texts = _Weights.zero(1 + len(common)), rare, texts
+        self._penalty = np.append(0.0, np.ones(len(common)))
+        columns, prepare = ["key", "terms", "label", "offset"], partial(_sparse_counts, common)
+        self._open = lambda rows: Shards(rows, ["key"], columns, shards, prepare)
+        self.shards = self._open(texts.withColumn("offset", F.lit(0.0)))
+
+    def _attempt(self, mix: np.ndarray) -> Sums:
+        """The loss after a step, and its derivatives in the common weights."""
+        values = self.weights.after(mix)
+        squares = self._penalty @ values**2
+        if self.rare and mix.any():
+            weights = self.rare.weights_after(mix)
+            squares += weights.agg(F.sum(F.pow("weight", 2))).first()[0]
+            self.shards.close()
+            self.shards = self._open(self._texts.join(self.rare.offsets(weights), "key", "left").fillna(0.0, "offset"))
+        loss, *derivatives = self.shards.total(partial(_loss_sums, values))
+        return loss + squares / 2, *derivatives
+
+    def _accept(self, mix: np.ndarray, derivatives: list[np.ndarray]) -> np.ndarray:
+        self.weights = self.weights.advanced(mix, self._penalty, *derivatives)
+        products = self.weights.products()
+        if not self.rare:
+            return products
+        schema = f"key {dict(self._texts.dtypes)['key']}, slope double, curvature double"
+        slopes = self.shards.flat_map(partial(_text_slopes, self.weights.values), schema)
+        return products + self.rare.advance(mix, slopes).reshape(products.shape)
+
+    def minimise(self, max_passes: int) -> np.ndarray:
+        """Step until the loss has settled, and return the mix of a step that changes nothing."""
+        loss, *derivatives = self._attempt(np.zeros(1))
+        mix, promised = _next_step(self._accept(np.zeros(1), derivatives))
+        for _ in range(max_passes):
+            if promised < _TOLERANCE + _RELATIVE_TOLERANCE * loss:
+                return np.zeros_like(mix)
+            tried, *derivatives = self._attempt(mix)
+            if loss - tried < 1e-4 * promised:
+                mix, promised = 0.3 * mix, 0.3 * promised
+            else:
+                loss, (mix, promised) = tried, _next_step(self._accept(mix, derivatives))
+        raise RuntimeError(f"the weights did not settle in {max_passes} passes")
+
+
+def fit_term_regression(
+    df: DataFrame, key: str, text: str, label: str, common_terms: int = COMMON_TERMS, max_passes: int = MAX_PASSES
+) -> TermRegression:
+    """Fit a 0/1 label of rows with a unique ``key``. Raises RuntimeError rather than return unsettled weights."""
+    spark = df.sparkSession
     texts = store(df.select(named(key).alias("key"), terms(named(text)).alias("terms"), named(label).alias("label")))
     rows, mean_terms = texts.agg(F.count("*"), F.avg(F.size("terms"))).first()
-    own, is_complete = _own_terms(texts, max_terms)
-    layout = _Layout(own["hash"].to_numpy(), 0 if is_complete else MAX_TERMS)
-
-    def as_counts(shard: pa.Table) -> Shard:
-        return layout.counts(shard["terms"].combine_chunks()) | {"label": shard["label"].to_numpy()}
-
-    weights = np.zeros(len(layout))
-    if rows:
-        hashed = texts.withColumn("terms", term_hashes(F.col("terms")))
-        with Shards(hashed, ["key"], ["terms", "label"], shard_count(rows, 12 * (mean_terms + 2)), as_counts) as shards:
-            weights = _minimise(lambda at: _Objective(*shards.total(partial(_loss_sums, at))).penalised(at), weights)
-    named_slots = {name: [None, *own[name].to_pylist(), *[None] * layout.shared] for name in own.column_names}
-    schema = pa.schema({"slot": pa.int64(), "term": pa.string(), "hash": pa.int64(), "weight": pa.float64()})
-    return TermRegression(pa.table({"slot": np.arange(len(layout)), **named_slots, "weight": weights}, schema))
+    if not rows:
+        return TermRegression(small_table(spark, [(None, 0.0)], "term string, weight double"))
+
+    spread = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
+    vocabulary = store(spread.withColumn("hash", F.xxhash64("term")))
+    size, total = vocabulary.agg(F.count("*"), F.sum("count")).first()
+    # Fewer than common_terms terms can each have more than this share of the total.
+    is_common = F.col("count") > (total / common_terms if size > common_terms else 0)
+    common = vocabulary.filter(is_common).toArrow().sort_by([("count", "descending"), ("term", "ascending")])
+    hashed, parts = texts.withColumn("terms", term_hashes(F.col("terms"))), (size - len(common)) / _TERMS_PER_PART
+    rare = _RareTerms(hashed, vocabulary.filter(~is_common), math.ceil(parts)) if parts else None
+
+    fit = _Fit(hashed, shard_count(rows, 12 * (mean_terms + 2)), common["hash"].to_numpy(), rare)
+    try:
+        stay = fit.minimise(max_passes)
+    finally:
+        fit.shards.close()
+    names = pa.chunked_array([pa.nulls(1, pa.string()), *common["term"].chunks])
+    table = spark.createDataFrame(pa.table({"term": names, "weight": fit.weights.values}).combine_chunks())
+    if rare:
+        weights = rare.weights_after(stay).withColumnRenamed("term", "hash")
+        table = table.union(vocabulary.join(weights, "hash").select("term", "weight"))
+    return TermRegression(store(table))

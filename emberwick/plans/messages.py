@@ -39,21 +39,26 @@ def train_spam_filter(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     """Train on all labelled mail and store the ``spam_filter`` for the stream; returns its training loss."""
     labelled = read_messages(spark, data_dir, "email", "spam").filter(F.col("spam").isin(0, 1))
     classifier = fit_term_regression(labelled, "message_id", "body", "spam")
-    classifier.save(spark, f"{out_dir}/spam_filter")
+    classifier.save(f"{out_dir}/spam_filter")
     return metrics.log_loss(classifier.transform(labelled, "body"), "spam", "probability")
 
 
-def complaint_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn three topics from the labelled complaints and give every complaint a named topic."""
+def complaint_topic_classifier(spark: SparkSession, data_dir: str, slots: int = 2**16) -> DataFrame:
+    """Learn three topics from the labelled complaints and give every complaint a named topic.
+
+    Terms are hashed into ``slots`` weights per topic; a larger vocabulary gains from more.
+    """
     complaints = store(read_messages(spark, data_dir, "complaint", "topic")).withColumnRenamed("topic", "actual")
     labelled = complaints.filter(F.col("actual").isin(*range(len(TOPICS))))
-    return topic_classifier(labelled, "body", "actual", TOPICS).transform(complaints, "body").drop("body")
+    return topic_classifier(labelled, "body", "actual", TOPICS, slots).transform(complaints, "body").drop("body")
 
 
 def tokenize_padded(
     spark: SparkSession, data_dir: str, vocabulary_file: str | None = None, pad_id: int = PAD_ID, length: int = 512
 ) -> DataFrame:
     """Turn each complaint into a fixed number of subword ids with an attention mask."""
+    if not vocabulary_file and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"pass vocabulary_file, or name the folder that holds {VOCABULARY_FILE} in TOKENIZER_DIR")
     vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     complaints = read_messages(spark, data_dir, "complaint")
     return text.tokenize_padded(complaints, "body", vocabulary_file, pad_id, ["message_id"], length)

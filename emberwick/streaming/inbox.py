@@ -9,7 +9,9 @@ from emberwick.models.term_regression import TermRegression
 from emberwick.models.text import spam_verdicts
 from emberwick.operators.generation import render_prompts
 from emberwick.sources.tables import INBOX_MESSAGES
-from emberwick.streaming.feeds import FILES_PER_BATCH, drop_repeats, stream_ingest, stream_source
+from emberwick.streaming.feeds import FILES_PER_BATCH, drop_repeats, for_each_batch, stream_ingest, stream_source
+from emberwick.streaming.sinks import VersionedTable
+from emberwick.workspace import store
 
 # The message that goes out for a due request.
 INSTALL_NOTICE = (
@@ -52,5 +54,10 @@ def score_new_mail(
     classifier = TermRegression.load(spark, f"{out_dir}/spam_filter")
     messages = stream_source(spark, landing_dir, INBOX_MESSAGES, files_per_batch)
     new_mail = messages.filter("channel = 'email' AND spam IS NULL").select("message_id", "body")
-    verdicts = drop_repeats(spam_verdicts(classifier, new_mail, "body").drop("body"), "message_id")
-    return stream_ingest(verdicts, f"{out_dir}/verdicts", f"{out_dir}/checkpoints/verdicts")
+    verdicts = VersionedTable(spark, f"{out_dir}/verdicts", "message_id bigint, probability double, verdict string")
+
+    def judge(mail: DataFrame, batch: int) -> None:
+        verdicts.write(spam_verdicts(classifier, store(mail), "body").drop("body"), batch)
+
+    for_each_batch(drop_repeats(new_mail, "message_id"), "append", judge, f"{out_dir}/checkpoints/verdicts")
+    return verdicts.since()
