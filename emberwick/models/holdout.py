@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwick.functions.columns import all_finite, mapped, named
@@ -17,6 +17,9 @@ class Model(Protocol):
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the model's score."""
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, from which its class can load it."""
+
 
 # Fits a model from the training rows, the names of the features and the name of the 0/1 label.
 Learner = Callable[[DataFrame, Sequence[str], str], Model]
@@ -39,9 +42,15 @@ def holdout_predictions(
     learner: Learner,
     test_size: float,
     score: str = "probability",
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Fit on a seeded training split, and store every row's ``split``, ``actual``, score and ``predicted``."""
+    """Fit on a seeded training split, and store every row's ``split``, ``actual``, score and ``predicted``.
+
+    The fitted model is kept as ``model`` in ``out_dir``, if that is given.
+    """
     model = learner(train_rows(with_split(examples, key, test_size)), features, "actual")
+    if out_dir:
+        model.save(examples.sparkSession, f"{out_dir}/model")
     rows = spread(examples.select(*map(named, [key, "actual", *features])))
     scored = decide_labels(model.transform(with_split(rows, key, test_size)), score)
     return store(scored.select(named(key), "split", "actual", score, "predicted"))

@@ -1,6 +1,5 @@
 """Tree ensembles for 0/1 labels.
 
-Features are binned by quantile, and rows with the same bins are counted into one cell before any
-tree is grown. The cost of growing trees then depends on the number of cells, which the bins bound,
-and not on the number of rows.
+Rows that a model cannot tell apart are counted into one cell before any tree is grown: for boosting those with
+the same quantile bins, and for forests those with exactly the same features.
 """

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwick.functions.arrays import to_numpy
@@ -15,7 +15,7 @@ from emberwick.functions.columns import finite, named
 from emberwick.operators.distributions import finite_cells, ranked_values
 
 MISSING_BIN = 0
-MAX_BINS = 255
+DEFAULT_BINS, MAX_BINS = 255, 2**15 - 1
 
 
 @dataclass(frozen=True)
@@ -69,9 +69,14 @@ class Binning:
 
     def score(self, df: DataFrame, into: str, predict: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         """Add a column with what ``predict`` makes of each batch of bins."""
+        return self.transform(df).withColumn(into, predicted(predict, F.col("bins"))).drop("bins")
 
-        @F.arrow_udf("double")
-        def predicted(bins: pa.Array) -> pa.Array:
-            return pa.array(predict(to_numpy(bins)))
 
-        return self.transform(df).withColumn(into, predicted("bins")).drop("bins")
+def predicted(predict: Callable[[np.ndarray], np.ndarray], rows: Column) -> Column:
+    """The number that ``predict`` gives each row of an array column, which it takes as a matrix."""
+
+    @F.arrow_udf("double")
+    def run(batch: pa.Array) -> pa.Array:
+        return pa.array(predict(to_numpy(batch)))
+
+    return run(rows)

@@ -1,9 +1,7 @@
 """Boosted trees: adaptive boosting, gradient boosting and regularised second-order boosting.
 
-All three grow shallow trees level by level from sums per node, feature and bin. With few features
-the cells are at most the product of the bin counts (35,937 for three features of 32 bins), however
-many rows there are, and one Spark aggregation serves the whole fit. With more features the cells stay
-on the executors and each level is one pass over them.
+All three grow shallow trees level by level from sums per node, feature and bin. The cells stay cached on
+the executors, each level is one pass over them, and only its histogram comes back.
 """
 
 import math
@@ -12,45 +10,54 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from emberwick.functions.arrays import sigmoid
-from emberwick.models.trees.binning import MISSING_BIN, Binning
-from emberwick.models.trees.tree import Tree
-from emberwick.operators.shards import Shard, Shards, Sums, Tally, open_counts
+from emberwick.models.storage import load_model, save_model
+from emberwick.models.trees.binning import DEFAULT_BINS, MISSING_BIN, Binning
+from emberwick.models.trees.tree import Tree, tree_arrays, trees_from
+from emberwick.operators.shards import Shard, Shards, Sums, shard_count
+from emberwick.workspace import store
 
 # What a tree is fitted to, per cell: the pull towards class 1, the mass that resists it, and any
 # further sums that the leaf values need.
 Targets = Callable[[Shard], Sequence[np.ndarray]]
 
 
-def _ensemble_output(trees: Sequence[Tree], link: Callable, bins: np.ndarray) -> np.ndarray:
-    return link(sum((tree.predict(bins) for tree in trees), np.zeros(len(bins))))
-
-
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Trees whose values add up to a margin, which ``link`` turns into the column ``output``."""
+    """Trees whose values add up to the log odds of class 1 or, if they ``vote``, to its lead in the vote."""
 
     binning: Binning
     trees: Sequence[Tree]
-    link: Callable[[np.ndarray], np.ndarray] = sigmoid
-    output: str = "probability"
+    vote: bool = False
+
+    def _outputs(self, bins: np.ndarray) -> np.ndarray:
+        margin = sum((tree.predict(bins) for tree in self.trees), np.zeros(len(bins)))
+        if not self.vote:
+            return sigmoid(margin)
+        all_votes = sum(abs(stump.values[0]) for stump in self.trees) or 1.0
+        return np.clip((1 + margin / all_votes) / 2, 0, 1)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add the model's output. A small grid of bins is scored once and looked up per row."""
-        shape = self.binning.shape
-        predict = partial(_ensemble_output, self.trees, self.link)
-        if math.prod(shape) > Tally.MAX_ROWS:
-            return self.binning.score(df, self.output, predict)
-        grid = predict(np.indices(shape).reshape(len(shape), -1).T).reshape(shape)
-        return self.binning.score(df, self.output, lambda bins: grid[tuple(bins.T)])
+        """Add the ``probability`` of class 1, or its share of the vote as ``score``."""
+        return self.binning.score(df, "score" if self.vote else "probability", self._outputs)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the trees with their features' names and bins in a new folder."""
+        save_model(spark, path, tree_arrays(self.trees), lower_edges=self.binning.lower_edges, vote=self.vote)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BoostedTrees":
+        """The model stored by :meth:`save`."""
+        arrays, settings = load_model(spark, path)
+        return cls(Binning(settings["lower_edges"]), trees_from(arrays), settings["vote"])
 
 
 class _Ensemble:
     """The trees fitted so far, and cells that carry their summed values as ``margin``."""
 
-    def __init__(self, cells: Shards | Tally, binning: Binning):
+    def __init__(self, cells: Shards, binning: Binning):
         self.cells, self.width = cells, max(binning.shape)
         self.trees: list[Tree] = []
         cells.update(lambda shard: {"margin": np.zeros(len(shard["rows"]))})
@@ -113,8 +120,8 @@ def _fit(
     binning = Binning.fit(df, features, max_bins)
     if df.isEmpty():
         return binning, []
-    row_bytes = 10 * len(features) + 64
-    with open_counts(binning.cells(df, label), "bins", math.prod(binning.shape), row_bytes) as cells:
+    counts = store(binning.cells(df, label))
+    with Shards(counts, ["bins"], counts.columns, shard_count(counts.count(), 10 * len(features) + 64)) as cells:
         ensemble = _Ensemble(cells, binning)
         boost(ensemble)
     return binning, ensemble.trees
@@ -135,7 +142,7 @@ def newton_boosting(
     depth: int = 5,
     penalty: float = 1.0,
     min_curvature: float = 1.0,
-    max_bins: int = 32,
+    max_bins: int = DEFAULT_BINS,
 ) -> BoostedTrees:
     """Second-order boosting of the log loss with an L2 ``penalty`` on leaf values (Chen and Guestrin, 2016).
 
@@ -164,7 +171,7 @@ def gradient_boosting(
     trees: int = 150,
     rate: float = 0.1,
     depth: int = 1,
-    max_bins: int = 32,
+    max_bins: int = DEFAULT_BINS,
 ) -> BoostedTrees:
     """Gradient boosting of the log loss (Friedman, 2001): least-squares trees, a Newton step per leaf."""
 
@@ -185,7 +192,9 @@ def _signed_and_total_weight(shard: Shard) -> list[np.ndarray]:
     return [positive - negative, positive + negative]
 
 
-def adaboost(df: DataFrame, features: Sequence[str], label: str, trees: int = 100, max_bins: int = 32) -> BoostedTrees:
+def adaboost(
+    df: DataFrame, features: Sequence[str], label: str, trees: int = 100, max_bins: int = DEFAULT_BINS
+) -> BoostedTrees:
     """Adaptively boosted stumps (Freund and Schapire, 1997). The output ``score`` is class 1's share of the vote.
 
     A stump with weighted error e votes with weight ln((1 - e) / e), and the rows that it gets wrong
@@ -205,6 +214,4 @@ def adaboost(df: DataFrame, features: Sequence[str], label: str, trees: int = 10
             if flawless:
                 return
 
-    binning, stumps = _fit(df, features, label, max_bins, boost)
-    all_votes = sum(abs(stump.values[0]) for stump in stumps) or 1.0
-    return BoostedTrees(binning, stumps, lambda margin: np.clip((1 + margin / all_votes) / 2, 0, 1), "score")
+    return BoostedTrees(*_fit(df, features, label, max_bins, boost), vote=True)

@@ -3,7 +3,8 @@
 An unpruned tree grows with its data, so neither its sample nor the forest may have to fit in one
 process, as MLlib's does. Following PLANET (Panda and others, 2009), the top of each tree, its crown,
 is grown from histograms that Spark adds up, until no leaf holds more cells than a task can take.
-Each leaf's cells are then shuffled to one task, which finishes that subtree. The subtrees stay in a table.
+Each leaf's cells are then shuffled to one task, which finishes that subtree on the raw values, so any
+two rows that differ can be told apart. The subtrees stay in a table.
 """
 
 import math
@@ -13,13 +14,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwick.functions.arrays import pack, positions_by_value, to_arrow, unpack
-from emberwick.models.trees.binning import MAX_BINS, Binning
-from emberwick.models.trees.tree import Tree
-from emberwick.models.trees.unpruned import CELLS, best_splits, class_shares, grow, is_mixed, sparse_histogram
+from emberwick.functions.columns import finite, named
+from emberwick.models.storage import load_model, save_model
+from emberwick.models.trees.binning import DEFAULT_BINS, Binning, predicted
+from emberwick.models.trees.tree import Tree, tree_arrays, trees_from
+from emberwick.models.trees.unpruned import CELLS, best_splits, class_shares, grow, is_mixed, midway, sparse_histogram
 from emberwick.operators.shards import Shard, Shards, shard_count
 from emberwick.workspace import store
 
@@ -27,8 +30,17 @@ from emberwick.workspace import store
 MAX_CROWN_NODES = 4_000_000
 
 _SUMS = ["rows", "positives", "cells"]
+_HISTOGRAMS = (
+    "tree bigint, leaf bigint, slot bigint, low double, high double, rows double, positives double, cells double"
+)
 _PARCELS = "tree bigint, leaf bigint, shard bigint, arrays binary"
 _PER_LEAF = "tree bigint, leaf bigint, arrays binary"
+_SUBTREES = "tree bigint, leaf bigint, subtree binary"
+
+
+def _cell(features: Sequence[str]) -> Column:
+    """A row's features as an array, in which a missing value is below all others."""
+    return F.array(*[F.coalesce(finite(named(name).cast("double")), F.lit(-math.inf)) for name in features])
 
 
 def _parcel(tree: int, leaf: int, shard: int, *arrays: np.ndarray) -> dict:
@@ -58,35 +70,51 @@ class _Recipe:
         positives = rng.poisson(shard["positives"])
         rows = positives + rng.poisson(shard["rows"] - shard["positives"])
         counts = np.stack([rows, positives], axis=1)[rows > 0]
-        return shard["bins"][rows > 0].astype(np.uint8), counts.astype(np.min_scalar_type(rows.max()))
+        return shard["cell"][rows > 0], counts.astype(np.min_scalar_type(rows.max()))
 
-    def histograms(self, crowns: Sequence[Tree], crowded: dict, number: int, shard: Shard) -> Iterator[pa.RecordBatch]:
-        """A shard's share of the histogram of each crowded leaf."""
+    def histograms(
+        self, binning: Binning, crowns: Sequence[Tree], crowded: dict, number: int, shard: Shard
+    ) -> Iterator[pa.RecordBatch]:
+        """A shard's share of the histogram of each crowded leaf, with the range of values in each bin."""
+        edges = list(binning.lower_edges.values())
         for tree, leaves in crowded.items():
-            bins, counts = self.sample(tree, number, shard)
-            for leaf, cells in positions_by_value(crowns[tree].leaf_of(bins)):
-                if leaf in leaves:
-                    own_bins = bins[cells][:, self.features[tree]]
-                    slots, sums = sparse_histogram(np.zeros(len(cells), np.int64), own_bins, counts[cells])
-                    keys = {"tree": np.full(len(slots), tree), "leaf": np.full(len(slots), leaf), "slot": slots}
-                    yield pa.record_batch(keys | dict(zip(_SUMS, sums.T, strict=True)))
+            values, counts = self.sample(tree, number, shard)
+            for leaf, cells in positions_by_value(crowns[tree].leaf_of(values)):
+                if leaf not in leaves:
+                    continue
+                bins = np.stack([np.digitize(values[cells, i], edges[i]) for i in self.features[tree]], axis=1)
+                slots, sums, entry = sparse_histogram(np.zeros(len(cells), np.int64), bins, counts[cells])
+                ranges = {"low": np.full(len(slots), np.inf), "high": np.full(len(slots), -np.inf)}
+                for extreme, bounds in zip((np.minimum, np.maximum), ranges.values(), strict=True):
+                    extreme.at(bounds, entry.ravel(), values[cells][:, self.features[tree]].ravel())
+                keys = {"tree": np.full(len(slots), tree), "leaf": np.full(len(slots), leaf), "slot": slots}
+                yield pa.record_batch(keys | ranges | dict(zip(_SUMS, sums.T, strict=True)))
 
     def split_leaf(self, key: tuple[pa.Scalar, ...], histogram: pa.Table) -> pa.Table:
-        """The best branching of one leaf, from its summed histogram."""
+        """The sums of one leaf and its best branching, from its summed histogram.
+
+        A leaf that lies within one bin of every feature is cut in the middle of its range. Its children
+        carry its sums until the next pass has measured them.
+        """
         tree, leaf = (part.as_py() for part in key)
-        histogram = histogram.sort_by("slot")
+        features, histogram = self.features[tree], histogram.sort_by("slot")
+        slots, low, high = (histogram[name].to_numpy() for name in ("slot", "low", "high"))
         sums = np.stack([histogram[name].to_numpy() for name in _SUMS], axis=1)
+        total = sums.sum(axis=0, keepdims=True) / len(features)
         rng = np.random.default_rng([self.seed, 1, tree, leaf])
-        found, *branching = best_splits(histogram["slot"].to_numpy(), sums, self.features[tree], self.per_split, rng)
-        return _leaf_row(tree, leaf, (found + leaf, *branching))
+        found, *branching = best_splits(slots, sums, (low, high), features, self.per_split, rng)
+        if not len(found) and (low < high).any():
+            wide = rng.choice(np.flatnonzero(low < high), 1)
+            found, branching = np.zeros(1, int), [features[wide], midway(low[wide], high[wide]), [False], total, total]
+        return _leaf_row(tree, leaf, ([leaf], total, found + leaf, *branching))
 
     def parcels(self, unfinished: Sequence[Tree], number: int, shard: Shard) -> Iterator[pa.RecordBatch]:
         """A shard's drawn cells, packed into one row per tree and unfinished leaf."""
         for tree, crown in enumerate(unfinished):
-            bins, counts = self.sample(tree, number, shard)
+            values, counts = self.sample(tree, number, shard)
             rows = [
-                _parcel(tree, leaf, number, bins[cells], counts[cells])
-                for leaf, cells in positions_by_value(crown.leaf_of(bins))
+                _parcel(tree, leaf, number, values[cells], counts[cells])
+                for leaf, cells in positions_by_value(crown.leaf_of(values))
                 if crown.values[leaf]
             ]
             if rows:
@@ -97,10 +125,10 @@ class _Recipe:
         tree, leaf = (part.as_py() for part in key)
         rng = np.random.default_rng([self.seed, 2, tree, leaf])
         subtree = grow(*_joined(parcels, "shard"), self.features[tree], self.per_split, rng)
-        return _leaf_row(tree, leaf, (subtree.nodes, subtree.values))
+        return pa.table({"tree": [tree], "leaf": [leaf], "subtree": [subtree.to_bytes()]})
 
 
-def _grow_crowns(cells: Shards, recipe: _Recipe, root: Tree, cells_per_task: int) -> list[Tree]:
+def _grow_crowns(cells: Shards, recipe: _Recipe, binning: Binning, root: Tree, cells_per_task: int) -> list[Tree]:
     """Split every mixed leaf of over ``cells_per_task`` cells, one pass per level for all trees together."""
     crowns = [root] * len(recipe.features)
     newest = dict.fromkeys(range(len(crowns)), 0)
@@ -113,19 +141,20 @@ def _grow_crowns(cells: Shards, recipe: _Recipe, root: Tree, cells_per_task: int
         if not crowded:
             return crowns
         if sum(map(len, crowns)) + 2 * sum(map(len, crowded.values())) > MAX_CROWN_NODES:
-            raise ValueError("the tops of the trees are too large to share; raise cells_per_task or lower max_bins")
-        schema = "tree bigint, leaf bigint, slot bigint, rows double, positives double, cells double"
+            raise ValueError("the tops of the trees are too large to share; raise cells_per_task")
         splits = (
-            cells.flat_map(partial(recipe.histograms, crowns, crowded), schema)
+            cells.flat_map(partial(recipe.histograms, binning, crowns, crowded), _HISTOGRAMS)
             .groupBy("tree", "leaf", "slot")
-            .agg(*[F.sum(name).alias(name) for name in _SUMS])
+            .agg(F.min("low").alias("low"), F.max("high").alias("high"), *[F.sum(name).alias(name) for name in _SUMS])
             .groupBy("tree", "leaf")
             .applyInArrow(lambda key, histogram: recipe.split_leaf(key, histogram), _PER_LEAF)
             .toArrow()
         )
         newest = {tree: len(crowns[tree]) for tree in crowded}
         for tree, own in positions_by_value(splits["tree"].to_numpy()):
-            crowns[tree] = crowns[tree].split(*_joined(splits.take(own), "leaf"))
+            measured, sums, *branchings = _joined(splits.take(own), "leaf")
+            crowns[tree] = crowns[tree].split(*branchings)
+            crowns[tree].values[measured] = sums
 
 
 def _unfinished_leaves(crown: Tree, cells_per_task: int) -> Tree:
@@ -136,10 +165,10 @@ def _unfinished_leaves(crown: Tree, cells_per_task: int) -> Tree:
     return crown.with_values(is_mixed(crown) & (crown.values[:, CELLS] <= cells_per_task))
 
 
-def _routes(crowns: Sequence[Tree], bins: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+def _routes(crowns: Sequence[Tree], values: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
     """Each tree and crown leaf, with the positions of the rows that reach it."""
     for tree, crown in enumerate(crowns):
-        for leaf, positions in positions_by_value(crown.leaf_of(bins)):
+        for leaf, positions in positions_by_value(crown.leaf_of(values)):
             yield tree, leaf, positions
 
 
@@ -147,10 +176,23 @@ def _routes(crowns: Sequence[Tree], bins: np.ndarray) -> Iterator[tuple[int, int
 class Forest:
     """The crowns, and a table of the subtrees below their leaves. A crown leaf without one is final."""
 
-    binning: Binning
+    features: Sequence[str]
     crowns: Sequence[Tree]
     subtrees: DataFrame
     fitted_cells: int
+    train_rows: int
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the forest with its feature names in a new folder."""
+        settings = {"features": list(self.features), "fitted_cells": self.fitted_cells, "train_rows": self.train_rows}
+        save_model(spark, f"{path}/crowns", tree_arrays(self.crowns), **settings)
+        self.subtrees.write.parquet(f"{path}/subtrees")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Forest":
+        """The forest stored by :meth:`save`."""
+        arrays, settings = load_model(spark, f"{path}/crowns")
+        return cls(crowns=trees_from(arrays), subtrees=spark.read.parquet(f"{path}/subtrees"), **settings)
 
     def transform(self, df: DataFrame, broadcast_bytes: int = 32 * 2**20) -> DataFrame:
         """Add ``probability``, the trees' mean share of class 1.
@@ -158,68 +200,76 @@ class Forest:
         A forest of up to ``broadcast_bytes`` is sent to the rows. For a larger one, the distinct cells
         of the rows are sent to the subtrees.
         """
-        size = self.subtrees.agg(F.sum(F.octet_length("arrays"))).first()[0] or 0
+        size = self.subtrees.agg(F.sum(F.octet_length("subtree"))).first()[0] or 0
         return self._score_in_place(df) if size <= broadcast_bytes else self._score_by_shuffle(df)
 
     def _score_in_place(self, df: DataFrame) -> DataFrame:
-        crowns, table = self.crowns, self.subtrees.toArrow()
-        keys = zip(table["tree"].to_pylist(), table["leaf"].to_pylist(), strict=True)
-        shared = df.sparkSession.sparkContext.broadcast(dict(zip(keys, map(unpack, table["arrays"]), strict=True)))
+        crowns, rows = self.crowns, self.subtrees.toArrow().to_pylist()
+        shared = df.sparkSession.sparkContext.broadcast({(row["tree"], row["leaf"]): row["subtree"] for row in rows})
 
-        def predict(bins: np.ndarray) -> np.ndarray:
-            votes = np.zeros(len(bins))
-            for tree, leaf, rows in _routes(crowns, bins):
+        def predict(values: np.ndarray) -> np.ndarray:
+            votes = np.zeros(len(values))
+            for tree, leaf, rows in _routes(crowns, values):
                 subtree = shared.value.get((tree, leaf))
-                votes[rows] += Tree(*subtree).predict(bins[rows]) if subtree else crowns[tree].values[leaf]
+                votes[rows] += Tree.from_bytes(subtree).predict(values[rows]) if subtree else crowns[tree].values[leaf]
             return votes / len(crowns)
 
-        return self.binning.score(df, "probability", predict)
+        return df.withColumn("probability", predicted(predict, _cell(self.features)))
 
     def _score_by_shuffle(self, df: DataFrame) -> DataFrame:
-        crowns, binned = self.crowns, self.binning.transform(df)
+        crowns, placed = self.crowns, df.withColumn("_cell", _cell(self.features))
 
         def send(number: int, shard: Shard) -> Iterator[pa.RecordBatch]:
-            bins = shard["bins"].astype(np.uint8)
-            routes = _routes(crowns, bins)
+            values = shard["_cell"]
+            routes = _routes(crowns, values)
             yield pa.RecordBatch.from_pylist(
-                [_parcel(tree, leaf, number, cells.astype(np.int32), bins[cells]) for tree, leaf, cells in routes]
+                [_parcel(tree, leaf, number, cells.astype(np.int32), values[cells]) for tree, leaf, cells in routes]
             )
 
         def vote(parcels: pa.Table, found: pa.Table) -> pa.Table:
+            """Each parcel's votes. Only those of the first tree take the cells' values back with them."""
             if not len(parcels):
                 return parcels
             tree, leaf = parcels["tree"][0].as_py(), parcels["leaf"][0].as_py()
-            subtree = Tree(*unpack(found["arrays"][0])) if len(found) else Tree.root(crowns[tree].values[leaf])
-            voted = [pack((cells, bins, subtree.predict(bins))) for cells, bins in map(unpack, parcels["arrays"])]
+            stored = found["subtree"].to_pylist()
+            subtree = Tree.from_bytes(stored[0]) if stored else Tree.root(crowns[tree].values[leaf])
+            voted = [
+                pack((cells, values[: 0 if tree else None], subtree.predict(values)))
+                for cells, values in map(unpack, parcels["arrays"])
+            ]
             return parcels.drop_columns("arrays").append_column("arrays", [voted])
 
         def count_votes(parcels: pa.Table) -> pa.Table:
-            cells, bins, votes = _joined(parcels, "tree")
-            one_tree = slice(len(cells) // len(crowns))
-            mean_vote = np.bincount(cells, votes)[cells[one_tree]] / len(crowns)
-            return pa.table({"bins": to_arrow(bins[one_tree], pa.list_(pa.int16())), "probability": mean_vote})
+            cells, values, votes = _joined(parcels, "tree")
+            mean_vote = np.bincount(cells, votes)[cells[: len(values)]] / len(crowns)
+            return pa.table({"_cell": to_arrow(values, pa.list_(pa.float64())), "probability": mean_vote})
 
-        distinct = store(binned.select("bins").distinct())
+        distinct = store(placed.select("_cell").distinct())
         count = distinct.count()
         # Scoring many more cells than were fitted would crowd the subtrees, so they are copied to match.
-        copies = max(1, round(count / self.fitted_cells))
+        copies = max(1, round(count / max(self.fitted_cells, 1)))
         subtrees = self.subtrees.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(copies - 1))))
-        vote_bytes = len(crowns) * (12 + len(self.binning.shape))
-        with Shards(distinct, ["bins"], ["bins"], shard_count(count, vote_bytes)) as cells:
+        vote_bytes = len(crowns) * (12 + 8 * len(self.features))
+        with Shards(distinct, ["_cell"], ["_cell"], shard_count(count, vote_bytes)) as cells:
             parcels = cells.flat_map(send, _PARCELS).withColumn("copy", F.col("shard") % copies)
             place = ["tree", "leaf", "copy"]
             votes = parcels.groupBy(*place).cogroup(subtrees.groupBy(*place)).applyInArrow(vote, parcels.schema)
-            scores = store(votes.groupBy("shard").applyInArrow(count_votes, "bins array<smallint>, probability double"))
-        return binned.join(scores, "bins").drop("bins")
+            scores = store(votes.groupBy("shard").applyInArrow(count_votes, "_cell array<double>, probability double"))
+        return placed.join(scores, "_cell").drop("_cell")
 
 
-def _fit(df: DataFrame, label: str, binning: Binning, recipe: _Recipe, cells_per_task: int) -> Forest:
-    counts = store(binning.cells(df, label))
+def _fit(
+    df: DataFrame, features: Sequence[str], label: str, recipe: _Recipe, max_bins: int, cells_per_task: int
+) -> Forest:
+    tallies = F.count("*").alias("rows"), F.count_if(named(label) == 1).alias("positives")
+    counts = store(df.groupBy(_cell(features).alias("cell")).agg(*tallies))
     rows, positives, cell_count = counts.agg(F.sum("rows"), F.sum("positives"), F.count("*")).first()
     # Without any rows, the forest is undecided.
     root = Tree.root([rows, positives, cell_count] if cell_count else [2, 1, 0])
-    with Shards(counts, ["bins"], counts.columns, shard_count(cell_count, 64)) as cells:
-        crowns = _grow_crowns(cells, recipe, root, cells_per_task)
+    with Shards(counts, ["cell"], counts.columns, shard_count(cell_count, 64 + 8 * len(features))) as cells:
+        crowns = [root] * len(recipe.features)
+        if cell_count > cells_per_task:
+            crowns = _grow_crowns(cells, recipe, Binning.fit(df, features, max_bins), root, cells_per_task)
         unfinished = [_unfinished_leaves(crown, cells_per_task) for crown in crowns]
         # A task finishes up to about eight full subtrees, one after the other.
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -228,9 +278,9 @@ def _fit(df: DataFrame, label: str, binning: Binning, recipe: _Recipe, cells_per
             cells.flat_map(partial(recipe.parcels, unfinished), _PARCELS)
             .repartition(tasks, "tree", "leaf")
             .groupBy("tree", "leaf")
-            .applyInArrow(lambda key, parcels: recipe.finish_leaf(key, parcels), _PER_LEAF)
+            .applyInArrow(lambda key, parcels: recipe.finish_leaf(key, parcels), _SUBTREES)
         )
-    return Forest(binning, [class_shares(crown) for crown in crowns], subtrees, max(cell_count, 1))
+    return Forest(features, [class_shares(crown) for crown in crowns], subtrees, cell_count, rows or 0)
 
 
 def random_forest(
@@ -240,7 +290,7 @@ def random_forest(
     trees: int = 100,
     features_per_split: int | None = None,
     seed: int = 42,
-    max_bins: int = MAX_BINS,
+    max_bins: int = DEFAULT_BINS,
     cells_per_task: int = 2**18,
 ) -> Forest:
     """Unpruned trees on rows drawn with replacement, each branching chosen among a few random features.
@@ -248,7 +298,7 @@ def random_forest(
     ``features_per_split`` defaults to the square root of the number of features, rounded down.
     """
     recipe = _Recipe(seed, [np.arange(len(features))] * trees, features_per_split or math.isqrt(len(features)))
-    return _fit(df, label, Binning.fit(df, features, max_bins), recipe, cells_per_task)
+    return _fit(df, features, label, recipe, max_bins, cells_per_task)
 
 
 def bagging(
@@ -258,11 +308,11 @@ def bagging(
     trees: int = 100,
     bootstrap_features: bool = True,
     seed: int = 42,
-    max_bins: int = MAX_BINS,
+    max_bins: int = DEFAULT_BINS,
     cells_per_task: int = 2**18,
 ) -> Forest:
     """Unpruned trees on rows drawn with replacement and, optionally, on features drawn the same way."""
     rng, width = np.random.default_rng(seed), len(features)
     draws = rng.integers(width, size=(trees, width)) if bootstrap_features else [range(width)] * trees
     drawn = [np.unique(draw) for draw in draws]
-    return _fit(df, label, Binning.fit(df, features, max_bins), _Recipe(seed, drawn, width), cells_per_task)
+    return _fit(df, features, label, _Recipe(seed, drawn, width), max_bins, cells_per_task)

@@ -1,14 +1,16 @@
-"""A decision tree over binned features, held as flat arrays."""
+"""A decision tree over feature values or their bins, held as flat arrays."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 
 from emberwick.models.trees.binning import MISSING_BIN
 
-# A node sends bins up to ``threshold`` to the child ``left`` and the others to ``left + 1``.
-# Missing values go left unless ``missing_right`` is set. A leaf has 0 for ``left``.
-_NODE = np.dtype([("feature", "i2"), ("threshold", "u1"), ("missing_right", "?"), ("left", "i4")])
+# A node sends values up to ``threshold`` to the child ``left`` and the others to ``left + 1``.
+# The bin for missing values goes left unless ``missing_right`` is set. A leaf has 0 for ``left``.
+_NODE = np.dtype([("feature", "i2"), ("threshold", "f8"), ("missing_right", "?"), ("left", "i4")])
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,16 @@ class Tree:
         """A tree of one leaf."""
         return cls(np.zeros(1, _NODE), np.array([value], dtype=float))
 
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "Tree":
+        """The finished tree that :meth:`to_bytes` wrote."""
+        nodes = np.frombuffer(data, _NODE, len(data) // (_NODE.itemsize + 8))
+        return cls(nodes, np.frombuffer(data, np.float64, offset=nodes.nbytes))
+
+    def to_bytes(self) -> bytes:
+        """A finished tree, with one value per node, as plain data."""
+        return self.nodes.tobytes() + self.values.tobytes()
+
     def __len__(self) -> int:
         return len(self.nodes)
 
@@ -41,7 +53,7 @@ class Tree:
         return Tree(self.nodes, values)
 
     def leaf_of(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf that each row of bins ends in."""
+        """The leaf that each row ends in."""
         feature, threshold, missing_right, left = (np.ascontiguousarray(self.nodes[name]) for name in _NODE.names)
         position = np.zeros(len(bins), dtype=np.intp)
         moving = np.flatnonzero(left[position])
@@ -56,3 +68,13 @@ class Tree:
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """The value of each row's leaf."""
         return self.values[self.leaf_of(bins)]
+
+
+def tree_arrays(trees: Iterable[Tree]) -> list[np.ndarray]:
+    """The nodes and the values of each tree, in one list."""
+    return [array for tree in trees for array in (tree.nodes, tree.values)]
+
+
+def trees_from(arrays: Iterable[np.ndarray]) -> list[Tree]:
+    """The trees behind :func:`tree_arrays`."""
+    return [Tree(*pair) for pair in batched(arrays, 2)]

@@ -7,11 +7,10 @@ the values of a growing tree, are its rows, its positives and its cells.
 
 import numpy as np
 
-from emberwick.models.trees.binning import MAX_BINS
 from emberwick.models.trees.tree import Tree
 
 ROWS, POSITIVES, CELLS = range(3)
-_WIDTH = MAX_BINS + 1
+_WIDTH = 2**28
 
 
 def is_mixed(tree: Tree) -> np.ndarray:
@@ -24,22 +23,28 @@ def class_shares(tree: Tree) -> Tree:
     return tree.with_values(tree.values[:, POSITIVES] / tree.values[:, ROWS])
 
 
-def sparse_histogram(leaf: np.ndarray, bins: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending slots that these cells fall in, and the sums of each."""
+def midway(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """A threshold that separates two values, halfway between them where there is room."""
+    middle = below / 2 + above / 2
+    return np.where((below <= middle) & (middle < above), middle, below)
+
+
+def sparse_histogram(leaf: np.ndarray, bins: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ascending slots that these cells fall in, the sums of each, and the entry of each cell and feature."""
     features = bins.shape[1]
     slots, entry = np.unique((leaf[:, None] * features + np.arange(features)) * _WIDTH + bins, return_inverse=True)
     sums = [np.bincount(entry.ravel(), np.repeat(count, features)) for count in counts.T]
-    return slots, np.stack([*sums, np.bincount(entry.ravel())], axis=1)
+    return slots, np.stack([*sums, np.bincount(entry.ravel())], axis=1), entry
 
 
 def best_splits(
-    slots: np.ndarray, sums: np.ndarray, features: np.ndarray, per_split: int, rng: np.random.Generator
+    slots: np.ndarray, sums: np.ndarray, ranges: tuple, features: np.ndarray, per_split: int, rng: np.random.Generator
 ) -> tuple:
     """For each leaf with two cells, the purest branching on ``per_split`` random features that vary in it.
 
-    The result holds the arguments of :meth:`Tree.split`.
+    ``ranges`` has the least and the greatest value of each entry. The result holds the arguments of :meth:`Tree.split`.
     """
-    column, bin_no = np.divmod(slots, _WIDTH)
+    column = slots // _WIDTH
     starts = np.flatnonzero(np.diff(column, prepend=-1))
     lengths = np.diff(starts, append=len(slots))
     lots = np.where(lengths > 1, rng.random(len(starts)), np.inf).reshape(-1, len(features))
@@ -60,19 +65,22 @@ def best_splits(
     tied = rng.permutation(np.flatnonzero(purity == purest[leaf]))
     leaves, first = np.unique(leaf[tied], return_index=True)
     best = tied[first]
-    midway = (bin_no[cuts[best]] + bin_no[cuts[best] + 1]) // 2
-    return leaves, features[feature[best]], midway, np.zeros(len(leaves), bool), left[best], right[best]
+    threshold = midway(ranges[1][cuts[best]], ranges[0][cuts[best] + 1])
+    return leaves, features[feature[best]], threshold, np.zeros(len(leaves), bool), left[best], right[best]
 
 
-def grow(bins: np.ndarray, counts: np.ndarray, features: np.ndarray, per_split: int, rng: np.random.Generator) -> Tree:
-    """Split all leaves of a level at once, until each is pure or a single cell."""
+def grow(cells: np.ndarray, counts: np.ndarray, features: np.ndarray, per_split: int, rng: np.random.Generator) -> Tree:
+    """Split all leaves of a level at once, until each is pure or alike in all ``features``. Every value is a bin."""
     tree = Tree.root([*counts.sum(axis=0), len(counts)])
-    leaf = np.zeros(len(bins), dtype=np.int64)
+    leaf = np.zeros(len(cells), dtype=np.int64)
+    ranks = np.stack([np.unique(cells[:, feature], return_inverse=True)[1] for feature in features], axis=1)
     while len(leaf):
-        slots, sums = sparse_histogram(leaf, bins[:, features], counts)
-        tree = tree.split(*best_splits(slots, sums, features, per_split, rng))
+        slots, sums, entry = sparse_histogram(leaf, ranks, counts)
+        values = np.empty(len(slots))
+        values[entry] = cells[:, features]
+        tree = tree.split(*best_splits(slots, sums, (values, values), features, per_split, rng))
         parent = tree.nodes[leaf]
-        leaf = parent["left"].astype(np.int64) + (bins[np.arange(len(bins)), parent["feature"]] > parent["threshold"])
+        leaf = parent["left"].astype(np.int64) + (cells[np.arange(len(cells)), parent["feature"]] > parent["threshold"])
         growing = (parent["left"] > 0) & is_mixed(tree)[np.minimum(leaf, len(tree) - 1)]
-        leaf, bins, counts = leaf[growing], bins[growing], counts[growing]
+        leaf, cells, ranks, counts = leaf[growing], cells[growing], ranks[growing], counts[growing]
     return class_shares(tree)

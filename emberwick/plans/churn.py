@@ -81,7 +81,7 @@ def churn_bagging(spark: SparkSession, data_dir: str, out_dir: str | None = None
     publish(folder, missing_values=null_counts(customers), repeated_records=repeats)
 
     examples = labelled_examples(customers, yes_or_no("churn"), BEHAVIOUR)
-    predictions = holdout_predictions(examples, "customer_id", BEHAVIOUR, bagging, test_size=0.29)
+    predictions = holdout_predictions(examples, "customer_id", BEHAVIOUR, bagging, test_size=0.29, out_dir=out_dir)
     test = held_out_rows(predictions)
     publish(folder, test_accuracy=metrics.accuracy(test), test_confusion=metrics.confusion_matrix(test))
     return predictions
@@ -90,7 +90,7 @@ def churn_bagging(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def churn_newton_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict churn with second-order boosted trees, which keep customers with missing features."""
     examples = _examples(spark, data_dir)
-    predictions = holdout_predictions(examples, "customer_id", BOOSTING_FEATURES, newton_boosting, test_size=0.3)
+    predictions = holdout_predictions(examples, "customer_id", BOOSTING_FEATURES, newton_boosting, 0.3, out_dir=out_dir)
     publish(out_dir, test_report=metrics.classification_report(held_out_rows(predictions)))
     return predictions
 

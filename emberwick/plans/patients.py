@@ -31,7 +31,7 @@ def holdout_split(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def _predict_readmission(stays: DataFrame, features: Sequence[str], learner: Learner, out_dir: str | None) -> DataFrame:
     labelled = labelled_examples(stays, yes_or_no("readmitted"), features)
     patients = store(labelled.select("patient_id", "actual", *features).dropDuplicates(["patient_id"]))
-    predictions = holdout_predictions(patients, "patient_id", features, learner, TEST_SIZE)
+    predictions = holdout_predictions(patients, "patient_id", features, learner, TEST_SIZE, out_dir=out_dir)
     test = held_out_rows(predictions)
     publish(
         out_dir,
