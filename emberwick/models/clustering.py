@@ -4,6 +4,7 @@ MLlib's estimator cannot start from given centres, and its seeding depends on ho
 partitioned. Here each of Lloyd's iterations is one pass that returns k sums.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,10 +16,9 @@ from pyspark.sql import functions as F
 from emberwick.functions.columns import keyed_uniform, named
 from emberwick.operators.scaling import log1p_features, standardize
 from emberwick.operators.shards import Shard, Shards, Sums, shard_count
+from emberwick.workspace import store
 
-# Among billions of points a few keep changing sides for hundreds of passes. A seeded fit ends when no
-# more than this share of them is nearer to another cluster's mean.
-_STRAGGLER_SHARE = 1e-4
+log = logging.getLogger(__name__)
 
 
 def _squared_distances(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
@@ -61,13 +61,12 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin([np.square(points - centre).sum(axis=1) for centre in centres], axis=0)
 
 
-def _cluster_sums(centres: np.ndarray, earlier: np.ndarray | None, _: int, shard: Shard) -> Sums:
-    """Points and coordinate sums per cluster, and how many points changed cluster since ``earlier``."""
+def _cluster_sums(centres: np.ndarray, _: int, shard: Shard) -> Sums:
+    """Points and coordinate sums per cluster."""
     points = shard["point"]
     cluster = _nearest(points, centres)
-    moved = len(points) if earlier is None else np.count_nonzero(cluster != _nearest(points, earlier))
     sums = np.stack([np.bincount(cluster, axis, len(centres)) for axis in points.T], axis=1)
-    return np.bincount(cluster, minlength=len(centres)), sums, moved
+    return np.bincount(cluster, minlength=len(centres)), sums
 
 
 def fit_kmeans(
@@ -79,29 +78,28 @@ def fit_kmeans(
     start: Sequence[Sequence[float]] | None = None,
     max_iterations: int = 300,
 ) -> Clusters:
-    """Move centres to the means of their points until no point changes cluster.
+    """Move centres to the means of their points until none moves; a warning tells if the iterations run out first.
 
     From a given ``start``, an empty cluster keeps its centre. Otherwise the centres are drawn by
     k-means++ and an empty cluster is drawn again, so k distinct points always fill all k clusters.
     """
-    points = df.select(named(key).alias("_key"), *[named(name).cast("double").alias(name) for name in features])
+    points = store(df.select(named(key).alias("_key"), *[named(name).cast("double").alias(name) for name in features]))
     rows = points.count()
     centres = np.array(_seeded_centres(points, features, k, seed) if start is None else start, dtype=float)
     if not rows:
         return Clusters(features, centres)
 
     packed = points.select("_key", F.array(*map(named, features)).alias("point"))
-    earlier, stragglers = None, 0
     with Shards(packed, ["_key"], ["point"], shard_count(rows, 8 * (len(features) + len(centres)))) as shards:
         for iteration in range(max_iterations):
-            sizes, sums, moved = shards.total(partial(_cluster_sums, centres, earlier))
-            if moved <= stragglers:
-                return Clusters(features, earlier if moved else centres)
+            sizes, sums = shards.total(partial(_cluster_sums, centres))
             earlier, centres = centres, centres.copy()
             centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
-            stragglers = _STRAGGLER_SHARE * rows if start is None and sizes.all() else 0
             if start is None and not sizes.all():
                 centres[np.argmin(sizes)] = _draw_centre(points, features, centres[sizes > 0], seed + k + iteration)
+            if np.array_equal(centres, earlier):
+                return Clusters(features, centres)
+    log.warning("k-means had not settled after %d iterations", max_iterations)
     return Clusters(features, centres)
 
 

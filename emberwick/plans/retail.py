@@ -10,7 +10,7 @@ from emberwick.operators.ordering import head
 from emberwick.operators.scaling import log1p_features, standardize
 from emberwick.sources.csv import read_csv
 from emberwick.sources.tables import RETAIL_LINES, money_as_double, read_table
-from emberwick.workspace import matching_paths, new_folder, publish
+from emberwick.workspace import matching_paths, new_folder, publish, store
 
 EXPORT_ENCODING = "windows-1252"
 
@@ -52,9 +52,14 @@ WITH RECURSIVE lines AS (
 """
 
 
-def ingest_retail_export(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load an invoice export from Windows-1252 CSV files into the cleaned table ``clean_lines``."""
-    lines = sales.prepare_lines(read_csv(spark, export_dir, RETAIL_LINES, EXPORT_ENCODING))
+def ingest_retail_export(
+    spark: SparkSession, export_dir: str, out_dir: str | None = None, multiline: bool = True
+) -> DataFrame:
+    """Load an invoice export from Windows-1252 CSV files into the cleaned table ``clean_lines``.
+
+    If no value holds a line break, turn ``multiline`` off, so that a large file is read by many tasks.
+    """
+    lines = sales.prepare_lines(read_csv(spark, export_dir, RETAIL_LINES, EXPORT_ENCODING, multiline=multiline))
     columns = ["invoice_time" if name == "invoice_date" else name for name in lines.columns if name != "invoice_time"]
     folder = out_dir or new_folder(spark, "retail")
     publish(folder, clean_lines=money_as_double(lines.select(*columns)))
@@ -188,7 +193,7 @@ def customer_segmentation(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Also writes each segment's ``profile``, and the same with a row per metric as ``profile_by_metric``.
     """
-    segments = kmeans_segments(sales.rfm(_lines(spark, data_dir)), "customer_id", sales.RFM, k=4, seed=42)
+    segments = kmeans_segments(store(sales.rfm(_lines(spark, data_dir))), "customer_id", sales.RFM, k=4, seed=42)
     profile = sales.segment_profile(segments)
     publish(out_dir, profile=profile, profile_by_metric=_by_metric(profile))
     return money_as_double(segments)
@@ -196,6 +201,6 @@ def customer_segmentation(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def scaled_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of segments found on logged, standardised values, where spend does not drown the rest."""
-    customers = sales.rfm(_lines(spark, data_dir))
+    customers = store(sales.rfm(_lines(spark, data_dir)))
     segments = kmeans_segments(customers, "customer_id", sales.RFM, scale=True, start=SEGMENT_CENTRES)
     return _by_metric(sales.segment_profile(segments))

@@ -138,3 +138,10 @@ def test_distinct_points_fill_as_many_clusters_as_they_can(spark, distinct):
 def test_an_empty_cluster_keeps_a_given_centre_and_ties_go_to_the_lower(spark):
     fitted = fit_kmeans(from_columns(spark, key=[1, 2], x=[0.0, 0.0]), "key", ["x"], start=[(1,), (-1,), (9,)])
     assert fitted.centres.tolist() == [[0], [-1], [9]]
+
+
+def test_centres_settle_fully_among_many_points(spark):
+    x = np.random.default_rng(0).lognormal(size=30_000)
+    centres = fit_kmeans(from_columns(spark, key=range(len(x)), x=x), "key", ["x"], k=3).centres.ravel()
+    nearest = np.abs(x[:, None] - centres).argmin(axis=1)
+    np.testing.assert_allclose(centres, [x[nearest == cluster].mean() for cluster in range(3)], rtol=1e-12)
