@@ -3,9 +3,11 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass, replace
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -54,9 +56,25 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("source", metavar="INPUT", help="the folder of tables, or of the files to ingest")
     parser.add_argument("out_dir", metavar="OUT_DIR", help="where the result, reports and checkpoints go")
     parser.add_argument("--master", help="a Spark master such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="another argument of the job")
     return parser
 
 
+def _job_arguments(job: Job, assignments: Sequence[str]) -> dict:
+    """Values are JSON or else plain text. An object changes the named fields of a default such as a schedule."""
+    parameters, arguments = inspect.signature(job).parameters, {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in parameters:
+            raise SystemExit(f"{job.__name__} has no argument {name}")
+        try:
+            value = json.loads(text)
+        except ValueError:
+            value = text
+        default = parameters[name].default
+        arguments[name] = replace(default, **value) if is_dataclass(default) else value
+    return arguments
+
+
 def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run one job. A batch job's result goes to ``OUT_DIR/result``; a streaming job keeps its own tables."""
     jobs = jobs or batch_jobs() | {job.__name__: job for job in STREAMING_JOBS}
@@ -66,6 +84,6 @@ def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = N
 
     job = jobs[options.job]
     outputs = {"out_dir": options.out_dir} if "out_dir" in inspect.signature(job).parameters else {}
-    result = job(build_session(options.master), options.source, **outputs)
+    result = job(build_session(options.master), options.source, **outputs | _job_arguments(job, options.set))
     if job not in STREAMING_JOBS:
         publish(options.out_dir, result=result)

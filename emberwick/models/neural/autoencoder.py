@@ -15,6 +15,8 @@ from emberwick.models.neural.training import Schedule, Trained, steady, train
 from emberwick.operators.inference import batch_predict
 from emberwick.operators.metrics import running_loss
 
+TEN_EPOCHS = Schedule(epochs=10, batch_size=32, patience=None)
+
 _ROWS_PER_BATCH = 512
 
 
@@ -116,7 +118,7 @@ def vae_fit(
     hidden: int = 400,
     latent: int = 2,
     optimizer: Optimizer = Adam(0.001),
-    schedule: Schedule = Schedule(epochs=10, batch_size=32, patience=None),
+    schedule: Schedule = TEN_EPOCHS,
 ) -> Autoencoder:
     """Train on all rows of an array column of ``width`` values, minimising reconstruction plus KL loss."""
     examples = df.select(
@@ -125,4 +127,5 @@ def vae_fit(
         named(values).alias("x"),
         F.array().cast("array<float>").alias("y"),
     )
-    return Autoencoder(train(examples, ["key"], VariationalNetwork(width, hidden, latent), optimizer, schedule))
+    network = VariationalNetwork(width, hidden, latent)
+    return Autoencoder(train(examples, ["key"], network, optimizer, schedule, log_batches=True))

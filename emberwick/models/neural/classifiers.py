@@ -6,14 +6,17 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwick.functions.arrays import sigmoid
 from emberwick.functions.columns import named
 from emberwick.models.neural.layers import Dense, Stack, Weights
 from emberwick.models.neural.optimizers import Adam, Optimizer
-from emberwick.models.neural.training import Schedule, Trained, train
+from emberwick.models.neural.training import Schedule, Trained, steady, train
+from emberwick.models.storage import load_model, save_model
+from emberwick.operators.sampling import train_rows
+from emberwick.operators.scaling import Scales, scales_of, z_score
 from emberwick.operators.shards import Shard, Sums, open_counts
 from emberwick.workspace import small_table, store
 
@@ -36,16 +39,43 @@ class LogOddsNetwork(Stack):
         return sums, lambda: backward((sigmoid(log_odds) - y) / len(x))[1]
 
 
+def _relu_network(widths: Sequence[int]) -> LogOddsNetwork:
+    return LogOddsNetwork(*[Dense(*pair, "relu") for pair in pairwise(widths)], Dense(widths[-1], 1))
+
+
+def _scaled_inputs(scales: Scales) -> Column:
+    return F.array(*[z_score(name, *scale) for name, scale in scales.items()])
+
+
 @dataclass(frozen=True)
 class DenseClassifier:
-    """A trained :func:`mlp_classifier`."""
+    """A trained :func:`mlp_classifier`, with the mean and the deviation of each feature."""
 
-    features: Sequence[str]
+    scales: Scales
     trained: Trained
 
+    @property
+    def features(self) -> list[str]:
+        return list(self.scales)
+
+    @property
+    def train_rows(self) -> int:
+        return self.trained.train_rows
+
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add the ``probability`` of class 1."""
-        return df.withColumn("probability", self.trained.output(_inputs(self.features))[0])
+        """Add the ``probability`` of class 1 to rows whose features are finite."""
+        return df.withColumn("probability", self.trained.output(_scaled_inputs(self.scales))[0])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the weights with the features' names and scaling in a new folder."""
+        save_model(spark, path, self.trained.weights, scales=self.scales, train_rows=self.train_rows)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "DenseClassifier":
+        """The model stored by :meth:`save`."""
+        weights, settings = load_model(spark, path)
+        network = _relu_network([len(kernel) for kernel in weights[::2]])
+        return cls(settings["scales"], Trained(network, weights, settings["train_rows"]))
 
 
 def mlp_classifier(
@@ -57,11 +87,15 @@ def mlp_classifier(
     optimizer: Optimizer = Adam(),
     schedule: Schedule = Schedule(epochs=1000),
 ) -> DenseClassifier:
-    """Train ReLU layers and a sigmoid output on the 'train' rows of a split table, measuring all rows."""
-    widths = [len(features), *hidden]
-    network = LogOddsNetwork(*[Dense(*pair, "relu") for pair in pairwise(widths)], Dense(widths[-1], 1))
-    examples = df.select(named(key).alias("key"), "split", _inputs(features).alias("x"), _inputs([label]).alias("y"))
-    return DenseClassifier(features, train(examples, ["key"], network, optimizer, schedule))
+    """Train ReLU layers and a sigmoid output on the 'train' rows of a split table, measuring all rows.
+
+    The features are standardised by the training rows.
+    """
+    # The last digits of a mean depend on the order of the rows, and the fit must not.
+    scales = {name: steady(np.array(scale)).tolist() for name, scale in scales_of(train_rows(df), features).items()}
+    arrays = _scaled_inputs(scales).alias("x"), _inputs([label]).alias("y")
+    examples, network = df.select(named(key).alias("key"), "split", *arrays), _relu_network([len(features), *hidden])
+    return DenseClassifier(scales, train(examples, ["key"], network, optimizer, schedule))
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,19 @@
 """Image classification by transfer: a linear head on the features of a frozen backbone."""
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberwick.functions.columns import constant
+from emberwick.functions.vectors import array_sum
 from emberwick.models.linear import logistic_regression
+from emberwick.models.neural.layers import Weights
+from emberwick.models.neural.optimizers import Adam, Optimizer
+from emberwick.models.neural.training import Schedule, Trained, train
+from emberwick.models.storage import load_model, save_model
 from emberwick.operators.cleaning import subset_classes
 from emberwick.operators.images import Preprocessing, backbone_features
 from emberwick.operators.inference import Loader
@@ -13,6 +21,8 @@ from emberwick.operators.metrics import decide_labels
 from emberwick.operators.sampling import sample_exact, train_rows
 from emberwick.workspace import store
 
+HEAD_SCHEDULE = Schedule(epochs=5, batch_size=32, patience=None)
+
 
 def image_classifier(
     images: DataFrame,
@@ -38,3 +48,93 @@ def image_classifier(
         "predicted",
         F.array_max("probabilities").alias("confidence"),
     )
+
+
+@dataclass(frozen=True)
+class SoftmaxLayer:
+    """A linear layer that starts at zero and is trained on cross-entropy against one-hot labels."""
+
+    inputs: int
+    classes: int
+    measures = ("loss", "accuracy")
+
+    def initial(self, _: np.random.Generator) -> Weights:
+        return [np.zeros((self.inputs, self.classes)), np.zeros(self.classes)]
+
+    def _log_probabilities(self, weights: Weights, x: np.ndarray) -> np.ndarray:
+        scores = x @ weights[0] + weights[1]
+        return scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
+
+    def predict(self, weights: Weights, x: np.ndarray) -> np.ndarray:
+        return np.exp(self._log_probabilities(weights, x))
+
+    def assess(self, weights: Weights, x: np.ndarray, y: np.ndarray, _: np.random.Generator):
+        logs = self._log_probabilities(weights, x)
+        error = (np.exp(logs) - y) / len(x)
+        sums = -(y * logs).sum(), (logs.argmax(axis=1) == y.argmax(axis=1)).sum()
+        return sums, lambda: [x.T @ error, error.sum(axis=0)]
+
+
+@dataclass(frozen=True)
+class ImageHead:
+    """A linear head on backbone features, with its class names, image settings and training loss per epoch."""
+
+    classes: Sequence[str]
+    steps: Preprocessing
+    weights: Weights
+    train_rows: int
+    epoch_losses: Sequence[float]
+
+    @classmethod
+    def fit(
+        cls,
+        described: DataFrame,
+        classes: Sequence[str],
+        steps: Preprocessing = Preprocessing(),
+        optimizer: Optimizer = Adam(0.001, weight_decay=0.01),
+        schedule: Schedule = HEAD_SCHEDULE,
+    ) -> "ImageHead":
+        """Train on the stored ``features``, made with ``steps``, of the images whose ``class_name`` is listed.
+
+        The features are standardised for training, and the scaling is then folded into the weights.
+        """
+        labelled = subset_classes(described, "class_name", classes)
+        moments = labelled.select(F.posexplode("features")).groupBy("pos").agg(F.avg("col"), F.stddev_pop("col"))
+        scales = [(mean, deviation or 1.0) for _, mean, deviation in sorted(moments.collect())]
+
+        def standardised(value: Column, scale: Column) -> Column:
+            return (value - scale[0]) / scale[1]
+
+        examples = labelled.select(
+            "image_id",
+            F.lit("train").alias("split"),
+            F.zip_with("features", constant(scales, "array<array<double>>"), standardised).alias("x"),
+            F.array(*[(F.col("class_id") == number).cast("double") for number in range(len(classes))]).alias("y"),
+        )
+        trained = train(examples, ["image_id"], SoftmaxLayer(len(scales), len(classes)), optimizer, schedule)
+        (kernel, bias), (means, deviations) = trained.weights, np.reshape(scales, (-1, 2)).T
+        weights = [kernel / deviations[:, None], bias - means / deviations @ kernel]
+        losses = [row.loss for row in sorted(trained.history.collect())]
+        return cls(list(classes), steps, weights, trained.train_rows, losses)
+
+    def transform(self, described: DataFrame) -> DataFrame:
+        """Replace ``features`` with the classes' ``probabilities`` and the name of the ``predicted`` one."""
+        trained = Trained(SoftmaxLayer(*self.weights[0].shape), self.weights, self.train_rows)
+        scored = described.withColumn("probabilities", trained.output(F.col("features"))).drop("features")
+        exact = F.transform("probabilities", lambda value: value / array_sum(F.col("probabilities")))
+        return decide_labels(scored.withColumn("probabilities", exact), "probabilities", names=self.classes)
+
+    def label(self, images: DataFrame, load_backbone: Loader, keep: Sequence[str]) -> DataFrame:
+        """:meth:`transform` for whole images, prepared as in training. The backbone must be the same too."""
+        return self.transform(backbone_features(images, load_backbone, keep, self.steps))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the head with its class names and image settings in a new folder."""
+        settings = asdict(self)
+        save_model(spark, path, settings.pop("weights"), **settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ImageHead":
+        """The head stored by :meth:`save`."""
+        weights, settings = load_model(spark, path)
+        return cls(**settings | {"steps": Preprocessing(**settings["steps"]), "weights": weights})

@@ -7,12 +7,27 @@ from pyspark.sql import functions as F
 
 from emberwick.functions.columns import finite, named
 
+Scales = dict[str, Sequence[float]]
+
 
 def log1p_features(df: DataFrame, columns: Sequence[str], prefix: str = "") -> DataFrame:
     """Set ``<prefix><column>`` to ln(1 + x), which is null from -1 down."""
     return df.withColumns({prefix + name: F.log1p(named(name)) for name in columns})
 
 
+def scales_of(df: DataFrame, columns: Sequence[str]) -> Scales:
+    """The mean and the population deviation of each column's finite values; zeros if it has none."""
+    values = [finite(named(name).cast("double")) for name in columns]
+    moments = df.agg(*[F.array(F.avg(value), F.stddev_pop(value)) for value in values]).first()
+    return {name: [moment or 0.0 for moment in pair] for name, pair in zip(columns, moments, strict=True)}
+
+
+def z_score(name: str, mean: float, deviation: float) -> Column:
+    """A column's distance from the mean in deviations, or 0 if the deviation is 0."""
+    value = named(name).cast("double")
+    return (value - mean) / deviation if deviation else F.when(value.isNotNull(), 0.0)
+
+
 def standardize(
     df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None, prefix: str = ""
 ) -> DataFrame:
@@ -21,11 +36,5 @@ def standardize(
     ``fit_on`` defaults to ``df``; pass the training rows to keep a holdout unseen. A column that is
     constant there gives 0.
     """
-    values = [finite(named(name).cast("double")) for name in columns]
-    moments = (df if fit_on is None else fit_on).agg(*[F.array(F.avg(v), F.stddev_pop(v)) for v in values]).first()
-
-    def z_score(name: str, mean: float | None, deviation: float | None) -> Column:
-        value = named(name).cast("double")
-        return (value - mean) / deviation if deviation else F.when(value.isNotNull(), 0.0)
-
-    return df.withColumns({prefix + name: z_score(name, *pair) for name, pair in zip(columns, moments, strict=True)})
+    scales = scales_of(df if fit_on is None else fit_on, columns)
+    return df.withColumns({prefix + name: z_score(name, *scale) for name, scale in scales.items()})

@@ -5,24 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberwick.functions.columns import named
+from emberwick.functions.columns import all_finite, named
 from emberwick.models.holdout import holdout_predictions, labelled_examples, yes_or_no
 from emberwick.models.linear import Logit, binomial_glm
-from emberwick.models.neural.classifiers import mlp_classifier, sigmoid_network
+from emberwick.models.neural.classifiers import DenseClassifier, mlp_classifier, sigmoid_network
+from emberwick.models.neural.training import Schedule
 from emberwick.models.trees.boosting import adaboost
-from emberwick.models.trees.forest import random_forest
+from emberwick.models.trees.forest import Forest, random_forest
 from emberwick.operators import metrics, sampling
 from emberwick.operators.cleaning import columns_of_kind, recode
 from emberwick.operators.encoding import DummyCoding
 from emberwick.operators.ordering import with_row_index
 from emberwick.operators.profiling import null_counts, value_counts
-from emberwick.operators.scaling import standardize
+from emberwick.operators.skew import spread
 from emberwick.plans.exploration import CREDIT_AMOUNTS, REPAYMENT_STATUS
 from emberwick.sources.csv import read_csv
 from emberwick.sources.tables import read_table
-from emberwick.workspace import new_folder, publish, store
+from emberwick.workspace import in_parallel, new_folder, publish, store
 
 FACTORS = ["sex", "education", "marriage", *REPAYMENT_STATUS]
+FOREST_FEATURES = ["age", "monthly_income", "credit_score", "loan_amount"]
+NETWORK_FEATURES = ["monthly_income", "credit_score"]
+NETWORK_SCHEDULE = Schedule(epochs=1000)
 
 # Undocumented codes, and the "other" level that each is merged into.
 STRAY_CODES = {"education": {4: 0, 5: 0, 6: 0}, "marriage": {0: 3}}
@@ -118,7 +122,7 @@ def _predict_approval(
     folder = out_dir or new_folder(loans.sparkSession, "loans")
     publish(folder, missing_values=null_counts(loans.select(*map(named, [*features, label]))))
     examples = labelled_examples(loans, yes_or_no(label), features)
-    predictions = holdout_predictions(examples, key, features, random_forest, test_size=0.2)
+    predictions = holdout_predictions(examples, key, features, random_forest, test_size=0.2, out_dir=out_dir)
     test = sampling.held_out_rows(predictions)
     publish(
         folder,
@@ -131,17 +135,18 @@ def _predict_approval(
 
 def loan_approval_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict loan approval with a random forest, after a check for gaps, and report on a holdout."""
-    features = ["age", "monthly_income", "credit_score", "loan_amount"]
-    return _predict_approval(_accounts(spark, data_dir), "account_id", features, "loan_approved", out_dir)
+    return _predict_approval(_accounts(spark, data_dir), "account_id", FOREST_FEATURES, "loan_approved", out_dir)
 
 
-def loan_approval_from_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+def loan_approval_from_csv(
+    spark: SparkSession, csv_path: str, out_dir: str | None = None, multiline: bool = True
+) -> DataFrame:
     """The loan approval forest on a CSV file whose last column is the Yes/No label.
 
     Types are inferred, and every numeric column is a feature, whatever its name. The rows are numbered
-    as ``application_no`` in the order of their values.
+    as ``application_no`` in the order of their values. Without ``multiline`` a large file is read by many tasks.
     """
-    loans = read_csv(spark, csv_path)
+    loans = read_csv(spark, csv_path, multiline=multiline)
     numbered = with_row_index(loans, [named(name) for name in loans.columns], "application_no")
     return _predict_approval(numbered, "application_no", columns_of_kind(loans, "numeric"), loans.columns[-1], out_dir)
 
@@ -150,24 +155,74 @@ def loan_default_adaboost(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Predict default with 100 adaptively boosted stumps, and report on a holdout."""
     features = ["monthly_income", "loan_amount", "credit_score"]
     examples = labelled_examples(_accounts(spark, data_dir), F.col("target"), features)
-    predictions = holdout_predictions(examples, "account_id", features, adaboost, test_size=0.3, score="score")
+    predictions = holdout_predictions(examples, "account_id", features, adaboost, 0.3, "score", out_dir)
     test = sampling.held_out_rows(predictions)
     publish(out_dir, test_report=metrics.classification_report(test), test_confusion=metrics.confusion_matrix(test))
     return predictions
 
 
-def loan_approval_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def loan_approval_network(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = NETWORK_SCHEDULE
+) -> DataFrame:
     """Predict loan approval from income and credit score with a dense network, and write its ``history``."""
-    features = ["monthly_income", "credit_score"]
-    labelled = labelled_examples(_accounts(spark, data_dir), yes_or_no("loan_approved"), features)
-    split = sampling.with_split(labelled, "account_id", 0.3)
-    examples = standardize(split, features, fit_on=sampling.train_rows(split))
-    model = mlp_classifier(examples, "account_id", features, "actual")
+    labelled = labelled_examples(_accounts(spark, data_dir), yes_or_no("loan_approved"), NETWORK_FEATURES)
+    examples = sampling.with_split(labelled, "account_id", 0.3)
+    model = mlp_classifier(examples, "account_id", NETWORK_FEATURES, "actual", schedule=schedule)
     publish(out_dir, history=model.trained.history)
+    if out_dir:
+        model.save(spark, f"{out_dir}/model")
     scored = metrics.decide_labels(model.transform(examples), "probability")
     return scored.select("account_id", "split", "actual", "probability", "predicted")
 
 
+def loan_application_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = NETWORK_SCHEDULE
+) -> DataFrame:
+    """Fit a forest and a network on all decided applications, store them as ``models``, and score every application."""
+    folder, accounts = out_dir or new_folder(spark, "loans"), _accounts(spark, data_dir)
+
+    def decided(features: Sequence[str]) -> DataFrame:
+        return labelled_examples(accounts, yes_or_no("loan_approved"), features).withColumn("split", F.lit("train"))
+
+    fits = {
+        "forest": lambda: random_forest(decided(FOREST_FEATURES), FOREST_FEATURES, "actual"),
+        "network": lambda: mlp_classifier(
+            decided(NETWORK_FEATURES), "account_id", NETWORK_FEATURES, "actual", schedule=schedule
+        ),
+    }
+    in_parallel(spark, lambda name: fits[name]().save(spark, f"{folder}/models/{name}"), fits)
+    return score_loan_applications(spark, data_dir, f"{folder}/models", folder)
+
+
+def score_loan_applications(
+    spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Score applications, decided or pending, with the stored forest and network, without fitting.
+
+    A model gives no probability where one of its features is missing, or if it never saw a training row.
+    Writes the ``predictions``, and each model's class report and confusion matrix on the decided applications.
+    """
+    folder, applications = out_dir or new_folder(spark, "loans"), spread(_accounts(spark, data_dir))
+    actual = yes_or_no("loan_approved") if "loan_approved" in applications.columns else F.lit(None).cast("int")
+
+    def scores(name: str, kind: type[Forest | DenseClassifier]) -> DataFrame:
+        model = kind.load(spark, f"{model_dir}/{name}")
+        known = F.when(all_finite(model.features) & F.lit(model.train_rows > 0), F.col("probability"))
+        columns = F.lit(name).alias("model"), "account_id", actual.alias("actual"), known.alias("probability")
+        return model.transform(applications).select(*columns)
+
+    both = scores("forest", Forest).union(scores("network", DenseClassifier))
+    publish(folder, predictions=metrics.decide_labels(both, "probability"))
+    predictions = spark.read.parquet(f"{folder}/predictions")
+    reports = {
+        f"{name}_{kind}": report(predictions.filter(F.col("model") == name).dropna())
+        for name in ("forest", "network")
+        for kind, report in (("report", metrics.classification_report), ("confusion", metrics.confusion_matrix))
+    }
+    publish(folder, **reports)
+    return predictions
+
+
 def sigmoid_network_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Teach a 2-2-1 sigmoid network that approval needs enough income and a good enough score together.
 

@@ -7,6 +7,7 @@ from emberwick.functions.columns import all_finite
 from emberwick.models.holdout import yes_or_no
 from emberwick.operators import metrics
 from emberwick.sources.tables import read_table
+from emberwick.workspace import publish
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +86,10 @@ SELECT accuracy, coalesce(hits / nullif(calls, 0), 0) AS precision, coalesce(hit
 FROM (SELECT avg((churned = (p >= 0.5))::INT) AS accuracy, count(*) FILTER (churned AND p >= 0.5) AS hits,
              count(*) FILTER (p >= 0.5) AS calls, count(*) FILTER (churned) AS churners FROM recorded)
 """
+
+
+def evaluate_predictions(spark: SparkSession, table: str, out_dir: str | None = None) -> DataFrame:
+    """The class report of any Parquet table with ``actual`` and ``predicted``. Also writes its ``confusion``."""
+    predictions = spark.read.parquet(table)
+    publish(out_dir, confusion=metrics.confusion_matrix(predictions))
+    return metrics.classification_report(predictions)

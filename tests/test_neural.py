@@ -8,7 +8,8 @@ from emberwick.models.neural.classifiers import LogOddsNetwork, mlp_classifier,
 from emberwick.models.neural.forecasting import SequenceRegressor
 from emberwick.models.neural.layers import Dense
 from emberwick.models.neural.optimizers import Adam, Sgd
-from emberwick.models.neural.training import Schedule
+from emberwick.models.neural.training import Schedule, train
+from emberwick.models.vision import SoftmaxLayer
 from emberwick.plans import credit, images, sensors
 from tests.support import as_frame, from_columns, roc_area, rows_of, stored_rows
 
@@ -19,12 +20,15 @@ from tests.support import as_frame, from_columns, roc_area, rows_of, stored_rows
         (LogOddsNetwork(Dense(3, 4, "relu"), Dense(4, 2, "sigmoid"), Dense(2, 1)), (3,), 1),
         *[(SequenceRegressor(cell, 2, 3, 2), (4, 2), 2) for cell in ("tanh", "lstm", "gru")],
         (VariationalNetwork(5, 4, 2), (5,), 0),
+        (SoftmaxLayer(3, 2), (3,), 2),
     ],
 )
 def test_gradients_match_finite_differences(network, shape, outputs):
     rng = np.random.default_rng(0)
     weights = [rng.normal(0, 0.6, array.shape) for array in network.initial(rng)]
     x, y = rng.random((6, *shape)), rng.integers(2, size=(6, outputs))
+    if isinstance(network, SoftmaxLayer):
+        y = np.eye(outputs)[y[:, 0]]
 
     def assess():
         return network.assess(weights, x, y, np.random.default_rng(1))
@@ -65,6 +69,36 @@ def test_training_ignores_held_out_rows_and_the_layout(spark):
     ]
 
 
+def test_weight_decay_shrinks_weights_apart_from_the_gradient():
+    weights = np.array([2.0])
+    Adam(0.1, weight_decay=0.5).update(weights, np.zeros((2, 1)), np.zeros(1), 1)
+    assert weights == pytest.approx([1.9])
+
+
+def test_the_batch_size_holds_for_many_rows(spark):
+    class SizeRecorder(LogOddsNetwork):
+        measures = ("loss", "batch_size")
+
+        def assess(self, weights, x, y, rng):
+            (loss, _), gradients = super().assess(weights, x, y, rng)
+            return (loss, len(x) ** 2), gradients
+
+    rows = spark.range(100_000).selectExpr("id", "'train' AS split", "array(id / 1e5) AS x", "array(id % 2 / 1) AS y")
+    trained = train(rows, ["id"], SizeRecorder(Dense(1, 1)), Sgd(), Schedule(1, batch_size=12), log_batches=True)
+    batches = as_frame(trained.batch_history, "batch")
+    assert batches.batch.tolist() == list(range(1, len(batches) + 1))
+    assert len(batches) > 500 and batches.batch_size.between(11, 13).all()
+    assert rows_of(trained.history.select("stopped")) == [("epoch limit",)]
+
+
+@pytest.mark.parametrize(
+    ("losses", "reason"),
+    [([0.9995**epoch for epoch in range(30)], None), ([1.0] + [0.5] * 11, "converged"), ([1.0, np.nan], "diverged")],
+)
+def test_training_goes_on_while_the_loss_still_falls(losses, reason):
+    assert Schedule(epochs=100).reason_to_stop(losses) == reason
+
+
 def test_the_sigmoid_network_learns_the_and_gate(spark):
     gate = from_columns(spark, a=[0, 0, 1, 1], b=[0, 1, 0, 1], y=[0, 0, 0, 1])
     scored = as_frame(sigmoid_network(gate, ["a", "b"], "y").transform(gate), "a", "b")
@@ -145,6 +179,13 @@ def test_the_digit_autoencoder_learns_and_reports_true_losses(spark, medium_dir,
     assert log.running_total_loss[10] < 0.7 * log.running_total_loss[1]
 
 
+def test_thousands_of_digits_are_rebuilt_better_than_by_their_mean(spark, large_dir):
+    frame = as_frame(images.digit_autoencoder(spark, large_dir).select("image_id", "recon_loss"), "image_id")
+    frame = frame.merge(pd.read_parquet(f"{large_dir}/labelled_images.parquet"))
+    mean = (np.mean([np.frombuffer(pixels, np.uint8) for pixels in frame.pixels], axis=0) / 255).clip(1e-12, 1 - 1e-12)
+    assert frame.recon_loss.mean() <= 0.95 * -(mean * np.log(mean) + (1 - mean) * np.log1p(-mean)).sum()
+
+
 def test_an_autoencoder_separates_two_patterns_and_generates_both(spark):
     patterns = np.array([[1.0] * 8 + [0.0] * 8, [0.0] * 8 + [1.0] * 8])
     df = from_columns(spark, key=range(400), values=np.tile(patterns, (200, 1)))
