@@ -1,17 +1,23 @@
 """Ways to share out work that would otherwise fall to a few tasks."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwick.functions.columns import named
-from emberwick.workspace import store
+from emberwick.operators.ordering import with_running_totals
+from emberwick.workspace import new_folder, publish, store
+
+log = logging.getLogger(__name__)
 
 TILE = ["_left_part", "_right_part"]
+MAX_GROUP_BYTES = 2**30
 
 # Bytes of offsets and null flags that a struct takes up in an array, besides its contents.
 _ITEM_OVERHEAD = 64
+_PARTS_PER_LIMIT = 16
 
 
 def spread(table: DataFrame) -> DataFrame:
@@ -87,15 +93,34 @@ def expand_runs(runs: DataFrame, name: str) -> DataFrame:
     return runs.withColumn(name, F.explode(F.sequence("run_first", "run_last"))).drop("run_first", "run_last")
 
 
-def gather(df: DataFrame, key: str, item: Column, item_bytes: Column, max_bytes: int = 2**30) -> DataFrame:
+def gather(df: DataFrame, key: str, item: Column, item_bytes: Column, max_bytes: int = MAX_GROUP_BYTES) -> DataFrame:
     """A row per key with the sorted array of its ``items``, for results that need a group as one value.
 
     No plan can split a value, and Spark's cannot exceed 2 GiB. So group sizes are added up first, with
-    map-side combining, and a group of over ``max_bytes`` raises ValueError that names it, instead of
-    exhausting an executor late in the job.
+    map-side combining. A group of over ``max_bytes`` is sorted across tasks and comes as several rows of about a
+    sixteenth of that, whose ``part`` numbers ascend in the order of the items. For all other groups ``part`` is null.
     """
-    sizes = df.groupBy(named(key)).agg(F.sum(F.coalesce(item_bytes, F.lit(0)) + _ITEM_OVERHEAD).alias("bytes"))
-    oversized = sizes.filter(F.col("bytes") > max_bytes).first()
-    if oversized:
-        raise ValueError(f"{key} {oversized[0]!r} holds {oversized[1]} bytes, too many for one row; split it first")
-    return df.groupBy(named(key)).agg(F.sort_array(F.collect_list(item)).alias("items"))
+    size = (F.coalesce(item_bytes, F.lit(0)) + _ITEM_OVERHEAD).alias("bytes")
+    sized = df.select(F.struct(named(key)).alias("group"), item.alias("item"), size)
+    oversized = store(sized.groupBy("group").agg(F.sum("bytes").alias("bytes")).filter(F.col("bytes") > max_bytes))
+
+    def collected(rows: DataFrame, part: Column) -> DataFrame:
+        parts = rows.groupBy("group", part.cast("bigint").alias("part"))
+        return parts.agg(F.sort_array(F.collect_list("item")).alias("items")).select("group.*", "part", "items")
+
+    if oversized.isEmpty():
+        return collected(sized, F.lit(None))
+    crowded = store(sized.join(oversized, "group", "left_semi").withColumn("copy", F.monotonically_increasing_id()))
+    placed = with_running_totals(crowded, ["group"], ["item", "copy"], bytes=F.col("bytes"))
+    part = F.floor((F.col("running_bytes") - F.col("bytes")) * _PARTS_PER_LIMIT / max_bytes)
+    return collected(sized.join(oversized, "group", "left_anti"), F.lit(None)).union(collected(placed, part))
+
+
+def set_parts_aside(gathered: DataFrame, out_dir: str | None) -> DataFrame:
+    """The rows made from whole groups of :func:`gather`. Any others go to ``oversized_parts``, with a warning."""
+    parts = gathered.filter(F.col("part").isNotNull())
+    if not parts.select("part").isEmpty():
+        folder = out_dir or new_folder(gathered.sparkSession, "reports")
+        publish(folder, oversized_parts=parts)
+        log.warning("groups too large for one row are not in the result but in %s/oversized_parts", folder)
+    return gathered.filter(F.col("part").isNull()).drop("part")

@@ -1,6 +1,7 @@
 """Documents as pages, chunks, term counts and subword ids."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -10,22 +11,31 @@ from emberwick.functions.columns import named
 from emberwick.functions.text import chunks, run_lengths, terms
 from emberwick.operators.inference import batch_predict
 from emberwick.operators.ordering import with_row_index
-from emberwick.operators.skew import gather
+from emberwick.operators.skew import MAX_GROUP_BYTES, gather, set_parts_aside
 from emberwick.workspace import store
 
 
-def assemble_documents(pages: DataFrame, document: str, page_no: str, text: str) -> DataFrame:
+def assemble_documents(
+    pages: DataFrame,
+    document: str,
+    page_no: str,
+    text: str,
+    out_dir: str | None = None,
+    max_bytes: int = MAX_GROUP_BYTES,
+) -> DataFrame:
     """Join each document's pages, in order and with a blank line between them, into ``text``.
 
     A null page is empty and keeps its place. Pages without a number come last, and pages with the same
-    number go by their text.
+    number go by their text. A document of over ``max_bytes`` is written to ``out_dir`` in numbered parts instead.
     """
     page = F.struct(named(page_no).isNull(), named(page_no), F.coalesce(named(text), F.lit("")).alias("text"))
-    return gather(pages, document, page, F.octet_length(named(text))).select(
+    documents = gather(pages, document, page, F.octet_length(named(text)), max_bytes).select(
         named(document),
+        "part",
         F.size("items").cast("bigint").alias("page_count"),
         F.array_join("items.text", "\n\n").alias("text"),
     )
+    return set_parts_aside(documents, out_dir)
 
 
 def chunk_text(df: DataFrame, text: str, keep: Sequence[str], max_chars: int = 800) -> DataFrame:
@@ -69,7 +79,8 @@ def tokenize_padded(
         tokenizer.encode_special_tokens = True
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        return lambda texts: [tokenizer.encode(one, add_special_tokens=False).ids[:length] for one in texts]
+        encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+        return lambda texts: [encoding.ids[:length] for encoding in encode(texts.tolist())]
 
     texts = df.withColumn("_text", F.coalesce(named(text), F.lit("")))
     real = F.size("ids")

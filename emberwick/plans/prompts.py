@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberwick.functions.text import before_stop
+from emberwick.functions.text import before_stop, strip
 from emberwick.models import stand_ins
 from emberwick.operators import generation
 from emberwick.operators.inference import Loader
@@ -38,10 +38,13 @@ FROM products
 
 
 def quiz_generation(spark: SparkSession, data_dir: str, load_model: Loader = stand_ins.word_chain_writer) -> DataFrame:
-    """A three-question ``quiz`` per product from a caller's language model, or the ``error`` that it raised."""
+    """A three-question ``quiz`` per product from a caller's language model, or else an ``error``."""
     prompts = generation.render_prompts(spread(_topics(spark, data_dir)), QUIZ_REQUEST + QUIZ_LAYOUT, num_questions=3)
     completed = generation.generate_text(prompts, "prompt", load_model, max_new_tokens=150, temperature=0.7)
-    return completed.select("product_id", "topic", before_stop(F.col("completion"), "<END>").alias("quiz"), "error")
+    quiz = before_stop(F.col("completion"), "<END>")
+    is_empty = strip(quiz) == ""
+    error = F.coalesce("error", F.when(is_empty, "EmptyCompletion: the model wrote no quiz"))
+    return completed.select("product_id", "topic", F.when(~is_empty, quiz).alias("quiz"), error.alias("error"))
 
 
 def prompt_chain(spark: SparkSession, data_dir: str, load_model: Loader = stand_ins.word_chain_writer) -> DataFrame:

@@ -5,7 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberwick.operators.skew import gather
+from emberwick.operators.skew import MAX_GROUP_BYTES, expand_runs, gather, set_parts_aside, split_runs
+from emberwick.workspace import store
 
 LINE_SCHEMA = "conv_id bigint, messages array<struct<role:string,content:string>>"
 
@@ -28,11 +29,14 @@ def json_line(record: Column) -> Column:
     return line
 
 
-def chat_lines(turns: DataFrame, system: str | None = None) -> DataFrame:
+def chat_lines(
+    turns: DataFrame, system: str | None = None, out_dir: str | None = None, max_bytes: int = MAX_GROUP_BYTES
+) -> DataFrame:
     """From ``conv_id``, ``turn``, ``role`` and ``text``, each conversation's ``messages`` and ``json_line``.
 
     Turns without a role or a text are left out. System turns come first, after ``system`` if that is
-    given, and the others follow in turn order, unnumbered ones last.
+    given, and the others follow in turn order, unnumbered ones last. A conversation of over ``max_bytes``
+    is written to ``out_dir`` in numbered parts instead.
     """
     role, text = F.col("role"), F.col("text")
     message = F.struct(role, text.alias("content")).alias("message")
@@ -40,17 +44,19 @@ def chat_lines(turns: DataFrame, system: str | None = None) -> DataFrame:
     item = F.struct(role != "system", F.col("turn").isNull(), "turn", message)
     messages = F.col("items.message")
     if system is not None:
-        messages = F.array_prepend(messages, F.struct(F.lit("system").alias("role"), F.lit(system).alias("content")))
-    return (
-        gather(complete, "conv_id", item, F.octet_length(role) + F.octet_length(text))
-        .select("conv_id", F.size(messages).alias("message_count"), messages.alias("messages"))
+        opening = F.struct(F.lit("system").alias("role"), F.lit(system).alias("content"))
+        messages = F.when(F.col("part") > 0, messages).otherwise(F.array_prepend(messages, opening))
+    lines = (
+        gather(complete, "conv_id", item, F.octet_length(role) + F.octet_length(text), max_bytes)
+        .select("conv_id", "part", F.size(messages).alias("message_count"), messages.alias("messages"))
         .withColumn("json_line", json_line(F.struct("messages")))
     )
+    return set_parts_aside(lines, out_dir)
 
 
-def write_chat_jsonl(turns: DataFrame, path: str, system: str | None = None) -> DataFrame:
+def write_chat_jsonl(turns: DataFrame, path: str, system: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Write :func:`chat_lines` as UTF-8 files, and return them as a table."""
-    lines = chat_lines(turns, system)
+    lines = store(chat_lines(turns, system, out_dir))
     lines.select("json_line").write.text(path)
     return lines
 
@@ -58,7 +64,8 @@ def write_chat_jsonl(turns: DataFrame, path: str, system: str | None = None) ->
 def read_chat_jsonl(spark: SparkSession, path: str) -> ChatFiles:
     """Load chat files as ``conv_id``, ``turn`` from 0, ``role`` and ``text``. A bad line is set aside whole.
 
-    A line without a ``conv_id`` gets a hash of its text as one. Blank lines are skipped.
+    A line without a ``conv_id`` gets one by hashing its text and its number among the equal lines.
+    Blank lines are skipped.
     """
     lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
     # The parser stops after the first value. Inside an object it must also account for what follows.
@@ -71,10 +78,17 @@ def read_chat_jsonl(spark: SparkSession, path: str) -> ChatFiles:
     # Parsing through a generator keeps the optimizer from parsing again for each field that is used.
     records = lines.filter(F.trim("line") != "").select("*", F.inline(F.array(parsed)))
     is_valid = F.col("problem").isNull() & F.col("whole").isNotNull() & F.col("record.messages").isNotNull()
-    conversation = F.coalesce("record.conv_id", F.xxhash64("line")).alias("conv_id")
+    unnumbered = F.when(is_valid & F.col("record.conv_id").isNull(), F.xxhash64("line")).alias("line_hash")
+    rejected = F.when(~is_valid, F.struct("file", "line")).alias("rejected")
+    records = store(records.select("record.*", unnumbered, rejected))
+
+    equal_lines = records.filter("line_hash IS NOT NULL").groupBy("line_hash", "messages").count()
+    runs = split_runs(equal_lines, F.lit(1), F.col("count")).repartition("line_hash", "run_first")
     turns = (
-        records.filter(is_valid)
-        .select(conversation, F.posexplode("record.messages").alias("turn", "message"))
+        records.filter("rejected IS NULL AND conv_id IS NOT NULL")
+        .select("conv_id", "messages")
+        .union(expand_runs(runs, "copy").select(F.xxhash64("line_hash", "copy"), "messages"))
+        .select("conv_id", F.posexplode("messages").alias("turn", "message"))
         .select("conv_id", F.col("turn").cast("bigint"), "message.role", F.col("message.content").alias("text"))
     )
-    return ChatFiles(turns, records.filter(~is_valid).select("file", "line"))
+    return ChatFiles(turns, records.filter("rejected IS NOT NULL").select("rejected.*"))

@@ -121,3 +121,8 @@ def test_every_product_gets_repeatable_text(spark, awkward_dir, job):
     assert [(row[0], row[-1]) for row in rows] == [(product, None) for product in range(1, 6)]
     assert all(row[2] for row in rows)
     assert rows == rows_of(job(spark, awkward_dir))
+
+
+def test_an_empty_quiz_is_recorded_as_a_failure(spark, awkward_dir):
+    quizzes = prompts.quiz_generation(spark, awkward_dir, lambda: lambda texts, **_: [" <END> more"] * len(texts))
+    assert_rows(quizzes.select("quiz", "error").distinct(), [(None, "EmptyCompletion: the model wrote no quiz")])

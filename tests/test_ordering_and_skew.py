@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberwick.operators.ordering import head, with_row_index, with_running_totals
-from emberwick.operators.skew import TILE, expand_runs, gather, split_runs, tile
+from emberwick.operators.skew import TILE, expand_runs, split_runs, tile
+from emberwick.operators.text import assemble_documents
 from emberwick.workspace import small_table, store
-from tests.support import assert_rows, from_columns, physical_plan, rows_of, settings
+from tests.support import assert_rows, from_columns, physical_plan, rows_of, settings, stored_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -68,10 +69,13 @@ def test_runs_cover_each_span_in_short_pieces(spark):
     assert_rows(expand_runs(runs, "number"), [(2, 11, number) for number in range(2, 12)] + [(5, 5, 5)])
 
 
-def test_a_group_too_large_for_one_row_is_named(spark):
-    df = from_columns(spark, key=[1, 2, 2], text=["short", "x" * 600, "y" * 600])
-    with pytest.raises(ValueError, match="key 2"):
-        gather(df, "key", F.col("text"), F.octet_length("text"), max_bytes=1000)
+def test_a_group_too_large_for_one_row_is_written_in_parts_and_the_others_finish(spark, out_dir, caplog):
+    pages = [(None, number // 3, f"page {number // 3}") for number in reversed(range(90))] + [(1, 0, "short")]
+    df = small_table(spark, pages, "key bigint, number bigint, text string")
+    assert_rows(assemble_documents(df, "key", "number", "text", out_dir, max_bytes=3000), [(1, 1, "short")])
+    parts = sorted(stored_rows(out_dir, "oversized_parts"), key=lambda row: row["part"])
+    assert max(part["page_count"] for part in parts) <= 3 and "oversized_parts" in caplog.text
+    assert "\n\n".join(part["text"] for part in parts) == "\n\n".join(f"page {number // 3}" for number in range(90))
 
 
 def test_a_hot_key_is_split_when_a_stored_table_is_too_large_to_broadcast(spark):

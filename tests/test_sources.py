@@ -95,6 +95,12 @@ def test_bad_chat_lines_are_set_aside_whole(spark, tmp_path, out_dir):
     assert sorted(row["line"] for row in stored_rows(out_dir, "rejected_lines")) == sorted(bad)
 
 
+def test_equal_chat_lines_without_ids_stay_apart(spark, tmp_path):
+    (tmp_path / "chats.jsonl").write_text('{"messages": [{"role": "user", "content": "hi"}]}\n' * 3)
+    turns = read_chat_jsonl(spark, f"{tmp_path}/chats.jsonl").turns
+    assert turns.count() == turns.select("conv_id", "turn").distinct().count() == 3
+
+
 def test_images_round_trip_through_png_files(spark, awkward_dir, tmp_path):
     folder = f"{tmp_path}/my pictures"
     images = read_table(spark, awkward_dir, "labelled_images")
