@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from emberwick.functions.text import strip
 from emberwick.operators.generation import generate_text, render_prompts
-from emberwick.operators.inference import Loader, batch_predict
-from emberwick.operators.neighbors import Search
+from emberwick.operators.inference import Loader, batch_predict, extract_answers
+from emberwick.operators.search import Search
 from emberwick.operators.text import chunk_text
 from emberwick.workspace import store
 
@@ -49,12 +49,17 @@ def retrieve(questions: DataFrame, index: DataFrame, load_encoder: Loader, top_k
 
     ``top_k`` may come straight from a form: it is at least 1, and 3 if it is no number. Stored embeddings
     have single precision, so scores tie at 6 decimals; the lower document and then the earlier chunk wins.
+
+    ``index`` should be a stored table. The search reads only its ids and vectors, and the winners' texts are
+    fetched afterwards.
     """
     asked = questions.select("item_id", F.coalesce("question", F.lit("")).alias("question"))
     embedded = embed_text(asked, "question", load_encoder, asked.columns, "double")
     queries = store(embedded.withColumnRenamed("embedding", "vector"))
-    corpus = index.select("doc_id", "chunk_no", "chunk", F.col("embedding").alias("vector"))
-    return Search(_hit_count(top_k), cosine=False, decimals=6).run(queries, corpus)
+    corpus = index.select("doc_id", "chunk_no", F.col("embedding").alias("vector"))
+    hits = store(Search(_hit_count(top_k), cosine=False, decimals=6).run(queries, corpus))
+    with_text = hits.join(index.select("doc_id", "chunk_no", "chunk"), ["doc_id", "chunk_no"])
+    return with_text.select("item_id", "question", "doc_id", "chunk_no", "chunk", "score", "place")
 
 
 def build_context(hits: DataFrame, max_chars: int = 2000) -> DataFrame:
@@ -75,3 +80,21 @@ def rag_answer(
     prompts = build_context(retrieve(questions, index, load_encoder, top_k))
     completed = generate_text(prompts.drop("context"), "prompt", load_model, **generation)
     return completed.select("item_id", "question", strip(F.col("completion")).alias("answer"), "error", "sources")
+
+
+def quote_answers(
+    questions: DataFrame, index: DataFrame, load_encoder: Loader, load_reader: Loader, top_k: int = DEFAULT_HITS
+) -> DataFrame:
+    """Each ``item_id`` with the best ``answer`` span to its ``question``, its ``score``, ``doc_id`` and ``chunk_no``.
+
+    The reader sees a question's ``top_k`` chunks; ties go to the better chunk. A question with a ``context`` of its
+    own is read against that and has no source. One without any span keeps its row, with nulls.
+    """
+    own = F.col("context") if "context" in questions.columns else F.lit(None).cast("string")
+    asked = questions.select("item_id", F.coalesce("question", F.lit("")).alias("question"), own.alias("chunk"))
+    hits = retrieve(asked.filter(F.col("chunk").isNull()), index, load_encoder, top_k).drop("score")
+    passages = hits.unionByName(asked.filter(F.col("chunk").isNotNull()), allowMissingColumns=True)
+    spans = extract_answers(passages, "question", "chunk", load_reader, ["item_id", "place", "doc_id", "chunk_no"])
+    ranked = F.struct((-F.col("score")).alias("rank"), "place", "doc_id", "chunk_no", "score", "answer")
+    best = spans.groupBy("item_id").agg(F.min(ranked).dropFields("rank", "place").alias("best"))
+    return asked.select("item_id").distinct().join(best, "item_id", "left").select("item_id", "best.*")

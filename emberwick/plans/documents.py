@@ -31,10 +31,13 @@ GROUP BY doc_id, term
 """
 
 
-def assemble_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join pieces of text stored as separate rows into whole documents; here, turns into transcripts."""
-    documents = text.assemble_documents(read_table(spark, data_dir, "conversations"), "conv_id", "turn", "text")
-    return documents.withColumnRenamed("conv_id", "doc_id")
+def assemble_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Join pieces of text stored as separate rows into whole documents; here, turns into transcripts.
+
+    A document too large for one row goes to the table ``oversized_parts`` instead.
+    """
+    pages = read_table(spark, data_dir, "conversations")
+    return text.assemble_documents(pages, "conv_id", "turn", "text", out_dir).withColumnRenamed("conv_id", "doc_id")
 
 
 ASSEMBLE_PAGES_SQL = r"""
@@ -47,7 +50,7 @@ FROM conversations GROUP BY conv_id
 def chat_jsonl_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the conversations as chat-tuning files in ``chats.jsonl``, one line per conversation."""
     folder = out_dir or new_folder(spark, "chats")
-    return write_chat_jsonl(read_table(spark, data_dir, "conversations"), f"{folder}/chats.jsonl")
+    return write_chat_jsonl(read_table(spark, data_dir, "conversations"), f"{folder}/chats.jsonl", out_dir=folder)
 
 
 def ingest_chat_files(spark: SparkSession, chat_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,10 +70,10 @@ def rag_index_build(
 
 
 def _index(spark: SparkSession, data_dir: str, index_dir: str | None, load_encoder: Loader) -> DataFrame:
-    """The index that ``rag_index_build`` stored in ``index_dir``, or else one made on the fly."""
+    """The index that ``rag_index_build`` stored in ``index_dir``, or else one made and stored for this run."""
     if index_dir:
         return spark.read.parquet(f"{index_dir}/chunk_index")
-    return retrieval.build_index(_documents(spark, data_dir), load_encoder, precision="double")
+    return store(retrieval.build_index(_documents(spark, data_dir), load_encoder, precision="double"))
 
 
 def rag_question_context(
@@ -100,3 +103,25 @@ def rag_answer(
     """Answer every question from its two best chunks with a caller's language model, citing the sources."""
     index = _index(spark, data_dir, index_dir, load_encoder)
     return retrieval.rag_answer(_questions(spark, data_dir), index, load_encoder, load_model, top_k=2)
+
+
+def corpus_question_answering(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    load_encoder: Loader = stand_ins.hashing_encoder,
+    load_reader: Loader = stand_ins.overlap_reader,
+    index_dir: str | None = None,
+    questions: str | None = None,
+) -> DataFrame:
+    """Answer every question with a span quoted from its three best chunks, and name the span's source.
+
+    The ``chunk_index`` is taken from ``index_dir``, or else built and written. ``questions`` is the path of a table
+    with ``item_id``, ``question`` and optionally ``context``; by default the benchmark texts are asked.
+    """
+    if not index_dir:
+        index_dir = out_dir or new_folder(spark, "index")
+        chunks = retrieval.build_index(_documents(spark, data_dir), load_encoder, precision="double")
+        publish(index_dir, chunk_index=chunks)
+    asked = spark.read.parquet(questions) if questions else _questions(spark, data_dir)
+    return retrieval.quote_answers(asked, _index(spark, data_dir, index_dir, load_encoder), load_encoder, load_reader)
