@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from emberwick.models import stand_ins
 from emberwick.models.text import topic_classifier
 from emberwick.models.word_vectors import SkipGram
 from emberwick.operators import retrieval, text
+from emberwick.operators.search import Search
 from emberwick.plans import documents, messages, vectors
 from tests.support import as_frame, assert_rows, from_columns, stored_rows
 
@@ -97,6 +99,50 @@ def test_answers_from_a_stored_index_come_with_their_sources(spark, awkward_dir,
     assert [(source.place, source.doc_id) for source in answer.sources] == [(1, 0), (2, 1)]
 
 
+def test_on_the_tiled_path_chunks_are_encoded_once_and_their_text_stays_out(spark, small_dir, tmp_path, monkeypatch):
+    ledger, searched = tmp_path / "encoded", []
+
+    def load_counting_encoder():
+        encode = stand_ins.hashing_encoder()
+
+        def counting(texts):
+            with open(ledger, "a") as file:
+                file.write("." * len(texts))
+            return encode(texts)
+
+        return counting
+
+    def always_tiled(search, queries, corpus):
+        searched.extend(corpus.columns)
+        return search.block_by_block(queries, corpus, queries.count(), corpus.count())
+
+    monkeypatch.setattr(Search, "run", always_tiled)
+    contexts = documents.rag_question_context(spark, small_dir, load_encoder=load_counting_encoder).collect()
+    assert len(ledger.read_text()) == len(all_chunks(small_dir)) + len(contexts)
+    assert searched == ["doc_id", "chunk_no", "vector"]
+
+
+def test_quoted_answers_equal_trying_all_spans_of_the_best_chunks(spark, small_dir, out_dir):
+    chunks, expected = all_chunks(small_dir), []
+    for item in stored_rows(small_dir, "benchmark.parquet"):
+        query, asked, spans = embedded(item["text"]), set(re.findall(r"[^\W_]+", item["text"])), []
+        for place, (_, chunk) in enumerate(sorted((-round(chunk[3] @ query, 6), chunk) for chunk in chunks)[:3]):
+            tokens = list(re.finditer(r"[^\W_]+", chunk[2]))
+            spans += [
+                (-len(first[0]) * (first[0] in asked) - len(last[0]), place, first.start(), last.end(), *chunk[:3])
+                for i, first in enumerate(tokens)
+                for last in tokens[i : i + 15]
+            ]
+        score, _, start, end, doc_id, chunk_no, chunk = min(spans)
+        expected.append((item["item_id"], doc_id, chunk_no, -score, chunk[start:end]))
+    assert_rows(documents.corpus_question_answering(spark, small_dir, out_dir), expected)
+
+    own = from_columns(spark, item_id=[1, 2], question=["a", None], context=["a longest word", "?"])
+    own.write.parquet(f"{out_dir}/questions")
+    answers = documents.corpus_question_answering(spark, small_dir, index_dir=out_dir, questions=f"{out_dir}/questions")
+    assert_rows(answers, [(1, None, None, 8.0, "a longest"), (2, None, None, None, None)])
+
+
 def test_token_ids_decode_to_the_text_and_are_padded(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], messages.VOCABULARY_FILE)
     texts = ["Tabs\tand 😀 <|endoftext|>", "word " * 40, None]
@@ -127,12 +173,12 @@ def test_a_topic_without_examples_keeps_its_number(spark, awkward_dir):
     assert len(frame) == 6 and frame.confidence.between(1 / 3, 1).all()
 
 
-def test_terms_that_share_contexts_get_similar_vectors(spark):
+@pytest.mark.parametrize("pairs_per_task", [2**22, 10_000])
+def test_terms_that_share_contexts_get_similar_vectors(spark, pairs_per_task):
     rng = random.Random(0)
     texts = [[f"{theme}{rng.randrange(12)}" for _ in range(60)] for theme in "abc" * 150] + [["once"], [], None]
-    fitted = as_frame(
-        SkipGram(width=16, subsample=0.1).fit(from_columns(spark, text=texts), F.col("text"), parts=3), "term"
-    )
+    settings = SkipGram(width=16, subsample=0.1, pairs_per_task=pairs_per_task)
+    fitted = as_frame(settings.fit(from_columns(spark, text=texts).repartition(8), F.col("text"), parts=3), "term")
     assert len(fitted) == 36 and fitted.occurrences.sum() == 27_000
     directions = np.stack([vector / np.linalg.norm(vector) for vector in fitted.vector])
     nearest = (directions @ directions.T - 2 * np.eye(36)).argmax(axis=1)
@@ -144,3 +190,14 @@ def test_word_vectors_cover_repeated_terms_and_can_be_looked_up(spark, awkward_d
     assert list(zip(fitted.term, fitted.occurrences, strict=True)) == [("ab", 5), ("long", 200), ("second", 3)]
     assert np.stack(fitted.vector).shape == (3, 100) and np.isfinite(np.stack(fitted.vector)).all()
     assert {row["neighbor"] for row in stored_rows(out_dir, "nearest_terms")} == {"long", "second"}
+
+
+def test_frequent_terms_are_nearest_to_terms_of_their_own_language(spark, medium_dir):
+    languages = defaultdict(Counter)
+    for document in stored_rows(medium_dir, "documents.parquet"):
+        for term in re.findall(r"\w\w+", document["text"].lower()):
+            languages[term][document["lang"]] += 1
+    frequent = as_frame(vectors.word_vectors_fit(spark, medium_dir), "occurrences", "term").tail(100)
+    language = np.array([languages[term].most_common(1)[0][0] for term in frequent.term])
+    directions = np.stack([vector / np.linalg.norm(vector) for vector in frequent.vector])
+    assert (language[(directions @ directions.T - 2 * np.eye(100)).argmax(axis=1)] == language).sum() >= 80
