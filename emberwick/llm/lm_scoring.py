@@ -4,8 +4,7 @@ Both models are tables that grow with the corpus. They stay on the executors and
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql.types import StructType
 from emberwick.llm.blocks import BLOCK_BYTES, Blocks, Questions, owners_of
 from emberwick.llm.columns import whole_text
 from emberwick.llm.context_tree import code_lengths, text_grams
-from emberwick.llm.texts import Words, numbered, run_sums, text_slices
+from emberwick.llm.texts import SLICE_BYTES, Words, numbered, run_sums, text_slices
 from emberwick.workspace import store
 
 _SCORES = (
@@ -27,41 +26,52 @@ _SCORES = (
 )
 
 
-@dataclass(frozen=True)
 class _Events:
-    """What a model predicts in a batch of texts: distinct keys, each event's key, and each text's first event."""
+    """What a model predicts in some texts: the distinct ``keys``, and slice by slice the key of every event."""
 
-    keys: np.ndarray
-    key_of: np.ndarray
-    bounds: np.ndarray
+    def __init__(self, docs: pa.Table, find: Callable[[pa.Array], tuple[np.ndarray, ...]], slice_bytes: int):
+        found = [find(pc.ascii_lower(batch["text"])) for batch in text_slices(docs.to_batches(), slice_bytes)]
+        own_keys, self._key_of, self._bounds = zip(*found, strict=True)
+        self.keys, position = numbered(np.concatenate(own_keys))
+        self._positions = np.split(position, np.cumsum([len(keys) for keys in own_keys])[:-1])
+        self.sizes = np.concatenate([np.diff(bounds) for bounds in self._bounds])
+
+    def _slices(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        return zip(self._positions, self._key_of, self._bounds, strict=True)
 
     def counts(self, chosen_texts: np.ndarray) -> np.ndarray:
-        return np.bincount(self.key_of[np.repeat(chosen_texts, np.diff(self.bounds))], minlength=len(self.keys))
+        counts = np.zeros(len(self.keys), np.int64)
+        for positions, key_of, bounds in self._slices():
+            chosen, chosen_texts = np.split(chosen_texts, [len(bounds) - 1])
+            counts[positions] += np.bincount(key_of[np.repeat(chosen, np.diff(bounds))], minlength=len(positions))
+        return counts
 
     def questions(self, owners: int) -> Questions:
         return Questions(owners_of(self.keys, owners), {"key": self.keys})
 
     def sums(self, value_of_key: np.ndarray) -> np.ndarray:
-        return run_sums(value_of_key[self.key_of], self.bounds)
+        return np.concatenate([run_sums(value_of_key[own][key_of], bounds) for own, key_of, bounds in self._slices()])
+
 
+def _tokens(docs: pa.Table) -> _Events:
+    """The words of each text and then its end, which is the empty word."""
 
-def _lowered(docs: pa.Table | pa.RecordBatch) -> pa.Array:
-    texts = pc.ascii_lower(docs["text"])
-    return texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
+    def find(texts: pa.Array) -> tuple[np.ndarray, ...]:
+        words = Words(texts)
+        vocabulary = [*words.vocabulary(), b""]
+        keys = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary)).view(np.int64)
+        with_ends = np.insert(words.ids(), words.bounds[1:], len(vocabulary) - 1)
+        return keys, with_ends, words.bounds + np.arange(len(words.bounds))
 
+    return _Events(docs, find, SLICE_BYTES)
 
-def _tokens(docs: pa.Table | pa.RecordBatch) -> _Events:
-    """The words of each text and then its end, which is the empty word."""
-    words = Words(_lowered(docs))
-    vocabulary = [*words.vocabulary(), b""]
-    keys = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary)).view(np.int64)
-    with_ends = np.insert(words.ids(), words.bounds[1:], len(vocabulary) - 1)
-    return _Events(keys, with_ends, words.bounds + np.arange(len(words.bounds)))
 
+def _grams(docs: pa.Table, depth: int) -> _Events:
+    def find(texts: pa.Array) -> tuple[np.ndarray, ...]:
+        grams, bounds = text_grams(texts, depth)
+        return *numbered(grams), bounds
 
-def _grams(docs: pa.Table | pa.RecordBatch, depth: int) -> _Events:
-    grams, bounds = text_grams(_lowered(docs), depth)
-    return _Events(*numbered(grams), bounds)
+    return _Events(docs, find, SLICE_BYTES // 4)
 
 
 def _training_counts(docs: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
@@ -69,9 +79,9 @@ def _training_counts(docs: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, BLOCK_BYTES):
-            trained_on = batch["trained_on"].to_numpy(zero_copy_only=False)
+            rows, trained_on = pa.Table.from_batches([batch]), batch["trained_on"].to_numpy(zero_copy_only=False)
             for is_gram in (False, True):
-                events = _grams(batch, depth) if is_gram else _tokens(batch)
+                events = _grams(rows, depth) if is_gram else _tokens(rows)
                 kinds = np.full(len(events.keys), is_gram)
                 yield pa.record_batch({"is_gram": kinds, "key": events.keys, "value": events.counts(trained_on)})
 
@@ -105,7 +115,7 @@ def score_documents(docs: DataFrame, train: Column, depth: int = 4, block_bytes:
         tokens = _tokens(block)
         counts = tokens.questions(owners).matched(answers, np.int64)
         return {
-            "n_tokens": np.diff(tokens.bounds),
+            "n_tokens": tokens.sizes,
             "n_known": tokens.sums(counts > 0),
             "train_tokens": np.full(block.num_rows, total),
             "base_score": tokens.sums(np.log10((counts + 1) / (total + distinct + 1))),
@@ -114,7 +124,7 @@ def score_documents(docs: DataFrame, train: Column, depth: int = 4, block_bytes:
     def tree_scores(block: pa.Table, answers: np.ndarray) -> dict[str, np.ndarray]:
         grams = _grams(block, depth)
         bits = grams.sums(grams.questions(owners).matched(answers, np.float64))
-        return {"score": -bits * math.log10(2), "bits_per_byte": bits / np.diff(grams.bounds)}
+        return {"score": -bits * math.log10(2), "bits_per_byte": bits / grams.sizes}
 
     def score(block: pa.Table, counts: np.ndarray, costs: np.ndarray) -> pa.Table:
         scores = unigram_scores(block, counts) | tree_scores(block, costs)

@@ -41,5 +41,6 @@ def corpus_dir(small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     for name, rows in added.items():
         sample = pq.read_table(f"{small_dir}/{name}.parquet")
-        pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), folder / f"{name}.parquet")
+        joined = pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)])
+        pq.write_table(joined, folder / f"{name}.parquet")
     return str(folder)
