@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from emberwick.functions.columns import keyed_uniform
 from emberwick.llm.components import CLAIMS, local_roots, merge_components
 from emberwick.llm.texts import scrambled
 
@@ -28,6 +29,7 @@ SHARD_SIZE = 2**18
 SAMPLE_PER_SHARD, MAX_SAMPLE = 64, 2**22
 
 _ALL_BITS = 2**64 - 1
+_SAMPLE_SEED = 6
 _LEAF_SIZE = 128
 _VANTAGE_TRIALS, _TRIAL_SIZE = 8, 512
 _COMPARED_AT_ONCE = 2**19
@@ -139,8 +141,10 @@ def _shards(fingerprints: DataFrame, max_distance: int, shard_size: int) -> Grou
     """The shards of all trees, each as rows of its ``tree`` and arrays of ``residents`` and ``visitors``."""
     context = fingerprints.sparkSession.sparkContext
     fingerprints = fingerprints.select("fingerprint")
-    shards = max(context.defaultParallelism, math.ceil(fingerprints.count() / shard_size))
-    drawn = fingerprints.orderBy(F.xxhash64("fingerprint")).limit(min(shards * SAMPLE_PER_SHARD, MAX_SAMPLE))
+    count, draw = fingerprints.count(), keyed_uniform(_SAMPLE_SEED, "fingerprint")
+    shards = max(context.defaultParallelism, math.ceil(count / shard_size))
+    wanted = min(shards * SAMPLE_PER_SHARD, MAX_SAMPLE)
+    drawn = fingerprints.filter(draw * count < 2 * wanted).orderBy(draw).limit(wanted)
     sample = drawn.toArrow()["fingerprint"].to_numpy().view(np.uint64)
     trees = [ShardTree(sample, shards, metric, max_distance) for metric in slice_metrics(max_distance)]
 
