@@ -61,3 +61,9 @@ def test_stages_keep_the_columns_of_awkward_documents(spark, corpus_dir):
 @pytest.mark.parametrize("job", [*jobs_in(jobs).values(), corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, small_dir, tmp_path, job):
     assert job(spark, write_tables(tmp_path, small_dir)).collect() == []
+
+
+@pytest.mark.parametrize("job", jobs_in(jobs).values(), ids=lambda job: job.__name__)
+def test_rows_that_are_null_in_every_column_each_get_a_result(spark, small_dir, tmp_path, job):
+    first, second = job(spark, write_tables(tmp_path, small_dir, **dict.fromkeys(TABLES, [{}, {}]))).collect()
+    assert first[0] is second[0] is None
