@@ -72,9 +72,7 @@ def near_duplicates(
     labelled = store(labelled)
     smallest = labelled.groupBy("label").agg(F.min("first.key.id").alias("component_id"))
     components = labelled.join(store(smallest), "label").select("fingerprint", "component_id")
-    return rows.select(F.col("key.id").alias("doc_id"), "fingerprint").join(components, "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    return rows.join(components, "fingerprint").select(F.col("key.id").alias("doc_id"), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
@@ -83,6 +81,13 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int =
     Of repeated rows one stays, and a tie between different texts goes by their hashes.
     """
     key = unused_name(docs, "key")
-    _, labelled = _grouped(docs, shingle, max_distance, SHARD_SIZE)
-    keepers = store(labelled.groupBy("label").agg(F.min("first")["key"].alias(key)).select(key))
-    return docs.withColumn(key, row_key()).join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)
+    rows, labelled = _grouped(docs, shingle, max_distance, SHARD_SIZE)
+    firsts = labelled.groupBy("label").agg(F.min("first")["key"].alias("key"), F.lit(True).alias("is_first"))
+    copies = rows.groupBy("key").count().join(firsts, "key", "left")
+    surplus = store(copies.filter("is_first IS NULL OR count > 1").select(F.col("key").alias(key), "is_first"))
+
+    keyed, repeated = docs.withColumn(key, row_key()), surplus.filter("is_first")
+    kept = keyed.join(surplus, key, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
