@@ -52,6 +52,13 @@ def test_the_command_line_writes_the_result_and_the_reports(spark, small_dir, ou
     assert {path.name for path in Path(out_dir).iterdir()} == {"result", "train", "test"}
 
 
+def test_the_command_line_sets_other_arguments_of_a_job(spark, small_dir, out_dir):
+    cli.main(["loan_approval_network", small_dir, out_dir, "--set", 'schedule={"epochs": 2}'])
+    assert {row["epoch"] for row in stored_rows(out_dir, "history")} == {1, 2}
+    with pytest.raises(SystemExit, match="no argument colour"):
+        cli.main(["holdout_split", small_dir, out_dir, "--set", "colour=red"])
+
+
 def test_the_command_line_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
