@@ -18,7 +18,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 
 from emberwick.functions.columns import keyed_uniform
 from emberwick.llm.components import CLAIMS, local_roots, merge_components
