@@ -19,7 +19,7 @@ from emberwick.workspace import RollingTable
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules or the trees learned from ``labels`` reject, null and empty texts included."""
+    """Drop what the quality rules or the trees learned from ``labels`` reject: junk, toxic, null and empty texts."""
     return QualityFilter.fit(docs, read_table(spark, sf_dir, "labels")).keep(docs)
 
 

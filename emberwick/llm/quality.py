@@ -1,19 +1,23 @@
 """Document quality: two fixed rules, and boosted trees over statistics of the whole text."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwick.functions.arrays import to_numpy
 from emberwick.functions.columns import keyed_hash
 from emberwick.llm.columns import whole_text
+from emberwick.llm.flagged_words import count_flagged, learn_flagged_words
 from emberwick.llm.monotone_trees import Boosting, FlatForest, fit_forest
 from emberwick.llm.texts import Words, covered, numbered, run_sums, with_measures
+from emberwick.models.storage import load_model, save_model
+from emberwick.workspace import store
 
 MAX_TRAINING_ROWS = 50_000
 BASE_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -32,6 +36,8 @@ FEATURES = {
     "duplicate_line_share": ("n_dup_lines", "n_lines", -1),
     "repeat_share": ("n_repeat_words", "n_words", -1),
     "stutter_share": ("n_stutters", "n_words", -1),
+    "flagged_words": ("n_flagged", None, -1),
+    "flagged_share": ("n_flagged", "n_words", -1),
 }
 
 _BYTE_CLASSES = {
@@ -83,15 +89,16 @@ def _repeat_counts(words: Words) -> Statistics:
     }
 
 
-def text_statistics(texts: pa.Array) -> Statistics:
+def text_statistics(texts: pa.Array, flagged: Sequence[str] = ()) -> Statistics:
     """Exact counts for each text.
 
     Words lie between ASCII white space, and ``word_chars`` counts their code points. ``n_dup_lines`` are lines with
     a word that equal an earlier line. ``n_repeat_words`` lie in a run of three words that the text has twice or
-    more, and ``n_stutters`` equal the word before them.
+    more, ``n_stutters`` equal the word before them, and ``n_flagged`` are among the ``flagged`` words.
     """
     words = Words(texts)
     counts = _byte_counts(words) | _line_counts(texts) | _repeat_counts(words)
+    counts["n_flagged"] = count_flagged(words, flagged)
     word_bytes = run_sums(words.ends - words.starts, words.bounds)
     return counts | {"n_words": words.counts, "word_chars": word_bytes - counts["n_continuation_bytes"]}
 
@@ -101,11 +108,20 @@ def feature_matrix(counts: Statistics) -> np.ndarray:
     return np.column_stack([counts[of] / np.maximum(counts.get(over, 1), 1) for of, over, _ in FEATURES.values()])
 
 
+def _labels_by_document(labels: DataFrame) -> DataFrame:
+    """Each labelled id's mean ``toxic``, and its ``label``: the share of its rows that call it good and not toxic."""
+    toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(None).cast("int")
+    wanted = F.when(toxic == 1, 0).otherwise(F.col("quality"))
+    means = labels.groupBy("doc_id").agg(F.avg(wanted).alias("label"), F.avg(toxic).alias("toxic"))
+    return means.dropna(subset=["doc_id", "label"])
+
+
 @dataclass(frozen=True)
 class QualityFilter:
-    """A fitted forest, and the rules and the threshold that a document has to pass."""
+    """A fitted forest with the flagged words it counts, and the rules and the threshold that a document has to pass."""
 
     forest: FlatForest
+    flagged: Sequence[str] = ()
     min_words: int = 50
     max_repeat_percent: int = 50
     threshold: float = 0.5
@@ -116,15 +132,17 @@ class QualityFilter:
     ) -> "QualityFilter":
         """Learn from at most ``max_rows`` labelled documents, drawn by a hash of their ids.
 
-        ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Labels with a null are ignored, and
-        several of one document are averaged. Without any, the fixed rules alone decide.
+        ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. If it also has ``toxic``, a document
+        with a 1 there is bad whatever its quality, and the words that mark such documents become a statistic.
+        Null labels are ignored, and several of one document are averaged. Without any, the fixed rules alone decide.
         """
         draw = keyed_hash(_SAMPLE_SEED, "doc_id")
-        known = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.avg("quality").alias("label"))
-        chosen = docs.select("doc_id", "text").join(F.broadcast(known.orderBy(draw).limit(max_rows)), "doc_id")
+        known = _labels_by_document(labels).orderBy(draw).limit(max_rows)
+        chosen = store(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
+        flagged = learn_flagged_words(chosen)
         measured = with_measures(
             chosen,
-            lambda texts: {"features": feature_matrix(text_statistics(texts))},
+            lambda texts: {"features": feature_matrix(text_statistics(texts, flagged))},
             "features array<double>",
             whole_text(),
             limit=_SLICE_BYTES,
@@ -133,10 +151,22 @@ class QualityFilter:
         rows = sample.toArrow()
         features = to_numpy(rows["features"]).reshape(rows.num_rows, len(FEATURES))
         directions = [direction for _, _, direction in FEATURES.values()]
-        return cls(fit_forest(features, to_numpy(rows["label"]), directions, settings))
+        return cls(fit_forest(features, to_numpy(rows["label"]), directions, settings), flagged)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the filter in a new folder, so that later documents can be judged without labels."""
+        *arrays, depth, prior = vars(self.forest).values()
+        rules = {name: value for name, value in vars(self).items() if name != "forest"}
+        save_model(spark, path, arrays, depth=depth, prior=prior, rules=rules)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityFilter":
+        """The filter that :meth:`save` stored."""
+        arrays, settings = load_model(spark, path)
+        return cls(FlatForest(*arrays, settings["depth"], settings["prior"]), **settings["rules"])
 
     def _verdicts(self, texts: pa.Array) -> Statistics:
-        counts = text_statistics(texts)
+        counts = text_statistics(texts, self.flagged)
         too_repetitive = 100 * counts["n_repeat_words"] > self.max_repeat_percent * counts["n_words"]
         failed = (counts["n_words"] < self.min_words) | too_repetitive
         scores = self.forest.probabilities(feature_matrix(counts))

@@ -169,9 +169,13 @@ class Words:
     def _coded(self) -> pa.DictionaryArray:
         return self.strings().dictionary_encode()
 
+    def distinct(self) -> pa.Array:
+        """The distinct words, as byte strings."""
+        return self._coded.dictionary
+
     def vocabulary(self) -> list[bytes]:
-        """The distinct words."""
-        return python_values(self._coded.dictionary)
+        """The distinct words, as a list."""
+        return python_values(self.distinct())
 
     def ids(self) -> np.ndarray:
         """Each word's position in the vocabulary."""

@@ -24,9 +24,10 @@ def write_tables(folder, like: str, **rows: list[dict]) -> str:
 
 
 def test_each_planted_case_is_caught_and_clean_documents_stay(spark, small_dir, tmp_path):
-    # All texts are made up, and the junk is prose spoiled on purpose.
+    # All texts and the insult are made up, and the junk is prose spoiled on purpose.
     clean = {i: prose(i, 300) for i in range(30)} | {30: prose(30, 4000)}
     junk = {100 + i: prose(100 + i, 300).replace(" ", "### ") for i in range(12)}
+    toxic = {150 + i: f"{prose(150 + i, 150)} Grump! {prose(170 + i, 150)}" for i in range(12)}
     question, own_words = prose(200, 25), prose(201, 300)
     planted = {
         300: clean[1],
@@ -38,8 +39,12 @@ def test_each_planted_case_is_caught_and_clean_documents_stay(spark, small_dir,
     folder = write_tables(
         tmp_path,
         small_dir,
-        documents=[{"doc_id": doc_id, "text": text} for doc_id, text in (clean | junk | planted).items()],
-        labels=[{"doc_id": doc_id, "quality": int(doc_id in clean)} for doc_id in [*clean, *junk] if doc_id % 4],
+        documents=[{"doc_id": doc_id, "text": text} for doc_id, text in (clean | junk | toxic | planted).items()],
+        labels=[
+            {"doc_id": doc_id, "quality": int(doc_id not in junk), "toxic": int(doc_id in toxic)}
+            for doc_id in [*clean, *junk, *toxic]
+            if doc_id % 4
+        ],
         benchmark=[{"item_id": 0, "text": question}],
     )
     library = Tokenizer.from_file(byte_tokenizer())

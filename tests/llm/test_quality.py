@@ -3,15 +3,17 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from emberwick.llm import jobs
+from emberwick.llm.flagged_words import learn_flagged_words
 from emberwick.llm.monotone_trees import fit_forest
-from emberwick.llm.quality import QualityFilter
+from emberwick.llm.quality import QualityFilter, text_statistics
 from emberwick.sources.tables import read_table
 from emberwick.workspace import small_table
-from tests.llm.corpus import documents, odd_rows, sample_rows, words_of
-from tests.support import as_frame, assert_rows, physical_plan
+from tests.llm.corpus import documents, odd_rows, prose, sample_rows, words_of
+from tests.support import as_frame, assert_rows, physical_plan, rows_of
 
 
 def base_statistics(text):
@@ -51,12 +53,43 @@ def test_constraints_hold_even_against_the_data():
 
 def test_held_out_documents_are_judged_like_their_labels(spark, medium_dir):
     docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
-    judged = QualityFilter.fit(docs, labels.filter("doc_id % 3 != 0"), max_rows=250).judge(docs)
+    judged = QualityFilter.fit(docs, labels.filter("doc_id % 3 != 0").drop("toxic"), max_rows=250).judge(docs)
     held_out = as_frame(judged.filter("NOT base_failed").join(labels.filter("doc_id % 3 = 0"), "doc_id"), "doc_id")
     assert held_out.kept[held_out.quality == 1].mean() >= 0.98
     assert held_out.kept[held_out.quality == 0].mean() <= 0.2
 
 
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, large_dir):
+    docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
+    judged = QualityFilter.fit(docs, labels.filter("doc_id % 3 != 0")).judge(docs)
+    held_out = as_frame(judged.filter("NOT base_failed").join(labels.filter("doc_id % 3 = 0"), "doc_id"), "doc_id")
+    assert held_out.kept[(held_out.quality == 1) & (held_out.toxic == 0)].mean() >= 0.98
+    assert held_out.kept[held_out.toxic == 1].mean() <= 0.1
+    assert held_out.kept[held_out.quality == 0].mean() <= 0.1
+
+
+def test_copies_of_a_toxic_text_do_not_flag_its_harmless_words(spark):
+    # The texts and the insult are made up.
+    clean = [(i, prose(i, 60), 0) for i in range(20)]
+    insults = [(100 + i, f"{prose(100 + i, 60)} {form}", 1) for i, form in enumerate(["Grump!", "(grump)", "GRUMP"])]
+    copies = [(200 + i, f"grump {prose(200, 60)}", 1) for i in range(40)]
+    odd = [(None, None, 1), (300, "", 1), *[(301, "grump", None)] * 9]
+    examples = small_table(spark, clean + insults + copies + odd, "doc_id bigint, text string, toxic int")
+    assert learn_flagged_words(examples) == ("grump",)
+
+
+def test_flagged_words_count_whole_and_in_any_case():
+    texts = pa.array(["Grump, you grump!", "grumpy", "", "é\t'GRUMP'\n"])
+    assert text_statistics(texts, ["grump"])["n_flagged"].tolist() == [2, 0, 0, 1]
+
+
+def test_a_loaded_filter_judges_identically(spark, medium_dir, out_dir):
+    docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    fitted = QualityFilter.fit(docs, labels)
+    fitted.save(spark, out_dir)
+    assert fitted.flagged and rows_of(QualityFilter.load(spark, out_dir).judge(docs)) == rows_of(fitted.judge(docs))
+
+
 def test_without_labels_the_rules_decide_and_other_columns_stay(spark):
     docs = documents(spark, odd_rows()).withColumns({"kept": F.lit("mine"), "row": F.lit(1)})
     kept = QualityFilter.fit(docs, small_table(spark, [], "doc_id bigint, quality int")).keep(docs)
