@@ -53,11 +53,11 @@ WITH RECURSIVE lines AS (
 
 
 def ingest_retail_export(
-    spark: SparkSession, export_dir: str, out_dir: str | None = None, multiline: bool = True
+    spark: SparkSession, export_dir: str, out_dir: str | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """Load an invoice export from Windows-1252 CSV files into the cleaned table ``clean_lines``.
 
-    If no value holds a line break, turn ``multiline`` off, so that a large file is read by many tasks.
+    A large file is read by many tasks unless a value holds a line break. Set ``multiline`` to save the scan for one.
     """
     lines = sales.prepare_lines(read_csv(spark, export_dir, RETAIL_LINES, EXPORT_ENCODING, multiline=multiline))
     columns = ["invoice_time" if name == "invoice_date" else name for name in lines.columns if name != "invoice_time"]

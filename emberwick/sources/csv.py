@@ -52,20 +52,28 @@ def _translated(df: DataFrame, table: dict[str, str]) -> DataFrame:
     return _map_non_ascii(df, swapped).toDF(*names)
 
 
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether any line has an odd number of quotes, as the first line of a value with a line break has."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).filter(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
     encoding: str = "utf-8",
     missing: str = "NA",
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Load CSV files with a header. Types are inferred unless a schema is given.
 
     Empty values and the ``missing`` token load as null. A malformed record fails the read rather than
-    turning into nulls. Turn ``multiline`` off when no value holds a line break, so that one large
-    file can be split over many tasks.
+    turning into nulls. ``multiline`` says whether any value holds a line break; only if none does can one
+    large file be split over many tasks. By default a parallel scan of the lines finds that out.
     """
+    if multiline is None:
+        multiline = _has_open_quotes(spark, path)
     reader = spark.read.options(
         **_DIALECT, nullValue=missing, emptyValue=missing, multiLine=multiline, mode="FAILFAST"
     )

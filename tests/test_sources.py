@@ -18,6 +18,22 @@ from tests.awkward_tables import ODD_TEXTS
 from tests.support import assert_rows, from_columns, physical_plan, rows_of, stored_rows
 
 
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize(("last", "is_split"), [('caf\xe9", 5""', True), ("caf\xe9\nau lait", False), ("\r", False)])
+def test_a_csv_file_is_split_unless_a_value_has_a_line_break(spark, small_splits, out_dir, last, is_split):
+    df = from_columns(spark, key=range(2000), text=["plain"] * 1999 + [last])
+    write_csv(df.coalesce(1), out_dir, "windows-1252")
+    loaded = read_csv(spark, out_dir, df.schema, "windows-1252")
+    assert (loaded.rdd.getNumPartitions() > 1) == is_split
+    assert_rows(loaded, rows_of(df))
+
+
 @pytest.mark.parametrize("encoding", ["utf-8", "windows-1252"])
 def test_csv_round_trip(spark, out_dir, encoding):
     texts = [*ODD_TEXTS, "\r", "\n", "\\N", "null", "\x00", "\x81\x80"]
