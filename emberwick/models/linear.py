@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwick.functions.columns import named
+from emberwick.models.storage import load_model, save_model
 from emberwick.operators.metrics import decide_labels
 from emberwick.workspace import small_table
 
@@ -41,6 +42,22 @@ class LinearModel:
         """Add the model's value as ``predicted``."""
         return df.withColumn("predicted", self.value())
 
+    def save(self, spark: SparkSession, path: str, **settings) -> None:
+        """Store the coefficients with the names of their terms, and any further ``settings``, in a new folder."""
+        coefficients = np.array(self.coefficients)
+        save_model(spark, path, [coefficients], terms=[*self.terms], intercept=self.intercept, **settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, derived: Terms | None = None) -> "LinearModel":
+        """The model stored by :meth:`save`. A term is the column of its name, unless it is among the ``derived``."""
+        return _stored(spark, path, derived)[0]
+
+
+def _stored(spark: SparkSession, path: str, derived: Terms | None = None) -> tuple[LinearModel, dict]:
+    (coefficients,), settings = load_model(spark, path)
+    terms = {name: (derived or {}).get(name, named(name)) for name in settings.pop("terms")}
+    return LinearModel(terms, settings.pop("intercept"), coefficients), settings
+
 
 def linear_regression(df: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Ordinary least squares with an intercept, from the normal equations summed in one pass."""
@@ -64,6 +81,16 @@ class LinearClassifier:
         scored = df.withColumn("score", self.model.value())
         return decide_labels(scored, "score", threshold=self.threshold, strict=False)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the fit and its threshold in a new folder."""
+        self.model.save(spark, path, threshold=self.threshold)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LinearClassifier":
+        """The classifier stored by :meth:`save`."""
+        model, settings = _stored(spark, path)
+        return cls(model, **settings)
+
 
 def linear_probability(df: DataFrame, features: Sequence[str], label: str, threshold: float = 0.5) -> LinearClassifier:
     """Classify by least squares on a 0/1 label."""
@@ -82,6 +109,16 @@ class Logit:
         """Add the ``probability`` of class 1."""
         return df.withColumn("probability", 1 / (1 + F.exp(-self.model.value())))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the fit with its standard errors and deviance in a new folder."""
+        self.model.save(spark, path, std_errors=self.std_errors, deviance=self.deviance)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, derived: Terms | None = None) -> "Logit":
+        """The model stored by :meth:`save`, with its terms as in :meth:`LinearModel.load`."""
+        model, settings = _stored(spark, path, derived)
+        return cls(model, **settings)
+
     def summary(self, spark: SparkSession) -> DataFrame:
         """A row per term: estimate, standard error, z and two-sided p, with the model's deviance and AIC."""
         names = ["intercept", *self.model.terms]

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwick.functions.arrays import sigmoid
@@ -12,6 +12,7 @@ from emberwick.functions.vectors import gaussian_divergence, summed_cross_entrop
 from emberwick.models.neural.layers import Dense, Stack, Weights
 from emberwick.models.neural.optimizers import Adam, Optimizer
 from emberwick.models.neural.training import Schedule, Trained, steady, train
+from emberwick.models.storage import load_model, save_model
 from emberwick.operators.inference import batch_predict
 from emberwick.operators.metrics import running_loss
 
@@ -95,7 +96,7 @@ class Autoencoder:
     def generate(self, count: int, seed: int = 42) -> DataFrame:
         """``count`` new rows: ``sample_no``, a standard normal ``latent`` draw, and the decoded ``values``."""
         network, weights = self.trained.network, self.trained.weights
-        draws = self.trained.history.sparkSession.range(count).select(
+        draws = SparkSession.active().range(count).select(
             F.col("id").alias("sample_no"),
             F.array(*[_standard_normal(seed, F.col("id"), axis) for axis in range(network.latent)]).alias("latent"),
         )
@@ -109,6 +110,17 @@ class Autoencoder:
         """Each batch's three losses, and their running means within the epoch."""
         return running_loss(self.trained.batch_history, VariationalNetwork.measures)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the weights of encoder and decoder in a new folder."""
+        trained = self.trained
+        save_model(spark, path, trained.weights, latent=trained.network.latent, train_rows=trained.train_rows)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Autoencoder":
+        """The model stored by :meth:`save`. It has no training log."""
+        weights, settings = load_model(spark, path)
+        return cls(Trained(VariationalNetwork(*weights[0].shape, settings["latent"]), weights, settings["train_rows"]))
+
 
 def vae_fit(
     df: DataFrame,

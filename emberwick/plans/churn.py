@@ -1,6 +1,6 @@
 """Jobs that predict which shop customers will leave."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from emberwick.functions.columns import all_finite
 from emberwick.models.holdout import cross_validate, holdout_predictions, labelled_examples, yes_or_no
-from emberwick.models.linear import linear_probability, linear_regression
+from emberwick.models.linear import LinearClassifier, LinearModel, linear_probability, linear_regression
 from emberwick.models.trees.boosting import newton_boosting
 from emberwick.models.trees.forest import bagging
 from emberwick.operators import metrics
@@ -46,18 +46,31 @@ def churn_table_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_csv(spark, f"{folder}/churn.csv", schema, multiline=False)
 
 
-def _least_squares_inputs(customers: DataFrame) -> DataFrame:
-    """Complete rows, a quarter of them held out, with the text features coded by their training values."""
+def _complete(customers: DataFrame) -> DataFrame:
     filled = fill_missing(customers, {"internet_service": "Unknown"})
-    split = with_split(drop_missing(filled, SUBSCRIPTION).filter(all_finite(BEHAVIOUR)), "customer_id", 0.25)
-    return label_encode(split, SUBSCRIPTION, fit_on=train_rows(split))
+    return drop_missing(filled, SUBSCRIPTION).filter(all_finite(BEHAVIOUR))
+
+
+def _least_squares(
+    customers: DataFrame, learner: Callable[..., LinearModel | LinearClassifier], out_dir: str | None
+) -> DataFrame:
+    """Score the complete rows by a fit on three quarters of them, with text features coded by their training values.
+
+    The fit is kept as ``model`` in ``out_dir``, if that is given, with the ``categories`` behind the codes.
+    """
+    split = with_split(_complete(customers), "customer_id", 0.25)
+    examples = label_encode(split, SUBSCRIPTION, fit_on=train_rows(split))
+    model = learner(train_rows(examples), [*BEHAVIOUR, *SUBSCRIPTION], "actual")
+    if out_dir:
+        model.save(customers.sparkSession, f"{out_dir}/model/weights")
+        publish(f"{out_dir}/model", categories=train_rows(split).select(*SUBSCRIPTION).distinct())
+    return model.transform(examples)
 
 
 def churn_linear_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict churn by least squares on the 0/1 label, and report how it does on a holdout."""
-    examples = _least_squares_inputs(_examples(spark, data_dir))
-    model = linear_probability(train_rows(examples), [*BEHAVIOUR, *SUBSCRIPTION], "actual")
-    predictions = model.transform(examples).select("customer_id", "split", "actual", "score", "predicted")
+    scored = _least_squares(_examples(spark, data_dir), linear_probability, out_dir)
+    predictions = scored.select("customer_id", "split", "actual", "score", "predicted")
     test = held_out_rows(predictions)
     publish(out_dir, test_metrics=metrics.binary_metrics(test), test_report=metrics.classification_report(test))
     return predictions
@@ -66,13 +79,19 @@ def churn_linear_classifier(spark: SparkSession, data_dir: str, out_dir: str | N
 def churn_probability_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Regress the recorded churn probability on customer features, and report the errors on a holdout."""
     customers = read_table(spark, data_dir, "shop_customers").withColumn("actual", F.col("churn_probability"))
-    examples = _least_squares_inputs(customers.filter(all_finite(["actual"])))
-    model = linear_regression(train_rows(examples), [*BEHAVIOUR, *SUBSCRIPTION], "actual")
-    predictions = model.transform(examples).select("customer_id", "split", "actual", "predicted")
+    scored = _least_squares(customers.filter(all_finite(["actual"])), linear_regression, out_dir)
+    predictions = scored.select("customer_id", "split", "actual", "predicted")
     publish(out_dir, test_metrics=metrics.regression_metrics(held_out_rows(predictions)))
     return predictions
 
 
+def score_customer_churn(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Give every customer with complete features the ``score`` of a stored least-squares model, without fitting."""
+    customers = _complete(read_table(spark, data_dir, "shop_customers"))
+    coded = label_encode(customers, SUBSCRIPTION, fit_on=spark.read.parquet(f"{model_dir}/categories"))
+    return coded.select("customer_id", LinearModel.load(spark, f"{model_dir}/weights").value().alias("score"))
+
+
 def churn_bagging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict churn with 100 bagged trees, after a check for gaps and repeats, and report on a holdout."""
     folder = out_dir or new_folder(spark, "churn")

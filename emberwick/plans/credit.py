@@ -10,6 +10,7 @@ from emberwick.models.holdout import holdout_predictions, labelled_examples, yes
 from emberwick.models.linear import Logit, binomial_glm
 from emberwick.models.neural.classifiers import DenseClassifier, mlp_classifier, sigmoid_network
 from emberwick.models.neural.training import Schedule
+from emberwick.models.storage import load_model, save_model
 from emberwick.models.trees.boosting import adaboost
 from emberwick.models.trees.forest import Forest, random_forest
 from emberwick.operators import metrics, sampling
@@ -83,9 +84,13 @@ def _default_examples(accounts: DataFrame) -> DataFrame:
     return labelled_examples(recode(accounts, STRAY_CODES), F.col("target"), [*CREDIT_AMOUNTS, *FACTORS])
 
 
-def _fit_default_logit(examples: DataFrame, last_as_baseline: Sequence[str] = ()) -> Logit:
-    indicators = DummyCoding.fit(examples, FACTORS, last_as_baseline).indicators()
-    return binomial_glm(examples, {name: F.col(name) for name in CREDIT_AMOUNTS} | indicators, "actual")
+def _fit_default_logit(examples: DataFrame, last_as_baseline: Sequence[str] = (), out_dir: str | None = None) -> Logit:
+    coding = DummyCoding.fit(examples, FACTORS, last_as_baseline)
+    model = binomial_glm(examples, {name: F.col(name) for name in CREDIT_AMOUNTS} | coding.indicators(), "actual")
+    if out_dir:
+        model.save(examples.sparkSession, f"{out_dir}/model/weights")
+        save_model(examples.sparkSession, f"{out_dir}/model/coding", [], **vars(coding))
+    return model
 
 
 def credit_logit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,11 +102,11 @@ def credit_default_logit(spark: SparkSession, data_dir: str, out_dir: str | None
     """Fit a logit of default on an exact 80% sample and score every complete account.
 
     Also writes the missing values, the class shares, the model summary, and the ROC curves and areas of
-    the training and the test rows.
+    the training and the test rows. Given ``out_dir``, it keeps the fit as ``model``.
     """
     accounts = _accounts(spark, data_dir)
     examples = sampling.sample_exact(_default_examples(accounts), "account_id", 0.8, seed=666)
-    model = _fit_default_logit(sampling.train_rows(examples))
+    model = _fit_default_logit(sampling.train_rows(examples), out_dir=out_dir)
     scored = metrics.decide_labels(model.transform(examples), "probability")
     predictions = store(scored.select("account_id", "split", "actual", "probability", "predicted"))
     curves, areas = metrics.roc(predictions, "actual", "probability", by=["split"])
@@ -116,6 +121,14 @@ def credit_default_logit(spark: SparkSession, data_dir: str, out_dir: str | None
     return predictions
 
 
+def score_default_risk(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Give every account its ``probability`` of default by a stored logit; null if a value is missing or not finite."""
+    coding = DummyCoding(**load_model(spark, f"{model_dir}/coding")[1])
+    model = Logit.load(spark, f"{model_dir}/weights", coding.indicators())
+    scored = model.transform(recode(_accounts(spark, data_dir), STRAY_CODES))
+    return scored.select("account_id", F.when(all_finite(CREDIT_AMOUNTS), F.col("probability")).alias("probability"))
+
+
 def _predict_approval(
     loans: DataFrame, key: str, features: Sequence[str], label: str, out_dir: str | None
 ) -> DataFrame:
@@ -139,12 +152,12 @@ def loan_approval_random_forest(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def loan_approval_from_csv(
-    spark: SparkSession, csv_path: str, out_dir: str | None = None, multiline: bool = True
+    spark: SparkSession, csv_path: str, out_dir: str | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """The loan approval forest on a CSV file whose last column is the Yes/No label.
 
     Types are inferred, and every numeric column is a feature, whatever its name. The rows are numbered
-    as ``application_no`` in the order of their values. Without ``multiline`` a large file is read by many tasks.
+    as ``application_no`` in the order of their values. ``multiline`` is as in :func:`read_csv`.
     """
     loans = read_csv(spark, csv_path, multiline=multiline)
     numbered = with_row_index(loans, [named(name) for name in loans.columns], "application_no")

@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from emberwick.models.linear import LinearClassifier, linear_probability
 from emberwick.models.neural.classifiers import DenseClassifier, mlp_classifier
 from emberwick.models.neural.forecasting import Forecaster
 from emberwick.models.neural.training import Schedule
 from emberwick.models.trees.boosting import BoostedTrees, adaboost, newton_boosting
 from emberwick.models.trees.forest import Forest, random_forest
-from emberwick.plans import credit, evaluation, images, sensors
+from emberwick.plans import churn, credit, evaluation, images, sensors
 from tests.support import as_frame, from_columns, roc_area, rows_of, stored_rows
 
 
@@ -26,6 +27,7 @@ def _network(df, features, label):
         (partial(newton_boosting, trees=2, depth=2), BoostedTrees),
         (partial(adaboost, trees=3), BoostedTrees),
         (_network, DenseClassifier),
+        (partial(linear_probability, threshold=0.3), LinearClassifier),
     ],
 )
 def test_a_loaded_classifier_scores_new_rows_identically(spark, out_dir, learner, kind):
@@ -36,6 +38,26 @@ def test_a_loaded_classifier_scores_new_rows_identically(spark, out_dir, learner
     assert rows_of(kind.load(spark, out_dir).transform(df)) == rows_of(model.transform(df))
 
 
+@pytest.mark.parametrize(
+    ("fit", "column", "score"),
+    [
+        (churn.churn_linear_classifier, "score", churn.score_customer_churn),
+        (churn.churn_probability_regression, "predicted", churn.score_customer_churn),
+        (credit.credit_default_logit, "probability", credit.score_default_risk),
+    ],
+)
+def test_a_stored_linear_model_repeats_the_job_s_scores(spark, medium_dir, out_dir, fit, column, score):
+    fitted = {row[0]: row[column] for row in fit(spark, medium_dir, out_dir).collect()}
+    scored = dict(score(spark, medium_dir, f"{out_dir}/model").collect())
+    assert len(fitted) > 1000 and {key: scored[key] for key in fitted} == fitted
+
+
+def test_a_stored_autoencoder_makes_the_digits_of_a_fresh_one(spark, small_dir, out_dir):
+    images.digit_autoencoder(spark, small_dir, out_dir, Schedule(1))
+    fresh = sorted(images.digit_generation(spark, small_dir, schedule=Schedule(1)).collect())
+    assert sorted(images.generate_digits(spark, f"{out_dir}/model", len(fresh)).collect()) == fresh != []
+
+
 def test_a_loaded_forecaster_repeats_the_job_s_forecasts(spark, medium_dir, out_dir):
     forecasts = sensors.icu_multistep_forecast(spark, medium_dir, out_dir, Schedule(1))
     windows = sensors.horizon_windows(spark, medium_dir).withColumnRenamed("history", "inputs")
