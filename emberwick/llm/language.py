@@ -13,13 +13,14 @@ from string import ascii_letters
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberwick.functions.arrays import to_numpy, unit_rows
 from emberwick.functions.columns import constant, keyed_uniform
 from emberwick.llm.columns import whole_text
 from emberwick.llm.texts import flat_bytes, offsets_of, run_sums, text_slices, with_measures
+from emberwick.models.storage import load_model, save_model
 from emberwick.workspace import rows_if_few
 
 UNDETERMINED = "und"
@@ -158,6 +159,16 @@ class LanguageIdentifier:
         found = fitted.toArrow().sort_by([("lang", "ascending"), ("number", "ascending")])
         return cls(idf, np.ascontiguousarray(to_numpy(found["centroid"]).T), tuple(found["lang"].to_pylist()))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the weights and centroids in a new folder, so that documents without a ``lang`` can be identified."""
+        save_model(spark, path, [self.idf, *self.centroids.T], languages=self.languages)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageIdentifier":
+        """The identifier that :meth:`save` stored."""
+        (idf, *centroids), settings = load_model(spark, path)
+        return cls(idf, np.column_stack(centroids), tuple(settings["languages"]))
+
     def _verdicts(self, texts: pa.Array, max_distance: float) -> dict[str, np.ndarray]:
         cosines = gram_counts(texts).weighted(self.idf).times(self.centroids)
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)

@@ -10,7 +10,7 @@ from emberwick.llm import jobs
 from emberwick.llm.language import SLOTS, LanguageIdentifier, gram_counts, spherical_means
 from emberwick.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
-from tests.support import as_frame, assert_rows, stored_rows
+from tests.support import as_frame, assert_rows, rows_of, stored_rows
 
 
 def test_counts_do_not_depend_on_the_other_texts_of_a_batch():
@@ -52,3 +52,10 @@ def test_without_labelled_texts_everything_is_undetermined(spark):
     docs = documents(spark, odd_rows()).withColumn("lang", F.lit(None).cast("string"))
     found = LanguageIdentifier.fit(docs).identify(docs).select("doc_id", "nearest_language", "similarity")
     assert_rows(found, [(doc_id, "und", 0.0) for doc_id, _ in odd_rows()])
+
+
+def test_a_loaded_identifier_names_the_same_languages(spark, small_dir, out_dir):
+    docs = read_table(spark, small_dir, "documents")
+    fitted, texts = LanguageIdentifier.fit(docs), docs.select("doc_id", "text")
+    fitted.save(spark, out_dir)
+    assert rows_of(LanguageIdentifier.load(spark, out_dir).identify(texts)) == rows_of(fitted.identify(texts))
