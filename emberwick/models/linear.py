@@ -19,6 +19,9 @@ from emberwick.workspace import small_table
 
 Terms = Mapping[str, Column]
 
+# Log odds that stand for infinity: the other chance rounds to 0, and differences stay defined.
+_CERTAIN = 1000.0
+
 
 def _design(df: DataFrame, terms: Terms, label: str) -> DataFrame:
     values = F.array(*[term.cast("double") for term in terms.values()])
@@ -162,6 +165,7 @@ class SoftmaxModel:
     features: str
     classes: int
     fitted: LogisticRegressionModel | None
+    train_rows: int = 0
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``probabilities``, an array with the chance of each class from 0 up to the highest seen."""
@@ -170,6 +174,22 @@ class SoftmaxModel:
         scored = self.fitted.transform(df.withColumn("_vector", array_to_vector(named(self.features))))
         return scored.select(*map(named, df.columns), vector_to_array("probability").alias("probabilities"))
 
+    def layer(self) -> list[np.ndarray]:
+        """The kernel, with a column per class, and the bias of the softmax layer that gives the same chances."""
+        if self.fitted is None:
+            return [np.zeros((0, self.classes)), np.zeros(self.classes)]
+        kernel, bias = self.fitted.coefficientMatrix.toArray().T, self.fitted.interceptVector.toArray()
+        if len(bias) == 1:
+            # A fit of two classes holds only the log odds of the second.
+            kernel, bias = np.pad(kernel, ((0, 0), (1, 0))), np.pad(bias, (1, 0))
+        unseen = self.classes - len(bias)
+        bias = np.pad(bias, (0, unseen), constant_values=-np.inf)
+        return [np.pad(kernel, ((0, 0), (0, unseen))), np.nan_to_num(bias, posinf=_CERTAIN, neginf=-_CERTAIN)]
+
+    def losses(self) -> list[float]:
+        """The mean cross-entropy plus the penalty, at the start of the fit and after each of its iterations."""
+        return [] if self.fitted is None else list(self.fitted.summary.objectiveHistory)
+
 
 def logistic_regression(
     df: DataFrame,
@@ -193,4 +213,4 @@ def logistic_regression(
         featuresCol="_vector", regParam=1 / (inverse_penalty * rows), standardization=standardize, tol=tolerance
     )
     examples = df.select(array_to_vector(named(features)).alias("_vector"), named(label).alias("label"))
-    return SoftmaxModel(features, classes, estimator.fit(examples))
+    return SoftmaxModel(features, classes, estimator.fit(examples), rows)

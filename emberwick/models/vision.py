@@ -31,23 +31,24 @@ def image_classifier(
     train_share: float = 0.8,
     seed: int = 42,
     steps: Preprocessing = Preprocessing(),
-) -> DataFrame:
+) -> tuple[DataFrame, "ImageHead"]:
     """Train on an exact random share of the images whose ``class_name`` is listed, and classify them all.
 
-    Gives ``image_id``, ``split``, the ``actual`` and ``predicted`` name and the ``confidence``. The
-    backbone sees each image once; the head then iterates over the stored features only.
+    Gives a table of ``image_id``, ``split``, the ``actual`` and ``predicted`` name and the ``confidence``, and the
+    fitted head. The backbone sees each image once; the head then iterates over the stored features only.
     """
     labelled = subset_classes(images, "class_name", classes)
     features = store(backbone_features(labelled, load_backbone, ["image_id", "class_name", "class_id"], steps))
     examples = sample_exact(features, "image_id", train_share, seed)
-    head = logistic_regression(train_rows(examples), "features", "class_id", len(classes), standardize=True)
-    return decide_labels(head.transform(examples), "probabilities", names=classes).select(
+    fit = logistic_regression(train_rows(examples), "features", "class_id", len(classes), standardize=True)
+    predictions = decide_labels(fit.transform(examples), "probabilities", names=classes).select(
         "image_id",
         "split",
         F.col("class_name").alias("actual"),
         "predicted",
         F.array_max("probabilities").alias("confidence"),
     )
+    return predictions, ImageHead(list(classes), steps, fit.layer(), fit.train_rows, fit.losses())
 
 
 @dataclass(frozen=True)

@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emberwick.models.linear import LinearClassifier, linear_probability
+from emberwick.models.linear import LinearClassifier, linear_probability, logistic_regression
 from emberwick.models.neural.classifiers import DenseClassifier, mlp_classifier
 from emberwick.models.neural.forecasting import Forecaster
 from emberwick.models.neural.training import Schedule
 from emberwick.models.trees.boosting import BoostedTrees, adaboost, newton_boosting
 from emberwick.models.trees.forest import Forest, random_forest
+from emberwick.models.vision import SoftmaxLayer
 from emberwick.plans import churn, credit, evaluation, images, sensors
 from tests.support import as_frame, from_columns, roc_area, rows_of, stored_rows
 
@@ -90,3 +91,24 @@ def test_the_stored_land_use_head_has_the_losses_it_reports(spark, large_dir, sm
     assert (labelled.actual == labelled.predicted).mean() >= 0.65
     others = as_frame(images.label_tiles(spark, small_dir, f"{out_dir}/head"), "image_id")
     np.testing.assert_allclose(np.stack(others.probabilities).sum(axis=1), 1)
+
+
+def test_the_stored_head_of_the_land_use_classifier_repeats_its_predictions(spark, medium_dir, out_dir):
+    fitted = as_frame(images.land_use_classifier(spark, medium_dir, out_dir), "image_id")
+    labelled = as_frame(images.label_tiles(spark, medium_dir, f"{out_dir}/head"), "image_id")
+    both = fitted.merge(labelled, on="image_id", suffixes=("", "_again"))
+    assert len(both) == len(fitted) > 50 and both.predicted.equals(both.predicted_again)
+    np.testing.assert_allclose(np.stack(both.probabilities).max(axis=1), both.confidence, atol=1e-5)
+    losses = [row["loss"] for row in sorted(stored_rows(out_dir, "training_loss"), key=lambda row: row["iteration"])]
+    assert losses == sorted(losses, reverse=True) and losses[-1] < losses[0]
+
+
+@pytest.mark.parametrize("seen", [[0], [1], [0, 1], [0, 1, 2], [0, 1, 2, 3]])
+def test_a_softmax_layer_gives_the_chances_of_its_fit_whichever_classes_were_seen(spark, seen):
+    x = np.random.default_rng(0).normal(size=(60, 2))
+    df = from_columns(spark, key=range(60), x=x.tolist(), y=np.resize(seen, 60))
+    fit = logistic_regression(df, "x", "y", classes=4)
+    kernel, bias = fit.layer()
+    chances = SoftmaxLayer(2, 4).predict([kernel, bias], x)
+    expected = np.stack(as_frame(fit.transform(df), "key").probabilities)
+    np.testing.assert_allclose(chances, np.pad(expected, ((0, 0), (0, 4 - expected.shape[1]))), atol=1e-9)
