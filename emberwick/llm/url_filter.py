@@ -4,8 +4,9 @@ Everything runs in the JVM, as DataFrame functions and Spark's FP-growth.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -63,15 +64,15 @@ class Mining:
     Its tokens and verdict must come together in ``min_support`` of the labelled URLs and in ``min_count`` of them,
     it must be right for ``min_confidence`` of those it fits, and it has at most ``max_tokens`` tokens.
 
-    FP-growth lists every subset of a frequent set, so a long URL proposes rules from its ``proposing_tokens`` most
-    telling tokens only. Support and confidence are then counted with all tokens of all labelled URLs.
+    FP-growth lists every subset of a frequent set, however large. So the sets in URLs with over ``tree_tokens``
+    frequent tokens are grown a token at a time instead. That number divides the work and never changes the rules.
     """
 
     min_support: float = 0.002
     min_count: int = 10
     min_confidence: float = 0.8
     max_tokens: int = 3
-    proposing_tokens: int = 12
+    tree_tokens: int = 12
 
 
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -88,26 +89,77 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return proposed.filter(F.size(F.array_except("antecedent", "tokens")) == 0)
 
 
-def _proposals(examples: DataFrame, least: int, mining: Mining) -> DataFrame:
-    """Each frequent set of tokens as a sorted ``antecedent``, with its ``rarest`` token."""
-    postings = examples.select("key", "blocked", "allowed", F.explode("tokens").alias("token"))
-    urls, blocked = F.sum(F.col("blocked") + F.col("allowed")), F.sum("blocked")
-    usual = examples.agg(F.try_divide(blocked, urls)).first()[0] or 0.0
-    telling = F.abs(blocked - usual * urls) / F.sqrt(urls)
-    counted = postings.groupBy("token").agg(urls.alias("urls"), telling.alias("telling"))
-    frequent = store(counted.filter(F.col("urls") >= least))
-
-    ranked = F.sort_array(F.collect_list(F.struct("telling", "urls", "token")), asc=False)
-    items = F.transform(F.slice(ranked, 1, mining.proposing_tokens), lambda item: item.dropFields("telling"))
-    baskets = postings.join(frequent, "token").groupBy("key", "blocked", "allowed").agg(items.alias("items"))
-    copies = F.explode(F.sequence(F.lit(1), F.col("blocked") + F.col("allowed")))
-    baskets = store(baskets.withColumn("copy", copies).select("items"))
+def _frequent_tokens(postings: DataFrame, least: int) -> DataFrame:
+    """Each ``token`` of at least ``least`` URLs, the number of those ``urls``, and its ``leader``.
+
+    Tokens that occur in just the same URLs make the same rules, so the first of them is mined on behalf of all.
+    """
+    holders = F.struct(*[F.bit_xor(F.xxhash64(F.lit(lane), "key")).alias(f"lane{lane}") for lane in (0, 1)])
+    counted = postings.groupBy("token").agg(F.sum("copies").alias("urls"), holders.alias("holders"))
+    frequent = counted.filter(F.col("urls") >= least)
+    leaders = frequent.groupBy("holders").agg(F.min("token").alias("leader"))
+    return frequent.join(leaders, "holders").drop("holders")
+
+
+def _measured(examples: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+    """The rule that each set of tokens makes among all examples, if at least ``least`` of them support it."""
+    blocked, allowed = F.sum("blocked"), F.sum("allowed")
+    rules = (
+        _matches(examples, store(sets))
+        .groupBy("antecedent", "rarest")
+        .agg(
+            F.when(blocked >= allowed, BLOCK).otherwise(ALLOW).alias("verdict"),
+            F.greatest(blocked, allowed).alias("support"),
+            (F.greatest(blocked, allowed) / (blocked + allowed)).alias("confidence"),
+        )
+    )
+    return rules.filter(F.col("support") >= least)
+
+
+def _token_sets(itemsets: DataFrame) -> DataFrame:
+    """Each row's ``items`` as a sorted ``antecedent``, with its ``rarest`` token."""
+    rarest = F.array_min("items")["token"]
+    return itemsets.select(F.sort_array("items.token").alias("antecedent"), rarest.alias("rarest"))
+
+
+def _frequent_sets(baskets: DataFrame, least: int, max_tokens: int) -> DataFrame:
+    """The sets of tokens that FP-growth finds in at least ``least`` of these URLs."""
+    baskets = store(baskets.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("items"))
     share = min((least - 0.5) / max(baskets.count(), 1), 1.0)
-    partitions = examples.sparkSession.sparkContext.defaultParallelism
+    partitions = baskets.sparkSession.sparkContext.defaultParallelism
     itemsets = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets
-    return itemsets.filter(F.size("items") <= mining.max_tokens).select(
-        F.sort_array("items.token").alias("antecedent"), F.array_min("items")["token"].alias("rarest")
-    )
+    return _token_sets(itemsets.filter(F.size("items") <= max_tokens))
+
+
+def _grown_rules(examples: DataFrame, baskets: DataFrame, least: int, max_tokens: int) -> Iterator[DataFrame]:
+    """The supported rules that fit one of these URLs: those of one token, then those of two, and so on.
+
+    Only a rule with support and with exceptions is extended, since no other can lead to a surer one.
+    """
+    if baskets.isEmpty():
+        return
+    own = F.filter("items", lambda item: F.array_contains("antecedent", item.token))
+    later = F.filter("items", lambda item: item.token > F.array_max("antecedent"))
+    itemsets = baskets.select(F.explode("items").alias("next")).select(F.array("next").alias("items"))
+    for _ in range(max_tokens):
+        rules = store(_measured(examples, _token_sets(itemsets).distinct(), least))
+        yield rules
+        fitting = _matches(baskets.select("key", F.col("items.token").alias("tokens")), rules.filter("confidence < 1"))
+        extended = fitting.select("key", "antecedent").join(baskets, "key").withColumn("own", own)
+        itemsets = extended.withColumn("next", F.explode(later)).select(
+            F.array_append("own", F.col("next")).alias("items")
+        )
+
+
+def _for_all_tokens(rules: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame:
+    """Repeat each rule about leaders for all the tokens that they stand for."""
+    leader, token, members = F.col("leader"), F.col("token"), frequent.select("leader", "token")
+    spelled = rules.withColumn("tokens", F.array().cast("array<string>"))
+    for position in range(max_tokens):
+        joined = spelled.withColumn("leader", F.get("antecedent", position)).join(members, "leader", "left")
+        rarest = F.when(leader == F.col("rarest"), token).otherwise(F.col("rarest"))
+        spelled = joined.withColumns({"tokens": F.array_append("tokens", token), "rarest": rarest}).drop("token")
+    return spelled.withColumn("antecedent", F.sort_array(F.array_compact("tokens"))).select(*rules.columns)
 
 
 def _without_redundant(rules: DataFrame, max_tokens: int) -> DataFrame:
@@ -135,20 +187,19 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     )
     total = examples.agg(F.sum(F.col("blocked") + F.col("allowed"))).first()[0] or 0
     least = max(mining.min_count, math.ceil(mining.min_support * total), 1)
-    proposals = store(_proposals(examples, least, mining))
 
-    blocked, allowed = F.sum("blocked"), F.sum("allowed")
-    measured = (
-        _matches(examples, proposals)
-        .groupBy("antecedent", "rarest")
-        .agg(
-            F.when(blocked >= allowed, BLOCK).otherwise(ALLOW).alias("verdict"),
-            F.greatest(blocked, allowed).alias("support"),
-            (F.greatest(blocked, allowed) / (blocked + allowed)).alias("confidence"),
-        )
-    )
-    strong = store(measured.filter((F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence)))
-    return store(_without_redundant(strong, mining.max_tokens))
+    copies = (F.col("blocked") + F.col("allowed")).alias("copies")
+    postings = examples.select("key", copies, F.explode("tokens").alias("token"))
+    frequent = store(_frequent_tokens(postings, least))
+    leading = postings.join(frequent.filter("token = leader"), "token")
+    baskets = store(leading.groupBy("key", "copies").agg(F.collect_list(F.struct("urls", "token")).alias("items")))
+
+    is_short = F.size("items") <= mining.tree_tokens
+    of_short = _measured(examples, _frequent_sets(baskets.filter(is_short), least, mining.max_tokens), least)
+    of_long = _grown_rules(examples, baskets.filter(~is_short), least, mining.max_tokens)
+    supported = reduce(DataFrame.union, of_long, of_short).distinct()
+    strong = store(supported.filter(F.col("confidence") >= mining.min_confidence))
+    return store(_for_all_tokens(_without_redundant(strong, mining.max_tokens), frequent, mining.max_tokens))
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame, default: str = ALLOW) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from emberwick.llm import jobs
@@ -30,24 +31,30 @@ def test_the_job_parses_urls_and_applies_the_longest_listed_rule(spark, corpus_d
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", physical_plan(judged))
 
 
-def test_mined_rules_equal_counting_all_sets_and_judge_new_urls(spark):
-    draw, rows, counts = random.Random(10), [], defaultdict(Counter)
-    for page_id in range(600):
-        first, second = draw.choice(["free", "daily", "best"]), draw.choice(["bets", "news", "pills"])
-        section = draw.choice(["shop", "about"])
-        unwanted = (first, second) == ("free", "bets") or (second, section) == ("pills", "shop")
-        verdict = BLOCK if unwanted != (draw.random() < 0.03) else ALLOW
-        rows.append((page_id, f"http://{first}-{second}.test/{section}/{page_id}", verdict))
-        tokens = sorted([f"host:{first}", f"host:{second}", "host:test", f"path:{section}"])
-        for subset in (subset for size in (1, 2, 3) for subset in combinations(tokens, size)):
+def rules_by_counting(examples: list[tuple[list[str], str]]) -> list[tuple]:
+    counts = defaultdict(Counter)
+    for tokens, verdict in examples:
+        for subset in (subset for size in (1, 2, 3) for subset in combinations(sorted(tokens), size)):
             counts[subset][verdict] += 1
     measured = {subset: (*seen.most_common(1)[0], max(seen.values()) / seen.total()) for subset, seen in counts.items()}
     strong = {subset: rule for subset, rule in measured.items() if rule[1] >= 10 and rule[2] >= 0.8}
-    expected = [
+    return [
         (subset, *rule)
         for subset, rule in strong.items()
         if not any(set(part) < set(subset) and by[0] == rule[0] and by[2] >= rule[2] for part, by in strong.items())
     ]
+
+
+def test_mined_rules_equal_counting_all_sets_and_judge_new_urls(spark):
+    draw, rows, examples = random.Random(10), [], []
+    for page_id in range(600):
+        first, second = draw.choice(["free", "daily", "best"]), draw.choice(["bets", "news", "pills"])
+        section = draw.choice(["shop", "about"])
+        unwanted = (first, second) == ("free", "bets") or (second, section) == ("pills", "shop")
+        verdict = BLOCK if unwanted != (draw.random() < 0.03) else ALLOW
+        rows.append((page_id, f"http://{first}-{second}.test/{section}/{page_id}", verdict))
+        examples.append(([f"host:{first}", f"host:{second}", "host:test", f"path:{section}"], verdict))
+    expected = rules_by_counting(examples)
     rules = mine_rules(small_table(spark, [*rows, (None, None, BLOCK), (1, rows[0][1], None)], LABELLED))
     assert_rows(rules.drop("rarest"), expected)
 
@@ -68,5 +75,22 @@ def test_a_frequent_url_with_hundreds_of_tokens_does_not_explode(spark):
     long = "http://spam.test/" + "/".join(f"part{i}" for i in range(300))
     rows = [(i, long, BLOCK) if i % 3 == 0 else (i, f"http://site{i}.test/", ALLOW) for i in range(90)]
     pages = small_table(spark, rows, LABELLED)
-    judged = judge_urls(pages, [], mine_rules(pages, Mining(proposing_tokens=8)))
+    judged = judge_urls(pages, [], mine_rules(pages, Mining(tree_tokens=8)))
     assert_rows(judged.select("page_id", "url", "verdict"), rows)
+
+
+@pytest.mark.parametrize("tree_tokens", [0, 8, 12])
+def test_long_urls_lose_no_rule(spark, tree_tokens):
+    """The verdict depends on two words together, and neither of them says anything alone."""
+    draw, rows, examples = random.Random(11), [], []
+    for page_id in range(200):
+        words = [word for word in "abcdefghijklmnopqr" if draw.random() < 0.6]
+        words += ["twin"] * ("a" in words)
+        verdict = BLOCK if ("a" in words) == ("b" in words) else ALLOW
+        rows.append((page_id, "http://site.test/" + "/".join(words), verdict))
+        examples.append((["host:site", "host:test", *[f"path:{word}" for word in words]], verdict))
+    expected = rules_by_counting(examples)
+    assert {("path:a", "path:b"), ("path:b", "path:twin")} <= {rule[0] for rule in expected}
+    rules = mine_rules(small_table(spark, rows, LABELLED), Mining(tree_tokens=tree_tokens))
+    assert_rows(rules.drop("rarest"), expected)
+    assert rules.filter(~F.array_contains("antecedent", F.col("rarest"))).isEmpty()
