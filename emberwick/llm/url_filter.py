@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwick.llm.columns import ascii_lower, columns_except, row_key, unused_name, whole_text
+from emberwick.operators.skew import expand_runs, split_runs
 from emberwick.workspace import store
 
 ALLOW, BLOCK = "allow", "block"
@@ -123,10 +124,14 @@ def _token_sets(itemsets: DataFrame) -> DataFrame:
 
 
 def _frequent_sets(baskets: DataFrame, least: int, max_tokens: int) -> DataFrame:
-    """The sets of tokens that FP-growth finds in at least ``least`` of these URLs."""
-    baskets = store(baskets.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("items"))
-    share = min((least - 0.5) / max(baskets.count(), 1), 1.0)
+    """The sets of tokens that FP-growth finds in at least ``least`` of these URLs.
+
+    It takes no weights, so many tasks write out the copies. Those beyond ``least`` cannot change what is frequent.
+    """
     partitions = baskets.sparkSession.sparkContext.defaultParallelism
+    runs = split_runs(baskets, F.lit(1), F.least("copies", F.lit(least))).repartition(partitions, "key", "run_first")
+    baskets = store(expand_runs(runs, "copy").select("items"))
+    share = min((least - 0.5) / max(baskets.count(), 1), 1.0)
     itemsets = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets
     return _token_sets(itemsets.filter(F.size("items") <= max_tokens))
 
