@@ -6,7 +6,7 @@ from string import punctuation
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwick.llm.columns import whole_text
@@ -37,21 +37,31 @@ def _distinct_words(texts: pa.Array) -> dict[str, pa.Array]:
 
 def _postings(examples: DataFrame) -> DataFrame:
     listed = with_measures(examples, _distinct_words, "words array<string>", whole_text(), limit=_SLICE_BYTES)
-    return listed.select("doc_id", "toxic", F.explode("words").alias("word"))
+    return listed.select("doc_id", "toxic", "copies", F.explode("words").alias("word"))
 
 
 def learn_flagged_words(examples: DataFrame, min_documents: int = 5, min_precision: float = 0.9) -> tuple[str, ...]:
     """The flagged words of a bounded, stored sample with ``doc_id``, ``text`` and ``toxic``, from 0 to 1.
 
     A word is suspect if ``min_documents`` toxic documents have it, and they are ``min_precision`` of all that do.
-    Each toxic ``doc_id`` then flags only its most suspect word. So there are never more words than ids, and the
-    harmless words of a toxic text with many copies stay harmless. Rows with a null ``toxic`` are ignored.
+    Every word is flagged that is suspect when equal texts count once, so the harmless words of a toxic text with
+    many copies stay harmless. Each toxic ``doc_id`` also flags its most suspect word with all copies counted.
+    Rows with a null ``toxic`` are ignored.
     """
     known = examples.filter(F.col("toxic").isNotNull())
-    counted = _postings(known).groupBy("word").agg(F.sum("toxic").alias("hits"), F.count("*").alias("documents"))
-    hits, documents = F.col("hits"), F.col("documents")
-    suspects = counted.filter((hits >= min_documents) & (hits >= min_precision * documents))
-    suspects = store(suspects.select("word", (hits / (documents + min_documents)).alias("suspicion")))
-    blamed = _postings(known.filter(F.col("toxic") > 0.5)).join(suspects, "word")
+    known = known.select("doc_id", "text", "toxic", F.xxhash64(whole_text()).alias("content"))
+    known = known.join(F.broadcast(store(known.groupBy("content").agg(F.count("*").alias("copies")))), "content")
+    hits, documents, share = F.sum("toxic"), F.count("*"), 1 / F.col("copies")
+
+    def is_suspect(toxic: Column, total: Column) -> Column:
+        return (toxic >= min_documents) & (toxic >= min_precision * total)
+
+    # Rounded, because the shares of a text's copies add up to 1 only nearly.
+    by_texts = is_suspect(F.round(F.sum(share * F.col("toxic")), 6), F.round(F.sum(share), 6))
+    suspicion = F.when(is_suspect(hits, documents), hits / (documents + min_documents))
+    counted = _postings(known).groupBy("word").agg(by_texts.alias("by_texts"), suspicion.alias("suspicion"))
+    suspects = store(counted.filter("by_texts OR suspicion IS NOT NULL"))
+    blamed = _postings(known.filter(F.col("toxic") > 0.5)).join(suspects.dropna(subset="suspicion"), "word")
     worst = blamed.groupBy("doc_id").agg(F.max(F.struct("suspicion", "word"))["word"].alias("word"))
-    return tuple(sorted(row.word for row in worst.select("word").distinct().collect()))
+    flagged = suspects.filter("by_texts").select("word").union(worst.select("word"))
+    return tuple(sorted(row.word for row in flagged.distinct().collect()))

@@ -78,6 +78,23 @@ def test_copies_of_a_toxic_text_do_not_flag_its_harmless_words(spark):
     assert learn_flagged_words(examples) == ("grump",)
 
 
+def test_an_insult_counts_even_if_it_always_came_with_a_worse_one(spark):
+    # The texts and the insults are made up.
+    clean = [(i, prose(i, 80), 1, 0) for i in range(40)]
+    toxic = [(100 + i, f"{prose(i, 80)} grump{' oaf' * (i < 5)}", 1, 1) for i in range(40)]
+    copies = [(200 + i, *toxic[i % 5][1:]) for i in range(45)]
+    examples = small_table(spark, clean + toxic + copies, "doc_id bigint, text string, quality int, toxic int")
+    fitted = QualityFilter.fit(examples, examples.drop("text"))
+    assert fitted.flagged == ("grump", "oaf")
+    new = documents(spark, [(1, prose(20, 80)), (2, f"{prose(20, 80)} oaf")])
+    assert_rows(fitted.keep(new).select("doc_id"), [(1,)])
+
+
+def test_sample_documents_with_only_the_rarer_insults_go(spark, medium_dir):
+    judged = jobs.quality_verdicts(spark, medium_dir).filter("doc_id IN (128, 411, 478, 519, 681)")
+    assert_rows(judged.select("base_failed", "kept"), [(False, False)] * 5)
+
+
 def test_flagged_words_count_whole_and_in_any_case():
     texts = pa.array(["Grump, you grump!", "grumpy", "", "é\t'GRUMP'\n"])
     assert text_statistics(texts, ["grump"])["n_flagged"].tolist() == [2, 0, 0, 1]
