@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from emberwick.operators.skew import MAX_GROUP_BYTES, expand_runs, gather, set_parts_aside, split_runs
 from emberwick.workspace import store
 
-LINE_SCHEMA = "conv_id bigint, messages array<struct<role:string,content:string>>"
+LINE_SCHEMA = "conv_id bigint, first_turn bigint, messages array<struct<role:string,content:string>>"
+
+# Leaves room to add a position without overflow.
+_MAX_FIRST_TURN = 2**62
 
 # Characters that JSON allows unescaped but that some readers take for the end of a line.
 _UNICODE_LINE_BREAKS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
@@ -65,7 +68,8 @@ def read_chat_jsonl(spark: SparkSession, path: str) -> ChatFiles:
     """Load chat files as ``conv_id``, ``turn`` from 0, ``role`` and ``text``. A bad line is set aside whole.
 
     A line without a ``conv_id`` gets one by hashing its text and its number among the equal lines.
-    Blank lines are skipped.
+    A conversation too long for one line can come in several with the same ``conv_id``, each with the number of its
+    first message in ``first_turn``. Blank lines are skipped.
     """
     lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
     # The parser stops after the first value. Inside an object it must also account for what follows.
@@ -78,6 +82,7 @@ def read_chat_jsonl(spark: SparkSession, path: str) -> ChatFiles:
     # Parsing through a generator keeps the optimizer from parsing again for each field that is used.
     records = lines.filter(F.trim("line") != "").select("*", F.inline(F.array(parsed)))
     is_valid = F.col("problem").isNull() & F.col("whole").isNotNull() & F.col("record.messages").isNotNull()
+    is_valid &= F.coalesce("record.first_turn", F.lit(0)).between(0, _MAX_FIRST_TURN)
     unnumbered = F.when(is_valid & F.col("record.conv_id").isNull(), F.xxhash64("line")).alias("line_hash")
     rejected = F.when(~is_valid, F.struct("file", "line")).alias("rejected")
     records = store(records.select("record.*", unnumbered, rejected))
@@ -86,9 +91,10 @@ def read_chat_jsonl(spark: SparkSession, path: str) -> ChatFiles:
     runs = split_runs(equal_lines, F.lit(1), F.col("count")).repartition("line_hash", "run_first")
     turns = (
         records.filter("rejected IS NULL AND conv_id IS NOT NULL")
-        .select("conv_id", "messages")
-        .union(expand_runs(runs, "copy").select(F.xxhash64("line_hash", "copy"), "messages"))
-        .select("conv_id", F.posexplode("messages").alias("turn", "message"))
-        .select("conv_id", F.col("turn").cast("bigint"), "message.role", F.col("message.content").alias("text"))
+        .select("conv_id", F.coalesce("first_turn", F.lit(0)).alias("first_turn"), "messages")
+        .union(expand_runs(runs, "copy").select(F.xxhash64("line_hash", "copy"), F.lit(0), "messages"))
+        .select("conv_id", "first_turn", F.posexplode("messages").alias("position", "message"))
+        .withColumn("turn", F.col("first_turn") + F.col("position"))
+        .select("conv_id", "turn", "message.role", F.col("message.content").alias("text"))
     )
     return ChatFiles(turns, records.filter("rejected IS NOT NULL").select("rejected.*"))
