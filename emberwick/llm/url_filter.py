@@ -33,13 +33,17 @@ def url_path(url: Column) -> Column:
 
 
 def url_tokens(url: Column) -> Column:
-    """The distinct lower-case words of a URL, each marked with its part, like ``host:casino``. Numbers are left out."""
+    """A URL's distinct lower-case words and numbers, each marked with its part, like ``host:casino``.
+
+    The whole host is a token too, like ``site:192.0.2.7``, since its pieces alone do not tell it from all others.
+    """
 
     def words(part: str, group: int) -> Column:
         found = F.regexp_extract_all(F.lower(F.regexp_extract(url, _URL_PARTS, group)), F.lit(_TOKEN), 0)
-        return F.transform(F.filter(found, lambda word: word.rlike(r"\p{L}")), lambda word: F.concat(F.lit(part), word))
+        return F.transform(found, lambda word: F.concat(F.lit(part), word))
 
-    return F.array_distinct(F.concat(words("host:", 1), words("path:", 2), words("query:", 3)))
+    site = F.array_remove(F.array(F.concat(F.lit("site:"), url_host(url))), "site:")
+    return F.array_distinct(F.concat(words("host:", 1), words("path:", 2), words("query:", 3), site))
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,7 @@ class Mining:
     """What a mined rule needs.
 
     Its tokens and verdict must come together in ``min_support`` of the labelled URLs and in ``min_count`` of them,
-    it must be right for ``min_confidence`` of those it fits, and it has at most ``max_tokens`` tokens.
+    and it must be right for ``min_confidence`` of those it fits. It may have any number of tokens.
 
     FP-growth lists every subset of a frequent set, however large. So the sets in URLs with over ``tree_tokens``
     frequent tokens are grown a token at a time instead. That number divides the work and never changes the rules.
@@ -72,7 +76,6 @@ class Mining:
     min_support: float = 0.002
     min_count: int = 10
     min_confidence: float = 0.8
-    max_tokens: int = 3
     tree_tokens: int = 12
 
 
@@ -123,7 +126,7 @@ def _token_sets(itemsets: DataFrame) -> DataFrame:
     return itemsets.select(F.sort_array("items.token").alias("antecedent"), rarest.alias("rarest"))
 
 
-def _frequent_sets(baskets: DataFrame, least: int, max_tokens: int) -> DataFrame:
+def _frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
     """The sets of tokens that FP-growth finds in at least ``least`` of these URLs.
 
     It takes no weights, so many tasks write out the copies. Those beyond ``least`` cannot change what is frequent.
@@ -132,44 +135,58 @@ def _frequent_sets(baskets: DataFrame, least: int, max_tokens: int) -> DataFrame
     runs = split_runs(baskets, F.lit(1), F.least("copies", F.lit(least))).repartition(partitions, "key", "run_first")
     baskets = store(expand_runs(runs, "copy").select("items"))
     share = min((least - 0.5) / max(baskets.count(), 1), 1.0)
-    itemsets = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets
-    return _token_sets(itemsets.filter(F.size("items") <= max_tokens))
+    return _token_sets(FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets)
+
+
+def _narrower(rules: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The rules that, without any one of their tokens, are among the ``shorter`` ones and fit more URLs."""
+    parts = F.transform("antecedent", lambda token: F.array_remove("antecedent", token))
+    counts = F.struct("support", "confidence")
+    wider = shorter.select(F.col("antecedent").alias("part"), counts.alias("counts"))
+    narrowed = rules.withColumn("part", F.explode(parts)).join(wider, "part").filter(counts != F.col("counts"))
+    return narrowed.groupBy(*rules.columns).count().filter(F.col("count") == F.size("antecedent")).drop("count")
 
 
-def _grown_rules(examples: DataFrame, baskets: DataFrame, least: int, max_tokens: int) -> Iterator[DataFrame]:
+def _grown_rules(examples: DataFrame, baskets: DataFrame, least: int) -> Iterator[DataFrame]:
     """The supported rules that fit one of these URLs: those of one token, then those of two, and so on.
 
-    Only a rule with support and with exceptions is extended, since no other can lead to a surer one.
+    A rule is extended while it has support and exceptions and each of its tokens narrows it, since no other can
+    lead to one that is surer than all its parts.
     """
     if baskets.isEmpty():
         return
     own = F.filter("items", lambda item: F.array_contains("antecedent", item.token))
     later = F.filter("items", lambda item: item.token > F.array_max("antecedent"))
     itemsets = baskets.select(F.explode("items").alias("next")).select(F.array("next").alias("items"))
-    for _ in range(max_tokens):
+    extensible = None
+    while True:
         rules = store(_measured(examples, _token_sets(itemsets).distinct(), least))
         yield rules
-        fitting = _matches(baskets.select("key", F.col("items.token").alias("tokens")), rules.filter("confidence < 1"))
+        unsure = rules.filter("confidence < 1")
+        extensible = unsure if extensible is None else store(_narrower(unsure, extensible))
+        if extensible.isEmpty():
+            return
+        fitting = _matches(baskets.select("key", F.col("items.token").alias("tokens")), extensible)
         extended = fitting.select("key", "antecedent").join(baskets, "key").withColumn("own", own)
         itemsets = extended.withColumn("next", F.explode(later)).select(
             F.array_append("own", F.col("next")).alias("items")
         )
 
 
-def _for_all_tokens(rules: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame:
+def _for_all_tokens(rules: DataFrame, frequent: DataFrame) -> DataFrame:
     """Repeat each rule about leaders for all the tokens that they stand for."""
     leader, token, members = F.col("leader"), F.col("token"), frequent.select("leader", "token")
     spelled = rules.withColumn("tokens", F.array().cast("array<string>"))
-    for position in range(max_tokens):
+    for position in range(rules.agg(F.max(F.size("antecedent"))).first()[0] or 0):
         joined = spelled.withColumn("leader", F.get("antecedent", position)).join(members, "leader", "left")
         rarest = F.when(leader == F.col("rarest"), token).otherwise(F.col("rarest"))
         spelled = joined.withColumns({"tokens": F.array_append("tokens", token), "rarest": rarest}).drop("token")
     return spelled.withColumn("antecedent", F.sort_array(F.array_compact("tokens"))).select(*rules.columns)
 
 
-def _without_redundant(rules: DataFrame, max_tokens: int) -> DataFrame:
+def _without_redundant(rules: DataFrame) -> DataFrame:
     """Drop each rule that is no surer than one with the same verdict and only some of its tokens."""
-    masks = F.sequence(F.lit(1), F.lit(2**max_tokens - 1))
+    masks = F.sequence(F.lit(1), F.expr("shiftleft(1L, size(antecedent)) - 1"))
     subsets = F.transform(masks, lambda mask: F.filter("antecedent", lambda _, i: F.getbit(mask, i) == 1))
     parts = rules.withColumn("part", F.explode(subsets)).filter(F.col("part") != F.col("antecedent"))
     simpler = rules.select(F.col("antecedent").alias("part"), "verdict", F.col("confidence").alias("as_sure"))
@@ -200,11 +217,11 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     baskets = store(leading.groupBy("key", "copies").agg(F.collect_list(F.struct("urls", "token")).alias("items")))
 
     is_short = F.size("items") <= mining.tree_tokens
-    of_short = _measured(examples, _frequent_sets(baskets.filter(is_short), least, mining.max_tokens), least)
-    of_long = _grown_rules(examples, baskets.filter(~is_short), least, mining.max_tokens)
+    of_short = _measured(examples, _frequent_sets(baskets.filter(is_short), least), least)
+    of_long = _grown_rules(examples, baskets.filter(~is_short), least)
     supported = reduce(DataFrame.union, of_long, of_short).distinct()
     strong = store(supported.filter(F.col("confidence") >= mining.min_confidence))
-    return store(_for_all_tokens(_without_redundant(strong, mining.max_tokens), frequent, mining.max_tokens))
+    return store(_for_all_tokens(store(_without_redundant(strong)), frequent))
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame, default: str = ALLOW) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,17 +31,30 @@ def test_the_job_parses_urls_and_applies_the_longest_listed_rule(spark, corpus_d
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", physical_plan(judged))
 
 
+def parts_of(tokens: tuple[str, ...]):
+    return (part for size in range(1, len(tokens)) for part in combinations(tokens, size))
+
+
 def rules_by_counting(examples: list[tuple[list[str], str]]) -> list[tuple]:
-    counts = defaultdict(Counter)
-    for tokens, verdict in examples:
-        for subset in (subset for size in (1, 2, 3) for subset in combinations(sorted(tokens), size)):
-            counts[subset][verdict] += 1
+    """Count every set of tokens, of any size, that ten examples have."""
+    holders = defaultdict(set)
+    for number, (tokens, _) in enumerate(examples):
+        for token in tokens:
+            holders[token].add(number)
+    counts, pending = {}, [((token,), fitting) for token, fitting in holders.items()]
+    while pending:
+        subset, fitting = pending.pop()
+        seen = Counter(examples[number][1] for number in fitting)
+        if max(seen.values()) >= 10:
+            counts[subset] = seen
+            longer = [((*subset, token), fitting & holders[token]) for token in holders if token > subset[-1]]
+            pending += [(tokens, left) for tokens, left in longer if len(left) >= 10]
     measured = {subset: (*seen.most_common(1)[0], max(seen.values()) / seen.total()) for subset, seen in counts.items()}
     strong = {subset: rule for subset, rule in measured.items() if rule[1] >= 10 and rule[2] >= 0.8}
     return [
         (subset, *rule)
         for subset, rule in strong.items()
-        if not any(set(part) < set(subset) and by[0] == rule[0] and by[2] >= rule[2] for part, by in strong.items())
+        if not any(by and by[0] == rule[0] and by[2] >= rule[2] for by in map(strong.get, parts_of(subset)))
     ]
 
 
@@ -53,7 +66,8 @@ def test_mined_rules_equal_counting_all_sets_and_judge_new_urls(spark):
         unwanted = (first, second) == ("free", "bets") or (second, section) == ("pills", "shop")
         verdict = BLOCK if unwanted != (draw.random() < 0.03) else ALLOW
         rows.append((page_id, f"http://{first}-{second}.test/{section}/{page_id}", verdict))
-        examples.append(([f"host:{first}", f"host:{second}", "host:test", f"path:{section}"], verdict))
+        site = f"site:{first}-{second}.test"
+        examples.append(([f"host:{first}", f"host:{second}", "host:test", f"path:{section}", site], verdict))
     expected = rules_by_counting(examples)
     rules = mine_rules(small_table(spark, [*rows, (None, None, BLOCK), (1, rows[0][1], None)], LABELLED))
     assert_rows(rules.drop("rarest"), expected)
@@ -88,9 +102,32 @@ def test_long_urls_lose_no_rule(spark, tree_tokens):
         words += ["twin"] * ("a" in words)
         verdict = BLOCK if ("a" in words) == ("b" in words) else ALLOW
         rows.append((page_id, "http://site.test/" + "/".join(words), verdict))
-        examples.append((["host:site", "host:test", *[f"path:{word}" for word in words]], verdict))
+        examples.append((["host:site", "host:test", "site:site.test", *[f"path:{word}" for word in words]], verdict))
     expected = rules_by_counting(examples)
     assert {("path:a", "path:b"), ("path:b", "path:twin")} <= {rule[0] for rule in expected}
     rules = mine_rules(small_table(spark, rows, LABELLED), Mining(tree_tokens=tree_tokens))
     assert_rows(rules.drop("rarest"), expected)
     assert rules.filter(~F.array_contains("antecedent", F.col("rarest"))).isEmpty()
+
+
+@pytest.mark.parametrize("tree_tokens", [0, 12])
+def test_a_rule_may_need_four_tokens(spark, tree_tokens):
+    paths = ["/".join(words) for words in product(*[(word, "") for word in "abcd"])] * 10
+    rows = [(i, f"http://site.test/{path}", BLOCK if path == "a/b/c/d" else ALLOW) for i, path in enumerate(paths)]
+    pages = small_table(spark, rows, LABELLED)
+    judged = judge_urls(pages, [], mine_rules(pages, Mining(tree_tokens=tree_tokens)))
+    assert_rows(judged.select("page_id", "url", "verdict"), rows)
+
+
+def test_addresses_and_numbers_get_rules(spark):
+    verdicts = {"192.0.2.2/": BLOCK, "192.0.2.0/": ALLOW, "site.test/18": BLOCK, "site.test/17": ALLOW}
+    rows = [(i, f"http://{url}", verdict) for i, (url, verdict) in enumerate([*verdicts.items()] * 10)]
+    pages = small_table(spark, rows, LABELLED)
+    assert_rows(judge_urls(pages, [], mine_rules(pages)).select("page_id", "url", "verdict"), rows)
+
+
+def test_a_long_url_with_mixed_verdicts_does_not_explode(spark):
+    words = [f"part{i}" for i in range(40)]
+    mixed = [(0, "http://site.test/" + "/".join(words), verdict) for verdict in (ALLOW, BLOCK) * 10]
+    alone = [(1, f"http://site.test/{word}", verdict) for word in words for verdict in (ALLOW, BLOCK)]
+    assert mine_rules(small_table(spark, mixed + alone, LABELLED)).isEmpty()
