@@ -184,6 +184,8 @@ class Encoder:
         data, offsets = flat_bytes(texts)
         pairs = np.ndarray(max(len(data) - 1, 0), "<u2", data, strides=1)
         kinds = self._cuts[pairs]
+        # A pair made of one text's last byte and the next one's first says nothing about either text.
+        kinds[offsets[(offsets > 0) & (offsets < len(data))] - 1] = 0
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[: len(pairs)] = kinds & _CUT_BEFORE
         is_cut[1 : len(pairs) + 1] |= kinds >= _CUT_BETWEEN

@@ -62,6 +62,12 @@ def odd_rows() -> Rows:
     ]
 
 
+def rows_ending_in_white_space() -> Rows:
+    """Texts whose last tokens would change if the start of the next text were taken for their continuation."""
+    endings = ["\n\n", "\n\n\n", "  ", " \n", "\n ", "\t\n\n", "\r\n\r\n", " \t  ", " ", ""]
+    return list(enumerate(f"{start}Hello world.{end}" for start in ("", " ", "\n") for end in endings * 2))
+
+
 def documents(spark: SparkSession, rows: Rows) -> DataFrame:
     return small_table(spark, rows, "doc_id bigint, text string")
 

@@ -11,10 +11,22 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from emberwick.llm import bpe, jobs, subwords
 from emberwick.llm.token_counts import RULES, count_section_tokens, joined_fields
+from emberwick.llm.token_files import read_token_files, write_token_files
 from emberwick.workspace import small_table
-from tests.llm.corpus import ODD_TEXTS, byte_tokenizer, digest, documents, odd_rows, prose, sample_rows, word_tokenizer
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    byte_tokenizer,
+    digest,
+    documents,
+    odd_rows,
+    prose,
+    rows_ending_in_white_space,
+    sample_rows,
+    word_tokenizer,
+)
 from tests.support import assert_rows
 
 FRAGMENTS = [*" \n\t\r.,!'<|>=07aAsßÉя", "  ", "'ll", "the", "aaaa", "é", "́", "̸", "\xa0", " ", "Σ", "İ", "語", "😀"]
@@ -50,6 +62,28 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, texts):
     assert found == [span for encoding in expected for span in encoding.offsets]
 
 
+@pytest.mark.parametrize(("step", "partitions"), [(1, 1), (-1, 1), (1, 7)])
+def test_tokens_do_not_depend_on_the_next_text(spark, out_dir, step, partitions):
+    rows = rows_ending_in_white_space()[::step]
+    docs, ids = documents(spark, rows).repartition(partitions), {i: whole(t, byte_tokenizer()).ids for i, t in rows}
+    assert_rows(bpe.encode(docs, byte_tokenizer()).select("doc_id", "token_ids"), ids.items())
+    assert_rows(corpus_pipeline.encode_documents(spark, docs, "").select("doc_id", "token_ids"), ids.items())
+
+    _, one_section = joined_fields(F.col("text"))
+    counted = count_section_tokens(docs, one_section, byte_tokenizer())
+    assert_rows(counted.select("doc_id", "n_tokens"), [(i, len(own)) for i, own in ids.items()])
+
+    write_token_files(docs, out_dir, byte_tokenizer(), 1)
+    packed = [(i, np.array([*own, 1], "<u4").tobytes()) for i, own in ids.items()]
+    assert_rows(read_token_files(spark, out_dir).select("doc_id", "token_ids"), packed)
+
+
+def test_a_text_of_many_megabytes_is_encoded_whole(spark):
+    text = "\n\n".join([prose(0, 20_000)] * 30)
+    encoded = bpe.encode(documents(spark, [(1, text)]), byte_tokenizer()).toArrow()["token_ids"][0]
+    assert len(text) > 5_000_000 and encoded.values.to_numpy().tolist() == whole(text, byte_tokenizer()).ids
+
+
 def test_an_encoder_that_forgets_words_stays_right(monkeypatch):
     monkeypatch.setattr(subwords, "_MEMORY_BYTES", 2000)
     encoder = subwords.Encoder(Path(byte_tokenizer()).read_text())
