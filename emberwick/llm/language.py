@@ -31,7 +31,8 @@ MAX_CENTROIDS = 1024
 
 _SLICE_BYTES = 2**20
 _SAMPLE_SEED = 8
-_MAX_ROUNDS = 50
+# So many more texts are drawn than needed that even a small sample does not come out short.
+_SPARE_DRAWS = 64
 
 
 @dataclass(frozen=True)
@@ -78,16 +79,17 @@ def gram_counts(texts: pa.Array) -> SparseRows:
 
 
 def spherical_means(vectors: SparseRows, clusters: int) -> np.ndarray:
-    """Up to ``clusters`` unit centroids by k-means on cosines, starting from groups of texts of similar length."""
-    sizes = np.diff(vectors.bounds)
+    """Up to ``clusters`` unit centroids by k-means on cosines, starting from groups of texts of similar length.
+
+    It runs until a grouping comes up a second time, which is when it has settled or only rounding moves it.
+    """
+    sizes, seen = np.diff(vectors.bounds), set()
     cluster_of = np.argsort(np.argsort(sizes, kind="stable")) * clusters // len(sizes)
-    for _ in range(_MAX_ROUNDS):
+    while (grouping := cluster_of.tobytes()) not in seen:
+        seen.add(grouping)
         sums = np.bincount(np.repeat(cluster_of, sizes) * SLOTS + vectors.slots, vectors.values, clusters * SLOTS)
         centroids = unit_rows(sums.reshape(clusters, SLOTS)).astype(np.float32)
-        nearest = vectors.times(np.ascontiguousarray(centroids.T)).argmax(axis=1)
-        if np.array_equal(nearest, cluster_of):
-            break
-        cluster_of = nearest
+        cluster_of = vectors.times(np.ascontiguousarray(centroids.T)).argmax(axis=1)
     return centroids[centroids.any(axis=1)]
 
 
@@ -108,11 +110,15 @@ def _inverse_frequencies(labelled: DataFrame, total: int) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], per_language: int) -> DataFrame:
-    """Up to ``per_language`` distinct texts of each language. Most others are dropped before the shuffle."""
-    rates = constant({lang: min(1.0, 2 * per_language / size) for lang, size in sizes.items()}, "map<string,double>")
-    drawn = labelled.filter(keyed_uniform(_SAMPLE_SEED, "doc_id", "text") < rates[F.col("lang")])
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    return drawn.select("lang", "text").distinct().withColumn("rank", rank).filter(F.col("rank") <= per_language)
+    """Up to ``per_language`` of each language's ``sizes`` distinct texts. Most others are dropped before the shuffle.
+
+    Copies of a text share one draw, so however many there are, they take no other text's place.
+    """
+    rates = {lang: min(1.0, (2 * per_language + _SPARE_DRAWS) / size) for lang, size in sizes.items()}
+    draw = keyed_uniform(_SAMPLE_SEED, "text")
+    drawn = labelled.filter(draw < constant(rates, "map<string,double>")[F.col("lang")])
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
+    return drawn.distinct().withColumn("rank", rank).filter(F.col("rank") <= per_language)
 
 
 @dataclass(frozen=True)
@@ -128,16 +134,19 @@ class LanguageIdentifier:
         """Learn from the documents that have a ``lang`` and a ``text`` with a letter.
 
         The weights come from all of them. The centroids of a language are fitted in one task, on at most
-        ``per_language`` of its distinct texts. Raises ValueError if there would be over ``MAX_CENTROIDS``.
+        ``per_language`` of its distinct texts, so repeated rows count in the weights only. Raises ValueError if
+        there would be over ``MAX_CENTROIDS``.
         """
         usable = F.col("lang").isNotNull() & whole_text().rlike(r"\p{L}")
-        labelled = docs.filter(usable).select("doc_id", F.col("lang").cast("string"), "text")
-        counted = rows_if_few(labelled.groupBy("lang").count(), MAX_CENTROIDS // clusters)
+        labelled = docs.filter(usable).select(F.col("lang").cast("string"), "text")
+        copies = labelled.groupBy("lang", F.xxhash64("text")).count()
+        per_lang = copies.groupBy("lang").agg(F.count("*").alias("distinct"), F.sum("count").alias("rows"))
+        counted = rows_if_few(per_lang, MAX_CENTROIDS // clusters)
         if counted is None:
             raise ValueError(f"over {MAX_CENTROIDS // clusters} languages; lower the number of clusters")
-        if not (sizes := dict(counted)):
+        if not (sizes := {row.lang: row.distinct for row in counted}):
             return cls(np.ones(SLOTS, np.float32), np.zeros((SLOTS, 1), np.float32), (UNDETERMINED,))
-        idf = _inverse_frequencies(labelled, sum(sizes.values()))
+        idf = _inverse_frequencies(labelled, sum(row.rows for row in counted))
 
         def vectorise(texts: pa.Array) -> dict[str, pa.Array]:
             vectors = gram_counts(texts).weighted(idf)
@@ -183,6 +192,8 @@ class LanguageIdentifier:
         ``language`` is the nearest one, or ``und`` if 1 - similarity exceeds ``max_distance``, as for other
         languages and for texts of a word or two. A text that is null or has no letter gets ``und`` for both and the
         similarity 0, and so do all if nothing was learned. Of equally near languages the first in the alphabet wins.
+        A text counts whole, however long. Repeated rows each get their verdict, an empty table gives an empty result,
+        and columns with the names of the new ones are replaced.
         """
         model = docs.sparkSession.sparkContext.broadcast((self.idf, self.centroids, self.languages))
         return with_measures(

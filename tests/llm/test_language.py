@@ -1,6 +1,8 @@
 """Language identification on held-out documents, and its rejections."""
 
+import re
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from emberwick.llm import jobs
 from emberwick.llm.language import SLOTS, LanguageIdentifier, gram_counts, spherical_means
 from emberwick.sources.tables import read_table
+from emberwick.workspace import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
 from tests.support import as_frame, assert_rows, rows_of, stored_rows
 
@@ -59,3 +62,46 @@ def test_a_loaded_identifier_names_the_same_languages(spark, small_dir, out_dir)
     fitted, texts = LanguageIdentifier.fit(docs), docs.select("doc_id", "text")
     fitted.save(spark, out_dir)
     assert rows_of(LanguageIdentifier.load(spark, out_dir).identify(texts)) == rows_of(fitted.identify(texts))
+
+
+def _plain_vector(text: str, idf: np.ndarray | None = None) -> np.ndarray:
+    """A text's n-gram counts per slot or, given the weights, its unit TF-IDF vector, one n-gram at a time."""
+    data, counts = b" " + re.sub(rb"[^a-z\x80-\xff]", b" ", text.encode().lower()) + b"    ", np.zeros(SLOTS)
+    for start, length in product(range(len(data) - 4), (2, 3, 4)):
+        counts[int.from_bytes(data[start : start + length]) * 0x9E3779B1 % 2**32 >> 16] += 1
+    if idf is None:
+        return counts
+    weights = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * idf
+    return weights / np.linalg.norm(weights)
+
+
+def _labelled(spark, rows):
+    return small_table(spark, [(i, *row) for i, row in enumerate(rows)], "doc_id bigint, lang string, text string")
+
+
+def test_predictions_equal_plain_tf_idf_and_cosines(spark):
+    # Three made-up languages that share most of their letters.
+    accents = {"aa": {}, "bb": str.maketrans("km", "gn"), "cc": str.maketrans("ao", "üy")}
+    rows = [(lang, prose(i, 30).translate(accent)) for i in range(8) for lang, accent in accents.items()]
+    idf = 1 + np.log((1 + len(rows)) / (1 + sum(_plain_vector(text) > 0 for _, text in rows)))
+    sums = np.array([sum(_plain_vector(text, idf) for own, text in rows if own == lang) for lang in accents])
+    centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+
+    asked = [prose(50 + words, words).translate(accent) for words in (1, 9, 30_000) for accent in accents.values()]
+    cosines = [centroids @ _plain_vector(text, idf) for text in asked]
+    found = LanguageIdentifier.fit(_labelled(spark, rows), clusters=1).identify(documents(spark, list(enumerate(asked))))
+    expected = [(i, list(accents)[row.argmax()], row.max()) for i, row in enumerate(cosines)]
+    assert_rows(found.select("doc_id", "nearest_language", "similarity"), expected, 1e-5)
+
+
+def test_of_equally_near_languages_the_first_in_the_alphabet_wins(spark):
+    docs = _labelled(spark, [(lang, prose(i, 30)) for i in range(5) for lang in ("zz", "mm", "tt")])
+    assert_rows(LanguageIdentifier.fit(docs).identify(docs).select("nearest_language").distinct(), [("mm",)])
+
+
+def test_a_flood_of_copies_does_not_thin_the_sample(spark):
+    texts = [prose(i, 8) for i in range(40)]
+    flood = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("aa"), F.lit(texts[0]))
+    docs = _labelled(spark, [("aa", text) for text in texts])
+    model = LanguageIdentifier.fit(docs.union(flood), clusters=40, per_language=40)
+    assert as_frame(model.identify(docs), "doc_id").similarity.min() > 0.9999
