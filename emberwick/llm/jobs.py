@@ -1,16 +1,19 @@
-"""The corpus operators as jobs on the tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""The corpus operators as jobs on ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``.
 
-Each reports on every row, with digests in place of bulky outputs such as texts and token ids.
+Each covers its whole table, and reports digests in place of bulky outputs such as texts and token ids.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwick.llm import bpe
+from emberwick.llm.collocations import collocations
 from emberwick.llm.columns import whole_text
 from emberwick.llm.decontamination import find_contamination
+from emberwick.llm.html_extraction import MainTextExtractor
 from emberwick.llm.language import LanguageIdentifier
 from emberwick.llm.lm_scoring import score_documents
+from emberwick.llm.prefix_trie import prefix_trie, with_end_digests
 from emberwick.llm.quality import QualityFilter
 from emberwick.llm.simhash import near_duplicates
 from emberwick.llm.substring_dedup import remove_repeated_passages
@@ -18,6 +21,7 @@ from emberwick.llm.subwords import tokenizer_file
 from emberwick.llm.token_counts import count_section_tokens, sections_between
 from emberwick.llm.token_files import read_token_files, write_token_files
 from emberwick.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, mine_rules, url_path
+from emberwick.operators.skew import spread
 from emberwick.sources.tables import read_table
 from emberwick.workspace import scratch_folder, store
 
@@ -145,3 +149,20 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = labels.groupBy("doc_id").agg(F.when(F.bool_or(unwanted), BLOCK).otherwise(ALLOW).alias("verdict"))
     rules = mine_rules(pages.withColumn("doc_id", shown).join(store(verdicts), "doc_id"))
     return judge_urls(pages, LISTED_RULES, rules).drop("url")
+
+
+def shared_conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with how many share it and how many words sharing it would save."""
+    return with_end_digests(prefix_trie(read_table(spark, data_dir, "conversations"))).drop("node")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words, among those that occur 30 times."""
+    return collocations(_documents(spark, data_dir, "lang"), min_count=30, subsumed_share=0.8, top=2000)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, by trees learned from the well-marked pages and common layouts."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = MainTextExtractor.fit(pages).extract(spread(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

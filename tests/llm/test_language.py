@@ -89,7 +89,8 @@ def test_predictions_equal_plain_tf_idf_and_cosines(spark):
 
     asked = [prose(50 + words, words).translate(accent) for words in (1, 9, 30_000) for accent in accents.values()]
     cosines = [centroids @ _plain_vector(text, idf) for text in asked]
-    found = LanguageIdentifier.fit(_labelled(spark, rows), clusters=1).identify(documents(spark, list(enumerate(asked))))
+    model = LanguageIdentifier.fit(_labelled(spark, rows), clusters=1)
+    found = model.identify(documents(spark, list(enumerate(asked))))
     expected = [(i, list(accents)[row.argmax()], row.max()) for i, row in enumerate(cosines)]
     assert_rows(found.select("doc_id", "nearest_language", "similarity"), expected, 1e-5)
 

@@ -13,7 +13,8 @@ from emberwick.sources.tables import read_table
 from emberwick.workspace import store
 from tests.llm.corpus import byte_tokenizer, prose, words_of
 
-TABLES = ("documents", "labels", "benchmark", "pages")
+TABLES = ("documents", "labels", "benchmark", "pages", "conversations")
+SUMMARIES = (jobs.shared_conversation_prefixes, jobs.phrase_collocations)
 
 
 def write_tables(folder, like: str, **rows: list[dict]) -> str:
@@ -68,7 +69,12 @@ def test_empty_tables_give_empty_results(spark, small_dir, tmp_path, job):
     assert job(spark, write_tables(tmp_path, small_dir)).collect() == []
 
 
-@pytest.mark.parametrize("job", jobs_in(jobs).values(), ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", SUMMARIES, ids=lambda job: job.__name__)
+def test_rows_that_are_null_in_every_column_add_nothing_to_a_summary(spark, small_dir, tmp_path, job):
+    assert job(spark, write_tables(tmp_path, small_dir, **dict.fromkeys(TABLES, [{}, {}]))).collect() == []
+
+
+@pytest.mark.parametrize("job", [job for job in jobs_in(jobs).values() if job not in SUMMARIES])
 def test_rows_that_are_null_in_every_column_each_get_a_result(spark, small_dir, tmp_path, job):
     first, second = job(spark, write_tables(tmp_path, small_dir, **dict.fromkeys(TABLES, [{}, {}]))).collect()
     assert first[0] is second[0] is None
