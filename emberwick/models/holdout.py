@@ -1,6 +1,6 @@
 """The steps that classification jobs share: choose examples, hold some out, fit and predict."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,14 +69,15 @@ def cross_validate(examples: DataFrame, key: str, features: Sequence[str], learn
         scored = decide_labels(model.transform(folded.filter(F.col("fold") == fold)), "probability")
         return fold, *scored.agg(*counts).first()
 
-    folds = [
-        (fold, rows, positives, correct, correct / rows)
-        for fold, rows, positives, correct in in_parallel(examples.sparkSession, assess, range(k))
-        if rows
-    ]
+    return fold_accuracies(examples.sparkSession, in_parallel(examples.sparkSession, assess, range(k)))
+
+
+def fold_accuracies(spark: SparkSession, counts: Iterable[Sequence[int]]) -> DataFrame:
+    """From each fold's number and its held-out, positive and correct rows, the accuracies of the non-empty folds."""
+    folds = [(fold, rows, positives, correct, correct / rows) for fold, rows, positives, correct in counts if rows]
     accuracies = [fold[-1] for fold in folds]
     return small_table(
-        examples.sparkSession,
+        spark,
         [(*fold, sum(accuracies) / len(accuracies)) for fold in folds],
         "fold int, test_rows bigint, test_positives bigint, correct bigint, accuracy double, mean_accuracy double",
     )

@@ -59,11 +59,11 @@ class Binning:
         ]
         return bucketed.select(*map(named, df.columns), F.array(*bins).alias("bins"))
 
-    def cells(self, df: DataFrame, label: str) -> DataFrame:
-        """The ``rows`` and the ``positives`` among them for each combination of ``bins`` that occurs."""
+    def cells(self, df: DataFrame, label: str, *by: str) -> DataFrame:
+        """The ``rows`` and the ``positives`` among them for each combination of ``bins`` and ``by`` that occurs."""
         return (
             self.transform(df)
-            .groupBy("bins")
+            .groupBy("bins", *by)
             .agg(F.count("*").alias("rows"), F.count_if(named(label) == 1).alias("positives"))
         )
 

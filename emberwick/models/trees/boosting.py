@@ -1,28 +1,34 @@
 """Boosted trees: adaptive boosting, gradient boosting and regularised second-order boosting.
 
-All three grow shallow trees level by level from sums per node, feature and bin. The cells stay cached on
-the executors, each level is one pass over them, and only its histogram comes back.
+All three grow shallow trees level by level from sums per node, feature and bin. The cells stay on the executors,
+each level is one pass over them, and only its histogram leaves them. Where the cluster allows it, all passes of a fit
+run in one barrier stage.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from emberwick.functions.arrays import sigmoid
+from emberwick.functions.arrays import sigmoid, to_numpy
 from emberwick.models.storage import load_model, save_model
 from emberwick.models.trees.binning import DEFAULT_BINS, MISSING_BIN, Binning
 from emberwick.models.trees.tree import Tree, tree_arrays, trees_from
-from emberwick.operators.shards import Shard, Shards, Sums, shard_count
+from emberwick.operators.shards import Passes, Shard, Shards, Sums, shard_count
 from emberwick.workspace import store
 
 # What a tree is fitted to, per cell: the pull towards class 1, the mass that resists it, and any
 # further sums that the leaf values need.
 Targets = Callable[[Shard], Sequence[np.ndarray]]
 
+# Gains within this share of each other tie, so that the order in which sums were added cannot choose a split.
+_EQUAL_GAINS = 1e-10
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -54,31 +60,38 @@ class BoostedTrees:
         return cls(Binning(settings["lower_edges"]), trees_from(arrays), settings["vote"])
 
 
-class _Ensemble:
-    """The trees fitted so far, and cells that carry their summed values as ``margin``."""
+class Ensemble:
+    """The trees fitted so far, and cells that carry their summed values as ``margin``.
+
+    Several ``models`` can grow in the same passes. Each cell then names its ``model``, and a tree has a root for each.
+    """
 
-    def __init__(self, cells: Shards, binning: Binning):
-        self.cells, self.width = cells, max(binning.shape)
+    def __init__(self, cells: Passes, width: int, models: int = 1):
+        self.cells, self.width, self.models = cells, width, models
         self.trees: list[Tree] = []
-        cells.update(lambda shard: {"margin": np.zeros(len(shard["rows"]))})
 
     def add(self, tree: Tree) -> None:
+        """Append a finished tree."""
         self.trees.append(tree)
-        self.cells.update(lambda shard: {"margin": shard["margin"] + tree.predict(shard["bins"])})
+        self.cells.update(lambda shard: {"margin": shard["margin"] + tree.predict(shard["bins"], shard["model"])})
+
+    def totals(self, targets: Targets) -> Sums:
+        """Each of the targets, summed by model."""
+        return self.cells.total(partial(_model_sums, targets, self.models))
 
     def add_prior(self) -> None:
-        """Start from the log odds of class 1."""
-        rows, positives = self.cells.total(lambda _, shard: (shard["rows"].sum(), shard["positives"].sum()))
-        share = np.clip(positives / rows, 1e-9, 1 - 1e-9)
-        self.add(Tree.root(math.log(share / (1 - share))))
+        """Start from the log odds of class 1, or from even odds in a model without rows."""
+        rows, positives = self.totals(itemgetter("rows", "positives"))
+        share = np.where(rows > 0, positives / np.maximum(rows, 1), 0.5).clip(1e-9, 1 - 1e-9)
+        self.add(Tree.roots(np.log(share / (1 - share))))
 
     def grow(self, targets: Targets, depth: int, penalty: float = 0.0, min_mass: float = 0.0) -> Tree:
         """A tree whose values are the summed targets of each node."""
-        tree, first_open = Tree.root(0.0), 0
+        tree, first_open = Tree.roots(np.zeros(self.models)), 0
         for level in range(depth):
             (sums,) = self.cells.total(partial(_level_sums, tree, first_open, targets, self.width))
             if level == 0:
-                tree = Tree.root(sums[0, 0].sum(axis=0))
+                tree = Tree.roots(sums[:, 0].sum(axis=-1).T)
             leaves, *branchings = _best_splits(sums, penalty, min_mass)
             if not len(leaves):
                 break
@@ -86,45 +99,74 @@ class _Ensemble:
         return tree
 
 
+def _model_sums(targets: Targets, models: int, _: int, shard: Shard) -> Sums:
+    return tuple(np.bincount(shard["model"], values, models) for values in targets(shard))
+
+
 def _level_sums(tree: Tree, first_open: int, targets: Targets, width: int, _: int, shard: Shard) -> Sums:
-    """The targets summed by open leaf, feature and bin. Leaves from ``first_open`` on are open."""
-    slots = tree.leaf_of(shard["bins"]) * width + shard["bins"].T
-    values = targets(shard)
-    sums = np.array([[np.bincount(slot, value, len(tree) * width) for value in values] for slot in slots])
-    return (sums.reshape(len(slots), len(values), len(tree), width).transpose(2, 0, 3, 1)[first_open:],)
+    """Each target summed by feature, open leaf and bin. Leaves from ``first_open`` on are open."""
+    # The cells of all closed leaves fall into one spare row, which is cut off.
+    starts = (tree.leaf_of(shard["bins"], shard["model"]) - first_open + 1).clip(min=0) * width
+    slots, size = [starts + bins for bins in shard["bins"].T], (len(tree) - first_open + 1) * width
+    sums = np.array([[np.bincount(slot, values, size)[width:] for slot in slots] for values in targets(shard)])
+    return (sums.reshape(*sums.shape[:2], -1, width),)
 
 
 def _best_splits(sums: np.ndarray, penalty: float, min_mass: float) -> tuple[np.ndarray, ...]:
-    """The leaves worth splitting, each with the branching that most raises pull squared over mass."""
+    """The leaves worth splitting, each with the branching that most raises pull squared over mass.
+
+    Only cuts after a bin that holds some mass are tried. Of equal ones the first wins: missing values on the left,
+    then the earlier feature, then the lower threshold.
+    """
 
     def quality(side: np.ndarray) -> np.ndarray:
-        return side[..., 0] ** 2 / np.maximum(side[..., 1] + penalty, 1e-300)
+        return side[0] ** 2 / np.maximum(side[1] + penalty, 1e-300)
+
+    running = np.cumsum(sums, axis=-1).reshape(len(sums), -1)
+    cuts, width = np.flatnonzero(sums[1]), sums.shape[-1]
+    starts = cuts - cuts % width
+    with_missing, missing, whole = (running.take(at, axis=1) for at in (cuts, starts + MISSING_BIN, starts + width - 1))
+    left = np.stack([with_missing, with_missing - missing], axis=1)
+    right = whole[:, None] - left
+    noise = 1e-12 * whole[1]
+    heavy_enough = np.minimum(left[1], right[1]) >= np.maximum(min_mass, noise)
+    gain = np.where(heavy_enough, quality(left) + quality(right) - quality(whole) - noise, 0)
 
-    with_missing = np.cumsum(sums, axis=2)
-    whole = with_missing[:, None, :, -1:]
-    left = np.stack([with_missing, with_missing - sums[:, :, [MISSING_BIN]]], axis=1)
-    right = whole - left
-    noise = 1e-12 * whole[..., 1]
-    heavy_enough = np.minimum(left[..., 1], right[..., 1]) >= np.maximum(min_mass, noise)
-    gain = np.where(heavy_enough, quality(left) + quality(right) - quality(whole) - noise, 0).reshape(len(sums), -1)
+    feature, leaf, threshold = np.unravel_index(cuts, sums.shape[1:])
+    best = np.zeros(sums.shape[2])
+    np.maximum.at(best, leaf, gain.max(axis=0))
+    sides, leaders = np.nonzero((gain > 0) & (gain >= best[leaf] * (1 - _EQUAL_GAINS)))
+    leaves, first = np.unique(leaf[leaders], return_index=True)
+    missing_right, cut = sides[first], leaders[first]
+    children = left[:, missing_right, cut].T, right[:, missing_right, cut].T
+    return leaves, feature[cut], threshold[cut], missing_right, *children
 
-    leaves = np.flatnonzero(gain.max(axis=1) > 0)
-    missing_right, feature, threshold = np.unravel_index(gain[leaves].argmax(axis=1), left.shape[1:4])
-    chosen = leaves, missing_right, feature, threshold
-    return leaves, feature, threshold, missing_right, left[chosen], right[chosen]
+
+def _unboosted(cells: pa.Table) -> Shard:
+    start = {"margin": np.zeros(len(cells)), "model": np.zeros(len(cells), np.uint8)}
+    return {name: to_numpy(cells[name]) for name in cells.column_names} | start
 
 
 def _fit(
-    df: DataFrame, features: Sequence[str], label: str, max_bins: int, boost: Callable[[_Ensemble], None]
+    df: DataFrame, features: Sequence[str], label: str, max_bins: int, boost: Callable[[Ensemble], None]
 ) -> tuple[Binning, list[Tree]]:
     binning = Binning.fit(df, features, max_bins)
-    if df.isEmpty():
-        return binning, []
-    counts = store(binning.cells(df, label))
-    with Shards(counts, ["bins"], counts.columns, shard_count(counts.count(), 10 * len(features) + 64)) as cells:
-        ensemble = _Ensemble(cells, binning)
+
+    def fit(cells: Passes) -> list[np.ndarray]:
+        ensemble = Ensemble(cells, max(binning.shape))
         boost(ensemble)
-    return binning, ensemble.trees
+        return tree_arrays(ensemble.trees)
+
+    counts = store(binning.cells(df, label))
+    if not (cell_count := counts.count()):
+        return binning, []
+    with Shards(counts, ["bins"], counts.columns, shard_count(cell_count, cell_bytes(features)), _unboosted) as shards:
+        return binning, trees_from(shards.run(fit))
+
+
+def cell_bytes(features: Sequence[str]) -> int:
+    """The memory that a pass needs for each cell."""
+    return 10 * len(features) + 64
 
 
 def _residual_and_curvature(shard: Shard) -> list[np.ndarray]:
@@ -133,28 +175,35 @@ def _residual_and_curvature(shard: Shard) -> list[np.ndarray]:
     return [shard["positives"] - shard["rows"] * chance, shard["rows"] * chance * (1 - chance)]
 
 
+@dataclass(frozen=True)
+class NewtonStep:
+    """How second-order boosting grows each tree. ``penalty`` is the L2 penalty on leaf values."""
+
+    rate: float = 0.15
+    depth: int = 5
+    penalty: float = 1.0
+    min_curvature: float = 1.0
+
+    def __call__(self, ensemble: Ensemble) -> None:
+        """Add one tree."""
+        tree = ensemble.grow(_residual_and_curvature, self.depth, self.penalty, self.min_curvature)
+        residual, curvature = tree.values.T
+        ensemble.add(tree.with_values(self.rate * residual / np.maximum(curvature + self.penalty, 1e-300)))
+
+
 def newton_boosting(
-    df: DataFrame,
-    features: Sequence[str],
-    label: str,
-    trees: int = 100,
-    rate: float = 0.15,
-    depth: int = 5,
-    penalty: float = 1.0,
-    min_curvature: float = 1.0,
-    max_bins: int = DEFAULT_BINS,
+    df: DataFrame, features: Sequence[str], label: str, trees: int = 100, max_bins: int = DEFAULT_BINS, **step
 ) -> BoostedTrees:
-    """Second-order boosting of the log loss with an L2 ``penalty`` on leaf values (Chen and Guestrin, 2016).
+    """Second-order boosting of the log loss (Chen and Guestrin, 2016), with the settings of :class:`NewtonStep`.
 
     Null and non-finite features stay missing, and each branching learns which way they go.
     """
+    add_tree = NewtonStep(**step)
 
-    def boost(ensemble: _Ensemble) -> None:
+    def boost(ensemble: Ensemble) -> None:
         ensemble.add_prior()
         for _ in range(trees):
-            tree = ensemble.grow(_residual_and_curvature, depth, penalty, min_curvature)
-            residual, curvature = tree.values.T
-            ensemble.add(tree.with_values(rate * residual / (curvature + penalty)))
+            add_tree(ensemble)
 
     return BoostedTrees(*_fit(df, features, label, max_bins, boost))
 
@@ -175,7 +224,7 @@ def gradient_boosting(
 ) -> BoostedTrees:
     """Gradient boosting of the log loss (Friedman, 2001): least-squares trees, a Newton step per leaf."""
 
-    def boost(ensemble: _Ensemble) -> None:
+    def boost(ensemble: Ensemble) -> None:
         ensemble.add_prior()
         for _ in range(trees):
             tree = ensemble.grow(_residual_rows_curvature, depth)
@@ -201,7 +250,7 @@ def adaboost(
     gain weight by (1 - e) / e. Boosting stops early when e is 0 or reaches a half.
     """
 
-    def boost(ensemble: _Ensemble) -> None:
+    def boost(ensemble: Ensemble) -> None:
         for _ in range(trees):
             stump = ensemble.grow(_signed_and_total_weight, depth=1)
             signed, weight = stump.values[-2:].T

@@ -23,7 +23,12 @@ class Tree:
     @classmethod
     def root(cls, value) -> "Tree":
         """A tree of one leaf."""
-        return cls(np.zeros(1, _NODE), np.array([value], dtype=float))
+        return cls.roots([value])
+
+    @classmethod
+    def roots(cls, values) -> "Tree":
+        """Several trees of one leaf each, which grow side by side in the same arrays."""
+        return cls(np.zeros(len(values), _NODE), np.array(values, dtype=float))
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "Tree":
@@ -52,10 +57,10 @@ class Tree:
         """The same branchings with other values."""
         return Tree(self.nodes, values)
 
-    def leaf_of(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf that each row ends in."""
+    def leaf_of(self, bins: np.ndarray, root: np.ndarray | int = 0) -> np.ndarray:
+        """The leaf that each row ends in, starting from its ``root``."""
         feature, threshold, missing_right, left = (np.ascontiguousarray(self.nodes[name]) for name in _NODE.names)
-        position = np.zeros(len(bins), dtype=np.intp)
+        position = np.full(len(bins), root, dtype=np.intp)
         moving = np.flatnonzero(left[position])
         while len(moving):
             node = position[moving]
@@ -65,9 +70,9 @@ class Tree:
             moving = moving[left[child] > 0]
         return position
 
-    def predict(self, bins: np.ndarray) -> np.ndarray:
+    def predict(self, bins: np.ndarray, root: np.ndarray | int = 0) -> np.ndarray:
         """The value of each row's leaf."""
-        return self.values[self.leaf_of(bins)]
+        return self.values[self.leaf_of(bins, root)]
 
 
 def tree_arrays(trees: Iterable[Tree]) -> list[np.ndarray]:

@@ -1,20 +1,26 @@
 """Training rows held on the executors as NumPy arrays, for fits that pass over them many times."""
 
+import logging
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from py4j.protocol import Py4JJavaError
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberwick.functions.arrays import pack, to_numpy, unpack
 from emberwick.functions.columns import keyed_hash, named
+from emberwick.operators.lockstep import Peers, available_tasks, run_in_step
 from emberwick.workspace import RollingTable, store
 
+log = logging.getLogger(__name__)
+
 Shard = dict[str, np.ndarray]
 Sums = tuple[np.ndarray, ...]
 
@@ -24,8 +30,19 @@ _PACKED = "shard int, arrays binary"
 _SHUFFLE_SEED = 7919
 # One task, or this process, adds up as many partial sums as fit in SHARD_BYTES, but within these bounds.
 _MIN_FAN_IN, _MAX_FAN_IN = 8, 1024
-# Pending changes are replayed on every pass until there are this many; then they are written out.
+# Changes live in the cache, and are replayed for a lost shard, until there are this many; then they are written out.
 _MAX_PENDING = 10
+_MAX_SHARDS_PER_TASK = 4
+
+
+class Passes(Protocol):
+    """What a fit needs of its rows."""
+
+    def total(self, measure: Callable[[int, Shard], Sums]) -> Sums:
+        """The element-wise sum of ``measure(shard number, shard)`` over all shards."""
+
+    def update(self, change: Callable[[Shard], Shard]) -> None:
+        """From now on, every shard has the arrays that ``change`` returns for it."""
 
 
 def shard_count(rows: int, row_bytes: float) -> int:
@@ -41,6 +58,11 @@ def _packed_row(number: int, arrays) -> pa.RecordBatch:
     return pa.record_batch({"shard": pa.array([number], pa.int32()), "arrays": [pack(arrays)]})
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Shard]]:
+    for batch in batches:
+        yield from zip(batch["shard"].to_pylist(), map(unpack, batch["arrays"]), strict=True)
+
+
 def _arrays(table: pa.Table) -> Shard:
     return {name: to_numpy(table[name]) for name in table.column_names}
 
@@ -55,6 +77,20 @@ def _added(partials: Iterable[tuple[int, Sums]]) -> Sums:
     return reduce(lambda total, part: tuple(a + b for a, b in zip(total, part, strict=True)), parts)
 
 
+class _Resident:
+    """The shards in the memory of one task of a barrier stage. Every task gets the same totals."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch], peers: Peers):
+        self._peers, self._shards = peers, dict(_unpacked(batches))
+
+    def total(self, measure: Callable[[int, Shard], Sums]) -> Sums:
+        own = [(number, measure(number, shard)) for number, shard in self._shards.items()]
+        return _added(part for parts in self._peers.exchange(own) for part in parts)
+
+    def update(self, change: Callable[[Shard], Shard]) -> None:
+        self._shards = {number: _changed(shard, [change]) for number, shard in self._shards.items()}
+
+
 class Shards:
     """A stored and cached table with one row per shard, each a random share of the input as arrays.
 
@@ -83,6 +119,7 @@ class Shards:
         draw = keyed_hash(_SHUFFLE_SEED, *map(named, key))
         self.count = count
         self._pending: list[Callable[[Shard], Shard]] = []
+        self._superseded: list[RDD] = []
         self._written = RollingTable()
         packed = (
             df.select(*map(named, columns), draw.alias("_draw"), F.pmod(draw, count).cast("int").alias("_shard"))
@@ -98,9 +135,14 @@ class Shards:
         shards = self._table.rdd.map(lambda row: (row.shard, pickle.loads(row.arrays)))
         self._cached = shards.persist(StorageLevel.MEMORY_AND_DISK)
 
+    def _release(self, *also: RDD) -> None:
+        for cached in (*self._superseded, *also):
+            cached.unpersist()
+        self._superseded = []
+
     def close(self) -> None:
         """Release the cache and remove the stored table."""
-        self._cached.unpersist()
+        self._release(self._cached)
         self._written.clear(self._table.sparkSession)
 
     def __enter__(self) -> "Shards":
@@ -114,21 +156,20 @@ class Shards:
         pending = tuple(self._pending)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for number, arrays in zip(batch["shard"].to_pylist(), batch["arrays"], strict=True):
-                    yield from emit(number, _changed(unpack(arrays), pending))
+            for number, shard in _unpacked(batches):
+                yield from emit(number, _changed(shard, pending))
 
         return self._table.mapInArrow(run, schema)
 
     def total(self, measure: Callable[[int, Shard], Sums]) -> Sums:
         """The element-wise sum of ``measure(shard number, shard)`` over all shards, added as a tree."""
-        pending = tuple(self._pending)
-        partials = self._cached.map(lambda held: (held[0], measure(held[0], _changed(held[1], pending))))
+        partials = self._cached.map(lambda held: (held[0], measure(*held)))
         remaining = self.count
         while remaining > self._fan_in:
             remaining = math.ceil(remaining / self._fan_in)
             partials = partials.groupBy(lambda part, groups=remaining: part[0] % groups, remaining).mapValues(_added)
         sums = _added(partials.collect())
+        self._release()
         fitting = SHARD_BYTES // (1 + sum(np.asarray(part).nbytes for part in sums))
         self._fan_in = min(max(fitting, _MIN_FAN_IN), _MAX_FAN_IN)
         return sums
@@ -137,9 +178,30 @@ class Shards:
         """From now on, every shard has the arrays that ``change`` returns for it."""
         self._pending.append(change)
         if len(self._pending) == _MAX_PENDING:
-            self._cached.unpersist()
+            self._release(self._cached)
             self._hold(self.flat_map(lambda number, shard: [_packed_row(number, shard)], _PACKED))
             self._pending = []
+        else:
+            self._superseded.append(self._cached)
+            changed = self._cached.mapValues(lambda shard: _changed(shard, [change]))
+            self._cached = changed.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def run[Result](self, fit: Callable[[Passes], Result]) -> Result:
+        """What ``fit`` makes of these shards, which must be unchanged. Its result should be plain data.
+
+        If the cluster can hold all shards in running tasks, each task runs ``fit`` on its share inside one barrier
+        stage, and they exchange their sums. Otherwise, and if that stage loses an executor, ``fit`` runs here and each
+        of its passes is a job. The result is the same.
+        """
+        tasks = min(available_tasks(self._table.sparkSession), self.count)
+        if self.count <= tasks * _MAX_SHARDS_PER_TASK:
+            try:
+                return run_in_step(self._table, "shard", tasks, lambda *share: fit(_Resident(*share)))
+            except Py4JJavaError as error:
+                if "barrier" not in str(error.java_exception.getMessage()).lower():
+                    raise
+                log.warning("the barrier stage failed; fitting again with a job per pass")
+        return fit(self)
 
 
 class Tally:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from emberwick.functions.columns import all_finite
-from emberwick.models.holdout import cross_validate, holdout_predictions, labelled_examples, yes_or_no
+from emberwick.models.holdout import holdout_predictions, labelled_examples, yes_or_no
 from emberwick.models.linear import LinearClassifier, LinearModel, linear_probability, linear_regression
-from emberwick.models.trees.boosting import newton_boosting
+from emberwick.models.trees.boosting import NewtonStep, newton_boosting
 from emberwick.models.trees.forest import bagging
+from emberwick.models.trees.validation import cross_validate_boosting
 from emberwick.operators import metrics
 from emberwick.operators.cleaning import drop_missing, duplicate_rows, fill_missing
 from emberwick.operators.encoding import label_encode
@@ -116,5 +117,12 @@ def churn_newton_boosting(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def churn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of the boosted churn model by four-fold stratified cross-validation."""
-    folds = cross_validate(_examples(spark, data_dir), "customer_id", BOOSTING_FEATURES, newton_boosting, k=4)
-    return folds.withColumnRenamed("test_positives", "test_churners")
+    validation = cross_validate_boosting(_examples(spark, data_dir), "customer_id", BOOSTING_FEATURES, k=4)
+    return validation.folds.withColumnRenamed("test_positives", "test_churners")
+
+
+def churn_learning_curve(
+    spark: SparkSession, data_dir: str, trees: int = 100, step: NewtonStep = NewtonStep()
+) -> DataFrame:
+    """The churn model's training and held-out loss after each tree in each of four folds, and the best tree count."""
+    return cross_validate_boosting(_examples(spark, data_dir), "customer_id", BOOSTING_FEATURES, 4, trees, step).curve
