@@ -1,23 +1,22 @@
 """Ways to share out work that would otherwise fall to a few tasks."""
 
-import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwick.functions.columns import named
 from emberwick.operators.ordering import with_running_totals
-from emberwick.workspace import new_folder, publish, store
-
-log = logging.getLogger(__name__)
+from emberwick.workspace import store
 
 TILE = ["_left_part", "_right_part"]
-MAX_GROUP_BYTES = 2**30
 
 # Bytes of offsets and null flags that a struct takes up in an array, besides its contents.
 _ITEM_OVERHEAD = 64
-_PARTS_PER_LIMIT = 16
+# Sorting, joining, encoding and writing a value each copy it, in buffers that double, while other tasks run beside it.
+_HEAP_PER_VALUE_BYTE, _MAX_VALUE_BYTES = 24, 2**30
+_PARTS_PER_LIMIT, _MAX_PART_BYTES = 16, 2**20
 
 
 def spread(table: DataFrame) -> DataFrame:
@@ -93,34 +92,48 @@ def expand_runs(runs: DataFrame, name: str) -> DataFrame:
     return runs.withColumn(name, F.explode(F.sequence("run_first", "run_last"))).drop("run_first", "run_last")
 
 
-def gather(df: DataFrame, key: str, item: Column, item_bytes: Column, max_bytes: int = MAX_GROUP_BYTES) -> DataFrame:
-    """A row per key with the sorted array of its ``items``, for results that need a group as one value.
+def largest_value(spark: SparkSession) -> int:
+    """The bytes of the largest value that the executors of this session can safely build, 1 GiB at most."""
+    context = spark.sparkContext
+    is_local = context._jsc.sc().isLocal()
+    heap = spark._jvm.Runtime.getRuntime().maxMemory() if is_local else context._jsc.sc().executorMemory() * 2**20
+    return min(heap // _HEAP_PER_VALUE_BYTE, _MAX_VALUE_BYTES)
+
+
+class Gathered(NamedTuple):
+    """The groups that fit a row ``whole``, and the ``parts`` of the others, if there are any.
 
-    No plan can split a value, and Spark's cannot exceed 2 GiB. So group sizes are added up first, with
-    map-side combining. A group of over ``max_bytes`` is sorted across tasks and comes as several rows of about a
-    sixteenth of that, whose ``part`` numbers ascend in the order of the items. For all other groups ``part`` is null.
+    Both have the key and a sorted array of ``items``. A part also has the place from 0 of its ``first_item`` in the
+    group, and the group's ``item_count``.
     """
+
+    whole: DataFrame
+    parts: DataFrame | None
+
+
+def gather(df: DataFrame, key: str, item: Column, item_bytes: Column, max_bytes: int | None = None) -> Gathered:
+    """The sorted items of each key, for results that need a group as one value.
+
+    No plan can split a value. So group sizes are added up first, with map-side combining. A group of over
+    ``max_bytes``, by default :func:`largest_value`, is sorted across tasks and cut into parts of a megabyte at most,
+    plus one item.
+    """
+    max_bytes = max_bytes or largest_value(df.sparkSession)
     size = (F.coalesce(item_bytes, F.lit(0)) + _ITEM_OVERHEAD).alias("bytes")
     sized = df.select(F.struct(named(key)).alias("group"), item.alias("item"), size)
     oversized = store(sized.groupBy("group").agg(F.sum("bytes").alias("bytes")).filter(F.col("bytes") > max_bytes))
+    items = F.sort_array(F.collect_list("item")).alias("items")
 
-    def collected(rows: DataFrame, part: Column) -> DataFrame:
-        parts = rows.groupBy("group", part.cast("bigint").alias("part"))
-        return parts.agg(F.sort_array(F.collect_list("item")).alias("items")).select("group.*", "part", "items")
+    def collected(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("group").agg(items).select("group.*", "items")
 
     if oversized.isEmpty():
-        return collected(sized, F.lit(None))
+        return Gathered(collected(sized), None)
     crowded = store(sized.join(oversized, "group", "left_semi").withColumn("copy", F.monotonically_increasing_id()))
-    placed = with_running_totals(crowded, ["group"], ["item", "copy"], bytes=F.col("bytes"))
-    part = F.floor((F.col("running_bytes") - F.col("bytes")) * _PARTS_PER_LIMIT / max_bytes)
-    return collected(sized.join(oversized, "group", "left_anti"), F.lit(None)).union(collected(placed, part))
-
-
-def set_parts_aside(gathered: DataFrame, out_dir: str | None) -> DataFrame:
-    """The rows made from whole groups of :func:`gather`. Any others go to ``oversized_parts``, with a warning."""
-    parts = gathered.filter(F.col("part").isNotNull())
-    if not parts.select("part").isEmpty():
-        folder = out_dir or new_folder(gathered.sparkSession, "reports")
-        publish(folder, oversized_parts=parts)
-        log.warning("groups too large for one row are not in the result but in %s/oversized_parts", folder)
-    return gathered.filter(F.col("part").isNull()).drop("part")
+    placed = with_running_totals(crowded, ["group"], ["item", "copy"], bytes=F.col("bytes"), items=F.lit(1))
+    part = F.floor((F.col("running_bytes") - F.col("bytes")) / min(max_bytes / _PARTS_PER_LIMIT, _MAX_PART_BYTES))
+    parts = placed.groupBy("group", F.col("total_items").alias("item_count"), part).agg(
+        (F.min("running_items") - 1).alias("first_item"), items
+    )
+    whole = collected(sized.join(oversized, "group", "left_anti"))
+    return Gathered(whole, parts.select("group.*", "first_item", "item_count", "items"))

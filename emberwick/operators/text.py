@@ -11,8 +11,11 @@ from emberwick.functions.columns import named
 from emberwick.functions.text import chunks, run_lengths, terms
 from emberwick.operators.inference import batch_predict
 from emberwick.operators.ordering import with_row_index
-from emberwick.operators.skew import MAX_GROUP_BYTES, gather, set_parts_aside
-from emberwick.workspace import store
+from emberwick.operators.skew import gather
+from emberwick.sources.long_texts import write_long_texts
+from emberwick.workspace import new_folder, publish, store
+
+PAGE_BREAK = "\n\n"
 
 
 def assemble_documents(
@@ -21,21 +24,26 @@ def assemble_documents(
     page_no: str,
     text: str,
     out_dir: str | None = None,
-    max_bytes: int = MAX_GROUP_BYTES,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Join each document's pages, in order and with a blank line between them, into ``text``.
 
     A null page is empty and keeps its place. Pages without a number come last, and pages with the same
-    number go by their text. A document of over ``max_bytes`` is written to ``out_dir`` in numbered parts instead.
+    number go by their text. A document of over ``max_bytes``, by default what the executors can hold as one value,
+    keeps its row with a null ``text``. Its whole text is streamed to a file, which the table ``long_documents`` in
+    ``out_dir`` names.
     """
     page = F.struct(named(page_no).isNull(), named(page_no), F.coalesce(named(text), F.lit("")).alias("text"))
-    documents = gather(pages, document, page, F.octet_length(named(text)), max_bytes).select(
-        named(document),
-        "part",
-        F.size("items").cast("bigint").alias("page_count"),
-        F.array_join("items.text", "\n\n").alias("text"),
-    )
-    return set_parts_aside(documents, out_dir)
+    whole, parts = gather(pages, document, page, F.octet_length(named(text)), max_bytes)
+    joined = F.array_join("items.text", PAGE_BREAK)
+    documents = whole.select(named(document), F.size("items").cast("bigint").alias("page_count"), joined.alias("text"))
+    if parts is None:
+        return documents
+    folder = out_dir or new_folder(pages.sparkSession, "reports")
+    piece = F.concat(F.when(F.col("first_item") > 0, PAGE_BREAK).otherwise(""), joined)
+    files = write_long_texts(parts.withColumn("piece", piece), document, f"{folder}/long_texts", ".txt")
+    publish(folder, long_documents=files.withColumnRenamed("item_count", "page_count"))
+    return documents.union(files.select(named(document), "item_count", F.lit(None)))
 
 
 def chunk_text(df: DataFrame, text: str, keep: Sequence[str], max_chars: int = 800) -> DataFrame:

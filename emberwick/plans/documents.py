@@ -31,13 +31,16 @@ GROUP BY doc_id, term
 """
 
 
-def assemble_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def assemble_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_bytes: int | None = None
+) -> DataFrame:
     """Join pieces of text stored as separate rows into whole documents; here, turns into transcripts.
 
-    A document too large for one row goes to the table ``oversized_parts`` instead.
+    The text of a document too large for a row is in a file instead, which the table ``long_documents`` names.
     """
     pages = read_table(spark, data_dir, "conversations")
-    return text.assemble_documents(pages, "conv_id", "turn", "text", out_dir).withColumnRenamed("conv_id", "doc_id")
+    documents = text.assemble_documents(pages, "conv_id", "turn", "text", out_dir, max_bytes)
+    return documents.withColumnRenamed("conv_id", "doc_id")
 
 
 ASSEMBLE_PAGES_SQL = r"""
@@ -47,10 +50,12 @@ FROM conversations GROUP BY conv_id
 """
 
 
-def chat_jsonl_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the conversations as chat-tuning files in ``chats.jsonl``, one line per conversation."""
-    folder = out_dir or new_folder(spark, "chats")
-    return write_chat_jsonl(read_table(spark, data_dir, "conversations"), f"{folder}/chats.jsonl", out_dir=folder)
+def chat_jsonl_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_bytes: int | None = None
+) -> DataFrame:
+    """Export the conversations as chat-tuning files in ``chats.jsonl``, one line per conversation of any length."""
+    folder, turns = out_dir or new_folder(spark, "chats"), read_table(spark, data_dir, "conversations")
+    return write_chat_jsonl(turns, f"{folder}/chats.jsonl", max_bytes=max_bytes)
 
 
 def ingest_chat_files(spark: SparkSession, chat_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberwick.operators.skew import MAX_GROUP_BYTES, expand_runs, gather, set_parts_aside, split_runs
+from emberwick.operators.skew import expand_runs, gather, split_runs
+from emberwick.sources.long_texts import write_long_texts
 from emberwick.workspace import store
 
 LINE_SCHEMA = "conv_id bigint, first_turn bigint, messages array<struct<role:string,content:string>>"
@@ -25,43 +26,46 @@ class ChatFiles(NamedTuple):
 
 
 def json_line(record: Column) -> Column:
-    """A struct as one line of JSON, with null fields written out."""
+    """A struct or an array as one line of JSON, with null fields written out."""
     line = F.to_json(record, {"ignoreNullFields": "false"})
     for character in _UNICODE_LINE_BREAKS:
         line = F.replace(line, F.lit(character), F.lit(f"\\u{ord(character):04x}"))
     return line
 
 
-def chat_lines(
-    turns: DataFrame, system: str | None = None, out_dir: str | None = None, max_bytes: int = MAX_GROUP_BYTES
-) -> DataFrame:
-    """From ``conv_id``, ``turn``, ``role`` and ``text``, each conversation's ``messages`` and ``json_line``.
+def _line_piece(messages: Column) -> Column:
+    """What one part of a conversation adds to its line: its messages, and the line's opening or end if it has it."""
+    listed = F.btrim(json_line(messages), F.lit("[]"))
+    is_first, is_last = F.col("first_item") == 0, F.col("first_item") + F.size("items") == F.col("item_count")
+    return F.concat(F.when(is_first, '{"messages":[').otherwise(","), listed, F.when(is_last, "]}\n").otherwise(""))
 
-    Turns without a role or a text are left out. System turns come first, after ``system`` if that is
-    given, and the others follow in turn order, unnumbered ones last. A conversation of over ``max_bytes``
-    is written to ``out_dir`` in numbered parts instead.
+
+def write_chat_jsonl(turns: DataFrame, path: str, system: str | None = None, max_bytes: int | None = None) -> DataFrame:
+    """Write ``conv_id``, ``turn``, ``role`` and ``text`` as UTF-8 files with one line per conversation.
+
+    Turns without a role or a text are left out. System turns come first, after ``system`` if that is given, and the
+    others follow in turn order, unnumbered ones last. Returns each conversation's ``message_count``, ``messages`` and
+    ``json_line``. One of over ``max_bytes``, by default what the executors can hold as one value, is streamed to a file
+    of its own, still as one line; its row has only the count.
     """
     role, text = F.col("role"), F.col("text")
     message = F.struct(role, text.alias("content")).alias("message")
     complete = turns.filter(role.isNotNull() & text.isNotNull())
     item = F.struct(role != "system", F.col("turn").isNull(), "turn", message)
-    messages = F.col("items.message")
-    if system is not None:
-        opening = F.struct(F.lit("system").alias("role"), F.lit(system).alias("content"))
-        messages = F.when(F.col("part") > 0, messages).otherwise(F.array_prepend(messages, opening))
-    lines = (
-        gather(complete, "conv_id", item, F.octet_length(role) + F.octet_length(text), max_bytes)
-        .select("conv_id", "part", F.size(messages).alias("message_count"), messages.alias("messages"))
-        .withColumn("json_line", json_line(F.struct("messages")))
-    )
-    return set_parts_aside(lines, out_dir)
-
+    whole, parts = gather(complete, "conv_id", item, F.octet_length(role) + F.octet_length(text), max_bytes)
 
-def write_chat_jsonl(turns: DataFrame, path: str, system: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Write :func:`chat_lines` as UTF-8 files, and return them as a table."""
-    lines = store(chat_lines(turns, system, out_dir))
+    opened = said = F.col("items.message")
+    if system is not None:
+        opened = F.array_prepend(said, F.struct(F.lit("system").alias("role"), F.lit(system).alias("content")))
+    counted = whole.select("conv_id", F.size(opened).alias("message_count"), opened.alias("messages"))
+    lines = store(counted.withColumn("json_line", json_line(F.struct("messages"))))
     lines.select("json_line").write.text(path)
-    return lines
+    if parts is None:
+        return lines
+    piece = _line_piece(F.when(F.col("first_item") == 0, opened).otherwise(said))
+    files = write_long_texts(parts.withColumn("piece", piece), "conv_id", path, ".txt")
+    count = (F.col("item_count") + int(system is not None)).cast("int")
+    return lines.unionByName(files.select("conv_id", count.alias("message_count")), allowMissingColumns=True)
 
 
 def read_chat_jsonl(spark: SparkSession, path: str) -> ChatFiles:

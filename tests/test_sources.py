@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from emberwick.plans import documents, shop
 from emberwick.plans.images import ingest_image_folder
 from emberwick.plans.retail import ingest_retail_export
-from emberwick.sources.chat import chat_lines, read_chat_jsonl
+from emberwick.sources.chat import read_chat_jsonl, write_chat_jsonl
 from emberwick.sources.csv import read_csv, write_csv
 from emberwick.sources.images import read_images, write_images
 from emberwick.sources.tables import read_table, write_clustered
@@ -26,7 +26,7 @@ def small_splits(spark):
 
 
 @pytest.mark.parametrize(("last", "is_split"), [('caf\xe9", 5""', True), ("caf\xe9\nau lait", False), ("\r", False)])
-def test_a_csv_file_is_split_unless_a_value_has_a_line_break(spark, small_splits, out_dir, last, is_split):
+def test_a_small_csv_file_is_split_unless_a_value_has_a_line_break(spark, small_splits, out_dir, last, is_split):
     df = from_columns(spark, key=range(2000), text=["plain"] * 1999 + [last])
     write_csv(df.coalesce(1), out_dir, "windows-1252")
     loaded = read_csv(spark, out_dir, df.schema, "windows-1252")
@@ -94,10 +94,11 @@ def test_exported_chats_hold_every_complete_turn_in_order(spark, request, out_di
     assert_rows(loaded.select("role", "text"), [(turn["role"], turn["text"]) for turn in turns])
 
 
-def test_a_system_message_can_be_put_first(spark):
+def test_a_system_message_can_be_put_first(spark, out_dir):
     turns = from_columns(spark, conv_id=[1], turn=[0], role=["user"], text=["hi"])
     line = '{"messages":[{"role":"system","content":"Be brief."},{"role":"user","content":"hi"}]}'
-    assert_rows(chat_lines(turns, "Be brief."), [(1, 2, [("system", "Be brief."), ("user", "hi")], line)])
+    written = write_chat_jsonl(turns, out_dir, "Be brief.")
+    assert_rows(written, [(1, 2, [("system", "Be brief."), ("user", "hi")], line)])
 
 
 def test_bad_chat_lines_are_set_aside_whole(spark, tmp_path, out_dir):
