@@ -2,14 +2,19 @@
 
 import codecs
 from collections.abc import Callable, Sequence
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from emberwick.functions.columns import named
 from emberwick.operators.cleaning import columns_of_kind
 from emberwick.operators.ordering import with_row_index
+from emberwick.sources.csv_records import split_records
+
+# Files with line breaks in their values are read by a task each as long as none is larger than this.
+WHOLE_FILE_BYTES = 32 * 2**20
 
 # Quotes inside a value are doubled, and white space around a value belongs to it.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -58,6 +63,23 @@ def _has_open_quotes(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).filter(quotes % 2 == 1).isEmpty()
 
 
+def _largest_file(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+
+
+def _inferred(records: DataFrame, header: StructType, options: dict) -> StructType:
+    """The header's names, with the types that Spark infers from all records."""
+    inferring = records.sparkSession.read.options(**options | {"header": False, "inferSchema": True})
+    typed = inferring.csv(records.rdd.map(itemgetter(0))).schema or header
+    return StructType([StructField(name, field.dataType) for name, field in zip(header.names, typed, strict=True)])
+
+
+def _parsed(records: DataFrame, schema: StructType | str, options: dict) -> DataFrame:
+    ddl = schema if isinstance(schema, str) else schema.toDDL()
+    # Parsing through a generator keeps the optimizer from parsing again for each field that is used.
+    return records.select(F.inline(F.array(F.from_csv("record", ddl, options))))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -65,22 +87,28 @@ def read_csv(
     encoding: str = "utf-8",
     missing: str = "NA",
     multiline: bool | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Load CSV files with a header. Types are inferred unless a schema is given.
 
     Empty values and the ``missing`` token load as null. A malformed record fails the read rather than
-    turning into nulls. ``multiline`` says whether any value holds a line break; only if none does can one
-    large file be split over many tasks. By default a parallel scan of the lines finds that out.
+    turning into nulls. ``multiline`` says whether any value holds a line break; by default a parallel scan of the
+    lines finds that out. If one does and a file has over ``whole_file_bytes``, the records are first told apart by
+    their quotes, so that many tasks can still share the file. Only files with stray quotes take a task each.
     """
     if multiline is None:
         multiline = _has_open_quotes(spark, path)
-    reader = spark.read.options(
-        **_DIALECT, nullValue=missing, emptyValue=missing, multiLine=multiline, mode="FAILFAST"
-    )
-    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
-    if _is_utf8(encoding):
-        return reader.csv(path)
-    return _translated(reader.csv(path, encoding=_CARRIER), _code_page(encoding))
+    options = _DIALECT | {"nullValue": missing, "emptyValue": missing, "mode": "FAILFAST"}
+    reader = spark.read.options(**options, multiLine=multiline, encoding="UTF-8" if _is_utf8(encoding) else _CARRIER)
+    is_worth_splitting = multiline and _largest_file(spark, path) > whole_file_bytes
+    if is_worth_splitting and (records := split_records(spark, path)) is not None:
+        raw = F.col("record")
+        text = F.make_valid_utf8(raw.cast("string")) if _is_utf8(encoding) else F.decode(raw, _CARRIER)
+        records = records.select(text.alias("record"))
+        table = _parsed(records, schema or _inferred(records, reader.csv(path).schema, options), options)
+    else:
+        table = reader.csv(path, schema, inferSchema=not schema)
+    return table if _is_utf8(encoding) else _translated(table, _code_page(encoding))
 
 
 def write_csv(df: DataFrame, path: str, encoding: str = "utf-8", index_by: Sequence[str] = ()) -> None:
