@@ -1,9 +1,11 @@
 """Jobs of an online shop: stock, cohorts, loyalty and orders."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberwick.operators import customers, orders, stock
 from emberwick.operators.cleaning import lookup
+from emberwick.sources.buckets import BucketedTable, read_bucketed, write_bucketed
 from emberwick.sources.tables import money_as_double, read_table, write_clustered
 from emberwick.workspace import in_parallel, new_folder
 
@@ -182,3 +184,61 @@ def clustered_order_lookup(
 
 
 CLUSTERED_ORDER_LOOKUP_SQL = "SELECT * FROM shop_orders WHERE customer_id = 5"
+
+
+def _laid_out(
+    spark: SparkSession, data_dir: str, names: list[str], key: str, out_dir: str | None, layout_dir: str | None
+) -> list[BucketedTable]:
+    """The tables that an earlier run left in ``layout_dir``, or else these tables, laid out in ``out_dir`` now."""
+    if not layout_dir:
+        layout_dir = out_dir or new_folder(spark, "bucketed")
+        write_bucketed({name: read_table(spark, data_dir, name) for name in names}, key, layout_dir)
+    return in_parallel(spark, lambda name: read_bucketed(spark, f"{layout_dir}/{name}"), names)
+
+
+def product_sales_and_stock(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layout_dir: str | None = None
+) -> DataFrame:
+    """Lay products, order lines and stock out for joins on the product, and report its sales beside its stock.
+
+    With ``layout_dir``, the output folder of an earlier run, nothing is written and no row is shuffled.
+    """
+    names = ["products", "order_items", "inventory"]
+    products, items, inventory = _laid_out(spark, data_dir, names, "product_id", out_dir, layout_dir)
+    sales = {"order_lines": F.count("*"), "order_count": F.count_distinct("order_id"), "revenue": F.sum("subtotal")}
+    report = products.with_totals(items, **sales).with_totals(inventory, total_on_hand=F.sum("quantity")).rows()
+    totals = [F.zeroifnull(name).alias(name) for name in (*sales, "total_on_hand")]
+    return money_as_double(report.select("product_id", "product_name", *totals))
+
+
+PRODUCT_SALES_AND_STOCK_SQL = """
+SELECT product_id, product_name, coalesce(line_count, 0) AS order_lines, coalesce(orders, 0) AS order_count,
+       coalesce(sold, 0)::DOUBLE AS revenue, coalesce(units, 0)::BIGINT AS total_on_hand
+FROM products
+LEFT JOIN (SELECT product_id, count(*) AS line_count, count(DISTINCT order_id) AS orders, sum(subtotal) AS sold
+           FROM order_items GROUP BY ALL) USING (product_id)
+LEFT JOIN (SELECT product_id, sum(quantity) AS units FROM inventory GROUP BY ALL) USING (product_id)
+"""
+
+
+def customer_order_activity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layout_dir: str | None = None
+) -> DataFrame:
+    """Lay customers and orders out for joins on the customer, and report how often and how recently each ordered.
+
+    Orders of any status count. ``layout_dir`` reuses the tables of an earlier run.
+    """
+    buyers, placed = _laid_out(spark, data_dir, ["shop_customers", "shop_orders"], "customer_id", out_dir, layout_dir)
+    month = F.trunc(F.col("order_date").cast("date"), "month")
+    counts = {"order_count": F.count("*"), "active_months": F.count_distinct(month)}
+    report = buyers.with_totals(placed, **counts, first_order=F.min("order_date"), last_order=F.max("order_date"))
+    totals = [F.zeroifnull(name).alias(name) for name in counts]
+    return report.rows().select("customer_id", "loyalty_tier", *totals, "first_order", "last_order")
+
+
+CUSTOMER_ORDER_ACTIVITY_SQL = """
+SELECT customer_id, loyalty_tier, count(order_id) AS order_count,
+       count(DISTINCT date_trunc('month', order_date)) AS active_months,
+       min(order_date) AS first_order, max(order_date) AS last_order
+FROM shop_customers LEFT JOIN shop_orders USING (customer_id) GROUP BY ALL
+"""
