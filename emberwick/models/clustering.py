@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwick.functions.columns import keyed_uniform, named
+from emberwick.models.storage import load_model, save_model
 from emberwick.operators.scaling import log1p_features, standardize
 from emberwick.operators.shards import Shard, Shards, Sums, shard_count
 from emberwick.workspace import store
@@ -41,6 +42,16 @@ class Clusters:
         distances = _squared_distances(self.features, self.centres)
         return df.withColumn("cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the centres, in their order, with the features' names in a new folder."""
+        save_model(spark, path, [self.centres], features=list(self.features))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Clusters":
+        """The clusters stored by :meth:`save`."""
+        (centres,), settings = load_model(spark, path)
+        return cls(settings["features"], centres)
+
 
 def _draw_centre(points: DataFrame, features: Sequence[str], centres: Sequence, seed: int) -> list[float] | None:
     """A point drawn with a chance in proportion to its squared distance from the centres (k-means++)."""

@@ -1,6 +1,7 @@
 """Jobs on the inbox: spam, complaint topics, tokens, sentiment and named entities."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from emberwick.models import stand_ins
 from emberwick.models.term_regression import fit_term_regression
 from emberwick.models.text import spam_verdicts, topic_classifier
+from emberwick.models.topic_head import TopicHead
 from emberwick.operators import metrics, text
 from emberwick.operators.inference import Loader, extract_entities, sentiment
 from emberwick.operators.sampling import held_out_rows, train_rows, with_split
 from emberwick.sources.tables import read_messages
-from emberwick.workspace import publish, store
+from emberwick.workspace import new_folder, publish, store
 
 TOPICS = ["connection", "billing", "delivery"]
 
@@ -53,6 +55,28 @@ def complaint_topic_classifier(spark: SparkSession, data_dir: str, slots: int =
     return topic_classifier(labelled, "body", "actual", TOPICS, slots).transform(complaints, "body").drop("body")
 
 
+def label_complaints(
+    spark: SparkSession, data_dir: str, model_dir: str, load_encoder: Loader = stand_ins.hashing_encoder
+) -> DataFrame:
+    """Give every complaint a topic with a stored head and the encoder that it was trained on, without training."""
+    complaints = read_messages(spark, data_dir, "complaint", "topic").withColumnRenamed("topic", "actual")
+    return TopicHead.load(spark, model_dir).label(complaints, "body", load_encoder, ["message_id", "actual"])
+
+
+def complaint_topic_labelling(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    load_encoder: Loader = stand_ins.hashing_encoder,
+    topics: Sequence[str] = tuple(TOPICS),
+) -> DataFrame:
+    """Train a ``topic_head`` on a caller's text encoder, store it, and label all complaints with the stored copy."""
+    path = f"{out_dir or new_folder(spark, 'topics')}/topic_head"
+    complaints = read_messages(spark, data_dir, "complaint", "topic")
+    TopicHead.fit(complaints, "body", "topic", topics, load_encoder).save(spark, path)
+    return label_complaints(spark, data_dir, path, load_encoder)
+
+
 def tokenize_padded(
     spark: SparkSession, data_dir: str, vocabulary_file: str | None = None, pad_id: int = PAD_ID, length: int = 512
 ) -> DataFrame:

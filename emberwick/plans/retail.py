@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberwick.models.clustering import kmeans_segments
+from emberwick.functions.columns import constant
+from emberwick.models.clustering import Clusters, fit_kmeans, kmeans_segments
 from emberwick.operators import sales
 from emberwick.operators.cleaning import drop_missing, melt, select_columns
 from emberwick.operators.ordering import head
@@ -204,3 +205,28 @@ def scaled_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = store(sales.rfm(_lines(spark, data_dir)))
     segments = kmeans_segments(customers, "customer_id", sales.RFM, scale=True, start=SEGMENT_CENTRES)
     return _by_metric(sales.segment_profile(segments))
+
+
+def assign_customer_segments(
+    spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Place the customers of any invoice table in stored segments, without fitting, and write their ``profile``.
+
+    Every row also lists the segments' ``centres``. Segments that were fitted on no customer take none.
+    """
+    segments = Clusters.load(spark, model_dir)
+    placed = store(segments.transform(sales.rfm(_lines(spark, data_dir))).filter(F.lit(len(segments.centres) > 0)))
+    publish(out_dir, profile=sales.segment_profile(placed))
+    return money_as_double(placed).withColumn("centres", constant(segments.centres.tolist(), "array<array<double>>"))
+
+
+def customer_segment_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit four ``segments`` on the months before the latest, store them, and place today's customers in them.
+
+    Stored segments keep their numbers from run to run, so a customer's move between them can be followed.
+    """
+    folder, lines = out_dir or new_folder(spark, "segments"), _lines(spark, data_dir)
+    day = F.col("invoice_time").cast("date")
+    history = lines.filter(day < lines.agg(F.trunc(F.max(day), "month")).scalar())
+    fit_kmeans(sales.rfm(history), "customer_id", sales.RFM, k=4, seed=42).save(spark, f"{folder}/segments")
+    return assign_customer_segments(spark, data_dir, f"{folder}/segments", folder)
