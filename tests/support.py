@@ -118,3 +118,11 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def forget_last_commit(out_dir: str) -> None:
+    """Make it look as if the job had died after writing its last batch but before noting that."""
+    for log in Path(out_dir).glob("checkpoints/*/commits"):
+        last = max(int(entry.name) for entry in log.glob("[0-9]*"))
+        for name in (f"{last}", f".{last}.crc"):
+            (log / name).unlink(missing_ok=True)
