@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from emberwick import plans
 from emberwick.session import build_session
-from emberwick.streaming import flights, inbox, invoices
+from emberwick.streaming import flights, inbox, invoices, patients
 from emberwick.workspace import publish
 
 Job = Callable[..., DataFrame]
@@ -28,6 +28,7 @@ STREAMING_JOBS = (
     inbox.route_install_requests,
     inbox.score_new_mail,
     invoices.update_invoices,
+    patients.monitor_patients,
 )
 
 

@@ -15,6 +15,10 @@ FLIGHT_STATES = (
     "time_ingest timestamp_ntz, icao24 string, callsign string, last_contact timestamp_ntz, "
     "longitude double, latitude double, geo_altitude double, on_ground boolean, velocity double"
 )
+SENSOR_READINGS = (
+    "series_id bigint, kind string, measured_at timestamp_ntz, received_at timestamp_ntz, heart_rate double, "
+    "systolic_bp double, oxygen double, resp_rate double, temperature double, demand_mw double"
+)
 INBOX_MESSAGES = (
     "message_id bigint, received_at timestamp_ntz, channel string, email_address string, "
     "preferred_install_date string, body string, spam int, topic int"
