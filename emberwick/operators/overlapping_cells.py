@@ -80,10 +80,10 @@ class OverlappingCells:
     seed: int
 
     @classmethod
-    def fit(cls, corpus: DataFrame, seed: int = 42) -> "OverlappingCells":
+    def fit(cls, corpus: DataFrame, seed: int = 42, cells_per_root: int = _CELLS_PER_ROOT) -> "OverlappingCells":
         """Draw the centres from a stored, non-empty corpus, so that dense regions get more cells."""
         rows, width = corpus.agg(F.count("*"), F.max(F.size("vector"))).first()
-        count = min(_CELLS_PER_ROOT * math.isqrt(rows), math.ceil(rows / _LEAST_VECTORS_PER_CELL))
+        count = min(cells_per_root * math.isqrt(rows), math.ceil(rows / _LEAST_VECTORS_PER_CELL))
         drawn = some_rows(corpus, "id", min(count, MAX_CENTRE_BYTES // (8 * width)), seed)
         sample = unit_rows(to_numpy(drawn.toArrow()["vector"]))
         origin = sample.mean(axis=0)
@@ -115,6 +115,10 @@ class OverlappingCells:
         remoteness = self._remoteness(vectors)
         return remoteness <= np.partition(remoteness, overlap - 1, axis=1)[:, [overlap - 1]]
 
+    def nearest_numbers(self, vectors: np.ndarray, overlap: int) -> np.ndarray:
+        """The numbers of each vector's ``overlap`` nearest cells, or of all if there are fewer."""
+        return np.argpartition(self._remoteness(vectors), min(overlap, len(self.centres)) - 1)[:, :overlap].copy()
+
     def neighbors(self, search: Search, vectors: DataFrame, corpus: DataFrame, overlap: int) -> DataFrame:
         """Each vector's best matches in ``corpus``, which is a part of ``vectors``, with ``score`` and ``place``."""
         memberships = vectors.count() * overlap
