@@ -9,6 +9,7 @@ from emberwick.functions.text import strip
 from emberwick.operators.generation import generate_text, render_prompts
 from emberwick.operators.inference import Loader, batch_predict, extract_answers
 from emberwick.operators.search import Search
+from emberwick.operators.stored_index import StoredIndex
 from emberwick.operators.text import chunk_text
 from emberwick.workspace import store
 
@@ -20,6 +21,12 @@ QUESTION_PROMPT = (
 )
 
 DEFAULT_HITS = 3
+CHUNK_KEY = ["doc_id", "chunk_no"]
+
+# Embedded chunks, as a plain stored table or laid out by cell.
+ChunkIndex = DataFrame | StoredIndex
+
+_TIE_DECIMALS = 6
 
 
 def embed_text(
@@ -44,21 +51,25 @@ def _hit_count(top_k) -> int:
         return DEFAULT_HITS
 
 
-def retrieve(questions: DataFrame, index: DataFrame, load_encoder: Loader, top_k=DEFAULT_HITS) -> DataFrame:
+def retrieve(questions: DataFrame, index: ChunkIndex, load_encoder: Loader, top_k=DEFAULT_HITS) -> DataFrame:
     """The chunks with the highest dot product for each ``item_id`` and ``question``, with ``score`` and ``place``.
 
     ``top_k`` may come straight from a form: it is at least 1, and 3 if it is no number. Stored embeddings
     have single precision, so scores tie at 6 decimals; the lower document and then the earlier chunk wins.
 
-    ``index`` should be a stored table. The search reads only its ids and vectors, and the winners' texts are
-    fetched afterwards.
+    The search reads only ids and vectors, and the winners' texts are fetched afterwards. Of an index that is laid out
+    by cell, both steps read only the folders that they need.
     """
-    asked = questions.select("item_id", F.coalesce("question", F.lit("")).alias("question"))
+    asked = questions.select("item_id", F.coalesce("question", F.lit("")).alias("question")).distinct()
     embedded = embed_text(asked, "question", load_encoder, asked.columns, "double")
     queries = store(embedded.withColumnRenamed("embedding", "vector"))
-    corpus = index.select("doc_id", "chunk_no", F.col("embedding").alias("vector"))
-    hits = store(Search(_hit_count(top_k), cosine=False, decimals=6).run(queries, corpus))
-    with_text = hits.join(index.select("doc_id", "chunk_no", "chunk"), ["doc_id", "chunk_no"])
+    if isinstance(index, StoredIndex):
+        hits = store(index.search(queries, _hit_count(top_k), _TIE_DECIMALS))
+        texts = index.in_cells(hits.select("home_cell"))
+    else:
+        corpus, texts = index.select(*CHUNK_KEY, F.col("embedding").alias("vector")), index
+        hits = store(Search(_hit_count(top_k), cosine=False, decimals=_TIE_DECIMALS).run(queries, corpus))
+    with_text = hits.join(texts.select(*CHUNK_KEY, "chunk"), CHUNK_KEY)
     return with_text.select("item_id", "question", "doc_id", "chunk_no", "chunk", "score", "place")
 
 
@@ -74,7 +85,7 @@ def build_context(hits: DataFrame, max_chars: int = 2000) -> DataFrame:
 
 
 def rag_answer(
-    questions: DataFrame, index: DataFrame, load_encoder: Loader, load_model: Loader, top_k: int = 2, **generation
+    questions: DataFrame, index: ChunkIndex, load_encoder: Loader, load_model: Loader, top_k: int = 2, **generation
 ) -> DataFrame:
     """Each question's ``answer`` from a language model, or its ``error``, with the ``sources`` it was given."""
     prompts = build_context(retrieve(questions, index, load_encoder, top_k))
@@ -83,7 +94,7 @@ def rag_answer(
 
 
 def quote_answers(
-    questions: DataFrame, index: DataFrame, load_encoder: Loader, load_reader: Loader, top_k: int = DEFAULT_HITS
+    questions: DataFrame, index: ChunkIndex, load_encoder: Loader, load_reader: Loader, top_k: int = DEFAULT_HITS
 ) -> DataFrame:
     """Each ``item_id`` with the best ``answer`` span to its ``question``, its ``score``, ``doc_id`` and ``chunk_no``.
 

@@ -6,9 +6,13 @@ from emberwick.models import stand_ins
 from emberwick.operators import retrieval, text
 from emberwick.operators.inference import Loader
 from emberwick.operators.skew import spread
+from emberwick.operators.stored_index import StoredIndex
 from emberwick.sources.chat import read_chat_jsonl, write_chat_jsonl
 from emberwick.sources.tables import read_table
-from emberwick.workspace import new_folder, publish, store
+from emberwick.workspace import new_folder, publish, scratch_folder, store
+
+# Laying chunks out costs about as much as comparing them with this many questions.
+_LAY_OUT_FROM_QUESTIONS = 4096
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,17 +72,28 @@ def ingest_chat_files(spark: SparkSession, chat_dir: str, out_dir: str | None =
 def rag_index_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, load_encoder: Loader = stand_ins.hashing_encoder
 ) -> DataFrame:
-    """Cut the documents into chunks, embed them, and store them as the searchable table ``chunk_index``."""
-    folder = out_dir or new_folder(spark, "index")
-    publish(folder, chunk_index=retrieval.build_index(_documents(spark, data_dir), load_encoder))
-    return spark.read.parquet(f"{folder}/chunk_index")
+    """Cut the documents into chunks, embed them, and store them as ``chunk_index``, laid out for searches."""
+    return _laid_out(retrieval.build_index(_documents(spark, data_dir), load_encoder), out_dir).rows()
+
+
+def _laid_out(chunks: DataFrame, out_dir: str | None) -> StoredIndex:
+    folder = out_dir or new_folder(chunks.sparkSession, "index")
+    return StoredIndex.write(chunks, retrieval.CHUNK_KEY, f"{folder}/chunk_index")
 
 
-def _index(spark: SparkSession, data_dir: str, index_dir: str | None, load_encoder: Loader) -> DataFrame:
-    """The index that ``rag_index_build`` stored in ``index_dir``, or else one made and stored for this run."""
+def _index(
+    spark: SparkSession, data_dir: str, index_dir: str | None, load_encoder: Loader, keep_in: str | None = None
+) -> retrieval.ChunkIndex:
+    """The index that ``rag_index_build`` stored in ``index_dir``, or else a new one.
+
+    That is laid out by cell if it is to be kept, or if the questions of this run alone repay it.
+    """
     if index_dir:
-        return spark.read.parquet(f"{index_dir}/chunk_index")
-    return store(retrieval.build_index(_documents(spark, data_dir), load_encoder, precision="double"))
+        return StoredIndex.open(spark, f"{index_dir}/chunk_index")
+    chunks = retrieval.build_index(_documents(spark, data_dir), load_encoder, precision="double")
+    if keep_in or _questions(spark, data_dir).count() >= _LAY_OUT_FROM_QUESTIONS:
+        return _laid_out(chunks, keep_in or scratch_folder(spark))
+    return store(chunks)
 
 
 def rag_question_context(
@@ -124,9 +139,6 @@ def corpus_question_answering(
     The ``chunk_index`` is taken from ``index_dir``, or else built and written. ``questions`` is the path of a table
     with ``item_id``, ``question`` and optionally ``context``; by default the benchmark texts are asked.
     """
-    if not index_dir:
-        index_dir = out_dir or new_folder(spark, "index")
-        chunks = retrieval.build_index(_documents(spark, data_dir), load_encoder, precision="double")
-        publish(index_dir, chunk_index=chunks)
+    index = _index(spark, data_dir, index_dir, load_encoder, keep_in=out_dir or new_folder(spark, "index"))
     asked = spark.read.parquet(questions) if questions else _questions(spark, data_dir)
-    return retrieval.quote_answers(asked, _index(spark, data_dir, index_dir, load_encoder), load_encoder, load_reader)
+    return retrieval.quote_answers(asked, index, load_encoder, load_reader)
