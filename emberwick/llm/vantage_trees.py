@@ -3,7 +3,8 @@
 A node splits its fingerprints by their distance to a vantage point. By the triangle inequality, two close
 fingerprints lie at similar distances, so only those near the boundary have to look on the other side. The top of
 a tree cuts the fingerprints into shards, and each shard grows its own subtree. A fingerprint resides in one shard
-and visits the later ones that its search radius overlaps.
+and visits the later ones that its search radius overlaps. The visitors of a crowded shard are sliced over several
+tasks, each with a copy of the residents.
 
 Over all 64 bits nearly everything is near every boundary. So there is one tree for each slice of the bits, which
 measures distance on that slice only: a close pair differs in at most one bit of some slice, and a radius of one
@@ -13,12 +14,13 @@ prunes well. Fingerprints that a slice cannot tell apart are split on all bits w
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
+from emberwick.functions.arrays import positions_by_value
 from emberwick.functions.columns import keyed_uniform
 from emberwick.llm.components import CLAIMS, local_roots, merge_components
 from emberwick.llm.texts import scrambled
@@ -30,10 +32,13 @@ SAMPLE_PER_SHARD, MAX_SAMPLE = 64, 2**22
 _ALL_BITS = 2**64 - 1
 _SAMPLE_SEED = 6
 _LEAF_SIZE = 128
+# A task takes about this many shards' worth of visitors.
+_VISITORS_PER_TASK = 2
 _VANTAGE_TRIALS, _TRIAL_SIZE = 8, 512
 _COMPARED_AT_ONCE = 2**19
 _PENDING_LINKS = 2**20
 _NONE = np.empty(0, np.uint64)
+_ROUTED = "task int, tree int, slice int, residents array<bigint>, visitors array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -84,11 +89,11 @@ class Ball:
 
 
 def close_pairs(
-    residents: np.ndarray, visitors: np.ndarray, metric: Metric, max_distance: int
+    residents: np.ndarray, visitors: np.ndarray, metric: Metric, max_distance: int, visits_only: bool = False
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs within ``max_distance`` of a resident and a resident or visitor, in batches of bounded size.
 
-    None is missed that is also within the radius of ``metric``.
+    None is missed that is also within the radius of ``metric``. ``visits_only`` leaves out those of two residents.
     """
     whole = Metric(_ALL_BITS, max_distance)
     branches = [(residents[np.argsort(scrambled(residents))], visitors)]
@@ -99,7 +104,7 @@ def close_pairs(
             continue
         queries = np.concatenate([residents, visitors])
         step = _COMPARED_AT_ONCE // max(len(residents), 1)
-        for first in range(0, len(queries), step):
+        for first in range(visits_only * len(residents), len(queries), step):
             distances = np.bitwise_count(queries[first : first + step, None] ^ residents)
             query, resident = np.divmod(np.flatnonzero(distances <= max_distance), max(len(residents), 1))
             once = query + first > resident
@@ -107,7 +112,10 @@ def close_pairs(
 
 
 class ShardTree:
-    """The top of one tree, as a list of nodes with the root first. Each leaf is a shard."""
+    """The top of one tree, as a list of nodes with the root first. Each leaf is a shard.
+
+    The sample also tells how many visitors each shard will get. Shard i has the tasks from ``first_tasks[i]`` on.
+    """
 
     def __init__(self, sample: np.ndarray, shards: int, metric: Metric, max_distance: int):
         self._splits: dict[int, tuple[Ball, int]] = {}
@@ -121,6 +129,19 @@ class ShardTree:
             self._splits[node] = ball, len(parts)
             parts[node] = _NONE
             parts += [residents for residents, _ in ball.divide(points, _NONE)]
+        visits = {shard: len(visitors) for shard, _, visitors in self.route(sample)}
+        room = _VISITORS_PER_TASK * max(len(sample) / shards, 1)
+        slices = [max(math.ceil(visits.get(shard, 0) / room), 1) for shard in range(len(self.shard_of))]
+        self.first_tasks = list(accumulate(slices, initial=0))
+
+    def tasks(self, fingerprints: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Each task that gets some of these fingerprints, its slice of its shard from 0, its residents and visitors."""
+        for shard, residents, visitors in self.route(fingerprints):
+            first, end = self.first_tasks[shard : shard + 2]
+            slices = dict(positions_by_value(scrambled(visitors) % np.uint64(end - first)))
+            for number in range(end - first):
+                if number in slices or len(residents):
+                    yield first + number, number, residents, visitors[slices.get(number, [])]
 
     def route(self, fingerprints: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each shard that some of these fingerprints reside in or visit, with its residents and its visitors."""
@@ -137,7 +158,7 @@ class ShardTree:
 
 
 def _shards(fingerprints: DataFrame, max_distance: int, shard_size: int) -> GroupedData:
-    """The shards of all trees, each as rows of its ``tree`` and arrays of ``residents`` and ``visitors``."""
+    """The tasks of all trees, each as rows of its ``tree``, its ``slice``, and arrays of ``residents`` and ``visitors``."""
     context = fingerprints.sparkSession.sparkContext
     fingerprints = fingerprints.select("fingerprint")
     count, draw = fingerprints.count(), keyed_uniform(_SAMPLE_SEED, "fingerprint")
@@ -146,22 +167,23 @@ def _shards(fingerprints: DataFrame, max_distance: int, shard_size: int) -> Grou
     drawn = fingerprints.filter(draw * count < 2 * wanted).orderBy(draw).limit(wanted)
     sample = drawn.toArrow()["fingerprint"].to_numpy().view(np.uint64)
     trees = [ShardTree(sample, shards, metric, max_distance) for metric in slice_metrics(max_distance)]
+    first_tasks = list(accumulate((tree.first_tasks[-1] for tree in trees), initial=0))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         points = np.concatenate([_NONE, *[batch["fingerprint"].to_numpy().view(np.uint64) for batch in batches]])
         for number, tree in enumerate(trees):
-            for shard, *members in tree.route(points):
-                keys = [pa.array([value], pa.int32()) for value in (shard * len(trees) + number, number)]
+            for task, part, *members in tree.tasks(points):
+                keys = [pa.array([value], pa.int32()) for value in (first_tasks[number] + task, number, part)]
                 lists = [pa.ListArray.from_arrays([0, len(group)], group.view(np.int64)) for group in members]
-                yield pa.record_batch([*keys, *lists], ["shard", "tree", "residents", "visitors"])
+                yield pa.record_batch([*keys, *lists], ["task", "tree", "slice", "residents", "visitors"])
 
-    routed = fingerprints.mapInArrow(route, "shard int, tree int, residents array<bigint>, visitors array<bigint>")
-    return routed.repartitionById(shards * len(trees), "shard").groupBy("shard")
+    return fingerprints.mapInArrow(route, _ROUTED).repartitionById(first_tasks[-1], "task").groupBy("task")
 
 
 def _shard_pairs(shard: pa.Table, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     members = [shard[name].combine_chunks().flatten().to_numpy().view(np.uint64) for name in ("residents", "visitors")]
-    return close_pairs(*members, slice_metrics(max_distance)[shard["tree"][0].as_py()], max_distance)
+    metric = slice_metrics(max_distance)[shard["tree"][0].as_py()]
+    return close_pairs(*members, metric, max_distance, visits_only=shard["slice"][0].as_py() > 0)
 
 
 def _joined(pairs: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:

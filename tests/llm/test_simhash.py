@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberwick.llm import jobs
 from emberwick.llm.components import CLAIMS, merge_components
 from emberwick.llm.simhash import drop_near_duplicates
-from emberwick.llm.vantage_trees import close_pairs, hamming_components, hamming_pairs, slice_metrics
+from emberwick.llm.vantage_trees import ShardTree, close_pairs, hamming_components, hamming_pairs, slice_metrics
 from emberwick.workspace import small_table
 from tests.llm.corpus import documents, lowered, prose, sample_rows, words_of
 from tests.support import assert_rows, from_columns
@@ -72,6 +72,15 @@ def test_pairs_and_groups_across_many_shards_are_exact(spark):
     assert_groups(hamming_components(table, 4, shard_size=150), "fingerprint", pairs)
 
 
+def test_no_task_of_a_thousand_shards_gets_four_times_its_share():
+    points, shards = np.random.default_rng(7).integers(0, 2**64, 2**20, np.uint64), 1024
+    tree = ShardTree(points[: 64 * shards], shards, slice_metrics(4)[0], 4)
+    loads = [(len(residents), len(visitors)) for *_, residents, visitors in tree.tasks(points)]
+    unsliced = [len(visitors) for *_, visitors in tree.route(points)]
+    assert sum(visitors for _, visitors in loads) == sum(unsliced)
+    assert max(map(sum, loads)) <= 4 * len(points) / shards < max(unsliced) / 5
+
+
 def test_a_long_path_and_a_hub_are_contracted_in_small_pieces(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, 1001 + i) for i in range(300)] + [(-1, -2)]
     claims = small_table(spark, [(node, b) for a, b in links for node in (a, b)], CLAIMS)
