@@ -4,6 +4,9 @@ Documents are dealt into blocks. A block asks once about each distinct key it ho
 of the corpus is still only one question per block. Keys are hashed to owners. All questions from one block to
 one owner travel as a single row of arrays, and the answers come back in the same order, without the keys.
 Each step is a deterministic function of a shuffled group, so Spark can repeat it after losing an executor.
+
+With n blocks that would be n squared rows. So many blocks send through relays: one for each group of root n blocks
+and each group of root n owners. No task then writes more than root n rows, and a relay holds about a block's worth.
 """
 
 import math
@@ -22,6 +25,8 @@ from emberwick.llm.columns import row_key, unused_name, whole_text
 from emberwick.llm.texts import ROW_BYTES, byte_strings, flat_bytes, offsets_of, scrambled
 
 BLOCK_BYTES = 8 * 2**20
+# Up to this many blocks write straight to the owners.
+DIRECT_BLOCKS = 256
 
 # A corpus is spread over all cores as long as that leaves a block this many bytes.
 _LEAST_BLOCK_BYTES = 2**16
@@ -44,16 +49,22 @@ class Questions:
     owners: np.ndarray
     columns: Arrays
 
-    def parcels(self, block: int) -> pa.Table:
-        """A row for each owner that is asked anything."""
+    def parcels(self, block: int, span: int = 1) -> pa.Table:
+        """A row for each owner that is asked anything or, with a ``span`` above 1, for each relay to that many.
+
+        A relay's parcel has the relay as its ``owner``, and the ``seat`` of each question's owner within the span.
+        """
         order = np.argsort(self.owners, kind="stable")
-        sizes = np.bincount(self.owners)
-        asked = np.flatnonzero(sizes).astype(np.int32)
-        offsets = pa.array(offsets_of(sizes[asked]), pa.int32())
-        lists = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in self.columns.items()}
+        groups = self.owners[order] // span
+        firsts = np.flatnonzero(np.append(len(order) > 0, groups[1:] != groups[:-1]))
+        asked, columns = groups[firsts].astype(np.int32), self.columns
+        if span > 1:
+            asked, columns = asked * span + block // span, {"seat": (self.owners % span).astype(np.int16)} | columns
+        offsets = pa.array(np.append(firsts, len(order)), pa.int32())
+        lists = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in columns.items()}
         return pa.table({"owner": asked, "block": np.full(len(asked), block, np.int32), **lists})
 
-    def matched(self, answers: np.ndarray, dtype: type) -> np.ndarray:
+    def matched(self, answers: np.ndarray, dtype: type | str) -> np.ndarray:
         """The bytes that the owners sent back, as one value for each question in its place."""
         values = np.empty(len(self.owners), dtype)
         values[np.argsort(self.owners, kind="stable")] = answers.view(dtype)
@@ -65,6 +76,12 @@ def _opened(parcels: pa.Table) -> Arrays:
     return {name: parcels[name].combine_chunks().flatten().to_numpy() for name in names}
 
 
+def _relayed(parcels: pa.Table, span: int) -> Questions:
+    """What a relay asks the owners on behalf of the blocks whose parcels it holds."""
+    columns = _opened(parcels)
+    return Questions(parcels["owner"][0].as_py() // span * span + columns.pop("seat").astype(np.int32), columns)
+
+
 def _parcel_schema(columns: StructType) -> str:
     return ", ".join(["owner int, block int", *[f"{c.name} array<{c.dataType.simpleString()}>" for c in columns]])
 
@@ -79,6 +96,7 @@ class Blocks:
         cores = docs.sparkSession.sparkContext.defaultParallelism
         size = docs.agg(F.sum(F.octet_length(whole_text()) + ROW_BYTES)).first()[0] or 1
         self.count = max(math.ceil(size / block_bytes), min(cores, math.ceil(size / _LEAST_BLOCK_BYTES)))
+        self._span = 1 if self.count <= DIRECT_BLOCKS else math.isqrt(self.count - 1) + 1
         self._partitions = min(self.count, _MOST_TASKS)
         self._key = unused_name(docs, "block")
         block = F.pmod(F.xxhash64(row_key()), F.lit(self.count)).cast("int")
@@ -117,8 +135,27 @@ class Blocks:
 
     def ask(self, put: Callable[..., Questions], columns: str, *answers: DataFrame) -> DataFrame:
         """The questions of all blocks. ``put`` is called as in :meth:`map`; ``columns`` gives their types as DDL."""
-        schema = _parcel_schema(StructType.fromDDL(columns))
-        return self._each(lambda block, *given: put(*given).parcels(block), schema, answers)
+        span = self._span
+        schema = _parcel_schema(StructType.fromDDL(columns if span == 1 else f"seat smallint, {columns}"))
+        return self._each(lambda block, *given: put(*given).parcels(block, span), schema, answers)
+
+    def _served(self, questions: DataFrame, serve: Callable[[GroupedData], DataFrame]) -> DataFrame:
+        """Take the questions to their owners, and what ``serve`` makes of them there back to the blocks."""
+        span = self._span
+        if span == 1:
+            return serve(self._grouped(questions, "owner"))
+
+        def forward(parcels: pa.Table) -> pa.Table:
+            return _relayed(parcels.sort_by("block"), span).parcels(parcels["owner"][0].as_py())
+
+        def back(parcels: pa.Table, mail: pa.Table) -> pa.Table:
+            parcels, (answers, _) = parcels.sort_by("block"), flat_bytes(mail.sort_by("owner")["answers"])
+            asked = _relayed(parcels, span)
+            return _replies(parcels, asked.matched(answers, f"V{len(answers) // len(asked.owners)}"))
+
+        forwarded = self._grouped(questions, "owner").applyInArrow(forward, questions.drop("seat").schema)
+        replies = serve(self._grouped(forwarded, "owner"))
+        return self._grouped(questions, "owner").cogroup(self._grouped(replies, "block")).applyInArrow(back, _REPLIES)
 
     def answer(self, questions: DataFrame, respond: Callable[[Arrays], np.ndarray]) -> DataFrame:
         """The answers that ``respond`` gives, seeing together what all blocks asked of one owner."""
@@ -126,7 +163,7 @@ class Blocks:
         def run(asked: pa.Table) -> pa.Table:
             return _replies(asked, respond(_opened(asked)))
 
-        return self._grouped(questions, "owner").applyInArrow(run, _REPLIES)
+        return self._served(questions, lambda owners: owners.applyInArrow(run, _REPLIES))
 
     def look_up(self, questions: DataFrame, table: DataFrame) -> DataFrame:
         """For each ``key`` asked about, its ``value`` in a table of any size, or 0 if it has none."""
@@ -143,8 +180,8 @@ class Blocks:
             return _replies(asked, np.append(entries["value"], 0)[found])
 
         entries = table.select("key", "value")
-        dealt = entries.mapInArrow(deal, _parcel_schema(entries.schema))
-        return self._grouped(questions, "owner").cogroup(self._grouped(dealt, "owner")).applyInArrow(run, _REPLIES)
+        dealt = self._grouped(entries.mapInArrow(deal, _parcel_schema(entries.schema)), "owner")
+        return self._served(questions, lambda owners: owners.cogroup(dealt).applyInArrow(run, _REPLIES))
 
 
 def _replies(asked: pa.Table, values: np.ndarray) -> pa.Table:
