@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -71,24 +72,43 @@ class Mining:
 
     FP-growth lists every subset of a frequent set, however large. So the sets in URLs with over ``tree_tokens``
     frequent tokens are grown a token at a time instead. That number divides the work and never changes the rules.
+
+    Long URLs with noisy labels can have more frequent sets than any cluster could count. Rather than drop some, mining
+    stops with :class:`TooManyTokenSets` before a step that would try over ``max_sets_per_url`` on the average URL.
     """
 
     min_support: float = 0.002
     min_count: int = 10
     min_confidence: float = 0.8
     tree_tokens: int = 12
+    max_sets_per_url: int = 2**15
+
+
+class TooManyTokenSets(ValueError):
+    """The labelled URLs have more frequent sets of tokens than :class:`Mining` allows."""
 
 
-def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each URL with each rule whose ``antecedent`` is among its ``tokens``.
+class MinedRules(NamedTuple):
+    """Stored ``rules`` about leading tokens, and the ``leaders``: each ``token`` with the ``leader`` standing for it.
+
+    Tokens that occur in just the same labelled URLs cannot be told apart, so a rule holds for any of them.
+    """
+
+    rules: DataFrame
+    leaders: DataFrame
+
+
+def _matches(urls: DataFrame, rules: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
+    """Each URL with each rule whose ``antecedent`` is among its ``tokens``, or among their ``leaders`` if given.
 
     A URL first loses the tokens that no rule has, so its length does not matter. Rules are indexed under
     their rarest token, so a token that most URLs have meets next to no rules.
     """
     carried = [name for name in urls.columns if name != "tokens"]
-    in_rules = store(rules.select(F.explode("antecedent").alias("token")).distinct())
-    postings = urls.select(*carried, F.explode_outer("tokens").alias("token")).join(in_rules, "token", "left_semi")
-    relevant = postings.groupBy(*carried).agg(F.collect_set("token").alias("tokens"))
+    used = rules.select(F.explode("antecedent").alias("leader")).distinct()
+    in_rules = store(used.withColumn("token", F.col("leader")) if leaders is None else used.join(leaders, "leader"))
+    postings = urls.select(*carried, F.explode_outer("tokens").alias("token")).join(in_rules, "token")
+    relevant = postings.groupBy(*carried).agg(F.collect_set("leader").alias("tokens"))
     proposed = relevant.withColumn("rarest", F.explode("tokens")).join(rules, "rarest")
     return proposed.filter(F.size(F.array_except("antecedent", "tokens")) == 0)
 
@@ -105,11 +125,17 @@ def _frequent_tokens(postings: DataFrame, least: int) -> DataFrame:
     return frequent.join(leaders, "holders").drop("holders")
 
 
-def _measured(examples: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+def _measured(examples: DataFrame, sets: DataFrame, least: int, most_trials: int) -> DataFrame:
     """The rule that each set of tokens makes among all examples, if at least ``least`` of them support it."""
-    blocked, allowed = F.sum("blocked"), F.sum("allowed")
+    blocked, allowed, sets = F.sum("blocked"), F.sum("allowed"), store(sets)
+    count, trials = sets.agg(F.count("*"), F.zeroifnull(F.sum("trials"))).first()
+    if trials > most_trials:
+        raise TooManyTokenSets(
+            f"{count} sets of tokens need {trials} trials on the labelled URLs, and {most_trials} are allowed; "
+            "raise min_support, min_count or max_sets_per_url"
+        )
     rules = (
-        _matches(examples, store(sets))
+        _matches(examples, sets.drop("trials"))
         .groupBy("antecedent", "rarest")
         .agg(
             F.when(blocked >= allowed, BLOCK).otherwise(ALLOW).alias("verdict"),
@@ -121,9 +147,10 @@ def _measured(examples: DataFrame, sets: DataFrame, least: int) -> DataFrame:
 
 
 def _token_sets(itemsets: DataFrame) -> DataFrame:
-    """Each row's ``items`` as a sorted ``antecedent``, with its ``rarest`` token."""
-    rarest = F.array_min("items")["token"]
-    return itemsets.select(F.sort_array("items.token").alias("antecedent"), rarest.alias("rarest"))
+    """Each row's ``items`` as a sorted ``antecedent``, with its ``rarest`` token, whose URLs are its ``trials``."""
+    rarest = F.array_min("items")
+    sets = itemsets.select(F.sort_array("items.token"), rarest["token"], rarest["urls"])
+    return sets.toDF("antecedent", "rarest", "trials")
 
 
 def _frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
@@ -147,7 +174,7 @@ def _narrower(rules: DataFrame, shorter: DataFrame) -> DataFrame:
     return narrowed.groupBy(*rules.columns).count().filter(F.col("count") == F.size("antecedent")).drop("count")
 
 
-def _grown_rules(examples: DataFrame, baskets: DataFrame, least: int) -> Iterator[DataFrame]:
+def _grown_rules(examples: DataFrame, baskets: DataFrame, least: int, most_trials: int) -> Iterator[DataFrame]:
     """The supported rules that fit one of these URLs: those of one token, then those of two, and so on.
 
     A rule is extended while it has support and exceptions and each of its tokens narrows it, since no other can
@@ -160,7 +187,7 @@ def _grown_rules(examples: DataFrame, baskets: DataFrame, least: int) -> Iterato
     itemsets = baskets.select(F.explode("items").alias("next")).select(F.array("next").alias("items"))
     extensible = None
     while True:
-        rules = store(_measured(examples, _token_sets(itemsets).distinct(), least))
+        rules = store(_measured(examples, _token_sets(itemsets).distinct(), least, most_trials))
         yield rules
         unsure = rules.filter("confidence < 1")
         extensible = unsure if extensible is None else store(_narrower(unsure, extensible))
@@ -173,17 +200,6 @@ def _grown_rules(examples: DataFrame, baskets: DataFrame, least: int) -> Iterato
         )
 
 
-def _for_all_tokens(rules: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Repeat each rule about leaders for all the tokens that they stand for."""
-    leader, token, members = F.col("leader"), F.col("token"), frequent.select("leader", "token")
-    spelled = rules.withColumn("tokens", F.array().cast("array<string>"))
-    for position in range(rules.agg(F.max(F.size("antecedent"))).first()[0] or 0):
-        joined = spelled.withColumn("leader", F.get("antecedent", position)).join(members, "leader", "left")
-        rarest = F.when(leader == F.col("rarest"), token).otherwise(F.col("rarest"))
-        spelled = joined.withColumns({"tokens": F.array_append("tokens", token), "rarest": rarest}).drop("token")
-    return spelled.withColumn("antecedent", F.sort_array(F.array_compact("tokens"))).select(*rules.columns)
-
-
 def _without_redundant(rules: DataFrame) -> DataFrame:
     """Drop each rule that is no surer than one with the same verdict and only some of its tokens."""
     masks = F.sequence(F.lit(1), F.expr("shiftleft(1L, size(antecedent)) - 1"))
@@ -194,8 +210,8 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
     return rules.join(redundant, "antecedent", "left_anti")
 
 
-def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """Rules from a table of ``url`` and ``verdict``, as a stored table for :func:`judge_urls`.
+def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> MinedRules:
+    """Rules from a table of ``url`` and ``verdict``, for :func:`judge_urls`.
 
     A rule has its tokens as ``antecedent``, the ``verdict`` that most URLs with them have, its ``support`` as a
     number of URLs, its ``confidence``, and its ``rarest`` token. Rows whose verdict is neither ``allow`` nor
@@ -216,26 +232,27 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     leading = postings.join(frequent.filter("token = leader"), "token")
     baskets = store(leading.groupBy("key", "copies").agg(F.collect_list(F.struct("urls", "token")).alias("items")))
 
-    is_short = F.size("items") <= mining.tree_tokens
-    of_short = _measured(examples, _frequent_sets(baskets.filter(is_short), least), least)
-    of_long = _grown_rules(examples, baskets.filter(~is_short), least)
+    is_short, most_trials = F.size("items") <= mining.tree_tokens, mining.max_sets_per_url * total
+    of_short = _measured(examples, _frequent_sets(baskets.filter(is_short), least), least, most_trials)
+    of_long = _grown_rules(examples, baskets.filter(~is_short), least, most_trials)
     supported = reduce(DataFrame.union, of_long, of_short).distinct()
     strong = store(supported.filter(F.col("confidence") >= mining.min_confidence))
-    return store(_for_all_tokens(store(_without_redundant(strong)), frequent))
+    return MinedRules(store(_without_redundant(strong)), frequent.select("token", "leader"))
 
 
-def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: MinedRules, default: str = ALLOW) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``mined_rule`` and ``confidence`` to ``page_id`` and ``url``.
 
     The longest listed rule that fits decides, and is named in ``rule``; of equally long ones the first does.
     Otherwise the mined rule with the highest confidence decides, then that with the most support, then one that
     blocks; and without any, ``default``. A null URL, or one without ``://``, has an empty host and path and no
-    tokens. Repeated rows each keep their row.
+    tokens. Repeated rows each keep their row, and a URL of any length counts whole. An empty table gives no rows, and
+    a column with the name of a new one is replaced.
     """
     key, best = unused_name(pages, "key"), unused_name(pages, "best")
     urls = pages.select(row_key("page_id", "url").alias("key"), url_tokens(whole_text("url")).alias("tokens"))
     ranked = F.struct("confidence", "support", "verdict", "antecedent")
-    strongest = _matches(urls, mined).groupBy(F.col("key").alias(key)).agg(F.max(ranked).alias(best))
+    strongest = _matches(urls, *mined).groupBy(F.col("key").alias(key)).agg(F.max(ranked).alias(best))
 
     url = whole_text("url")
     parsed = pages.withColumns({key: row_key("page_id", "url"), "host": url_host(url), "path": url_path(url)})

@@ -9,7 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberwick.llm import jobs
-from emberwick.llm.url_filter import ALLOW, BLOCK, ListedRule, Mining, judge_urls, mine_rules
+from emberwick.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    ListedRule,
+    MinedRules,
+    Mining,
+    TooManyTokenSets,
+    judge_urls,
+    mine_rules,
+)
 from emberwick.workspace import small_table
 from tests.llm.corpus import lowered
 from tests.support import assert_rows, physical_plan, stored_rows
@@ -58,6 +67,20 @@ def rules_by_counting(examples: list[tuple[list[str], str]]) -> list[tuple]:
     ]
 
 
+def spelled_out(mined: MinedRules):
+    """Each rule once for every choice among the tokens that its leaders stand for."""
+    members = defaultdict(list)
+    for token, leader in mined.leaders.collect():
+        members[leader].append(token)
+    rules = [
+        (sorted(tokens), rule.verdict, rule.support, rule.confidence)
+        for rule in mined.rules.collect()
+        for tokens in product(*map(members.get, rule.antecedent))
+    ]
+    schema = "antecedent array<string>, verdict string, support bigint, confidence double"
+    return small_table(mined.rules.sparkSession, rules, schema)
+
+
 def test_mined_rules_equal_counting_all_sets_and_judge_new_urls(spark):
     draw, rows, examples = random.Random(10), [], []
     for page_id in range(600):
@@ -70,7 +93,7 @@ def test_mined_rules_equal_counting_all_sets_and_judge_new_urls(spark):
         examples.append(([f"host:{first}", f"host:{second}", "host:test", f"path:{section}", site], verdict))
     expected = rules_by_counting(examples)
     rules = mine_rules(small_table(spark, [*rows, (None, None, BLOCK), (1, rows[0][1], None)], LABELLED))
-    assert_rows(rules.drop("rarest"), expected)
+    assert_rows(spelled_out(rules), expected)
 
     new = [
         (1, "https://Bets.Free.other/", BLOCK),
@@ -106,8 +129,8 @@ def test_long_urls_lose_no_rule(spark, tree_tokens):
     expected = rules_by_counting(examples)
     assert {("path:a", "path:b"), ("path:b", "path:twin")} <= {rule[0] for rule in expected}
     rules = mine_rules(small_table(spark, rows, LABELLED), Mining(tree_tokens=tree_tokens))
-    assert_rows(rules.drop("rarest"), expected)
-    assert rules.filter(~F.array_contains("antecedent", F.col("rarest"))).isEmpty()
+    assert_rows(spelled_out(rules), expected)
+    assert rules.rules.filter(~F.array_contains("antecedent", F.col("rarest"))).isEmpty()
 
 
 @pytest.mark.parametrize("tree_tokens", [0, 12])
@@ -130,4 +153,30 @@ def test_a_long_url_with_mixed_verdicts_does_not_explode(spark):
     words = [f"part{i}" for i in range(40)]
     mixed = [(0, "http://site.test/" + "/".join(words), verdict) for verdict in (ALLOW, BLOCK) * 10]
     alone = [(1, f"http://site.test/{word}", verdict) for word in words for verdict in (ALLOW, BLOCK)]
-    assert mine_rules(small_table(spark, mixed + alone, LABELLED)).isEmpty()
+    assert mine_rules(small_table(spark, mixed + alone, LABELLED)).rules.isEmpty()
+
+
+def test_groups_of_tokens_that_always_come_together_give_a_handful_of_rules(spark):
+    groups = ["/".join(f"{letter}{i}" for i in range(30)) for letter in "abcd"]
+    paths = list(product(*[(group, "") for group in groups])) * 10
+    rows = [(i, "http://site.test/" + "/".join(path), BLOCK if all(path) else ALLOW) for i, path in enumerate(paths)]
+    mined = mine_rules(small_table(spark, rows, LABELLED))
+    assert mined.rules.count() < 10
+    new = [(1, "http://other.test/a7/b29/c13/d5", BLOCK), (2, "http://other.test/a7/a8/b1/c2", ALLOW)]
+    assert_rows(judge_urls(small_table(spark, new, LABELLED), [], mined).select("page_id", "url", "verdict"), new)
+
+
+def test_long_noisy_urls_stop_the_mining_with_advice(spark):
+    draw, words = random.Random(12), [f"w{i}" for i in range(40)]
+    rows = [(i, "http://a.test/" + "/".join(draw.sample(words, 20)), draw.choice([ALLOW, BLOCK])) for i in range(1000)]
+    with pytest.raises(TooManyTokenSets, match="raise min_support"):
+        mine_rules(small_table(spark, rows, LABELLED), Mining(max_sets_per_url=1000))
+
+
+def test_ties_between_mined_rules_go_to_support_and_then_to_blocking(spark):
+    tied = [("path:a", ALLOW, 20), ("path:b", BLOCK, 10), ("path:c", ALLOW, 10)]
+    schema = "antecedent array<string>, rarest string, verdict string, support bigint, confidence double"
+    rules = small_table(spark, [([rule[0]], *rule, 0.9) for rule in tied], schema)
+    mined = MinedRules(rules, rules.selectExpr("rarest AS token", "rarest AS leader"))
+    pages = [(1, "http://site.test/a/b", ALLOW), (2, "http://site.test/b/c", BLOCK)]
+    assert_rows(judge_urls(small_table(spark, pages, LABELLED), [], mined).select("page_id", "url", "verdict"), pages)
