@@ -1,6 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
+Each stage takes a session, the documents that the stage before it kept, and the folder of tables. Every stage works
+on whole texts of any length and gives no rows for an empty table. All but the last return the columns that they are
+given, whatever their names; the last ignores all but ``doc_id`` and ``text``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +31,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of 13 words that an earlier document has, drop documents that lose every word, and renew ``n_chars``."""
+    """Cut runs of 13 words that an earlier document has, drop documents that lose every word, and renew ``n_chars``.
+
+    Null and empty texts stay as they are, and so do repeated rows, since neither of two is earlier.
+    """
     cleaned = without_repeated_passages(docs, window=13)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -42,7 +47,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id`` and byte-level BPE ``token_ids``, with digests of them and of their decoding."""
+    """Each row's ``doc_id`` and byte-level BPE ``token_ids``, with digests of them and of their decoding.
+
+    A null or empty text has no ids, and repeated rows each keep theirs.
+    """
     return bpe.encode_with_digests(docs, tokenizer_file(BYTE_TOKENIZER))
 
 

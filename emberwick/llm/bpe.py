@@ -115,9 +115,10 @@ def _require_byte_level(tokenizer_path: str) -> None:
 def encode(docs: DataFrame, tokenizer_path: str, leaf_bytes: int = LEAF_BYTES, decoded: bool = False) -> DataFrame:
     """Each row's ``doc_id`` and ``token_ids``, as the ``tokenizers`` library encodes the whole text.
 
-    No special tokens are added, but one that a text spells out is recognised. Only texts of over ``leaf_bytes``
-    are shuffled. A null or empty text has no ids, every repeated row keeps its own, and other columns are ignored.
-    With ``decoded``, the same tasks also add what :func:`decode` would, which saves a second Python worker each.
+    No special tokens are added, but one that a text spells out is recognised. Only texts of over ``leaf_bytes`` are
+    shuffled. A null or empty text has no ids, every repeated row keeps its own, and other columns are ignored. With
+    ``decoded``, the same tasks also add what :func:`decode` would, which saves a second Python worker each. An empty
+    table gives no rows.
     """
     _require_byte_level(tokenizer_path)
     joiner = on_workers(docs.sparkSession, tokenizer_path, Joiner)

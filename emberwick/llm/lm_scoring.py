@@ -102,8 +102,9 @@ def score_documents(docs: DataFrame, train: Column, depth: int = 4, block_bytes:
     * ``base_score``, the log10 probability under add-one unigrams, with ``n_tokens``, ``n_known`` and
       ``train_tokens``. Tokens are the words between ASCII white space, known by 64-bit hashes, and one end.
 
-    A null or empty text is just an end. Repeated rows are counted and scored as often as they come, a null
-    ``train`` is false, and other columns are ignored. Without training rows a byte costs 8 bits and a token nothing.
+    A null or empty text is just an end. Repeated rows are counted and scored as often as they come, a null ``train`` is
+    false, and other columns are ignored. Without training rows a byte costs 8 bits and a token nothing. A text counts
+    whole, however long, and an empty table gives no rows.
     """
     docs = docs.select("doc_id", whole_text().alias("text"), F.coalesce(train, F.lit(False)).alias("trained_on"))
     token_counts, gram_counts = _training_counts(docs, depth)

@@ -175,8 +175,9 @@ class QualityFilter:
     def judge(self, docs: DataFrame) -> DataFrame:
         """Add the ``BASE_STATISTICS``, ``base_failed``, ``kept`` and the forest's ``quality_score``, without a shuffle.
 
-        A document is kept if it passes both rules and its score reaches the threshold. A null or empty text has
-        all counts 0 and fails for its length.
+        A document is kept if it passes both rules and its score reaches the threshold. A null or empty text has all
+        counts 0 and fails for its length. Repeated rows each get their verdict. A text counts whole, however long. An
+        empty table gives no rows, and a column with the name of a new one is replaced.
         """
         counts = ", ".join(f"{name} bigint" for name in BASE_STATISTICS)
         schema = f"{counts}, base_failed boolean, kept boolean, quality_score double"

@@ -63,10 +63,11 @@ def near_duplicates(
 ) -> DataFrame:
     """Each row's ``doc_id``, its 64-bit ``fingerprint`` and its ``component_id``, the smallest id in its group.
 
-    Shingles are all runs of ``shingle`` words, with A to Z in lower case; a shorter text is one shingle.
-    Fingerprints that differ in at most ``max_distance`` bits are linked, and a group is all that links reach.
-    Copies count as one fingerprint before any search. A null or wordless text has the fingerprint 0 and is linked
-    like any other. A group whose rows all lack an id has a null ``component_id``. Other columns are ignored.
+    Shingles are all runs of ``shingle`` words, with A to Z in lower case; a shorter text is one shingle. Fingerprints
+    that differ in at most ``max_distance`` bits are linked, and a group is all that links reach. Copies count as one
+    fingerprint before any search. A null or wordless text has the fingerprint 0 and is linked like any other. A group
+    whose rows all lack an id has a null ``component_id``. Other columns are ignored. A text counts whole, however long,
+    and an empty table gives no rows.
     """
     rows, labelled = _grouped(docs, shingle, max_distance, shard_size)
     labelled = store(labelled)

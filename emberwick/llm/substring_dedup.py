@@ -182,8 +182,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block_bytes: int
     out. Words are separated by ASCII white space and compared as they are, through hashes of at least 96 bits.
     All windows are judged on the input, and what stays keeps its layout.
 
-    Repeats within a document, or between rows with the same id, stay. A row without an id counts as later than
-    all others. A text that is null or shorter than the window is never changed.
+    Repeats within a document, or between rows with the same id, stay. A row without an id counts as later than all
+    others. A text that is null or shorter than the window is never changed. A text counts whole, however long. An empty
+    table gives no rows, and a column with the name of a new one is replaced.
     """
     added = StructType.fromDDL(_ADDED).names
     cleaned, columns = _cleaned(docs.select(*columns_except(docs, added)), window, block_bytes)

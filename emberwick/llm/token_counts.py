@@ -78,8 +78,9 @@ def count_section_tokens(docs: DataFrame, sections: Column, tokenizer_path: str,
     token goes to the side with its ``first_character``, its ``last_character`` or the ``majority`` of its
     characters (the earlier side on a tie), or is divided ``proportional`` to them.
 
-    Sections are clipped to the text; a null start or end is that of the text, and a null array has no sections.
-    A null or empty text has no tokens. Rows are counted one by one, without a shuffle.
+    Sections are clipped to the text; a null start or end is that of the text, and a null array has no sections. A null
+    or empty text has no tokens. Rows are counted one by one, without a shuffle. A text counts whole, however long. An
+    empty table gives no rows, and a column with the name of a new one is replaced.
     """
     if rule not in RULES:
         raise ValueError(f"the rule must be one of {', '.join(RULES)}")

@@ -67,9 +67,10 @@ def write_token_files(
 ) -> None:
     """Encode each whole text, append ``end_id``, and write the ids to a new folder in order of ``doc_id``.
 
-    The folder must be on a store that both Spark and PyArrow reach from the executors. A null or empty text is just
-    the end id. Rows without an id come last, rows of one id in the order of their texts' hashes, and a repeated
-    row is written each time. Other columns are ignored, and an empty table gives a corpus without files.
+    The folder must be on a store that both Spark and PyArrow reach from the executors. A null or empty text is just the
+    end id. Rows without an id come last, rows of one id in the order of their texts' hashes, and a repeated row is
+    written each time. Other columns are ignored, and an empty table gives a corpus without files. A text of any length
+    is one frame, even if that makes its file larger than ``file_bytes``.
     """
     spark = docs.sparkSession
     folder, encoder = qualified(spark, folder), on_workers(spark, tokenizer_path, Encoder)

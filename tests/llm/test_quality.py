@@ -51,6 +51,28 @@ def test_constraints_hold_even_against_the_data():
     assert steps(free, 0).min() < -0.01 and ((free.probabilities(features) > 0.5) == labels).mean() > 0.88
 
 
+def test_the_flat_forest_scores_like_a_walk_down_each_tree():
+    rng = np.random.default_rng(7)
+    features = rng.integers(0, 9, (300, 3)).astype(float)
+    forest = fit_forest(features, (features @ [1, -1, 0.3] > rng.normal(size=300)).astype(float), [1, -1, 0])
+
+    def leaf_value(row, node):
+        while forest.child[node] != node:
+            node = forest.child[node] + int(row[forest.feature[node]] > forest.threshold[node])
+        return forest.value[node]
+
+    rows = np.vstack([features[:40], features[:40] + 0.5])
+    odds = np.exp([forest.prior + sum(leaf_value(row, root) for root in forest.roots) for row in rows])
+    np.testing.assert_allclose(forest.probabilities(rows), odds / (1 + odds))
+
+
+def test_judging_replaces_columns_with_its_own_names(spark):
+    docs = documents(spark, [(1, prose(1, 80)), (2, None)])
+    judge = QualityFilter.fit(docs, small_table(spark, [], "doc_id bigint, quality int")).judge
+    plain, clashing = judge(docs), judge(docs.withColumns({name: F.lit("mine") for name in ("kept", "N_WORDS")}))
+    assert_rows(clashing.select(*plain.columns), rows_of(plain))
+
+
 def test_held_out_documents_are_judged_like_their_labels(spark, medium_dir):
     docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     judged = QualityFilter.fit(docs, labels.filter("doc_id % 3 != 0").drop("toxic"), max_rows=250).judge(docs)
