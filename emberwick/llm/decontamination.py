@@ -3,6 +3,9 @@
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) hashes every run of k words and keeps the smallest of each w
 consecutive hashes. Two texts that share k + w - 1 words therefore share a kept hash. Documents and benchmark
 are joined on these fingerprints, and each hit is extended to the windows around it, which are compared as text.
+
+The documents are split into words once. A Bloom filter of bounded size stops nearly all their fingerprints in that
+pass, so even a benchmark too large to broadcast makes next to nothing of the corpus cross the network.
 """
 
 from collections.abc import Callable, Mapping
@@ -15,8 +18,8 @@ from emberwick.functions.columns import mapped
 from emberwick.llm.columns import ascii_lower, columns_except, row_key, unused_name, whole_text
 from emberwick.workspace import store
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word of a lower-cased text is a run of ASCII letters, digits and characters beyond ASCII.
+WORD_PATTERN = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 # A benchmark table of up to this size is broadcast; a larger one is joined by a shuffle.
 BROADCAST_BYTES = 32 * 2**20
@@ -26,6 +29,8 @@ _SEGMENT_WORDS = 512
 # A fingerprint's low bits hold its place in the segment, so that the smallest hash brings its place along.
 _PLACE_MASK = 2**12 - 1
 _ROW_BYTES = 64
+# The Bloom filter is a broadcast table of at most this many 64-bit words. A fingerprint sets four bits of one.
+_MOST_SIEVE_WORDS, _SIEVE_BITS = 2**20, 4
 # Longer windows are winnowed as if they had this many words, which keeps the expressions small.
 _LONGEST_GUARANTEE = 12
 
@@ -46,12 +51,15 @@ def _sliding(values: Column, width: Column | int, use: Callable[[Column, Column]
 
 
 def _segments(words: Column, window: int) -> Column:
-    """Rows of ``words`` and their ``offset`` in the text, such that every window lies within one of them."""
+    """Rows of ``words``, their ``offset`` and the text's ``n_words``, such that every window lies within one."""
+
+    def cut(whole: Column) -> Column:
+        def segment(run: Column, start: Column) -> Column:
+            return F.struct(run.alias("words"), start.alias("offset"), F.size(whole).alias("n_words"))
 
-    def segment(run: Column, start: Column) -> Column:
-        return F.struct(run.alias("words"), start.alias("offset"))
+        return _sliding(whole, _SEGMENT_WORDS + window - 1, segment, _SEGMENT_WORDS)
 
-    return F.inline(_with(words, lambda w: _sliding(w, _SEGMENT_WORDS + window - 1, segment, _SEGMENT_WORDS)))
+    return F.inline(_with(words, cut))
 
 
 def _gram_words(guarantee: int) -> int:
@@ -79,20 +87,37 @@ def winnow(word_hashes: Column, start: Column, guarantee: int) -> Column:
 def _fingerprints(segments: DataFrame, guarantees: Mapping[int, Column]) -> DataFrame:
     """A row per segment and kept ``fingerprint``, with its ``place``, for each guarantee whose condition holds.
 
+    The first step through a text ``opens`` it, and has its rows even without a fingerprint.
     Stepping through a segment with ``explode`` keeps the work in generated code, which loops over arrays are not.
     """
     hashes, start, mark = F.col("hashes"), F.col("start"), F.col("mark")
     marks = [F.when(applies, winnow(hashes, start, guarantee)) for guarantee, applies in guarantees.items()]
+    opens = F.col("offset") + F.zeroifnull(start) == 0
     return (
         segments.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
         .select("*", F.posexplode_outer(hashes).alias("start", "first_hash"))
-        .select(*segments.columns, F.array(*marks).alias("marks"))
-        .select(*segments.columns, F.explode_outer("marks").alias("mark"))
-        .filter(mark.isNotNull())
+        .select(*segments.columns, opens.alias("opens"), F.array(*marks).alias("marks"))
+        .select(*segments.columns, "opens", F.explode_outer("marks").alias("mark"))
+        .filter(mark.isNotNull() | F.col("opens"))
         .withColumns({"fingerprint": mark.bitwiseAND(~_PLACE_MASK), "place": mark.bitwiseAND(_PLACE_MASK).cast("int")})
     )
 
 
+def _sieve_cell(words: int) -> tuple[Column, Column]:
+    """The word of the Bloom filter that a row's ``fingerprint`` falls in, and the bits that it has there."""
+    mixed = F.xxhash64("fingerprint")
+    places = [F.shiftright(mixed, 32 + 6 * i).bitwiseAND(63).cast("int") for i in range(_SIEVE_BITS)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    return mixed.bitwiseAND(words - 1), reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+
+def _sieve(fingerprints: DataFrame, words: int) -> DataFrame:
+    """The ``bits`` of every ``word`` of the Bloom filter."""
+    blank = fingerprints.sparkSession.range(words).selectExpr("id AS word", "0L AS bits")
+    cells = blank.union(fingerprints.select(*_sieve_cell(words)))
+    return store(cells.groupBy("word").agg(F.bit_or("bits").alias("bits")))
+
+
 def _for_joining(df: DataFrame, row_bytes: Column, broadcast_bytes: int) -> DataFrame:
     table = store(df)
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
@@ -122,28 +147,41 @@ class BenchmarkIndex:
         guarantee = mapped(F.col("length"), guarantee_of)
         marked = _fingerprints(segments, {each: guarantee == each for each in self.guarantees})
         slack = mapped(F.col("length"), {length: length - _gram_words(fit) for length, fit in guarantee_of.items()})
-        fingerprints = marked.select("fingerprint", "length", slack.alias("slack"))
+        fingerprints = marked.filter("mark IS NOT NULL").select("fingerprint", "length", slack.alias("slack"))
         self._fingerprints = _for_joining(fingerprints.distinct(), F.lit(_ROW_BYTES), broadcast_bytes)
+        self._sieve_words = min(2 ** self._fingerprints.count().bit_length(), _MOST_SIEVE_WORDS)
+        self._sieve = F.broadcast(_sieve(self._fingerprints, self._sieve_words))
 
         passages = _sliding(F.col("words"), F.col("length"), lambda run, _: F.array_join(run, " "))
         windows = segments.select("item_id", "length", F.explode(passages).alias("passage"))
         row_bytes = F.octet_length(F.concat_ws("", "item_id", "passage")) + _ROW_BYTES
         self._windows = _for_joining(windows.distinct(), row_bytes, broadcast_bytes)
 
-    def occurrences(self, docs: DataFrame) -> DataFrame:
-        """Rows of a document's ``key``, an ``item_id``, and the ``start`` and ``length`` of a window they share.
+    def sift(self, docs: DataFrame) -> DataFrame:
+        """The one pass over the words: each ``fingerprint`` that may be the benchmark's, with the words around it.
 
-        An occurrence comes once for each fingerprint that leads to it.
+        Every document has at least one row, if need be without a fingerprint, for its ``key`` and ``n_words``.
         """
         segments = docs.select(row_key().alias("key"), _segments(_words(whole_text()), self.window))
-        lead = F.least("place", F.lit(self.window - 1))
-        hits = _fingerprints(segments, dict.fromkeys(self.guarantees, F.lit(True))).select(
+        word, bits = _sieve_cell(self._sieve_words)
+        marked = _fingerprints(segments, dict.fromkeys(self.guarantees, F.lit(True))).withColumn("word", word)
+        passes, lead = F.col("bits").bitwiseAND(bits) == bits, F.least("place", F.lit(self.window - 1))
+        context = F.slice("words", F.col("place") - lead + 1, lead + self.window)
+        sifted = marked.join(self._sieve, "word").filter(passes | F.col("opens"))
+        return sifted.select(
             "key",
-            "fingerprint",
+            "n_words",
+            F.when(passes, F.col("fingerprint")).alias("fingerprint"),
             (F.col("offset") + F.col("place")).alias("position"),
             lead.alias("lead"),
-            F.slice("words", F.col("place") - lead + 1, lead + self.window).alias("context"),
+            F.when(passes, context).alias("context"),
         )
+
+    def occurrences(self, hits: DataFrame) -> DataFrame:
+        """From :meth:`sift`, a document's ``key``, an ``item_id``, and the ``start`` and ``length`` of a shared window.
+
+        An occurrence comes once for each fingerprint that leads to it.
+        """
         extended = hits.join(self._fingerprints, "fingerprint").withColumn(
             "back", F.explode(F.sequence(F.lit(0), F.least("lead", "slack")))
         )
@@ -163,29 +201,32 @@ def find_contamination(
     The new columns are ``n_words``, ``hit_words`` (the sorted positions, from 0, of the words inside any
     occurrence of a benchmark window), ``item_ids`` (the items of those windows, as sorted strings) and
     ``contaminated``. A null or empty text has no words, in either table. Rows of one ``item_id`` count as one
-    item; an item without an id causes hits but is not listed. Repeated documents each keep their row.
+    item; an item without an id causes hits but is not listed. Repeated documents each keep their row. Texts of any
+    length are searched whole, an empty table gives no rows, and a column with the name of a new one is replaced.
     """
-    occurrences = BenchmarkIndex(benchmark, window, broadcast_bytes).occurrences(docs)
-    spans = F.collect_set(F.struct("start", "length"))
+    index = BenchmarkIndex(benchmark, window, broadcast_bytes)
+    sifted = store(index.sift(docs))
+    occurrences = index.occurrences(sifted).unionByName(sifted.select("key", "n_words"), allowMissingColumns=True)
+    spans = F.collect_set(F.when(F.col("start").isNotNull(), F.struct("start", "length")))
     positions = F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.start + span.length - 1)))
     key, found = unused_name(docs, "key"), unused_name(docs, "found")
     shared = occurrences.groupBy(F.col("key").alias(key)).agg(
         F.struct(
+            F.max("n_words").cast("bigint").alias("n_words"),
             F.sort_array(F.array_distinct(positions)).alias("hit_words"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         ).alias(found)
     )
-    counted = docs.withColumns({key: row_key(), "n_words": F.regexp_count(whole_text(), F.lit(WORD_PATTERN))})
-    return counted.join(store(shared), key, "left").select(
+    joined = docs.withColumn(key, row_key()).join(shared.hint("merge"), key, "left")
+    return joined.select(
         *columns_except(docs, ["n_words", "hit_words", "item_ids", "contaminated"]),
-        F.col("n_words").cast("bigint"),
-        *[F.coalesce(F.col(found)[name], F.array()).alias(name) for name in ("hit_words", "item_ids")],
-        F.col(found).isNotNull().alias("contaminated"),
+        f"{found}.*",
+        (F.size(F.col(found)["hit_words"]) > 0).alias("contaminated"),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents, unchanged, that :func:`find_contamination` finds clean."""
-    key = unused_name(docs, "key")
-    contaminated = store(BenchmarkIndex(benchmark, window).occurrences(docs).select(F.col("key").alias(key)).distinct())
+    key, index = unused_name(docs, "key"), BenchmarkIndex(benchmark, window)
+    contaminated = store(index.occurrences(index.sift(docs)).select(F.col("key").alias(key)).distinct())
     return docs.withColumn(key, row_key()).join(contaminated, key, "left_anti").drop(key)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emberwick.llm import jobs
 from emberwick.llm.decontamination import BROADCAST_BYTES, BenchmarkIndex, drop_contaminated, find_contamination
+from emberwick.sources.tables import read_table
 from tests.llm.corpus import digest, documents, lowered, prose, sample_rows
 from tests.support import assert_rows, physical_plan, stored_rows
 
@@ -74,5 +75,14 @@ def test_clean_documents_and_their_columns_stay(spark):
 
 def test_the_search_neither_shuffles_documents_nor_leaves_the_jvm(spark):
     index = BenchmarkIndex(benchmark_of(spark, [(1, prose(1, 20))]))
-    plan = physical_plan(index.occurrences(documents(spark, [(1, prose(1, 30))])))
+    plan = physical_plan(index.occurrences(index.sift(documents(spark, [(1, prose(1, 30))]))))
     assert not re.search("hashpartitioning|Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
+
+
+def test_little_of_the_corpus_reaches_the_join_with_a_benchmark_too_large_to_broadcast(spark, medium_dir):
+    docs, benchmark = (read_table(spark, medium_dir, name) for name in ("documents", "benchmark"))
+    sifted = BenchmarkIndex(benchmark, broadcast_bytes=0).sift(docs)
+    assert "hashpartitioning" not in physical_plan(sifted)
+    (passed,) = sifted.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    assert passed < 0.2 * docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    assert "regexp" not in physical_plan(find_contamination(docs, benchmark))
