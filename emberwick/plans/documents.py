@@ -1,6 +1,7 @@
 """Jobs on documents and conversations: term counts, chat files and question answering."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberwick.models import stand_ins
 from emberwick.operators import retrieval, text
@@ -8,7 +9,8 @@ from emberwick.operators.inference import Loader
 from emberwick.operators.skew import spread
 from emberwick.operators.stored_index import StoredIndex
 from emberwick.sources.chat import read_chat_jsonl, write_chat_jsonl
-from emberwick.sources.tables import read_table
+from emberwick.sources.csv import read_csv
+from emberwick.sources.tables import DOCUMENTS, read_table
 from emberwick.workspace import new_folder, publish, scratch_folder, store
 
 # Laying chunks out costs about as much as comparing them with this many questions.
@@ -23,6 +25,15 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "benchmark").withColumnRenamed("text", "question")
 
 
+def ingest_document_export(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load CSV files of whole documents as the table ``documents``. Many tasks share each file, whatever its size.
+
+    Nearly every record of such an export has line breaks. An empty value loads as null.
+    """
+    documents = read_csv(spark, csv_dir, DOCUMENTS, missing="", multiline=True, whole_file_bytes=0)
+    return documents.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted vocabulary of the documents and the sparse matrix of their term counts."""
     return text.term_counts(_documents(spark, data_dir), "doc_id", "text")

@@ -4,7 +4,7 @@ import pytest
 
 from emberwick.functions.arrays import unit_rows
 from emberwick.operators import neighbors
-from emberwick.operators.neighbors import most_similar, neighbor_graph
+from emberwick.operators.neighbors import analogy, most_similar, neighbor_graph
 from emberwick.operators.overlapping_cells import OverlappingCells
 from emberwick.operators.search import Search
 from emberwick.plans.vectors import embedding_neighbor_graph
@@ -57,7 +57,11 @@ def test_a_graph_bounds_the_exact_search_and_depends_on_no_layout(spark, monkeyp
     vectors = from_columns(spark, id=range(len(x)), vector=x)
     edges, exact = neighbor_graph(vectors, k=4).edges, rows_of(most_similar(vectors, k=4))
     assert rows_of(edges) == rows_of(neighbor_graph(vectors.repartition(7), k=4).edges)
+    firsts = np.arange(0, 1100, 7)[:, None]
+    questions = from_columns(spark, id=firsts.ravel(), positive=firsts + [0, 45], negative=firsts + 1)
+    answers = rows_of(analogy(vectors, questions, k=2))
     monkeypatch.setattr(neighbors, "INDEX_FROM_PAIRS", 1)
+    assert_rows(analogy(vectors, questions, k=2, graph=edges), answers)
     bounded = most_similar(vectors, k=4, graph=edges.filter("id > 9"))
     assert "probes" in physical_plan(bounded)
     assert_rows(bounded, exact)
