@@ -25,12 +25,13 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "benchmark").withColumnRenamed("text", "question")
 
 
-def ingest_document_export(spark: SparkSession, csv_dir: str) -> DataFrame:
+def ingest_document_export(spark: SparkSession, csv_dir: str, schema: str = DOCUMENTS) -> DataFrame:
     """Load CSV files of whole documents as the table ``documents``. Many tasks share each file, whatever its size.
 
-    Nearly every record of such an export has line breaks. An empty value loads as null.
+    Nearly every record of such an export has line breaks. An empty value loads as null. ``schema`` lists the columns
+    of the files, which must include ``text``.
     """
-    documents = read_csv(spark, csv_dir, DOCUMENTS, missing="", multiline=True, whole_file_bytes=0)
+    documents = read_csv(spark, csv_dir, schema, missing="", multiline=True, whole_file_bytes=0)
     return documents.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

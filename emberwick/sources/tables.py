@@ -11,7 +11,7 @@ RETAIL_LINES = (
     "invoice_no string, stock_code string, description string, quantity int, invoice_date string, "
     "unit_price decimal(10,2), customer_id bigint, country string"
 )
-DOCUMENTS = "doc_id bigint, text string, lang string, source string"
+DOCUMENTS = "doc_id bigint, text string"
 FLIGHT_STATES = (
     "time_ingest timestamp_ntz, icao24 string, callsign string, last_contact timestamp_ntz, "
     "longitude double, latitude double, geo_altitude double, on_ground boolean, velocity double"
