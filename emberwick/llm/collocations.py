@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwick.llm.columns import whole_text
@@ -26,6 +26,7 @@ from emberwick.llm.hat_trie import CONTAINER_KEYS, ID_BITS, HatTrie
 from emberwick.llm.language import UNDETERMINED
 from emberwick.llm.sorted_runs import Run
 from emberwick.llm.texts import byte_strings, flat_bytes, offsets_of, text_slices
+from emberwick.operators.ordering import with_running_totals
 from emberwick.workspace import store
 
 # No phrase reaches across one of the first characters. The second only separate words.
@@ -37,14 +38,13 @@ _RUNS = "task int, run binary"
 _TOTALS = "lang string, phrase string, size int, occurrences bigint"
 # Stands before the name of a language, which could else be empty like the word that pads short keys.
 _LANGUAGE_MARK = " "
-_WORDS_AT_ONCE = 2**18
+_BYTES_AT_ONCE, _WORDS_AT_ONCE = 2**20, 2**17
 # A corpus is spread over all cores as long as that leaves a partition this many bytes.
 _LEAST_PARTITION_BYTES = 2**16
 # A prefix is crowded if it would fill this share of a partition. The most crowded are broadcast, 8 MB at most.
 _CROWDED_SHARE, _MOST_CROWDED = 1 / 8, 2**20
 # Crowded prefixes are looked for in about this much text for each partition, and in no less than the second amount.
 _SAMPLE_BYTES_PER_PARTITION, _LEAST_SAMPLE_BYTES = 2**14, 2**20
-_LISTS_PER_MERGE = 32
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -111,7 +111,7 @@ class PhraseCounter:
 
     max_words: int = 4
     partition_bytes: int = 8 * 2**20
-    spill_keys: int = 2**20
+    spill_keys: int = 2**19
     container_keys: int = CONTAINER_KEYS
     fan_out: int = 1024
 
@@ -125,7 +125,7 @@ class PhraseCounter:
         """Count the keys of all texts in a trie, and give it up as a run whenever it or its vocabulary is full."""
         no_words = pa.array([b""])
         vocabulary, trie = no_words, HatTrie(1 + self.max_words, self.container_keys)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _BYTES_AT_ONCE):
             (words, pieces, text_numbers), names = _words(batch["text"]), batch["lang"].cast(pa.binary())
             for start in range(0, len(words), _WORDS_AT_ONCE):
                 reach = slice(start, start + _WORDS_AT_ONCE + self.max_words - 1)
@@ -239,15 +239,10 @@ def _with_weakest_cut(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     return gathered.select("lang", "phrase", "a", F.inline(F.array(weakest)))
 
 
-def _leading(scored: DataFrame, top: int, most_rows: int) -> DataFrame:
-    """Each language's first ``top`` with their ``rank``, by merging shortlists, so no task sorts a whole language."""
-    order, lists = [F.desc("score"), F.desc("a"), "phrase"], math.ceil(most_rows / max(top, 1))
-    while True:
-        lists = max(math.ceil(lists / _LISTS_PER_MERGE), 1)
-        shortlist = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(lists))).orderBy(*order)
-        scored = scored.withColumn("rank", F.row_number().over(shortlist)).filter(F.col("rank") <= top)
-        if lists == 1:
-            return scored
+def _leading(scored: DataFrame, top: int) -> DataFrame:
+    """Each language's first ``top`` with their ``rank``. No task sorts a whole language."""
+    placed = with_running_totals(store(scored), ["lang"], [F.desc("score"), F.desc("a"), "phrase"], phrases=F.lit(1))
+    return placed.withColumnRenamed("running_phrases", "rank").filter(F.col("rank") <= top)
 
 
 def rank_collocations(counts: DataFrame, subsumed_share: float = 0.8, top: int = 2000) -> DataFrame:
@@ -255,8 +250,8 @@ def rank_collocations(counts: DataFrame, subsumed_share: float = 0.8, top: int =
     candidates = counts.filter("size > 1").withColumnRenamed("occurrences", "a")
     scored = _with_weakest_cut(_standing_alone(candidates, subsumed_share), counts)
     words = counts.filter("size = 0").selectExpr("lang", "occurrences AS n")
-    ranked = _leading(scored, top, candidates.count()).join(words, "lang")
-    return ranked.select("lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score")
+    ranked = _leading(scored, top).join(words, "lang")
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def collocations(
