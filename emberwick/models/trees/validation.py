@@ -52,7 +52,7 @@ def _cells_of_all_models(k: int, cells: pa.Table) -> Shard:
 
 
 def _outcomes(shard: Shard) -> list[np.ndarray]:
-    """Per cell: the training rows and their loss; the held-out rows, their loss, the positives and those called right."""
+    """Per cell: the training rows and their loss; the held-out rows, their loss, and the positive and correct ones."""
     margin, rows, positives = shard["margin"], shard["held_rows"], shard["held_positives"]
     loss_if_negative = np.logaddexp(0, margin)
     training = shard["rows"], shard["rows"] * loss_if_negative - shard["positives"] * margin

@@ -28,7 +28,8 @@ def _write(path, rows, header=("id", "note", "price"), encoding="utf-8", ending=
 
 def _rows(count: int) -> list[tuple]:
     rng = random.Random(count)
-    notes = ["x" + "".join(rng.choices(['"', ",", "\n", "\n\n", " ", "é€", "\\", "7,ok,1"], k=9)) for _ in range(count)]
+    pieces = ['"', ",", "\n", "\n\n", " ", "é€", "\\", "7,ok,1"]
+    notes = ["x" + "".join(rng.choices(pieces, k=9)) for _ in range(count)]
     notes[count // 2] = 'over "several" ranges\n\n' * 250
     return [(number, note, number / 4) for number, note in enumerate(notes)]
 

@@ -36,6 +36,13 @@ def test_descent_reaches_its_recall_with_fewer_comparisons_than_cells_alone(spar
     assert history.comparisons.sum() < 0.8 * (sizes @ sizes + len(x) * len(sizes))
 
 
+def test_lists_grow_when_the_rounds_stall_below_the_wanted_recall(spark):
+    x = np.random.default_rng(3).normal(size=(1000, 64))
+    graph = neighbor_graph(from_columns(spark, id=range(len(x)), vector=x), k=5, recall=0.99)
+    degrees = as_frame(graph.history, "round").degree
+    assert degrees.is_monotonic_increasing and degrees.nunique() > 1 and _recall(x, graph.edges, 5) >= 0.97
+
+
 def test_a_flood_of_copies_and_a_hub_that_thousands_list(spark):
     rng = np.random.default_rng(1)
     centre, copied = rng.normal(size=(2, 48))

@@ -64,9 +64,8 @@ def test_a_head_on_a_callers_encoder_with_topics_that_have_no_example(spark, out
     texts = from_columns(spark, key=range(5), text=["aa", "bb", "cc", None, "aa"], topic=[*labels, 9, None])
     head = TopicHead.fit(texts, "text", "topic", ["w", "x", "y", "z"], _load_letter_counter)
     head.save(spark, out_dir)
-    fitted, loaded = (
-        rows_of(each.label(texts, "text", _load_letter_counter, ["key"])) for each in (head, TopicHead.load(spark, out_dir))
-    )
+    heads = head, TopicHead.load(spark, out_dir)
+    fitted, loaded = (rows_of(each.label(texts, "text", _load_letter_counter, ["key"])) for each in heads)
     assert fitted == loaded and fitted[0][1:] == fitted[4][1:]
     assert [row[2] for row in fitted[:3]] == labels and all(sum(row[1]) == pytest.approx(1) for row in fitted)
 
