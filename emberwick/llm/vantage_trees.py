@@ -158,7 +158,7 @@ class ShardTree:
 
 
 def _shards(fingerprints: DataFrame, max_distance: int, shard_size: int) -> GroupedData:
-    """The tasks of all trees, each as rows of its ``tree``, its ``slice``, and arrays of ``residents`` and ``visitors``."""
+    """The tasks of all trees, each as rows of its ``tree``, ``slice``, and arrays of ``residents`` and ``visitors``."""
     context = fingerprints.sparkSession.sparkContext
     fingerprints = fingerprints.select("fingerprint")
     count, draw = fingerprints.count(), keyed_uniform(_SAMPLE_SEED, "fingerprint")
