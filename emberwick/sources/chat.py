@@ -5,11 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberwick.functions.json import parsed_whole
 from emberwick.operators.skew import expand_runs, gather, split_runs
-from emberwick.sources.long_texts import write_long_texts
+from emberwick.sources.long_chats import LINE_END, LINE_START, MESSAGE, read_long_chats
+from emberwick.sources.long_texts import is_long_file, write_long_texts
 from emberwick.workspace import store
 
-LINE_SCHEMA = "conv_id bigint, first_turn bigint, messages array<struct<role:string,content:string>>"
+LINE_SCHEMA = f"conv_id bigint, first_turn bigint, messages array<{MESSAGE}>"
 
 # Leaves room to add a position without overflow.
 _MAX_FIRST_TURN = 2**62
@@ -37,7 +39,7 @@ def _line_piece(messages: Column) -> Column:
     """What one part of a conversation adds to its line: its messages, and the line's opening or end if it has it."""
     listed = F.btrim(json_line(messages), F.lit("[]"))
     is_first, is_last = F.col("first_item") == 0, F.col("first_item") + F.size("items") == F.col("item_count")
-    return F.concat(F.when(is_first, '{"messages":[').otherwise(","), listed, F.when(is_last, "]}\n").otherwise(""))
+    return F.concat(F.when(is_first, LINE_START).otherwise(","), listed, F.when(is_last, LINE_END).otherwise(""))
 
 
 def write_chat_jsonl(turns: DataFrame, path: str, system: str | None = None, max_bytes: int | None = None) -> DataFrame:
@@ -73,18 +75,12 @@ def read_chat_jsonl(spark: SparkSession, path: str) -> ChatFiles:
 
     A line without a ``conv_id`` gets one by hashing its text and its number among the equal lines.
     A conversation too long for one line can come in several with the same ``conv_id``, each with the number of its
-    first message in ``first_turn``. Blank lines are skipped.
+    first message in ``first_turn``. Blank lines are skipped. The files to which :func:`write_chat_jsonl` streams its
+    longest conversations are read message by message, by many tasks; a damaged one is listed with a null ``line``.
     """
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
-    # The parser stops after the first value. Inside an object it must also account for what follows.
-    wrapped = F.concat(F.lit('{"record":'), "line", F.lit(',"whole":true}'))
-    parsed = F.from_json(
-        wrapped,
-        f"record struct<{LINE_SCHEMA}>, whole boolean, problem string",
-        {"columnNameOfCorruptRecord": "problem", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
-    )
-    # Parsing through a generator keeps the optimizer from parsing again for each field that is used.
-    records = lines.filter(F.trim("line") != "").select("*", F.inline(F.array(parsed)))
+    lines = spark.read.text(path).filter(~is_long_file())
+    lines = lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    records = lines.filter(F.trim("line") != "").select("*", parsed_whole(F.col("line"), f"struct<{LINE_SCHEMA}>"))
     is_valid = F.col("problem").isNull() & F.col("whole").isNotNull() & F.col("record.messages").isNotNull()
     is_valid &= F.coalesce("record.first_turn", F.lit(0)).between(0, _MAX_FIRST_TURN)
     unnumbered = F.when(is_valid & F.col("record.conv_id").isNull(), F.xxhash64("line")).alias("line_hash")
@@ -101,4 +97,8 @@ def read_chat_jsonl(spark: SparkSession, path: str) -> ChatFiles:
         .withColumn("turn", F.col("first_turn") + F.col("position"))
         .select("conv_id", "turn", "message.role", F.col("message.content").alias("text"))
     )
-    return ChatFiles(turns, records.filter("rejected IS NOT NULL").select("rejected.*"))
+    set_aside = records.filter("rejected IS NOT NULL").select("rejected.*")
+    if (streamed := read_long_chats(spark, path)) is None:
+        return ChatFiles(turns, set_aside)
+    long_turns, damaged = streamed
+    return ChatFiles(turns.union(long_turns), set_aside.unionByName(damaged, allowMissingColumns=True))

@@ -12,7 +12,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwick.functions.columns import named
@@ -21,9 +21,17 @@ from emberwick.workspace import qualified, store
 
 log = logging.getLogger(__name__)
 
+LONG_FILE_GLOB = "long-*"
+
+_LONG_FILE_NAME = r"^long-[0-9a-f]{8}-[0-9a-f]{56}\."
 _FILES = "name string, item_count bigint, bytes bigint"
 
 
+def is_long_file() -> Column:
+    """Whether a scanned file is one of :func:`write_long_texts`. As a filter, it keeps the others from being opened."""
+    return F.col("_metadata.file_name").rlike(_LONG_FILE_NAME)
+
+
 def _append_pieces(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write sorted pieces to their files. A file stays hidden until it is whole, so a lost task leaves no half."""
     file_system, path = open_location(folder)

@@ -59,3 +59,58 @@ def test_an_export_has_the_same_lines_whatever_fits_a_row(spark, tmp_path, syste
     assert_rows(streamed, [row if row.conv_id == 3 and max_bytes > 1 else (*row[:2], None, None) for row in whole])
     files = read_chat_jsonl(spark, f"{tmp_path}/streamed chats")
     assert files.rejected.isEmpty() and files.turns.count() == sum(row.message_count for row in whole)
+
+
+@pytest.fixture
+def small_ranges(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "509")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def _export(spark, folder, chats: dict[int, list[str]]) -> None:
+    rows = [(key, turn, "user", text) for key, texts in chats.items() for turn, text in enumerate(texts)]
+    write_chat_jsonl(small_table(spark, rows, "conv_id bigint, turn int, role string, text string"), folder, None, 2000)
+
+
+def _texts_by_id(turns) -> dict[int, list[str]]:
+    chats = {}
+    for conv_id, turn, _, text in sorted(turns.collect()):
+        assert turn == len(chats.setdefault(conv_id, []))
+        chats[conv_id].append(text)
+    return chats
+
+
+def test_a_streamed_conversation_is_read_back_in_order_by_many_tasks(spark, out_dir, small_ranges):
+    tricky = ['{"role":', 'x"},{"role":"user","content":"y', "{", "]}\n", "\\", "é語" * 300, "", ","]
+    long = [f"{number} {tricky[number % 8]}" if number % 3 else tricky[number % 8] for number in range(80)]
+    _export(spark, out_dir, {1: long, 2: long, 3: long[::-1], 4: ["hi"]})
+    files = read_chat_jsonl(spark, out_dir)
+    chats = _texts_by_id(files.turns)
+    assert sorted(chats.values()) == sorted([long, long, long[::-1], ["hi"]]) and files.rejected.isEmpty()
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    assert _texts_by_id(read_chat_jsonl(spark, out_dir).turns) == chats
+
+
+def test_a_damaged_streamed_conversation_is_set_aside_whole(spark, out_dir, small_ranges):
+    damages = [
+        lambda line: line[:-3],
+        lambda line: line[: line.index(b"},") + 2],
+        lambda line: line[: line.index(b"[") + 1],
+        lambda line: line[1:],
+        lambda line: line.replace(b'"turn 20"', b'"turn 20'),
+        lambda line: line + line,
+    ]
+    texts = [f"turn {number}" for number in range(40)]
+    _export(spark, out_dir, dict.fromkeys(range(len(damages) + 1), texts))
+    _, *damaged = sorted(Path(out_dir).glob("long-*"))
+    for file, damage in zip(damaged, damages, strict=True):
+        file.write_bytes(damage(file.read_bytes()))
+    Path(out_dir, "long-stories.jsonl").write_text('{"messages": [{"content": "once", "role": "user"}]}\n')
+
+    files = read_chat_jsonl(spark, out_dir)
+    assert sorted(_texts_by_id(files.turns).values()) == [["once"], texts]
+    assert sorted((Path(file).name, line) for file, line in files.rejected.collect()) == [
+        (file.name, None) for file in damaged
+    ]
