@@ -185,6 +185,13 @@ def test_terms_that_share_contexts_get_similar_vectors(spark, pairs_per_task):
     assert (nearest // 12 == np.arange(36) // 12).all()
 
 
+def test_word_vectors_do_not_depend_on_how_often_the_model_is_stored(spark):
+    rng = random.Random(1)
+    texts = from_columns(spark, text=[[f"w{rng.randrange(30)}" for _ in range(40)] for _ in range(30)])
+    often, seldom = (SkipGram(width=8, store_every=every).fit(texts, F.col("text"), parts=3) for every in (1, 8))
+    assert sorted(often.collect()) == sorted(seldom.collect())
+
+
 def test_word_vectors_cover_repeated_terms_and_can_be_looked_up(spark, awkward_dir, out_dir):
     fitted = as_frame(vectors.word_vectors_fit(spark, awkward_dir, out_dir, look_up=["ab"]), "term")
     assert list(zip(fitted.term, fitted.occurrences, strict=True)) == [("ab", 5), ("long", 200), ("second", 3)]
