@@ -8,6 +8,9 @@ by which it would change the root's.
 
 A gram is a byte with its context, packed little-endian into one integer: the byte itself is the highest, and
 dropping the lowest shortens the context.
+
+The first four decisions see only a byte's upper half, and bytes with different upper halves share none of the last
+four. So the two halves are priced apart, which spreads the grams of a crowded context over seventeen groups.
 """
 
 import math
@@ -17,10 +20,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberwick.llm.texts import flat_bytes, numbered, offsets_of
+from emberwick.workspace import store
 
 # UTF-8 never uses this byte. It pads the context at the start of a text and is predicted at its end.
 BOUNDARY = b"\xff"
@@ -29,6 +33,7 @@ BOUNDARY = b"\xff"
 _SUBTREE_DEPTH = 2
 _CROWN_NODES = 2**16
 _GRAMS_PER_TASK = 2**19
+_HALF_BITS = 4
 _LN2 = math.log(2)
 
 
@@ -94,9 +99,11 @@ def _shortened(nodes: np.ndarray) -> np.ndarray:
 
 
 def _decisions(grams: pa.Table, depth: int) -> Iterator[_Decision]:
+    """The four decisions of a group of upper halves, or of one of lower halves."""
     keys, counts = grams["key"].to_numpy(), grams["value"].to_numpy().astype(np.float64)
     symbols, contexts = np.divmod(keys, 2 ** (8 * depth))
-    for later_bits in reversed(range(8)):
+    last = _HALF_BITS * grams["is_upper"][0].as_py()
+    for later_bits in reversed(range(last, last + _HALF_BITS)):
         bits = (symbols >> later_bits) & 1
         nodes, node_of = numbered(contexts << 8 | (symbols | 0x100) >> (later_bits + 1))
         level = _Level.of(np.bincount(node_of, counts * (1 - bits)), np.bincount(node_of, counts * bits), None)
@@ -116,18 +123,33 @@ def _crown(sums: pa.Table) -> tuple[_Level, _Level]:
     return one_byte, _Level.of(*one_byte.totals(np.arange(_CROWN_NODES) & 0xFF, 2**8))
 
 
+def _upper_half(depth: int) -> Column:
+    """A gram without the last four bits of its byte."""
+    return F.col("key").bitwiseAND(~((2**_HALF_BITS - 1) << 8 * depth))
+
+
+def dealt_halves(grams: DataFrame, depth: int, tasks: int) -> DataFrame:
+    """Both halves of the grams, each with its ``group``: below ``tasks``, or from there on if it ``is_upper``."""
+    context = F.shiftright("key", 8 * (depth - _SUBTREE_DEPTH)).bitwiseAND(2 ** (8 * _SUBTREE_DEPTH) - 1)
+
+    def dealt(halves: DataFrame, is_upper: bool, *subtree: Column) -> DataFrame:
+        group = (F.pmod(F.xxhash64(*subtree), F.lit(tasks)) + tasks * is_upper).cast("int")
+        return halves.select("key", "value", F.lit(is_upper).alias("is_upper"), group.alias("group"))
+
+    uppers = grams.groupBy(_upper_half(depth).alias("key")).agg(F.sum("value").alias("value"))
+    return dealt(uppers, True, context).union(dealt(grams, False, context, F.shiftright("key", 8 * depth + _HALF_BITS)))
+
+
 def code_lengths(grams: DataFrame, depth: int) -> DataFrame:
     """The bits (``value``) that each gram (``key``) costs under the tree fitted to a stored table of counts.
 
-    The input has each distinct gram once, with its count in the training texts as ``value``. A gram that
-    is only to be priced has the count 0. A task holds whole subtrees, each of at most 256 ** (depth - 1) grams.
+    The input has each distinct gram once, with its count in the training texts as ``value``. A gram that is only
+    to be priced has the count 0. A task holds whole subtrees, each of at most 16 * 256 ** (depth - 2) halves.
     """
     if not _SUBTREE_DEPTH <= depth <= 6:
         raise ValueError("the depth must be from 2 to 6 bytes")
     tasks = max(grams.sparkSession.sparkContext.defaultParallelism, math.ceil(grams.count() / _GRAMS_PER_TASK))
-    subtree = F.shiftright("key", 8 * (depth - _SUBTREE_DEPTH)).bitwiseAND(2 ** (8 * _SUBTREE_DEPTH) - 1)
-    dealt = grams.select("key", "value", F.pmod(F.xxhash64(subtree), F.lit(tasks)).cast("int").alias("task"))
-    subtrees = dealt.repartitionById(tasks, "task").groupBy("task")
+    subtrees = dealt_halves(grams, depth, tasks).repartitionById(tasks, "group").groupBy("group")
     names = ["zeros", "ones", "log_weighted"]
 
     def weigh(table: pa.Table) -> pa.Table:
@@ -144,6 +166,8 @@ def code_lengths(grams: DataFrame, depth: int) -> DataFrame:
             node = step.crown_of_root[step.root_of]
             chance = no_context.chance_of_one(node & 0xFF, one_byte.chance_of_one(node, step.chance_of_one))
             cost -= np.log2(np.where(step.bits, chance, 1 - chance))
-        return pa.table({"key": table["key"], "value": cost})
+        return pa.table({"key": table["key"], "is_upper": table["is_upper"], "value": cost})
 
-    return subtrees.applyInArrow(price, "key bigint, value double")
+    priced = store(subtrees.applyInArrow(price, "key bigint, is_upper boolean, value double"))
+    upper_cost = F.max(F.when(F.col("is_upper"), F.col("value"))).over(Window.partitionBy(_upper_half(depth)))
+    return priced.withColumn("value", F.col("value") + upper_cost).filter("NOT is_upper").drop("is_upper")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberwick.llm import jobs
-from emberwick.llm.context_tree import code_lengths
+from emberwick.llm.context_tree import code_lengths, dealt_halves
 from emberwick.llm.lm_scoring import score_documents
 from emberwick.workspace import small_table
 from tests.llm.corpus import documents, lowered, prose, sample_rows, words_of
@@ -65,6 +65,13 @@ def test_the_next_bytes_of_any_context_have_probabilities_that_add_up_to_one(spa
     assert_rows(totals.select("total"), [(1.0,)] * 5)
 
 
+def test_the_grams_of_one_crowded_context_are_spread_over_many_groups(spark):
+    context = int.from_bytes(b"e ", "little") << 8
+    grams = spark.range(2**16).selectExpr(f"shiftleft(id div 256, 24) + {context} + id % 256 AS key", "1 AS value")
+    sizes = [size for _, size in dealt_halves(grams, 3, 4096).groupBy("group").count().collect()]
+    assert sizes == [2**12] * 17
+
+
 def test_without_training_rows_a_byte_costs_eight_bits(spark):
     scored = score_documents(documents(spark, [(1, "a b")]), F.lit(False))
     assert_rows(scored, [(1, False, 3, 0, 0, 0.0, -32 * math.log10(2), 8.0)])
