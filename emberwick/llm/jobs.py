@@ -161,6 +161,44 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return collocations(_documents(spark, data_dir, "lang"), min_count=30, subsumed_share=0.8, top=2000)
 
 
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array(
+                     translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                     '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+), counts AS (
+    SELECT lang, words, count(*) AS a
+    FROM (SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+          FROM pieces, range(1, 5) sizes(size))
+    GROUP BY ALL
+), candidates AS (
+    SELECT * FROM counts WHERE len(words) > 1 AND a >= 30
+), hosts AS (
+    SELECT lang, words[i:j] AS words, max(a) AS host
+    FROM candidates, range(1, 4) firsts(i), range(2, 5) lasts(j)
+    WHERE i < j AND j <= len(words) AND j - i + 1 < len(words)
+    GROUP BY 1, 2
+), cuts AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.a, head.a AS l, rest.a AS r,
+           (2000000::HUGEINT * c.a // (head.a + rest.a))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k
+          FROM candidates LEFT JOIN hosts USING (lang, words) WHERE 100 * coalesce(host, 0) < 80 * a) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[1:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM cuts JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""
+
+
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text, by trees learned from the well-marked pages and common layouts."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")

@@ -15,7 +15,7 @@ from emberwick.llm.hat_trie import HatTrie
 from emberwick.llm.sorted_runs import Run
 from emberwick.workspace import small_table
 from tests.llm.corpus import ODD_TEXTS, lowered, prose
-from tests.support import assert_rows, stored_rows
+from tests.support import assert_matches_sql, assert_rows, stored_rows
 
 DOCS = "lang string, text string"
 
@@ -129,3 +129,9 @@ def test_without_words_there_are_no_collocations(spark, rows):
 def test_the_job_on_the_sample(spark, medium_dir):
     rows = [(row["lang"], row["text"]) for row in stored_rows(medium_dir, "documents.parquet")]
     assert_rows(jobs.phrase_collocations(spark, medium_dir), brute_force(rows))
+
+
+@pytest.mark.parametrize("folder", ["corpus_dir", "medium_dir"])
+def test_the_job_matches_its_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(jobs.phrase_collocations(spark, data_dir), data_dir, jobs.PHRASE_COLLOCATIONS_SQL)
