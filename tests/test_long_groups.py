@@ -10,7 +10,7 @@ from emberwick.operators.skew import gather, largest_value
 from emberwick.operators.text import assemble_documents
 from emberwick.sources.chat import read_chat_jsonl, write_chat_jsonl
 from emberwick.workspace import small_table
-from tests.support import assert_rows, stored_rows
+from tests.support import assert_rows, settings, stored_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -63,9 +63,8 @@ def test_an_export_has_the_same_lines_whatever_fits_a_row(spark, tmp_path, syste
 
 @pytest.fixture
 def small_ranges(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "509")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "509"}):
+        yield
 
 
 def _export(spark, folder, chats: dict[int, list[str]]) -> None:
@@ -89,8 +88,8 @@ def test_a_streamed_conversation_is_read_back_in_order_by_many_tasks(spark, out_
     chats = _texts_by_id(files.turns)
     assert sorted(chats.values()) == sorted([long, long, long[::-1], ["hi"]]) and files.rejected.isEmpty()
 
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
-    assert _texts_by_id(read_chat_jsonl(spark, out_dir).turns) == chats
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "128m"}):
+        assert _texts_by_id(read_chat_jsonl(spark, out_dir).turns) == chats
 
 
 def test_a_damaged_streamed_conversation_is_set_aside_whole(spark, out_dir, small_ranges):
