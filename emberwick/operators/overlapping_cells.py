@@ -115,10 +115,6 @@ class OverlappingCells:
         remoteness = self._remoteness(vectors)
         return remoteness <= np.partition(remoteness, overlap - 1, axis=1)[:, [overlap - 1]]
 
-    def nearest_numbers(self, vectors: np.ndarray, overlap: int) -> np.ndarray:
-        """The numbers of each vector's ``overlap`` nearest cells, or of all if there are fewer."""
-        return np.argpartition(self._remoteness(vectors), min(overlap, len(self.centres)) - 1)[:, :overlap].copy()
-
     def neighbors(self, search: Search, vectors: DataFrame, corpus: DataFrame, overlap: int) -> DataFrame:
         """Each vector's best matches in ``corpus``, which is a part of ``vectors``, with ``score`` and ``place``."""
         memberships = vectors.count() * overlap

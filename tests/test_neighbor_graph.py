@@ -4,6 +4,8 @@ import pytest
 
 from emberwick.functions.arrays import unit_rows
 from emberwick.operators import neighbors
+from emberwick.operators.locality import tour
+from emberwick.operators.neighbor_graph import Shelving
 from emberwick.operators.neighbors import analogy, most_similar, neighbor_graph
 from emberwick.operators.overlapping_cells import OverlappingCells
 from emberwick.operators.search import Search
@@ -43,6 +45,35 @@ def test_lists_grow_when_the_rounds_stall_below_the_wanted_recall(spark):
     assert degrees.is_monotonic_increasing and degrees.nunique() > 1 and _recall(x, graph.edges, 5) >= 0.97
 
 
+def test_a_tour_passes_every_point_once_and_seldom_leaves_a_cluster():
+    rng = np.random.default_rng(4)
+    clusters = rng.integers(30, size=900)
+    order = tour(rng.normal(size=(30, 16))[clusters] + 0.05 * rng.normal(size=(900, 16)))
+    assert sorted(order) == list(range(900)) and np.count_nonzero(np.diff(clusters[order])) < 45
+    assert sorted(tour(np.ones((50, 3)))) == list(range(50)) and tour(np.zeros((1, 3))).tolist() == [0]
+
+
+def test_clustered_vectors_travel_to_few_of_many_shelves(spark, monkeypatch):
+    monkeypatch.setattr("emberwick.operators.neighbor_graph._FEWEST_SHELVES", 32)
+    # A poor start leaves work for the rounds in which vectors visit their neighbours.
+    monkeypatch.setattr("emberwick.operators.neighbor_graph._CELLS_PER_VECTOR", 3)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(8, 48))[rng.integers(8, size=6000)] + 0.5 * rng.normal(size=(6000, 48))
+    graph = neighbor_graph(from_columns(spark, id=range(len(x)), vector=x), recall=0.995)
+    history = as_frame(graph.history, "round")
+    assert len(history) > 1 and history.degree.min() > 25 and history.trips.max() < 6 * len(x)
+    assert _recall(x, graph.edges, 10) >= 0.98
+
+
+def test_popular_stretches_and_hubs_are_shared_among_shelves(spark):
+    rng = np.random.default_rng(6)
+    hubs = rng.permutation(np.append(rng.integers([50_000, 300], size=(200_000, 2)), [777] * 200_000))
+    shelving = Shelving.fit(from_columns(spark, hub=hubs[::64]), 64, 50_000, 60)
+    groups, shelves = shelving.place(hubs, rng)
+    assert np.bincount(shelves).max() < 2 * len(hubs) / 60 and np.bincount(groups[hubs == 777]).max() < 3000
+    assert pd.Series(shelves).groupby([hubs, groups]).nunique().max() == 1
+
+
 def test_a_flood_of_copies_and_a_hub_that_thousands_list(spark):
     rng = np.random.default_rng(1)
     centre, copied = rng.normal(size=(2, 48))
