@@ -12,21 +12,7 @@ from itertools import groupby
 import numpy as np
 
 from emberwick.functions.text import WHITE_SPACE
-
-# What an element can be for: the tags that say so, and the words in ``class``, ``id`` and ``role`` that suggest it.
-PURPOSES = {
-    "content": ("article main", "article body content entry hentry main post prose story text"),
-    "menu": ("menu nav", "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination toolbar topbar"),
-    "header": ("header", "banner brand hdr header logo masthead"),
-    "footer": ("footer", "colophon contentinfo copyright foot footer ftr legal"),
-    "sidebar": ("aside", "aside complementary popular rail recommended related share side sidebar social widget"),
-    "notice": ("dialog", "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup"),
-    "advert": ("", "ad ads adsense adslot advert advertisement advertising promo promotion sponsor sponsored"),
-    "form": ("button fieldset form label select svg", "form login newsletter search signup subscribe"),
-    "comments": ("", "comment commentlist comments discussion feedback replies reply respond responses"),
-    "hidden": ("", "hidden"),
-}
-PURPOSE_BITS = {purpose: 1 << place for place, purpose in enumerate(PURPOSES)}
+from emberwick.llm.element_purposes import PURPOSE_BITS, TAG_BITS, purposes_of
 
 # The elements that start and end a block of text, by kind.
 BLOCK_KINDS = {
@@ -42,10 +28,6 @@ BLOCK_KINDS = {
 KINDS = {kind: number for number, kind in enumerate(["page", "text", "inline", *BLOCK_KINDS])}
 
 _BLOCK_TAGS = {tag: KINDS[kind] for kind, tags in BLOCK_KINDS.items() for tag in tags.split()}
-_TAG_BITS, _TOKEN_BITS = (
-    {name: PURPOSE_BITS[purpose] for purpose, names in PURPOSES.items() for name in names[side].split()}
-    for side in (0, 1)
-)
 # Elements without an inside, or whose tags say nothing about the structure.
 _EMPTY_TAGS = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 # Elements whose inside is not shown as text, with the pattern that ends each.
@@ -67,9 +49,7 @@ _MARKUP = re.compile(
            | [!?/][^>]*+>? )""",
     re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
-_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_OPENING_HEADING = re.compile(r"(?:\s*+<h[1-6][^>]*+>([^<]*+))?", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _UNEVEN_SPACE = re.compile(f"[{WHITE_SPACE.replace(' ', '')}][{WHITE_SPACE}]*| [{WHITE_SPACE}]+")
 
@@ -84,20 +64,6 @@ def _decoded(text: str) -> str:
     return unescape(_LONG_REFERENCE.sub(lambda number: "&#0" + number[1].lstrip("0")[:8], text))
 
 
-def _purposes(tag: str, attributes: str) -> int:
-    bits = _TAG_BITS.get(tag, 0)
-    # The id of a heading is made from its words, which may be any.
-    is_heading = _BLOCK_TAGS.get(tag) in (KINDS["title"], KINDS["heading"])
-    naming = ("class", "role") if is_heading else ("class", "id", "role")
-    for name, value in _ATTRIBUTE.findall(attributes):
-        if (name := name.lower()) in naming:
-            for token in _TOKEN.findall(value):
-                bits |= _TOKEN_BITS.get(token.lower(), 0)
-        elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
-            bits |= PURPOSE_BITS["hidden"]
-    return bits
-
-
 class _Reader:
     """Appends the nodes of one page after another, in document order."""
 
@@ -121,6 +87,8 @@ class _Reader:
                 place = place if markup["ends"] else _UNSHOWN[tag].search(html, place).start()
             elif tag in ("br", "hr"):
                 self._line_break(ends_block=tag == "hr")
+            elif tag == "section" and not markup["ends"]:
+                self._start_tag(tag, markup["attributes"], _OPENING_HEADING.match(html, place)[1] or "")
             elif tag and tag not in _EMPTY_TAGS:
                 self._end_tag(tag) if markup["ends"] else self._start_tag(tag, markup["attributes"])
         self._text(html[place:])
@@ -172,8 +140,8 @@ class _Reader:
     def _innermost(self, tags: Iterable[str]) -> int:
         return max((self._depths_of[tag][-1] for tag in tags if self._depths_of.get(tag)), default=0)
 
-    def _start_tag(self, tag: str, attributes: str) -> None:
-        purposes = _purposes(tag, attributes)
+    def _start_tag(self, tag: str, attributes: str, heading: str = "") -> None:
+        purposes = purposes_of(tag, attributes, tag not in _BLOCK_TAGS, heading)
         if tag in _BLOCK_TAGS:
             self._end_block()
             for ended, shielding in (["p"], []), _IMPLIED_ENDS.get(tag, ([], [])):
@@ -185,7 +153,7 @@ class _Reader:
             self._link_depth = len(self._open) if "href" in attributes.lower() else 0
         # Within a sentence or a listing, a class such as ``comment`` styles words and does not set them apart.
         if self._block_has_text or self._depths_of.get("pre"):
-            purposes &= PURPOSE_BITS["hidden"] | PURPOSE_BITS["advert"] | _TAG_BITS.get(tag, 0)
+            purposes &= PURPOSE_BITS["hidden"] | PURPOSE_BITS["advert"] | TAG_BITS.get(tag, 0)
         if purposes or self._depths_of.get(tag):
             self._enter(tag, KINDS["inline"], purposes)
             if attributes.endswith("/") and tag != "a":

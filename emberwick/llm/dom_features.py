@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from emberwick.llm.dom import KINDS, PURPOSES, Dom
+from emberwick.llm.dom import KINDS, Dom
+from emberwick.llm.element_purposes import PURPOSES
 
 FURNITURE = [purpose for purpose in PURPOSES if purpose != "content"]
 
@@ -87,6 +88,11 @@ def node_features(dom: Dom) -> dict[str, np.ndarray]:
     merit = 8 * is_free + 4 * (link_density < 0.5) + 2 * is_title + 1 + _share(characters, characters + 1)
     headline = dom.best(merit * dom.is_kind("title", "heading"))
 
+    # The heading of a teaser is a link to the article that it stands for.
+    in_heading = dom.above(dom.is_kind("title", "heading"))
+    heading_link_density = _share(dom.below(dom.linked * in_heading), dom.below(dom.characters * in_heading))
+    headed = dom.nearest((dom.below(in_heading) > 0) & (in_heading == 0))
+
     owner = dom.nearest(furniture)
     return {
         **{f"is_{kind}": dom.is_kind(kind) for kind in KINDS},
@@ -96,7 +102,8 @@ def node_features(dom: Dom) -> dict[str, np.ndarray]:
         "within_content": in_content,
         "within_article": in_article,
         "within_main": dom.above(dom.is_kind("main")),
-        "within_heading": dom.above(dom.is_kind("title", "heading")),
+        "within_heading": in_heading,
+        "heading_link_density": heading_link_density[headed],
         "outside_the_articles": (dom.below(in_article)[root] > 0) & (dom.below(in_article) == 0),
         "content_levels_below_core": in_content - in_content[core],
         "furniture_share": _share(characters[owner], characters[root]) * (owner != root),

@@ -7,6 +7,7 @@ parent is kept too, so a confident container overrules a doubtful child and conf
 
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -56,13 +57,18 @@ def _marked_leaves(dom: Dom) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _labels(dom: Dom, main_texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each node holds main text, and whether that is known for its page."""
+    """Whether each node holds main text, and whether that is known for its page.
+
+    A block matches a line of a given main text either whole or without its inline furniture, such as a hidden icon.
+    """
     is_main, is_known = _marked_leaves(dom)
     lines = [None if text is None else set(map(one_line, text.split("\n"))) for text in main_texts]
-    is_given = np.array([given is not None for given in lines])
-    for leaves, line in dom.blocks(is_given[dom.pages]):
-        is_main[leaves] = line in lines[dom.pages[leaves[0]]]
-    return dom.below(is_main) > 0, (is_known | is_given)[dom.pages]
+    is_given = np.array([given is not None for given in lines])[dom.pages]
+    is_inset = dom.above(dom.is_kind("inline") & is_furniture(dom)) > 0
+    is_main &= ~is_given
+    for leaves, line in chain(dom.blocks(is_given), dom.blocks(is_given & ~is_inset)):
+        is_main[leaves] |= line in lines[dom.pages[leaves[0]]]
+    return dom.below(is_main) > 0, is_known[dom.pages] | is_given
 
 
 def _examples(pages: DataFrame, nodes_per_page: int) -> pa.Table:

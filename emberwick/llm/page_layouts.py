@@ -8,7 +8,7 @@ wrappers. Their words are filler, since no feature looks at letters.
 import math
 import random
 
-from emberwick.llm.dom import PURPOSES
+from emberwick.llm.element_purposes import PURPOSES
 
 # The filler of the article and that of all else differ, so that no block of one equals a block of the other.
 _ARTICLE_LETTER, _OTHER_LETTER = "a", "o"
@@ -44,7 +44,10 @@ class _Page:
         if tag != "h1" and self._maybe(0.15):
             cut = self._draw.randint(1, 40)
             text = f"<a href=/>{text[:cut]}</a>{text[cut:]}"
-        return f"<{tag}>{text}</{tag}>"
+        if self._maybe(0.06):
+            ornament = f"<span hidden>{self._filler(1, 12)}</span>"
+            text = text + ornament if self._maybe(0.7) else ornament + text
+        return f"<{tag}>{text}</{tag}>" if tag else f"<br><br>{text}<br><br>"
 
     def _box(self, purpose: str, inside: str, must_tell: bool = False) -> str:
         """An element that tells its purpose by its tag, by its class or, unless it must, not at all."""
@@ -63,9 +66,9 @@ class _Page:
     def _heading(self) -> str:
         return self._draw.choice(["", "<h2>{}</h2>", "<h3>{}</h3>"]).format(self._filler(1, 4))
 
-    def _links(self, most_words: int = 3) -> str:
+    def _links(self, most_words: int = 3, as_list: float = 0.7) -> str:
         links = [f"<a href=/>{self._filler(1, most_words)}</a>" for _ in range(self._count(3, 9))]
-        return "<ul><li>" + "<li>".join(links) + "</ul>" if self._maybe(0.7) else " | ".join(links)
+        return "<ul><li>" + "<li>".join(links) + "</ul>" if self._maybe(as_list) else " | ".join(links)
 
     def _menu(self, must_tell: bool = False) -> str:
         return self._box("menu", self._links(), must_tell)
@@ -91,12 +94,15 @@ class _Page:
         unseen = ["<div hidden>{}</div>", "<p hidden>{}</p>", "<button>{}</button>", "<p class=ad>{}</p>"]
         return self._draw.choice(unseen).format(self._filler(1, 60))
 
-    def _sidebar(self, must_tell: bool = False) -> str:
-        def teaser() -> str:
-            return self._box("content", f"<h3><a href=/>{self._filler(2, 9)}</a></h3>{self._other(5, 40)}")
+    def _teaser(self) -> str:
+        return self._box("content", f"<h3><a href=/>{self._filler(2, 9)}</a></h3>{self._other(5, 40)}")
+
+    def _further_reading(self) -> str:
+        return f"<section>{self._heading()}{self._some(self._teaser, 2, 6)}</section>"
 
+    def _sidebar(self, must_tell: bool = False) -> str:
         if self._maybe(0.25):
-            return self._box("sidebar", self._some(teaser, 1, 4), must_tell=True)
+            return self._box("sidebar", self._some(self._teaser, 1, 4), must_tell=True)
         about = self._other(8, 120) * self._maybe(0.4)
         return self._box("sidebar", self._heading() + about + self._links(9), must_tell)
 
@@ -130,7 +136,7 @@ class _Page:
 
     def _article(self) -> str:
         title = self._main(self._draw.choice(["h1"] * 6 + ["h2"]), 1, 14) if self._maybe(0.9) else ""
-        paragraph_tag = self._draw.choice(["p"] * 6 + ["div"])
+        paragraph_tag = self._draw.choice(["p"] * 12 + ["div", "div", ""])
 
         def section() -> str:
             first = self._main(paragraph_tag, 1, self._longest_paragraph)
@@ -152,8 +158,10 @@ class _Page:
         before = self._any_of(0.2, self._menu, self._advert, self._sidebar)
         middle = before + self._wrapped(self._article())
         middle += self._any_of(0.4, self._comments, self._sidebar, self._advert, self._form)
+        middle += self._any_of(0.15, self._further_reading)
         wrappers = ["{}"] * 4 + ["<main>{}</main>", "<div id=main>{}</div>", "<div>{}</div>"]
         wrappers += ["<table><tr><td>{}</table>"]
+        wrappers += [f"<table><tr><td>{self._links(as_list=0.2)}<tr><td>{self._links()}<td>{{}}</table>"]
         wrappers += ["<div class=has-sidebar>{}</div>", "<form>{}</form>"] * ("<h1>" in middle)
         top = self._any_of(0.6, self._header, self._menu, self._notice, self._advert)
         bottom = self._footer() * self._maybe(0.9) + self._any_of(0.2, self._notice, self._unseen)
