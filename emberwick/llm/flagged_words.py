@@ -1,6 +1,8 @@
 """The words that mark a text as toxic, learned from labels in any language, and their count as a text statistic."""
 
+import logging
 from collections.abc import Sequence
+from itertools import count
 from string import punctuation
 
 import numpy as np
@@ -13,6 +15,11 @@ from emberwick.llm.columns import whole_text
 from emberwick.llm.texts import Words, numbered, run_sums, with_measures
 from emberwick.workspace import store
 
+log = logging.getLogger(__name__)
+
+# The flagged words go to every task. As a Python string, each takes some bytes besides its letters.
+MAX_FLAGGED_BYTES, _BYTES_PER_WORD = 2**26, 64
+
 _SLICE_BYTES = 2**20
 
 
@@ -40,16 +47,7 @@ def _postings(examples: DataFrame) -> DataFrame:
     return listed.select("doc_id", "toxic", "copies", F.explode("words").alias("word"))
 
 
-def learn_flagged_words(examples: DataFrame, min_documents: int = 5, min_precision: float = 0.9) -> tuple[str, ...]:
-    """The flagged words of a bounded, stored sample with ``doc_id``, ``text`` and ``toxic``, from 0 to 1.
-
-    A word is suspect if ``min_documents`` toxic documents have it, and they are ``min_precision`` of all that do.
-    Every word is flagged that is suspect when equal texts count once, so the harmless words of a toxic text with
-    many copies stay harmless. Each toxic ``doc_id`` also flags its most suspect word with all copies counted.
-    Rows with a null ``toxic`` are ignored.
-    """
-    known = examples.filter(F.col("toxic").isNotNull())
-    known = known.select("doc_id", "text", "toxic", F.xxhash64(whole_text()).alias("content"))
+def _flagged(known: DataFrame, min_documents: int, min_precision: float) -> DataFrame:
     known = known.join(F.broadcast(store(known.groupBy("content").agg(F.count("*").alias("copies")))), "content")
     hits, documents, share = F.sum("toxic"), F.count("*"), 1 / F.col("copies")
 
@@ -63,5 +61,27 @@ def learn_flagged_words(examples: DataFrame, min_documents: int = 5, min_precisi
     suspects = store(counted.filter("by_texts OR suspicion IS NOT NULL"))
     blamed = _postings(known.filter(F.col("toxic") > 0.5)).join(suspects.dropna(subset="suspicion"), "word")
     worst = blamed.groupBy("doc_id").agg(F.max(F.struct("suspicion", "word"))["word"].alias("word"))
-    flagged = suspects.filter("by_texts").select("word").union(worst.select("word"))
-    return tuple(sorted(row.word for row in flagged.distinct().collect()))
+    return store(suspects.filter("by_texts").select("word").union(worst.select("word")).distinct())
+
+
+def learn_flagged_words(
+    examples: DataFrame, min_documents: int = 5, min_precision: float = 0.9, max_bytes: int = MAX_FLAGGED_BYTES
+) -> tuple[str, ...]:
+    """The flagged words of a bounded, stored sample with ``doc_id``, ``text`` and ``toxic``, from 0 to 1.
+
+    A word is suspect if ``min_documents`` toxic documents have it, and they are ``min_precision`` of all that do.
+    Every word is flagged that is suspect when equal texts count once, so the harmless words of a toxic text with
+    many copies stay harmless. Each toxic ``doc_id`` also flags its most suspect word with all copies counted.
+    Rows with a null ``toxic`` are ignored.
+
+    The words are measured before they are collected. While they take over ``max_bytes``, as those of very long near
+    copies can, the sample is halved by a hash of its texts, with a warning.
+    """
+    known = examples.filter(F.col("toxic").isNotNull())
+    known = known.select("doc_id", "text", "toxic", F.xxhash64(whole_text()).alias("content"))
+    for halvings in count():
+        flagged = _flagged(known.filter(F.col("content") % 2**halvings == 0), min_documents, min_precision)
+        (size,) = flagged.agg(F.zeroifnull(F.sum(F.octet_length("word") + _BYTES_PER_WORD))).first()
+        if size <= max_bytes:
+            return tuple(sorted(row.word for row in flagged.collect()))
+        log.warning("the flagged words take %d bytes; learning them again from half of the texts", size)

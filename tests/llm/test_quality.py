@@ -100,6 +100,16 @@ def test_copies_of_a_toxic_text_do_not_flag_its_harmless_words(spark):
     assert learn_flagged_words(examples) == ("grump",)
 
 
+def test_too_many_flagged_words_halve_the_sample(spark, caplog):
+    # The texts and the insult are made up.
+    rant = " ".join(f"rant{number}" for number in range(3000))
+    clean = [(i, prose(i, 60), 0) for i in range(60)]
+    toxic = [(100 + i, f"{prose(i, 60)} grump {rant * (i < 5)}", 1) for i in range(60)]
+    examples = small_table(spark, clean + toxic, "doc_id bigint, text string, toxic int")
+    flagged = learn_flagged_words(examples, max_bytes=2**14)
+    assert "grump" in flagged and len(flagged) < 2**14 / 64 and "half of the texts" in caplog.text
+
+
 def test_an_insult_counts_even_if_it_always_came_with_a_worse_one(spark):
     # The texts and the insults are made up.
     clean = [(i, prose(i, 80), 1, 0) for i in range(40)]
