@@ -15,6 +15,8 @@ from emberwick.operators.ordering import with_running_totals
 from emberwick.workspace import small_table, store
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+# One task sorts this many counts in less time than it takes to cut them into ranges.
+FEW_VALUES = 2**19
 
 _SKETCH_GROUPS = 1024
 _BUCKETS_PER_LOG_UNIT = 256
@@ -32,9 +34,23 @@ def _value_counts(values: DataFrame, by: str) -> DataFrame:
     return values.groupBy(named(by), "value").agg(F.count("*").alias("rows"))
 
 
-def ranked_values(values: DataFrame, by: str) -> DataFrame:
-    """Each distinct ``value`` of each group with its ``rows``, and running and total counts of both."""
-    return _ranked(_value_counts(values, by), by)
+def ranked_values(values: DataFrame, by: str, few: int = FEW_VALUES) -> DataFrame:
+    """Each distinct ``value`` of each group with its ``rows``, and running and total counts of both.
+
+    The input is read once. Up to ``few`` distinct values are ranked by a window per group, and more range by range.
+    """
+    counts = store(_value_counts(values, by))
+    if counts.count() > few:
+        return _ranked(counts, by)
+    group = Window.partitionBy(named(by)).orderBy("value")
+    ends = {"running": Window.currentRow, "total": Window.unboundedFollowing}
+    return counts.withColumns(
+        {
+            f"{kind}_{name}": total.over(group.rowsBetween(Window.unboundedPreceding, end))
+            for name, total in {"rows": F.sum("rows"), "values": F.count("*")}.items()
+            for kind, end in ends.items()
+        }
+    )
 
 
 def finite_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
