@@ -6,7 +6,7 @@ from emberwick.functions.arrays import sigmoid
 from emberwick.models.neural.autoencoder import VariationalNetwork, vae_fit
 from emberwick.models.neural.classifiers import LogOddsNetwork, mlp_classifier, sigmoid_network
 from emberwick.models.neural.forecasting import SequenceRegressor
-from emberwick.models.neural.layers import Dense
+from emberwick.models.neural.layers import Dense, Recurrent
 from emberwick.models.neural.optimizers import Adam, Sgd
 from emberwick.models.neural.training import Schedule, train
 from emberwick.models.vision import SoftmaxLayer
@@ -204,3 +204,18 @@ def test_generated_digits_are_images(spark, small_dir):
     made = np.stack(as_frame(images.digit_generation(spark, small_dir), "sample_no").image)
     assert made.shape[1] == 784 and 0 <= made.min() < made.max() <= 1
     assert len(np.unique(made, axis=0)) == len(made) > 10
+
+
+def test_a_tanh_layer_multiplies_its_inputs_once_each_way_however_many_steps():
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            products.append(self.shape)
+            return np.asarray(self) @ other
+
+    rng, layer, products = np.random.default_rng(0), Recurrent(5, 16, "tanh"), []
+    weights, x, expected = layer.initial(rng), rng.normal(size=(3, 40, 5)), np.zeros((3, 16))
+    for reading in x.swapaxes(0, 1):
+        expected = np.tanh(reading @ weights[0][0] + weights[2][0] + expected @ weights[1][0])
+    state, backward = layer.forward(weights, x.view(Counted))
+    np.testing.assert_allclose(state, expected)
+    assert backward(np.ones_like(state))[0].shape == x.shape and len(products) == 2
