@@ -6,6 +6,9 @@ from pyspark import TaskContext
 
 from emberwick.functions.arrays import sigmoid
 from emberwick.models.holdout import cross_validate
+from emberwick.models.neural import training
+from emberwick.models.neural.forecasting import SequenceRegressor
+from emberwick.models.neural.optimizers import Adam
 from emberwick.models.trees.boosting import NewtonStep, adaboost, gradient_boosting, newton_boosting
 from emberwick.models.trees.validation import cross_validate_boosting
 from emberwick.operators import shards as shards_module
@@ -103,3 +106,23 @@ def test_the_learning_curve_finds_where_more_trees_only_overfit(spark, medium_di
     np.testing.assert_allclose(by_size.mean_test_log_loss, by_size.test_log_loss)
     assert curve[curve.is_best].trees.unique().tolist() == [by_size.test_log_loss.idxmin()]
     assert 0 < by_size.test_log_loss.idxmin() < 100
+
+
+def _forecaster(spark, cell, epochs):
+    rows = spark.range(400).selectExpr("id", "'train' AS split", "array(sin(id), cos(id)) x", "array(sin(id + 1)) y")
+    schedule = training.Schedule(epochs, patience=None)
+    return training.train(rows, ["id"], SequenceRegressor(cell, 1, 4, 1), Adam(), schedule)
+
+
+def test_more_epochs_take_no_more_jobs(spark):
+    few = _jobs_of(spark, "few epochs", lambda: _forecaster(spark, "tanh", 1))
+    assert _jobs_of(spark, "many epochs", lambda: _forecaster(spark, "tanh", 20)) <= few
+
+
+def test_one_stage_and_a_job_per_pass_give_the_same_network(spark, monkeypatch):
+    monkeypatch.setattr(training, "shard_count", lambda *_: 19)
+    in_step = _forecaster(spark, "tanh", 2)
+    monkeypatch.setattr(shards_module, "available_tasks", lambda _: 0)
+    by_jobs = _forecaster(spark, "tanh", 2)
+    assert all(np.array_equal(a, b) for a, b in zip(in_step.weights, by_jobs.weights, strict=True))
+    assert rows_of(in_step.history) == rows_of(by_jobs.history)
