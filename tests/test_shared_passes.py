@@ -126,3 +126,9 @@ def test_one_stage_and_a_job_per_pass_give_the_same_network(spark, monkeypatch):
     by_jobs = _forecaster(spark, "tanh", 2)
     assert all(np.array_equal(a, b) for a, b in zip(in_step.weights, by_jobs.weights, strict=True))
     assert rows_of(in_step.history) == rows_of(by_jobs.history)
+
+
+def test_a_network_on_many_small_shards_is_trained_in_one_stage(spark, monkeypatch):
+    monkeypatch.setattr(training, "shard_count", lambda *_: 12)
+    monkeypatch.setattr(shards_module, "available_tasks", lambda _: min(available_tasks(spark), 2))
+    assert _jobs_of(spark, "small shards", lambda: _forecaster(spark, "gru", 20)) < 20
