@@ -31,6 +31,8 @@ _PACKED = "shard int, arrays binary"
 _SHUFFLE_SEED = 7919
 # One task, or this process, adds up the larger number of partial sums if they fit in SHARD_BYTES, else the smaller.
 _MIN_FAN_IN, _MAX_FAN_IN = 8, 1024
+# Partial sums of more than this many bytes are added by a task, so that only their total is collected.
+_COLLECTED_BYTES = 2**19
 # Changes live in the cache, and are replayed for a lost shard, until there are this many; then they are written out.
 _MAX_PENDING = 10
 # A task of a barrier stage holds this many shards of any size, or more if they are no larger than this many full ones.
@@ -209,7 +211,7 @@ class Shards:
         """The element-wise sum of ``measure(shard number, shard)`` over all shards, added as a tree."""
         partials = self._cached.map(lambda held: (held[0], measure(*held)))
         remaining, fan_in = self.count, _fan_in(self._last_size, self.count)
-        while remaining > fan_in:
+        while remaining > fan_in or (remaining - 1) * (self._last_size or 0) > _COLLECTED_BYTES:
             remaining = math.ceil(remaining / fan_in)
             partials = partials.groupBy(lambda part, groups=remaining: part[0] % groups, remaining).mapValues(_added)
         sums = _added(partials.collect())

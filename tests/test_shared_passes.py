@@ -2,7 +2,7 @@ import os
 
 import numpy as np
 import pytest
-from pyspark import TaskContext
+from pyspark import RDD, TaskContext
 
 from emberwick.functions.arrays import sigmoid
 from emberwick.models.holdout import cross_validate
@@ -132,3 +132,16 @@ def test_a_network_on_many_small_shards_is_trained_in_one_stage(spark, monkeypat
     monkeypatch.setattr(training, "shard_count", lambda *_: 12)
     monkeypatch.setattr(shards_module, "available_tasks", lambda _: min(available_tasks(spark), 2))
     assert _jobs_of(spark, "small shards", lambda: _forecaster(spark, "gru", 20)) < 20
+
+
+def test_a_job_per_pass_collects_one_copy_of_large_sums(spark, monkeypatch):
+    def counted(rdd):
+        collected.append(collect(rdd))
+        return collected[-1]
+
+    collect, collected = RDD.collect, []
+    monkeypatch.setattr(RDD, "collect", counted)
+    with Shards(spark.range(1000), ["id"], ["id"], count=12) as shards:
+        for _ in range(2):
+            (total,) = shards.total(lambda _, shard: (np.full(10_000, len(shard["id"])),))
+    assert (total == 1000).all() and len(collected[-1]) == 1
