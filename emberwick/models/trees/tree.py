@@ -45,7 +45,7 @@ class Tree:
 
     def split(self, leaves, feature, threshold, missing_right, left_values, right_values) -> "Tree":
         """The tree in which each of these leaves has two new children, appended in the same order."""
-        nodes = np.concatenate([self.nodes, np.zeros(2 * len(leaves), _NODE)])
+        nodes = np.frombuffer(bytearray(self.nodes.tobytes()) + bytes(2 * len(leaves) * _NODE.itemsize), _NODE)
         nodes["feature"][leaves] = feature
         nodes["threshold"][leaves] = threshold
         nodes["missing_right"][leaves] = missing_right

@@ -1,8 +1,8 @@
 """Gini splits for trees that grow until their leaves are pure.
 
-A deep level has many leaves with few cells each, so its histogram is kept sparse: one entry per
-leaf, feature and bin that occurs, under a single sorted ``slot`` number. The sums of an entry, and
-the values of a growing tree, are its rows, its positives and its cells.
+The top of a tree is split from sparse histograms: one entry per leaf, feature and bin that occurs, under a single
+sorted ``slot`` number. The sums of an entry, and the values of a growing top, are its rows, its positives and its
+cells. A deep level has many leaves with few cells each, so there the cells themselves are sorted.
 """
 
 import numpy as np
@@ -37,6 +37,16 @@ def sparse_histogram(leaf: np.ndarray, bins: np.ndarray, counts: np.ndarray) ->
     return slots, np.stack([*sums, np.bincount(entry.ravel())], axis=1), entry
 
 
+def _purest(leaf: np.ndarray, purity: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """The leaves that have a cut, and the position of the purest cut of each. Ties are drawn by lot."""
+    purest = np.zeros(leaf.max(initial=0) + 1)
+    np.maximum.at(purest, leaf, purity)
+    tied = np.flatnonzero(purity == purest[leaf])
+    tied = rng.permutation(tied[np.argsort(leaf[tied], kind="stable")])
+    leaves, first = np.unique(leaf[tied], return_index=True)
+    return leaves, tied[first]
+
+
 def best_splits(
     slots: np.ndarray, sums: np.ndarray, ranges: tuple, features: np.ndarray, per_split: int, rng: np.random.Generator
 ) -> tuple:
@@ -60,27 +70,67 @@ def best_splits(
     purity = left[:, POSITIVES] ** 2 / left[:, ROWS] + right[:, POSITIVES] ** 2 / right[:, ROWS]
 
     leaf, feature = np.divmod(column[cuts], len(features))
-    purest = np.zeros(leaf.max(initial=0) + 1)
-    np.maximum.at(purest, leaf, purity)
-    tied = rng.permutation(np.flatnonzero(purity == purest[leaf]))
-    leaves, first = np.unique(leaf[tied], return_index=True)
-    best = tied[first]
+    leaves, best = _purest(leaf, purity, rng)
     threshold = midway(ranges[1][cuts[best]], ranges[0][cuts[best] + 1])
     return leaves, features[feature[best]], threshold, np.zeros(len(leaves), bool), left[best], right[best]
 
 
+def _sorted_with_order(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row sorted, and the order that sorts it. Carrying positions in spare bits is far faster than ``argsort``."""
+    bits = slots.shape[1].bit_length()
+    if int(slots.max()).bit_length() + bits > 63:
+        return np.sort(slots), np.argsort(slots)
+    keys = slots << bits
+    keys |= np.arange(slots.shape[1])
+    keys.sort()
+    return keys >> bits, keys & 2**bits - 1
+
+
+def _drawn_features(ranks: np.ndarray, starts: np.ndarray, per_split: int, rng: np.random.Generator) -> np.ndarray:
+    """For each leaf, a column of ``per_split`` random features in ascending order, as far as possible varying ones."""
+    differs = np.empty(ranks.shape, bool)
+    np.not_equal(ranks[:, 1:], ranks[:, :-1], out=differs[:, 1:])
+    differs[:, starts] = False
+    varies = np.logical_or.reduceat(differs, starts, axis=1).T
+    lots = np.where(varies, rng.random(varies.shape), np.inf)
+    return np.sort(np.argsort(lots, kind="stable")[:, :per_split], kind="stable").T
+
+
 def grow(cells: np.ndarray, counts: np.ndarray, features: np.ndarray, per_split: int, rng: np.random.Generator) -> Tree:
-    """Split all leaves of a level at once, until each is pure or alike in all ``features``. Every value is a bin."""
-    tree = Tree.root([*counts.sum(axis=0), len(counts)])
-    leaf = np.zeros(len(cells), dtype=np.int64)
-    ranks = np.stack([np.unique(cells[:, feature], return_inverse=True)[1] for feature in features], axis=1)
-    while len(leaf):
-        slots, sums, entry = sparse_histogram(leaf, ranks, counts)
-        values = np.empty(len(slots))
-        values[entry] = cells[:, features]
-        tree = tree.split(*best_splits(slots, sums, (values, values), features, per_split, rng))
-        parent = tree.nodes[leaf]
-        leaf = parent["left"].astype(np.int64) + (cells[np.arange(len(cells)), parent["feature"]] > parent["threshold"])
-        growing = (parent["left"] > 0) & is_mixed(tree)[np.minimum(leaf, len(tree) - 1)]
-        leaf, cells, ranks, counts = leaf[growing], cells[growing], ranks[growing], counts[growing]
-    return class_shares(tree)
+    """Split all leaves of a level at once, until each is pure or alike in all ``features``. Every value is a bin.
+
+    The cells of a leaf lie together, and are sorted only by the features drawn for it. Rows and positives go as one
+    complex number, so that they are moved and added in one pass.
+    """
+    values, ranks = np.unique(cells[:, features].T.ravel(), return_inverse=True)
+    ranks, bits = ranks.reshape(len(features), -1).astype(np.min_scalar_type(len(values))), len(values).bit_length()
+    weights = counts[:, ROWS] + np.complex128(1j) * counts[:, POSITIVES]
+    nodes, sizes, totals = np.zeros(1, int), np.array([len(cells)]), weights.sum(keepdims=True)
+    tree = Tree.roots(totals.imag / totals.real)
+    while count := len(weights):
+        starts, positions = sizes.cumsum() - sizes, np.arange(count)
+        drawn = _drawn_features(ranks, starts, per_split, rng)
+        drawn_ranks = ranks.take(np.repeat(drawn * count, sizes, axis=1) + positions)
+        slots, order = _sorted_with_order(np.repeat(np.arange(len(sizes)) << bits, sizes) + drawn_ranks)
+        is_cut = np.empty(slots.shape, bool)
+        np.not_equal(slots[:, 1:], slots[:, :-1], out=is_cut[:, :-1])
+        is_cut[:, starts + sizes - 1] = False
+
+        cuts = np.flatnonzero(is_cut)
+        leaf = slots.take(cuts) >> bits
+        left = weights.take(order).cumsum(axis=1).take(cuts) - (totals.cumsum() - totals).take(leaf)
+        right = totals.take(leaf) - left
+        leaves, best = _purest(leaf, left.imag**2 / left.real + right.imag**2 / right.real, rng)
+        choice, last = np.divmod(cuts[best], count)
+        threshold = midway(*(values[slots.take(cuts[best] + side) & 2**bits - 1] for side in (0, 1)))
+        children, first_child = np.stack([left[best], right[best]], axis=1), len(tree)
+        shares = children.imag / children.real
+        tree = tree.split(nodes[leaves], features[drawn[choice, leaves]], threshold, False, *shares.T)
+
+        growing = np.flatnonzero((shares > 0) & (shares < 1))
+        edges = np.stack([starts[leaves], last + 1, starts[leaves] + sizes[leaves]], axis=1) + count * choice[:, None]
+        nodes, sizes, totals = first_child + growing, np.diff(edges).take(growing), children.take(growing)
+        shifts = np.repeat(edges[:, :2].take(growing) - (sizes.cumsum() - sizes), sizes)
+        kept = order.take(shifts + positions[: len(shifts)])
+        ranks, weights = ranks.take(kept, axis=1), weights.take(kept)
+    return tree
