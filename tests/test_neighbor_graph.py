@@ -1,8 +1,12 @@
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from emberwick.functions.arrays import unit_rows
+from emberwick.operators import neighbor_graph as descent
 from emberwick.operators import neighbors
 from emberwick.operators.locality import tour
 from emberwick.operators.neighbor_graph import Shelving
@@ -111,3 +115,33 @@ def test_the_graph_of_the_sample_embeddings(spark, large_dir, out_dir):
     assert _recall(x, edges, 10) >= 0.93 and max(row["recall"] for row in stored_rows(out_dir, "history")) >= 0.95
     links = {(row.id, row.neighbor_id): row.is_mutual for row in edges.collect()}
     assert all(is_mutual == (link[::-1] in links) for link, is_mutual in links.items())
+
+
+def _busy_shelf():
+    """A first round, its only block, and what arrives at its only shelf."""
+    rng = np.random.default_rng(0)
+    cells = rng.random((2000, 400)).argsort()[:, :20]
+    rows = pa.table({"node": range(2000), "vector": rng.normal(size=(2000, 8)).tolist(), "cells": cells.tolist()})
+    step, block = descent._Round(0, 2000, 400, 8, descent._cell_visits, 20, 20), descent._unlinked([pa.scalar(0)], rows)
+    return step, block, list(step._departures(Shelving.even(400, 1), [block]))
+
+
+def _with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_shelf_sends_its_offers_on_before_they_pile_up(monkeypatch):
+    def counts():
+        sums = [batch.select(["comparisons", "trips"]).to_pandas().sum() for batch in step._offers(arrivals)]
+        return sum(sums).tolist()
+
+    step, _, arrivals = _busy_shelf()
+    monkeypatch.setattr(descent, "_OFFERS_AT_ONCE", 2**30)
+    expected, at_once = _with_peak_bytes(counts)
+    monkeypatch.setattr(descent, "_OFFERS_AT_ONCE", 2**14)
+    found, peak = _with_peak_bytes(counts)
+    assert found == expected and peak < at_once / 5
