@@ -43,6 +43,11 @@ def _cell(features: Sequence[str]) -> Column:
     return F.array(*[F.coalesce(finite(named(name).cast("double")), F.lit(-math.inf)) for name in features])
 
 
+def _crown_leaves(crown: Tree, values: np.ndarray) -> np.ndarray:
+    """The leaf of each row, in a type so small that a stable sort takes linear time."""
+    return crown.leaf_of(values).astype(np.min_scalar_type(len(crown)))
+
+
 def _parcel(tree: int, leaf: int, shard: int, *arrays: np.ndarray) -> dict:
     return {"tree": tree, "leaf": leaf, "shard": shard, "arrays": pack(arrays)}
 
@@ -65,30 +70,29 @@ class _Recipe:
     per_split: int
 
     def sample(self, tree: int, number: int, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-        """A tree's draw with replacement: a cell of n rows of a class is drawn Poisson(n) times."""
+        """The positions and counts of a tree's draw: a cell of n rows of a class is drawn Poisson(n) times."""
         rng = np.random.default_rng([self.seed, 0, tree, number])
         positives = rng.poisson(shard["positives"])
         rows = positives + rng.poisson(shard["rows"] - shard["positives"])
-        counts = np.stack([rows, positives], axis=1)[rows > 0]
-        return shard["cell"][rows > 0], counts.astype(np.min_scalar_type(rows.max()))
+        drawn = np.flatnonzero(rows > 0)
+        return drawn, np.stack([rows[drawn], positives[drawn]], axis=1).astype(np.min_scalar_type(rows.max()))
 
     def histograms(
         self, binning: Binning, crowns: Sequence[Tree], crowded: dict, number: int, shard: Shard
     ) -> Iterator[pa.RecordBatch]:
         """A shard's share of the histogram of each crowded leaf, with the range of values in each bin."""
-        edges = list(binning.lower_edges.values())
+        columns, names = shard["cell"].T.copy(), ["tree", "leaf", "slot", "low", "high", *_SUMS]
+        bins = [np.digitize(*feature) for feature in zip(columns, binning.lower_edges.values(), strict=True)]
         for tree, leaves in crowded.items():
-            values, counts = self.sample(tree, number, shard)
-            for leaf, cells in positions_by_value(crowns[tree].leaf_of(values)):
-                if leaf not in leaves:
-                    continue
-                bins = np.stack([np.digitize(values[cells, i], edges[i]) for i in self.features[tree]], axis=1)
-                slots, sums, entry = sparse_histogram(np.zeros(len(cells), np.int64), bins, counts[cells])
-                ranges = {"low": np.full(len(slots), np.inf), "high": np.full(len(slots), -np.inf)}
-                for extreme, bounds in zip((np.minimum, np.maximum), ranges.values(), strict=True):
-                    extreme.at(bounds, entry.ravel(), values[cells][:, self.features[tree]].ravel())
-                keys = {"tree": np.full(len(slots), tree), "leaf": np.full(len(slots), leaf), "slot": slots}
-                yield pa.record_batch(keys | ranges | dict(zip(_SUMS, sums.T, strict=True)))
+            drawn, counts = self.sample(tree, number, shard)
+            places = np.full(len(crowns[tree]), -1)
+            places[leaves] = np.arange(len(leaves))
+            place = places[crowns[tree].leaf_of(shard["cell"].take(drawn, axis=0))]
+            inside = np.flatnonzero(place >= 0)
+            place, drawn, counts = place[inside], drawn[inside], counts.T.take(inside, axis=1).astype(float)
+            for i, feature in enumerate(self.features[tree]):
+                leaf, *entries = sparse_histogram(i, place, bins[feature][drawn], columns[feature][drawn], counts)
+                yield pa.record_batch([np.full(len(leaf), tree), leaves[leaf], *entries], names=names)
 
     def split_leaf(self, key: tuple[pa.Scalar, ...], histogram: pa.Table) -> pa.Table:
         """The sums of one leaf and its best branching, from its summed histogram.
@@ -111,10 +115,11 @@ class _Recipe:
     def parcels(self, unfinished: Sequence[Tree], number: int, shard: Shard) -> Iterator[pa.RecordBatch]:
         """A shard's drawn cells, packed into one row per tree and unfinished leaf."""
         for tree, crown in enumerate(unfinished):
-            values, counts = self.sample(tree, number, shard)
+            drawn, counts = self.sample(tree, number, shard)
+            values = shard["cell"].take(drawn, axis=0)
             rows = [
-                _parcel(tree, leaf, number, values[cells], counts[cells])
-                for leaf, cells in positions_by_value(crown.leaf_of(values))
+                _parcel(tree, leaf, number, values.take(cells, axis=0), counts.take(cells, axis=0))
+                for leaf, cells in positions_by_value(_crown_leaves(crown, values))
                 if crown.values[leaf]
             ]
             if rows:
@@ -137,7 +142,7 @@ def _grow_crowns(cells: Shards, recipe: _Recipe, binning: Binning, root: Tree, c
         for tree, first in newest.items():
             is_crowded = is_mixed(crowns[tree]) & (crowns[tree].values[:, CELLS] > cells_per_task)
             if is_crowded[first:].any():
-                crowded[tree] = set((first + np.flatnonzero(is_crowded[first:])).tolist())
+                crowded[tree] = first + np.flatnonzero(is_crowded[first:])
         if not crowded:
             return crowns
         if sum(map(len, crowns)) + 2 * sum(map(len, crowded.values())) > MAX_CROWN_NODES:

@@ -12,6 +12,8 @@ from emberwick.models.trees.binning import MISSING_BIN
 # The bin for missing values goes left unless ``missing_right`` is set. A leaf has 0 for ``left``.
 _NODE = np.dtype([("feature", "i2"), ("threshold", "f8"), ("missing_right", "?"), ("left", "i4")])
 
+_ROWS_AT_ONCE, _LEVELS_AT_ONCE = 2**14, 4
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -59,15 +61,25 @@ class Tree:
 
     def leaf_of(self, bins: np.ndarray, root: np.ndarray | int = 0) -> np.ndarray:
         """The leaf that each row ends in, starting from its ``root``."""
-        feature, threshold, missing_right, left = (np.ascontiguousarray(self.nodes[name]) for name in _NODE.names)
-        position = np.full(len(bins), root, dtype=np.intp)
-        moving = np.flatnonzero(left[position])
-        while len(moving):
-            node = position[moving]
-            value = bins[moving, feature[node]]
-            child = left[node] + ((value > threshold[node]) | ((value == MISSING_BIN) & missing_right[node]))
-            position[moving] = child
-            moving = moving[left[child] > 0]
+        # A leaf leads back to itself, so rows that have arrived need to be set aside only every few levels.
+        is_inner = self.nodes["left"] > 0
+        left = np.where(is_inner, self.nodes["left"], np.arange(len(self)))
+        threshold = np.where(is_inner, self.nodes["threshold"], np.inf)
+        feature, missing_right = self.nodes["feature"].astype(np.intp), self.nodes["missing_right"] & is_inner
+        levels, heeds_missing = min(int(is_inner.sum()).bit_length(), _LEVELS_AT_ONCE), missing_right.any()
+        position, flat = np.full(len(bins), root, dtype=np.intp), bins.ravel()
+        for first in range(0, len(bins), _ROWS_AT_ONCE):
+            moving = first + np.flatnonzero(is_inner.take(position[first : first + _ROWS_AT_ONCE]))
+            while len(moving):
+                node, starts = position.take(moving), moving * bins.shape[1]
+                for _ in range(levels):
+                    value = flat[starts + feature[node]]
+                    goes_right = value > threshold[node]
+                    if heeds_missing:
+                        goes_right |= (value == MISSING_BIN) & missing_right[node]
+                    node = left[node] + goes_right
+                position[moving] = node
+                moving = moving.compress(is_inner[node])
         return position
 
     def predict(self, bins: np.ndarray, root: np.ndarray | int = 0) -> np.ndarray:

@@ -29,12 +29,17 @@ def midway(below: np.ndarray, above: np.ndarray) -> np.ndarray:
     return np.where((below <= middle) & (middle < above), middle, below)
 
 
-def sparse_histogram(leaf: np.ndarray, bins: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The ascending slots that these cells fall in, the sums of each, and the entry of each cell and feature."""
-    features = bins.shape[1]
-    slots, entry = np.unique((leaf[:, None] * features + np.arange(features)) * _WIDTH + bins, return_inverse=True)
-    sums = [np.bincount(entry.ravel(), np.repeat(count, features)) for count in counts.T]
-    return slots, np.stack([*sums, np.bincount(entry.ravel())], axis=1), entry
+def sparse_histogram(feature: int, leaf: np.ndarray, bins: np.ndarray, values: np.ndarray, counts: np.ndarray) -> tuple:
+    """For each leaf and bin of one feature that these cells fall in: the leaf, the slot, its range and its sums."""
+    width = int(bins.max(initial=0)) + 1
+    entry = leaf * width + bins
+    cells = np.bincount(entry)
+    low, high, filled = np.full(len(cells), np.inf), np.full(len(cells), -np.inf), np.flatnonzero(cells)
+    # Unpickled arrays carry a copy of their dtype, which keeps ``at`` off its fast path; views do not.
+    np.minimum.at(low, entry, values.view(np.float64))
+    np.maximum.at(high, entry, values.view(np.float64))
+    measures = low, high, *(np.bincount(entry, count) for count in counts), cells
+    return filled // width, feature * _WIDTH + filled % width, *(each[filled].astype(float) for each in measures)
 
 
 def _purest(leaf: np.ndarray, purity: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
