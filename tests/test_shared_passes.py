@@ -145,3 +145,19 @@ def test_a_job_per_pass_collects_one_copy_of_large_sums(spark, monkeypatch):
         for _ in range(2):
             (total,) = shards.total(lambda _, shard: (np.full(10_000, len(shard["id"])),))
     assert (total == 1000).all() and len(collected[-1]) == 1
+
+
+def test_large_sums_leave_a_task_once_a_level_and_not_once_a_shard():
+    class Chain:
+        carried = {}
+
+        def relay(self, _, extend):
+            self.carried = extend(self.carried)
+            return {0: next(iter(self.carried.values()))}
+
+    chain, order = Chain(), shards_module._tree_order(85)
+    for share in np.array_split(list(order), 6):
+        rows = [shards_module._packed_row(int(number), {}) for number in share]
+        (total,) = shards_module._Resident(rows, chain, order).total(lambda number, _: (np.eye(85)[number],))
+        assert len(chain.carried) <= 3
+    assert (total == 1).all()
