@@ -7,6 +7,7 @@ from pyspark import RDD, TaskContext
 from emberwick.functions.arrays import sigmoid
 from emberwick.models.holdout import cross_validate
 from emberwick.models.neural import training
+from emberwick.models.neural.autoencoder import vae_fit
 from emberwick.models.neural.forecasting import SequenceRegressor
 from emberwick.models.neural.optimizers import Adam
 from emberwick.models.trees.boosting import NewtonStep, adaboost, gradient_boosting, newton_boosting
@@ -161,3 +162,16 @@ def test_large_sums_leave_a_task_once_a_level_and_not_once_a_shard():
         (total,) = shards_module._Resident(rows, chain, order).total(lambda number, _: (np.eye(85)[number],))
         assert len(chain.carried) <= 3
     assert (total == 1).all()
+
+
+def test_a_large_autoencoder_is_the_same_without_shuffling_its_weights(spark, monkeypatch):
+    def weights():
+        return vae_fit(rows, "key", "values", 784, schedule=training.Schedule(2, patience=None)).trained.weights
+
+    rows = from_columns(spark, key=range(100), values=np.random.default_rng(0).random((100, 784)))
+    monkeypatch.setattr(training, "shard_count", lambda *_: 10)
+    with monkeypatch.context() as patch:
+        patch.setattr(Shards, "total", lambda *_: pytest.fail("a pass ran as a job"))
+        in_step = weights()
+    monkeypatch.setattr(shards_module, "available_tasks", lambda _: 0)
+    assert all(np.array_equal(a, b) for a, b in zip(in_step, weights(), strict=True))
