@@ -145,3 +145,17 @@ def test_a_shelf_sends_its_offers_on_before_they_pile_up(monkeypatch):
     monkeypatch.setattr(descent, "_OFFERS_AT_ONCE", 2**14)
     found, peak = _with_peak_bytes(counts)
     assert found == expected and peak < at_once / 5
+
+
+def test_a_block_takes_in_its_offers_a_few_at_a_time(monkeypatch):
+    def improved(offers):
+        ((_, _, links),) = descent._blocks([step._improved(lambda *_: 0, block, pa.Table.from_batches(offers))])
+        return links
+
+    step, block, arrivals = _busy_shelf()
+    monkeypatch.setattr(descent, "_OFFERS_AT_ONCE", 2**30)
+    expected = improved(step._offers(arrivals))
+    monkeypatch.setattr(descent, "_OFFERS_AT_ONCE", 2**14)
+    offers = list(step._offers(arrivals))
+    links, peak = _with_peak_bytes(lambda: improved(offers))
+    assert np.array_equal(links, expected) and peak < 2.5 * sum(batch.nbytes for batch in offers)
