@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberwick.functions.arrays import pack, positions_by_value, to_arrow, unpack
+from emberwick.functions.arrays import from_parcels, pack, positions_by_value, to_arrow, to_parcels, unpack
 from emberwick.functions.columns import finite, named
 from emberwick.models.storage import load_model, save_model
 from emberwick.models.trees.binning import DEFAULT_BINS, Binning, predicted
@@ -34,6 +34,8 @@ _HISTOGRAMS = (
     "tree bigint, leaf bigint, slot bigint, low double, high double, rows double, positives double, cells double"
 )
 _PARCELS = "tree bigint, leaf bigint, shard bigint, arrays binary"
+_ROUTED = "tree bigint, leaf bigint, shard bigint, size bigint, cells binary, values binary"
+_VOTES = "tree bigint, shard bigint, cells binary, values binary, votes binary"
 _PER_LEAF = "tree bigint, leaf bigint, arrays binary"
 _SUBTREES = "tree bigint, leaf bigint, subtree binary"
 
@@ -173,10 +175,34 @@ def _unfinished_leaves(crown: Tree, cells_per_task: int) -> Tree:
 def _routes(crowns: Sequence[Tree], values: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
     """Each tree and crown leaf, with the positions of the rows that reach it."""
     for tree, crown in enumerate(crowns):
-        for leaf, positions in positions_by_value(crown.leaf_of(values)):
+        for leaf, positions in positions_by_value(_crown_leaves(crown, values)):
             yield tree, leaf, positions
 
 
+def _routed(crowns: Sequence[Tree], number: int, shard: Shard) -> Iterator[pa.RecordBatch]:
+    """The positions and values of a shard's cells, in one row per tree and crown leaf."""
+    values = shard["_cell"]
+    for tree, crown in enumerate(crowns):
+        leaf = _crown_leaves(crown, values)
+        cells, sizes = np.argsort(leaf, kind="stable"), np.bincount(leaf)
+        leaves, sizes = np.flatnonzero(sizes), sizes[sizes > 0]
+        keys = {"tree": np.full_like(leaves, tree), "leaf": leaves, "shard": np.full_like(leaves, number)}
+        arrays = {"cells": cells.astype(np.int32), "values": values.take(cells, axis=0)}
+        yield pa.record_batch(keys | {"size": sizes} | {name: to_parcels(rows, sizes) for name, rows in arrays.items()})
+
+
+def _votes(crowns: Sequence[Tree], routed: pa.Table, found: pa.Table) -> pa.Table:
+    """The votes on all cells of one crown leaf. Only those of the first tree take the cells' values back with them."""
+    keys = routed.select(["tree", "shard", "cells"])
+    if not len(routed):
+        return keys.append_column("values", routed["values"]).append_column("votes", routed["values"])
+    tree, leaf, sizes = routed["tree"][0].as_py(), routed["leaf"][0].as_py(), routed["size"].to_numpy()
+    subtree = Tree.from_bytes(found["subtree"][0].as_py()) if len(found) else Tree.root(crowns[tree].values[leaf])
+    values = from_parcels(routed["values"], np.float64).reshape(sizes.sum(), -1)
+    returned, votes = to_parcels(values[:, : 0 if tree else None], sizes), to_parcels(subtree.predict(values), sizes)
+    return keys.append_column("values", returned).append_column("votes", votes)
+
+
 @dataclass(frozen=True)
 class Forest:
     """The crowns, and a table of the subtrees below their leaves. A crown leaf without one is final."""
@@ -224,28 +250,10 @@ class Forest:
     def _score_by_shuffle(self, df: DataFrame) -> DataFrame:
         crowns, placed = self.crowns, df.withColumn("_cell", _cell(self.features))
 
-        def send(number: int, shard: Shard) -> Iterator[pa.RecordBatch]:
-            values = shard["_cell"]
-            routes = _routes(crowns, values)
-            yield pa.RecordBatch.from_pylist(
-                [_parcel(tree, leaf, number, cells.astype(np.int32), values[cells]) for tree, leaf, cells in routes]
-            )
-
-        def vote(parcels: pa.Table, found: pa.Table) -> pa.Table:
-            """Each parcel's votes. Only those of the first tree take the cells' values back with them."""
-            if not len(parcels):
-                return parcels
-            tree, leaf = parcels["tree"][0].as_py(), parcels["leaf"][0].as_py()
-            stored = found["subtree"].to_pylist()
-            subtree = Tree.from_bytes(stored[0]) if stored else Tree.root(crowns[tree].values[leaf])
-            voted = [
-                pack((cells, values[: 0 if tree else None], subtree.predict(values)))
-                for cells, values in map(unpack, parcels["arrays"])
-            ]
-            return parcels.drop_columns("arrays").append_column("arrays", [voted])
-
         def count_votes(parcels: pa.Table) -> pa.Table:
-            cells, values, votes = _joined(parcels, "tree")
+            parcels = parcels.sort_by("tree")
+            cells, votes = from_parcels(parcels["cells"], np.int32), from_parcels(parcels["votes"], np.float64)
+            values = from_parcels(parcels["values"], np.float64).reshape(len(cells) // len(crowns), -1)
             mean_vote = np.bincount(cells, votes)[cells[: len(values)]] / len(crowns)
             return pa.table({"_cell": to_arrow(values, pa.list_(pa.float64())), "probability": mean_vote})
 
@@ -256,9 +264,10 @@ class Forest:
         subtrees = self.subtrees.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(copies - 1))))
         vote_bytes = len(crowns) * (12 + 8 * len(self.features))
         with Shards(distinct, ["_cell"], ["_cell"], shard_count(count, vote_bytes)) as cells:
-            parcels = cells.flat_map(send, _PARCELS).withColumn("copy", F.col("shard") % copies)
+            parcels = cells.flat_map(partial(_routed, crowns), _ROUTED).withColumn("copy", F.col("shard") % copies)
             place = ["tree", "leaf", "copy"]
-            votes = parcels.groupBy(*place).cogroup(subtrees.groupBy(*place)).applyInArrow(vote, parcels.schema)
+            by_leaf = parcels.groupBy(*place).cogroup(subtrees.groupBy(*place))
+            votes = by_leaf.applyInArrow(lambda routed, found: _votes(crowns, routed, found), _VOTES)
             scores = store(votes.groupBy("shard").applyInArrow(count_votes, "_cell array<double>, probability double"))
         return placed.join(scores, "_cell").drop("_cell")
 
