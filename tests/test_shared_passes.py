@@ -175,3 +175,10 @@ def test_a_large_autoencoder_is_the_same_without_shuffling_its_weights(spark, mo
         in_step = weights()
     monkeypatch.setattr(shards_module, "available_tasks", lambda _: 0)
     assert all(np.array_equal(a, b) for a, b in zip(in_step, weights(), strict=True))
+
+
+def test_boosting_many_small_shards_collects_no_histograms(spark, examples, monkeypatch):
+    monkeypatch.setattr("emberwick.models.trees.boosting.shard_count", lambda *_: 12)
+    monkeypatch.setattr(shards_module, "available_tasks", lambda _: min(available_tasks(spark), 2))
+    monkeypatch.setattr(Shards, "total", lambda *_: pytest.fail("a pass ran as a job"))
+    assert len(adaboost(examples, FEATURES, "actual", trees=5).trees) == 5
