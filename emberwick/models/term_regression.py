@@ -6,7 +6,8 @@ L-BFGS starts from its inverse. That takes about twenty passes.
 
 Every training term has its own weight. Those of a bounded number of common terms are sent to every task. All
 others stay in a table and reach the texts by a join; L-BFGS only needs dot products of them (Chen, Wang and Zhou,
-2014). Where the line is drawn changes the cost of a pass, but not the result.
+2014). Where the line is drawn changes the cost of a pass, but not the result. Without rare terms, all passes run in
+one barrier stage where the cluster allows it.
 """
 
 import math
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from emberwick.functions.arrays import pack, positions_in, sigmoid, unpack
 from emberwick.functions.columns import named
 from emberwick.functions.text import run_lengths, term_hashes, terms
-from emberwick.operators.shards import Shard, Shards, Sums, shard_count
+from emberwick.operators.shards import Passes, Shard, Shards, Sums, shard_count
 from emberwick.workspace import RollingTable, small_table, store
 
 COMMON_TERMS = 2**20
@@ -155,10 +156,18 @@ def _loss_sums(weights: np.ndarray, _: int, shard: Shard) -> Sums:
         (np.logaddexp(0, log_odds) - label * log_odds).sum(),
         np.bincount(slot, count * (chance - label)[row], len(weights)),
         np.bincount(slot, scaled**2, len(weights)),
-        block,
+        block[np.triu_indices(dense)],
     )
 
 
+def _symmetric(upper: np.ndarray) -> np.ndarray:
+    """A symmetric matrix from its upper triangle, row by row."""
+    side = math.isqrt(2 * len(upper))
+    block, cells = np.empty((side, side)), np.triu_indices(side)
+    block[cells] = block.T[cells] = upper
+    return block
+
+
 def _text_slopes(weights: np.ndarray, _: int, shard: Shard) -> Iterator[pa.RecordBatch]:
     chance = sigmoid(_log_odds(weights, shard))
     yield pa.record_batch({"key": shard["key"], "slope": chance - shard["label"], "curvature": chance * (1 - chance)})
@@ -209,35 +218,21 @@ class _RareTerms:
 
 
 class _Fit:
-    """The training texts, the common weights, and the rare ones if there are any."""
+    """The training texts, and the weights of the intercept and of so many ``common`` terms."""
 
-    def __init__(self, texts: DataFrame, shards: int, common: np.ndarray, rare: _RareTerms | None):
-        self.weights, self.rare, self._texts = _Weights.zero(1 + len(common)), rare, texts
-        self._penalty = np.append(0.0, np.ones(len(common)))
-        columns, prepare = ["key", "terms", "label", "offset"], partial(_sparse_counts, common)
-        self._open = lambda rows: Shards(rows, ["key"], columns, shards, prepare)
-        self.shards = self._open(texts.withColumn("offset", F.lit(0.0)))
+    def __init__(self, shards: Passes, common: int):
+        self.shards, self.weights = shards, _Weights.zero(1 + common)
+        self._penalty = np.append(0.0, np.ones(common))
 
     def _attempt(self, mix: np.ndarray) -> Sums:
         """The loss after a step, and its derivatives in the common weights."""
         values = self.weights.after(mix)
-        squares = self._penalty @ values**2
-        if self.rare and mix.any():
-            weights = self.rare.weights_after(mix)
-            squares += weights.agg(F.sum(F.pow("weight", 2))).first()[0]
-            self.shards.close()
-            self.shards = self._open(self._texts.join(self.rare.offsets(weights), "key", "left").fillna(0.0, "offset"))
-        loss, *derivatives = self.shards.total(partial(_loss_sums, values))
-        return loss + squares / 2, *derivatives
+        loss, gradient, diagonal, upper = self.shards.total(partial(_loss_sums, values))
+        return loss + self._penalty @ values**2 / 2, gradient, diagonal, _symmetric(upper)
 
     def _accept(self, mix: np.ndarray, derivatives: list[np.ndarray]) -> np.ndarray:
         self.weights = self.weights.advanced(mix, self._penalty, *derivatives)
-        products = self.weights.products()
-        if not self.rare:
-            return products
-        schema = f"key {dict(self._texts.dtypes)['key']}, slope double, curvature double"
-        slopes = self.shards.flat_map(partial(_text_slopes, self.weights.values), schema)
-        return products + self.rare.advance(mix, slopes).reshape(products.shape)
+        return self.weights.products()
 
     def minimise(self, max_passes: int) -> np.ndarray:
         """Step until the loss has settled, and return the mix of a step that changes nothing."""
@@ -254,6 +249,40 @@ class _Fit:
         raise RuntimeError(f"the weights did not settle in {max_passes} passes")
 
 
+def _text_shards(common: np.ndarray, count: int, texts: DataFrame) -> Shards:
+    return Shards(texts, ["key"], ["key", "terms", "label", "offset"], count, partial(_sparse_counts, common))
+
+
+class _FitWithRareTerms(_Fit):
+    """A fit in which the rare weights reach the texts as an offset, so that each step opens new shards."""
+
+    def __init__(self, texts: DataFrame, shards: int, common: np.ndarray, rare: _RareTerms):
+        self._texts, self._rare, self._open = texts, rare, partial(_text_shards, common, shards)
+        super().__init__(self._open(texts.withColumn("offset", F.lit(0.0))), len(common))
+
+    def _attempt(self, mix: np.ndarray) -> Sums:
+        squares = 0.0
+        if mix.any():
+            weights = self._rare.weights_after(mix)
+            squares = weights.agg(F.sum(F.pow("weight", 2))).first()[0]
+            self.shards.close()
+            self.shards = self._open(self._texts.join(self._rare.offsets(weights), "key", "left").fillna(0.0, "offset"))
+        loss, *derivatives = super()._attempt(mix)
+        return loss + squares / 2, *derivatives
+
+    def _accept(self, mix: np.ndarray, derivatives: list[np.ndarray]) -> np.ndarray:
+        products = super()._accept(mix, derivatives)
+        schema = f"key {dict(self._texts.dtypes)['key']}, slope double, curvature double"
+        slopes = self.shards.flat_map(partial(_text_slopes, self.weights.values), schema)
+        return products + self._rare.advance(mix, slopes).reshape(products.shape)
+
+
+def _settled_weights(common: int, max_passes: int, shards: Passes) -> np.ndarray:
+    fit = _Fit(shards, common)
+    fit.minimise(max_passes)
+    return fit.weights.values
+
+
 def fit_term_regression(
     df: DataFrame, key: str, text: str, label: str, common_terms: int = COMMON_TERMS, max_passes: int = MAX_PASSES
 ) -> TermRegression:
@@ -273,13 +302,18 @@ def fit_term_regression(
     hashed, parts = texts.withColumn("terms", term_hashes(F.col("terms"))), (size - len(common)) / _TERMS_PER_PART
     rare = _RareTerms(hashed, vocabulary.filter(~is_common), math.ceil(parts)) if parts else None
 
-    fit = _Fit(hashed, shard_count(rows, 12 * (mean_terms + 2)), common["hash"].to_numpy(), rare)
-    try:
-        stay = fit.minimise(max_passes)
-    finally:
-        fit.shards.close()
+    count, hashes = shard_count(rows, 12 * (mean_terms + 2)), common["hash"].to_numpy()
+    if rare:
+        fit = _FitWithRareTerms(hashed, count, hashes, rare)
+        try:
+            stay, values = fit.minimise(max_passes), fit.weights.values
+        finally:
+            fit.shards.close()
+    else:
+        with _text_shards(hashes, count, hashed.withColumn("offset", F.lit(0.0))) as shards:
+            values = shards.run(partial(_settled_weights, len(common), max_passes))
     names = pa.chunked_array([pa.nulls(1, pa.string()), *common["term"].chunks])
-    table = spark.createDataFrame(pa.table({"term": names, "weight": fit.weights.values}).combine_chunks())
+    table = spark.createDataFrame(pa.table({"term": names, "weight": values}).combine_chunks())
     if rare:
         weights = rare.weights_after(stay).withColumnRenamed("term", "hash")
         table = table.union(vocabulary.join(weights, "hash").select("term", "weight"))

@@ -10,6 +10,7 @@ from emberwick.models.neural import training
 from emberwick.models.neural.autoencoder import vae_fit
 from emberwick.models.neural.forecasting import SequenceRegressor
 from emberwick.models.neural.optimizers import Adam
+from emberwick.models.term_regression import fit_term_regression
 from emberwick.models.trees.boosting import NewtonStep, adaboost, gradient_boosting, newton_boosting
 from emberwick.models.trees.validation import cross_validate_boosting
 from emberwick.operators import shards as shards_module
@@ -182,3 +183,11 @@ def test_boosting_many_small_shards_collects_no_histograms(spark, examples, monk
     monkeypatch.setattr(shards_module, "available_tasks", lambda _: min(available_tasks(spark), 2))
     monkeypatch.setattr(Shards, "total", lambda *_: pytest.fail("a pass ran as a job"))
     assert len(adaboost(examples, FEATURES, "actual", trees=5).trees) == 5
+
+
+def test_the_curvature_of_a_term_regression_is_neither_shuffled_nor_collected(spark, monkeypatch):
+    monkeypatch.setattr(Shards, "total", lambda *_: pytest.fail("a pass ran as a job"))
+    # These mails are made up for the test.
+    mails = from_columns(spark, key=range(40), body=["win a prize now", "see the notes now"] * 20, spam=[1, 0] * 20)
+    weights = dict(fit_term_regression(mails, "key", "body", "spam").table.collect())
+    assert weights["prize"] > 1 and weights["notes"] < -1
