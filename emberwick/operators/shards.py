@@ -105,6 +105,22 @@ def _tree_order(count: int) -> dict[int, int]:
     return {path[-1]: completed[path[-1]] for path in paths}
 
 
+def _bundles(count: int, cores: int) -> list[int]:
+    """The task of each shard, if tasks take whole groups of the lowest level of the tree of the least fan-in.
+
+    Groups that would leave over a quarter of the cores idle in a last wave of tasks are dealt shard by shard instead.
+    """
+    groups, numbers = math.ceil(count / _MIN_FAN_IN), np.arange(count)
+    whole = (groups + cores // 4) // cores * cores
+    return np.unique(np.where(numbers % groups < whole, numbers % groups, numbers), return_inverse=True)[1].tolist()
+
+
+def _added_bundle(partials: Iterable[tuple[int, Sums]]) -> list[tuple[int, Sums]]:
+    """The sum of a task's shards, under the number of the first, so that it takes their place in the tree."""
+    own = dict(partials)
+    return [(min(own), _added(own.items()))] if own else []
+
+
 class _Resident:
     """The shards in the memory of one task of a barrier stage: a stretch of their :func:`_tree_order`.
 
@@ -207,10 +223,24 @@ class Shards:
 
         return self._table.mapInArrow(run, schema)
 
+    def _bundle(self) -> None:
+        task_of = _bundles(self.count, self._cached.context.defaultParallelism)
+        if (tasks := max(task_of) + 1) < self.count:
+            self._superseded.append(self._cached)
+            self._cached = self._cached.partitionBy(tasks, task_of.__getitem__).persist(StorageLevel.MEMORY_AND_DISK)
+
     def total(self, measure: Callable[[int, Shard], Sums]) -> Sums:
-        """The element-wise sum of ``measure(shard number, shard)`` over all shards, added as a tree."""
-        partials = self._cached.map(lambda held: (held[0], measure(*held)))
+        """The element-wise sum of ``measure(shard number, shard)`` over all shards, added as a tree.
+
+        Once sums prove large, the shards are moved into :func:`_bundles`, whose sums are added before any is shuffled.
+        """
         remaining, fan_in = self.count, _fan_in(self._last_size, self.count)
+        are_large = self._last_size is not None and fan_in == _MIN_FAN_IN
+        if are_large and not self._cached.partitioner:
+            self._bundle()
+        partials = self._cached.map(lambda held: (held[0], measure(*held)))
+        if are_large and self._cached.partitioner:
+            partials = partials.mapPartitions(_added_bundle)
         while remaining > fan_in or (remaining - 1) * (self._last_size or 0) > _COLLECTED_BYTES:
             remaining = math.ceil(remaining / fan_in)
             partials = partials.groupBy(lambda part, groups=remaining: part[0] % groups, remaining).mapValues(_added)

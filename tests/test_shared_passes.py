@@ -1,8 +1,9 @@
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
-from pyspark import RDD, TaskContext
+from pyspark import RDD, SparkContext, TaskContext
 
 from emberwick.functions.arrays import sigmoid
 from emberwick.models.holdout import cross_validate
@@ -165,6 +166,42 @@ def test_large_sums_leave_a_task_once_a_level_and_not_once_a_shard():
     assert (total == 1).all()
 
 
+@pytest.mark.parametrize(("count", "most_sums"), [(32, 4), (37, 11)])
+def test_a_job_per_pass_adds_large_sums_before_it_shuffles_them(spark, monkeypatch, count, most_sums):
+    def counted(rdd, *args):
+        shuffled.append(rdd.count())
+        return group_by(rdd, *args)
+
+    def draws(width):
+        return lambda _, shard: (np.random.default_rng(shard["id"]).random(width, np.float32),)
+
+    def fit(cells):
+        totals = []
+        for width in (1000, 4, 1000):
+            totals += cells.total(draws(width))
+            cells.update(lambda shard: {"id": shard["id"] + 1})
+        return totals
+
+    group_by, shuffled = RDD.groupBy, []
+    with Shards(spark.range(1000), ["id"], ["id"], count) as shards:
+        monkeypatch.setattr(shards_module, "SHARD_BYTES", 10_000)
+        monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+        stored = shards.flat_map(lambda *held: [shards_module._packed_row(*held)], shards_module._PACKED).toArrow()
+        alone = SimpleNamespace(exchange=lambda own: [own], relay=lambda start, extend: extend(start))
+        expected = fit(shards_module._Resident(stored.to_batches(), alone, shards_module._tree_order(count)))
+        totals = fit(shards)
+        monkeypatch.setattr(RDD, "groupBy", counted)
+        shards.total(draws(1000))
+    assert shuffled[0] <= most_sums
+    assert all(np.array_equal(a, b) for a, b in zip(totals, expected, strict=True))
+
+
+def test_shards_are_bundled_only_where_that_keeps_the_cores_busy():
+    tasks = [len(set(shards_module._bundles(count, 12))) for count in (8, 32, 85, 104, 960)]
+    assert tasks == [8, 32, 11, 20, 120]
+    assert shards_module._added_bundle([]) == []
+
+
 def test_a_large_autoencoder_is_the_same_without_shuffling_its_weights(spark, monkeypatch):
     def weights():
         return vae_fit(rows, "key", "values", 784, schedule=training.Schedule(2, patience=None)).trained.weights
