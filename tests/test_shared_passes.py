@@ -2,6 +2,7 @@ import os
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD, SparkContext, TaskContext
 
@@ -215,6 +216,28 @@ def test_a_large_autoencoder_is_the_same_without_shuffling_its_weights(spark, mo
     assert all(np.array_equal(a, b) for a, b in zip(in_step, weights(), strict=True))
 
 
+def test_images_that_fit_one_stage_as_bytes_train_there_to_the_same_weights(spark, monkeypatch):
+    def weights():
+        return vae_fit(rows, "key", "values", 784, hidden=4, schedule=training.Schedule(1)).trained.weights
+
+    rows = from_columns(spark, key=range(200), values=np.random.default_rng(0).integers(256, size=(200, 784)) / 255)
+    monkeypatch.setattr(training, "shard_count", lambda *_: 5)
+    monkeypatch.setattr(shards_module, "available_tasks", lambda _: 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(shards_module, "SHARD_BYTES", 2**15)
+        patch.setattr(Shards, "total", lambda *_: pytest.fail("a pass ran as a job"))
+        as_bytes = weights()
+    monkeypatch.setattr(training, "_compact", shards_module._arrays)
+    assert all(np.array_equal(a, b) for a, b in zip(as_bytes, weights(), strict=True))
+
+
+@pytest.mark.parametrize("value", [0.0, 1 / 255, 1.0, 0.5, 1e-9, -1 / 255, 256 / 255, np.inf, np.nan, None])
+def test_a_shard_gives_back_exactly_the_inputs_it_was_given(value):
+    examples = pa.table({"x": pa.array([[0.0, 1.0], [7 / 255, value]], pa.list_(pa.float32()))})
+    inputs = training._inputs(training._compact(examples), np.arange(2))
+    np.testing.assert_array_equal(inputs, np.array([[0.0, 1.0], [7 / 255, value]], np.float32), strict=True)
+
+
 def test_boosting_many_small_shards_collects_no_histograms(spark, examples, monkeypatch):
     monkeypatch.setattr("emberwick.models.trees.boosting.shard_count", lambda *_: 12)
     monkeypatch.setattr(shards_module, "available_tasks", lambda _: min(available_tasks(spark), 2))
