@@ -1,15 +1,19 @@
 """Question answering over documents: an index of embedded chunks, retrieval, prompts and answers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberwick.functions.arrays import to_arrow, to_numpy
+from emberwick.functions.columns import keyed_uniform
 from emberwick.functions.text import strip
 from emberwick.operators.generation import generate_text, render_prompts
-from emberwick.operators.inference import Loader, batch_predict, extract_answers
+from emberwick.operators.inference import Loader, batch_predict, extract_answers, shared_loader
 from emberwick.operators.search import Search
-from emberwick.operators.stored_index import StoredIndex
+from emberwick.operators.stored_index import PLACEMENT, StoredIndex, sampled_share
 from emberwick.operators.text import chunk_text
 from emberwick.workspace import store
 
@@ -29,19 +33,65 @@ ChunkIndex = DataFrame | StoredIndex
 _TIE_DECIMALS = 6
 
 
+def _placing_encoder(load_encoder: Loader, precision: str, place: Callable) -> Callable:
+    encode = load_encoder()
+
+    def model(texts: Sequence[str]) -> tuple:
+        # The cones must cover the vectors as they are stored, so these are rounded first.
+        vectors = to_arrow(encode(texts), pa.list_(pa.type_for_alias(precision)))
+        return vectors, *place(to_numpy(vectors))
+
+    return model
+
+
 def embed_text(
-    df: DataFrame, text: str, load_encoder: Loader, keep: Sequence[str], precision: str = "float", batch_size: int = 256
+    df: DataFrame,
+    text: str,
+    load_encoder: Loader,
+    keep: Sequence[str],
+    precision: str = "float",
+    batch_size: int = 256,
+    place: Callable | None = None,
 ) -> DataFrame:
-    """Each text's ``embedding`` in 'float' or 'double', from an encoder that returns a row of numbers per text."""
-    return batch_predict(df, [text], load_encoder, f"embedding array<{precision}>", keep, batch_size)
+    """Each text's ``embedding`` in 'float' or 'double', from an encoder that returns a row of numbers per text.
+
+    ``place``, from :meth:`StoredIndex.write`, adds each vector's cell before the vector leaves the Python worker.
+    """
+    schema = f"embedding array<{precision}>"
+    if place:
+        load_encoder, schema = partial(_placing_encoder, load_encoder, precision, place), f"{schema}, {PLACEMENT}"
+    return batch_predict(df, [text], load_encoder, schema, keep, batch_size)
 
 
 def build_index(
-    documents: DataFrame, load_encoder: Loader, max_chars: int = 800, precision: str = "float"
+    documents: DataFrame,
+    load_encoder: Loader,
+    max_chars: int = 800,
+    precision: str = "float",
+    place: Callable | None = None,
 ) -> DataFrame:
     """Cut documents with ``doc_id`` and ``text`` into ``chunk_no``, ``chunk`` and ``embedding``."""
     chunks = chunk_text(documents, "text", ["doc_id"], max_chars)
-    return embed_text(chunks, "chunk", load_encoder, chunks.columns, precision)
+    return embed_text(chunks, "chunk", load_encoder, chunks.columns, precision, place=place)
+
+
+def write_index(
+    documents: DataFrame, load_encoder: Loader, path: str, precision: str = "float", seed: int = 42
+) -> StoredIndex:
+    """Lay all rows of :func:`build_index` out by cell in the new folder ``path``. Each chunk is encoded once.
+
+    A seeded share of the documents goes first and gives the cells' centres. The chunks of the others then go from the
+    encoder straight to their folders. A retried task encodes again, so the same batch must give the same vectors.
+    """
+    share, load_shared = sampled_share(documents.count()), shared_loader(load_encoder)
+    goes_first = keyed_uniform(seed, "doc_id") < share
+
+    def chunks_of(part: DataFrame, place: Callable | None = None) -> DataFrame:
+        return build_index(part, load_shared, precision=precision, place=place)
+
+    first = chunks_of(documents.filter(goes_first))
+    rest = partial(chunks_of, documents.filter(~goes_first)) if share < 1 else None
+    return StoredIndex.write(first, CHUNK_KEY, path, seed=seed, share=share, rest=rest)
 
 
 def _hit_count(top_k) -> int:

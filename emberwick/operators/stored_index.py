@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emberwick.functions.arrays import to_numpy, unit_rows
@@ -25,6 +25,7 @@ from emberwick.operators.skew import TILE, tile
 from emberwick.workspace import store
 
 SAMPLE_BYTES = 64 * 2**20
+PLACEMENT = "cell int, _angle double, _length double"
 
 _FEWEST_SAMPLED_PER_CELL, _MOST_SAMPLED_PER_CELL = 4, 16
 _REFINEMENTS = 3
@@ -55,6 +56,11 @@ def _placed(centres: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, ...]:
     return cells, np.where(lengths > 0, np.arccos(cosines.clip(-1, 1)), 0), lengths
 
 
+def sampled_share(rows: int) -> float:
+    """A share of so many rows that is enough to find the centres of their cells."""
+    return min(_MOST_SAMPLED_PER_CELL * (math.isqrt(rows) + 1) / max(rows, 1), 1.0)
+
+
 @dataclass(frozen=True)
 class Cones:
     """For each cell its unit centre, its folder, its members' number, widest angle, and least and greatest length."""
@@ -99,28 +105,50 @@ class StoredIndex:
 
     @classmethod
     def write(
-        cls, df: DataFrame, key: Sequence[str], path: str, sample_bytes: int = SAMPLE_BYTES, seed: int = 42
+        cls,
+        df: DataFrame,
+        key: Sequence[str],
+        path: str,
+        sample_bytes: int = SAMPLE_BYTES,
+        seed: int = 42,
+        share: float = 1.0,
+        rest: Callable[[Callable | None], DataFrame] | None = None,
     ) -> "StoredIndex":
         """Lay all rows out in the new folder ``path``, and store the cones beside it in ``<path>_cells``.
 
         Only the centres come from a sample, of up to ``sample_bytes``; the cones cover every row.
+
+        ``df`` is read twice, and so goes through a scratch table. To keep that small, it may be just a random ``share``
+        of the rows. ``rest`` then makes the others once the centres are known: it gets a function from vectors to the
+        ``PLACEMENT`` columns and adds those. It gets None, and adds none, if ``df`` is too small to give the centres.
         """
-        spark, rows, rng = df.sparkSession, store(df), np.random.default_rng(seed)
-        count = rows.count()
-        (width,) = rows.select(F.size("embedding")).first() or (1,)
+        spark, seen, rng = df.sparkSession, Observation(), np.random.default_rng(seed)
+        rows = store(df.observe(seen, F.count("*").alias("rows"), F.max(F.size("embedding")).alias("width")))
+        stored, width = seen.get["rows"], seen.get["width"] or 1
+        count = round(stored / share)
         affordable = max(sample_bytes // (8 * width), _FEWEST_SAMPLED_PER_CELL)
         cells = min(math.isqrt(count) + 1, affordable // _FEWEST_SAMPLED_PER_CELL, MAX_CELLS)
-        keyed = rows.select(F.xxhash64(*map(named, key)).alias("key"), "embedding")
-        drawn = some_rows(keyed, "key", min(cells * _MOST_SAMPLED_PER_CELL, affordable), seed).toArrow()
+        if rest and stored < cells * _FEWEST_SAMPLED_PER_CELL:
+            return cls.write(rows.unionByName(rest(None)), key, path, sample_bytes, seed)
+        key_hash = F.xxhash64(*map(named, key))
+        keyed = rows.select(key_hash.alias("key"), "embedding")
+        drawn = some_rows(keyed, "key", min(cells * _MOST_SAMPLED_PER_CELL, affordable), seed, stored).toArrow()
         sample = unit_rows(to_numpy(drawn["embedding"]))
-        centres = _directions(sample[sample.any(axis=1)] if sample.any() else np.eye(1, width), cells, rng)
-        regions = _directions(centres, max(count * width * 8 // _FOLDER_BYTES, _FEWEST_FOLDERS), rng)
-        folders, _ = home_cells(regions, centres)
-
-        placed = with_outputs(rows, ["embedding"], partial(_placed, centres), "cell int, _angle double, _length double")
+        sample = sample if sample.any() else np.eye(1, width)
+        centres = _directions(sample[sample.any(axis=1)], cells, rng)
+        regions = max(count * width * 8 // _FOLDER_BYTES, _FEWEST_FOLDERS)
+        folders, _ = home_cells(_directions(centres, regions, rng), centres)
+
+        place = partial(_placed, centres)
+        placed = with_outputs(rows, ["embedding"], place, PLACEMENT)
+        if rest:
+            placed = rest(place).unionByName(placed)
         filed = placed.withColumn("folder", constant(folders.tolist(), "array<int>")[F.col("cell")])
-        in_order = filed.hint("rebalance", "folder").sortWithinPartitions("folder", "cell")
-        in_order.write.partitionBy("folder").parquet(path)
+        # Adaptive execution cannot split what one task sends to one folder, so a crowded folder is hashed into parts.
+        parts = np.bincount(folders[home_cells(centres, sample)[0]], minlength=regions) * regions // len(sample)
+        part = F.pmod(key_hash, constant(parts.clip(min=1).tolist(), "array<int>")[F.col("folder")])
+        dealt = filed.withColumn("_part", part).hint("rebalance", "folder", "_part").drop("_part")
+        dealt.sortWithinPartitions("folder", "cell").write.partitionBy("folder").parquet(path)
 
         extents = np.zeros((len(centres), 4))
         by_cell = spark.read.schema(filed.schema).parquet(path).groupBy("cell")

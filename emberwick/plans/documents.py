@@ -85,12 +85,12 @@ def rag_index_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, load_encoder: Loader = stand_ins.hashing_encoder
 ) -> DataFrame:
     """Cut the documents into chunks, embed them, and store them as ``chunk_index``, laid out for searches."""
-    return _laid_out(retrieval.build_index(_documents(spark, data_dir), load_encoder), out_dir).rows()
+    return _laid_out(_documents(spark, data_dir), load_encoder, out_dir).rows()
 
 
-def _laid_out(chunks: DataFrame, out_dir: str | None) -> StoredIndex:
-    folder = out_dir or new_folder(chunks.sparkSession, "index")
-    return StoredIndex.write(chunks, retrieval.CHUNK_KEY, f"{folder}/chunk_index")
+def _laid_out(documents: DataFrame, load_encoder: Loader, out_dir: str | None, precision: str = "float") -> StoredIndex:
+    folder = out_dir or new_folder(documents.sparkSession, "index")
+    return retrieval.write_index(documents, load_encoder, f"{folder}/chunk_index", precision)
 
 
 def _index(
@@ -102,10 +102,10 @@ def _index(
     """
     if index_dir:
         return StoredIndex.open(spark, f"{index_dir}/chunk_index")
-    chunks = retrieval.build_index(_documents(spark, data_dir), load_encoder, precision="double")
+    documents = _documents(spark, data_dir)
     if keep_in or _questions(spark, data_dir).count() >= _LAY_OUT_FROM_QUESTIONS:
-        return _laid_out(chunks, keep_in or scratch_folder(spark))
-    return store(chunks)
+        return _laid_out(documents, load_encoder, keep_in or scratch_folder(spark), precision="double")
+    return store(retrieval.build_index(documents, load_encoder, precision="double"))
 
 
 def rag_question_context(

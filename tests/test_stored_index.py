@@ -1,20 +1,26 @@
 """The index laid out by cell. The chunks and questions are made up for the tests."""
 
+import os
 import shutil
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from emberwick.operators import retrieval
+from emberwick.models.stand_ins import hashing_encoder
+from emberwick.operators import retrieval, stored_index
 from emberwick.operators.stored_index import StoredIndex
 from emberwick.plans import documents
+from emberwick.sources.tables import DOCUMENTS
+from emberwick.workspace import small_table, store
 from tests.support import as_frame, assert_rows, from_columns, rows_of
 
 _RNG = np.random.default_rng(4)
 TOPICS = _RNG.normal(size=(24, 32))
 CHUNKS = (np.repeat(TOPICS, 100, axis=0) + 0.1 * _RNG.normal(size=(2400, 32))) * _RNG.uniform(0.9, 1.1, (2400, 1))
 CHUNKS[[5, 2000]], CHUNKS[700:750] = 0, CHUNKS[750]
+TEXTS = [f"topic{number % 24} " * 3 + f"word{number} item{number % 97}" for number in range(6000)]
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +79,67 @@ def test_a_stored_index_gives_the_contexts_of_a_plain_scan(spark, small_dir, out
     documents.rag_index_build(spark, small_dir, out_dir)
     scanned = rows_of(documents.rag_question_context(spark, small_dir))
     assert_rows(documents.rag_question_context(spark, small_dir, index_dir=out_dir), scanned, tolerance=1e-6)
+
+
+def test_most_vectors_skip_the_scratch_table_and_none_is_encoded_twice(spark, tmp_path, out_dir, monkeypatch):
+    encoded, loaded, scratch = tmp_path / "encoded", tmp_path / "loaded", []
+
+    def load_counting_encoder():
+        encode = hashing_encoder(32)
+        with open(loaded, "a") as file:
+            file.write(f"{os.getpid()}\n")
+
+        def counting(texts):
+            with open(encoded, "a") as file:
+                file.write("." * len(texts))
+            return encode(texts)
+
+        return counting
+
+    def noting_store(df):
+        scratch.append(store(df))
+        return scratch[-1]
+
+    monkeypatch.setattr(stored_index, "store", noting_store)
+    small_table(spark, enumerate(TEXTS), DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    assert documents.rag_index_build(spark, str(tmp_path), out_dir, load_counting_encoder).count() == len(TEXTS)
+    assert sum(table.count() for table in scratch) < len(TEXTS) / 4
+    assert len(encoded.read_text()) == len(TEXTS)
+    workers = loaded.read_text().split()
+    assert len(workers) == len(set(workers))
+
+
+@pytest.mark.parametrize(
+    ("rows", "precision"),
+    [
+        pytest.param([*enumerate(TEXTS[:900]), (None, "no id"), (5, "id again"), (6, TEXTS[6])], "float", id="odd ids"),
+        pytest.param(list(enumerate([None, " ", "?", "tea\n" * 300, *TEXTS[:5]] * 100)), "double", id="odd texts"),
+        pytest.param(list(enumerate([None] * 5000 + TEXTS[:3])), "float", id="mostly null texts"),
+        pytest.param([(None, text) for text in TEXTS[:900]], "float", id="only null ids"),
+        pytest.param(list(enumerate([""] * 900)), "float", id="only blank texts"),
+        pytest.param([], "float", id="no documents"),
+    ],
+)
+def test_every_chunk_is_filed_within_its_cone(spark, out_dir, rows, precision):
+    def load_encoder():
+        encode = hashing_encoder(32)
+        return lambda texts: encode(texts).tolist()
+
+    corpus = small_table(spark, rows, DOCUMENTS)
+    retrieval.write_index(corpus, load_encoder, out_dir, precision)
+    index, plain = StoredIndex.open(spark, out_dir), retrieval.build_index(corpus, load_encoder, precision=precision)
+    assert index.rows().dtypes == plain.dtypes
+    assert rows_of(index.rows()) == rows_of(plain)
+    filed = index.filed.collect()
+    assert index.cones.sizes.sum() == len(filed)
+    for row in filed:
+        vector = np.array(row.embedding)
+        assert vector @ vector <= index.cones.bounds(vector[None])[0, row.cell]
+
+
+def test_several_tasks_write_what_one_task_sends_to_a_crowded_folder(spark, out_dir, many_partitions):
+    corpus = small_table(spark, enumerate(["the same text"] * 3000 + TEXTS[:300]), DOCUMENTS).coalesce(1)
+    retrieval.write_index(corpus, hashing_encoder, out_dir)
+    sizes = [pq.read_metadata(file).num_rows for file in Path(out_dir).glob("*/*.parquet")]
+    assert sum(sizes) == 3300
+    assert max(sizes) < 1500
