corpus_question_answering: stop repeating passes over the index

Symptom: Answering 200 questions read nearly all stored vectors three times.
Evidence: On 0.51 GB of documents the job read 7,232,088 rows in 44 stages, 23 of them scans. The scouting search, which finds each question a score to beat, ran twice at 1,272,082 rows a time, once only to learn the vectors' width. Its cells held 85% of the index, so it cost more than it could save.
Fix: Size the tiles once, from the questions as given, so that scouting runs at most once. Leave it out when the questions are few and their nearest cells already hold most rows; selective searches still skip folders.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1517 -> 1161 s, shuffle 3.29 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 3.50 GB, longest task 55 -> 55 s, peak JVM execution memory of a task 338 -> 304 MB; at 6 GB of input CPU 8296 -> 6510 s, shuffle 13.39 -> 13.58 GB, spill 0.00 -> 0.00 GB, read 34.35 -> 21.05 GB, longest task 93 -> 106 s, peak JVM execution memory of a task 541 -> 440 MB; with hot keys, at 1 GB of input CPU 496 -> 490 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.64 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 338 -> 271 MB.

@@ -4,6 +4,7 @@ A cell is a cone: a direction, the widest angle of a member to it, and the least
 That bounds the dot product of any query with anything in the cell (Ram and Gray, 2012). Cells that lie near each
 other share a folder, and are sorted within it. A search first reads each query's nearest cells for a score to beat,
 and then the cells whose bound reaches that score. Without clusters in the vectors, that is all of them.
+The first pass is left out if the queries are few and their nearest cells already hold most rows.
 """
 
 import math
@@ -31,6 +32,8 @@ _FEWEST_SAMPLED_PER_CELL, _MOST_SAMPLED_PER_CELL = 4, 16
 _REFINEMENTS = 3
 _FOLDER_BYTES, _FEWEST_FOLDERS = 2**28, 16
 _SCOUTED_CELLS = 3
+# Reading a stored vector into a Python worker costs about as much as comparing it with this many queries.
+_COMPARISONS_PER_READ = 1024
 # Cones are widened by this many radians, so that floating-point error cannot rule out a tie.
 _ANGLE_SLACK = 1e-5
 
@@ -92,6 +95,36 @@ class Cones:
         return (self.bounds(queries) >= floors[:, None]) & (self.sizes > 0)
 
 
+@dataclass(frozen=True)
+class _Route:
+    """Stored queries with their ``visits`` by shelf, all ``cells`` that they visit, and their number and bytes."""
+
+    planned: DataFrame
+    shelves: int
+    cells: np.ndarray
+    asking: int
+    size: int
+
+
+def _distinct(cells: DataFrame) -> np.ndarray:
+    return to_numpy(cells.distinct().toArrow().column(0))
+
+
+def _probing(planned: DataFrame) -> DataFrame:
+    return planned.withColumn("probes", F.flatten("visits")).drop("visits")
+
+
+def _route(queries: DataFrame, inputs: Sequence[str], choose: Callable, shelves: int) -> _Route:
+    """Plan each query's visits to the cells that ``choose`` flags for it, given its ``inputs``."""
+
+    def plan(*columns: np.ndarray) -> pa.Array:
+        return by_shelf(choose(*columns), shelves)
+
+    planned = store(with_outputs(queries, inputs, plan, "visits array<array<int>>").drop("floor"))
+    probing = _probing(planned)
+    return _Route(planned, shelves, _distinct(probing.select(F.explode("probes"))), *Search.size_of(probing))
+
+
 @dataclass(frozen=True)
 class StoredIndex:
     """The ``filed`` rows, each with its ``cell`` and ``folder``, and the cells' ``cones``.
@@ -168,42 +201,41 @@ class StoredIndex:
         """All rows, with the columns that they were given."""
         return self.filed.drop("cell", "folder")
 
-    def in_cells(self, cells: DataFrame) -> DataFrame:
-        """The filed rows of the cells in a table's only column. The folders of no other cell are read."""
-        wanted = to_numpy(cells.distinct().toArrow().column(0))
+    def in_cells(self, cells: DataFrame | np.ndarray) -> DataFrame:
+        """The filed rows of the cells in an array or a table's only column. The folders of no other cell are read."""
+        wanted = _distinct(cells) if isinstance(cells, DataFrame) else cells
         folders = np.unique(self.cones.folders[wanted])
         listed = [", ".join(map(str, [-1, *numbers])) for numbers in (folders, wanted)]
         return self.filed.filter("folder IN ({}) AND cell IN ({})".format(*listed))
 
-    def _probe(
-        self, search: Search, queries: DataFrame, inputs: Sequence[str], choose: Callable, broadcast_bytes: int
-    ) -> DataFrame:
-        """Compare each query with the cells that ``choose`` flags for it, given its ``inputs``."""
-        members = max(int(self.cones.sizes.sum()), 1)
-        side = tile_side(queries, members * members)
-        shelves = math.ceil(members / side)
-
-        def plan(*columns: np.ndarray) -> pa.Array:
-            return by_shelf(choose(*columns), shelves)
-
-        planned = store(with_outputs(queries, inputs, plan, "visits array<array<int>>").drop("floor"))
-        probing = planned.withColumn("probes", F.flatten("visits")).drop("visits")
-        corpus = self.in_cells(probing.select(F.explode("probes"))).select(
+    def _probe(self, search: Search, route: _Route, side: int, broadcast_bytes: int) -> DataFrame:
+        """Compare each query with the cells that it visits."""
+        corpus = self.in_cells(route.cells).select(
             *map(named, self.key), F.col("cell").alias("home_cell"), "cell", F.col("embedding").alias("vector")
         )
-        if search.size_of(probing)[1] <= broadcast_bytes:
-            return search.by_broadcast(probing, corpus, probed_blocks)
-        stops = planned.withColumn("probes", F.explode("visits")).drop("visits")
-        asking = stops.withColumn("shelf", F.col("probes")[0] % shelves)
-        tiled = tile(asking, corpus.withColumn("shelf", F.col("cell") % shelves), ["shelf"], 2 * side)
+        if route.size <= broadcast_bytes:
+            return search.by_broadcast(_probing(route.planned), corpus, probed_blocks)
+        stops = route.planned.withColumn("probes", F.explode("visits")).drop("visits")
+        asking = stops.withColumn("shelf", F.col("probes")[0] % route.shelves)
+        tiled = tile(asking, corpus.withColumn("shelf", F.col("cell") % route.shelves), ["shelf"], 2 * side)
         return search.in_tiles(*tiled, ["shelf", *TILE], probed_blocks)
 
     def search(self, queries: DataFrame, k: int, decimals: int, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
         """What :class:`Search` finds by dot product for distinct queries, with each match's ``home_cell``."""
         search, label = Search(k, cosine=False, decimals=decimals), F.struct(*queries.drop("vector").columns)
-        scouted = self._probe(search, queries, ["vector"], partial(self.cones.nearest, k), broadcast_bytes)
-        to_beat = (F.col("score") - 2 * 10.0**-decimals).alias("floor")
-        floors = scouted.filter(F.col("place") == k).select(label.alias("_query"), to_beat)
-        floored = queries.withColumn("_query", label).join(floors, "_query", "left").drop("_query")
-        floored = floored.withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
-        return self._probe(search, floored, ["vector", "floor"], self.cones.reaching, broadcast_bytes)
+        members = max(int(self.cones.sizes.sum()), 1)
+        side = tile_side(queries, members * members)
+        shelves = math.ceil(members / side)
+
+        nearest = _route(queries, ["vector"], partial(self.cones.nearest, k), shelves)
+        # Scouting reads the nearest cells twice. Without it, all cells are read once and compared with every query.
+        if 2 * self.cones.sizes[nearest.cells].sum() < members * (1 + nearest.asking / _COMPARISONS_PER_READ):
+            scouted = self._probe(search, nearest, side, broadcast_bytes)
+            to_beat = (F.col("score") - 2 * 10.0**-decimals).alias("floor")
+            floors = scouted.filter(F.col("place") == k).select(label.alias("_query"), to_beat)
+            floored = queries.withColumn("_query", label).join(floors, "_query", "left").drop("_query")
+            floored = floored.withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
+        else:
+            floored = queries.withColumn("floor", F.lit(-math.inf))
+        reaching = _route(floored, ["vector", "floor"], self.cones.reaching, shelves)
+        return self._probe(search, reaching, side, broadcast_bytes)

@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from emberwick.models.stand_ins import hashing_encoder
+from emberwick.models.stand_ins import hashing_encoder, overlap_reader
 from emberwick.operators import retrieval, stored_index
+from emberwick.operators.cell_index import probed_blocks
 from emberwick.operators.stored_index import StoredIndex
 from emberwick.plans import documents
 from emberwick.sources.tables import DOCUMENTS
@@ -143,3 +144,37 @@ def test_several_tasks_write_what_one_task_sends_to_a_crowded_folder(spark, out_
     sizes = [pq.read_metadata(file).num_rows for file in Path(out_dir).glob("*/*.parquet")]
     assert sum(sizes) == 3300
     assert max(sizes) < 1500
+
+
+@pytest.mark.parametrize("topics", [2, 24])
+def test_a_search_reads_no_more_vectors_than_the_index_holds(spark, folder, monkeypatch, topics):
+    """Queries on two topics scout once and search once; those on all topics only search."""
+    index, queries = StoredIndex.open(spark, f"{folder}/chunks"), TOPICS[:topics]
+    read = spark.sparkContext.accumulator(0)
+
+    def counting_blocks(asking, corpus):
+        read.add(len(corpus))
+        return probed_blocks(asking, corpus)
+
+    monkeypatch.setattr(stored_index, "probed_blocks", counting_blocks)
+    found = index.search(from_columns(spark, query=range(topics), vector=queries), 3, 6)
+    expected = [(number, *hit) for number, query in enumerate(queries) for hit in _best(query, 3)]
+    assert_rows(found.select("query", "doc_id", "chunk_no", "score", "place"), expected)
+    floors = np.array([_best(query, 3)[-1][2] - 2e-6 for query in queries])
+    passes = index.cones.nearest(3, queries), index.cones.reaching(queries, floors)
+    assert read.value == min(sum(index.cones.sizes @ flags.any(axis=0) for flags in passes), len(CHUNKS))
+
+
+@pytest.mark.parametrize("topics", [0, 2, 24])
+def test_odd_questions_get_the_answers_of_a_plain_scan(spark, folder, topics):
+    index, vectors = StoredIndex.open(spark, f"{folder}/chunks"), np.vstack([TOPICS, np.zeros(32)])
+
+    def load_encoder():
+        return lambda texts: vectors[[int(text or -1) for text in texts]]
+
+    odd = [(None, "1"), (0, "0"), (0, "1"), (98, None), (99, "")] if topics else []
+    rows = [*((topic, str(topic)) for topic in range(topics)), *odd]
+    questions = small_table(spark, rows, "item_id bigint, question string")
+    expected = rows_of(retrieval.quote_answers(questions, index.rows(), load_encoder, overlap_reader))
+    assert len(expected) == len(dict(rows))
+    assert_rows(retrieval.quote_answers(questions, index, load_encoder, overlap_reader), expected)
