retail_csv_ingest: count quotes and cut records in one scan

Symptom: A large export with line breaks in its values was read in full twice before any record was parsed.
Evidence: For 3,248,071 invoice lines the job read 16,271,708 rows and 538 MB in 12 stages, 7 of them scans. Two scans sent the same 3,249,669 text lines to Python, one to count quotes and one to join lines into records.
Fix: Each byte range judges from its first quotes whether it begins inside a value, and is cut while its quotes are counted. The exact counts then confirm every range; only a misjudged one brings back the second scan. Stray quotes still fall back to a task per file.
Effect: at 1 GB of input CPU 1080 -> 998 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 4.32 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5058 -> 4809 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 43.89 -> 26.26 GB, longest task 50 -> 49 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1018 -> 1067 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 4.33 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,31 +1,38 @@
 """The records of CSV files whose values hold line breaks, found by many tasks at once.
 
 Spark gives such a file to one task, because a byte range cannot tell whether it begins inside a value. But it does so
-exactly if an odd number of quotes comes before it. So one scan counts the quotes of each range, a running sum tells
-each range how it begins, and a second scan joins lines into records. Only the ends of records that cross from one
-range into the next are shuffled. Parsing the records is left to Spark.
+exactly if an odd number of quotes comes before it, and its own first quotes nearly always give that away. So one scan
+guesses how each range begins, joins its lines into records and counts its quotes. A running sum then checks every
+guess, and only a wrong one takes a second scan. Only the ends of records that cross from one range into the next are
+shuffled. Parsing the records is left to Spark.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from itertools import groupby, pairwise
-from operator import itemgetter
+from dataclasses import asdict, dataclass
+from itertools import chain, groupby, pairwise
+from operator import attrgetter, itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from emberwick.workspace import store
+from emberwick.workspace import small_table, store
 
 # A hash of a file's path, and the offset of a range in it.
 Range = tuple[int, int]
 
 _QUOTE = b'"'
 _WHOLE, _CONTINUED, _OPENED = range(3)
-_TALLIES = "file bigint, start bigint, quotes bigint, fits_outside boolean, fits_inside boolean"
+_TALLIES = "file bigint, start bigint, quotes bigint, fits_outside boolean, fits_inside boolean, cut_as_inside boolean"
 _PIECES = "file bigint, start bigint, kind bigint, is_header boolean, record binary"
+# A range holds back lines of about so many bytes while it waits for a quote that tells how it begins.
+_LOOK_AHEAD_BYTES = 2**18
+_BYTES_AT_ONCE = 2**19
 
 
 def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Range, Iterator[pa.Array]]]:
@@ -46,32 +53,52 @@ def _joined(lines: pa.Array, ends: np.ndarray | int) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), lines), b"\n")
 
 
-def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each range's quotes, and whether they all stand at the edges of values if it begins outside or inside one."""
-    for (file, start), stretches in _ranges(batches):
-        seen, fits_outside, fits_inside = 0, True, True
-        for lines in stretches:
-            data = np.pad(np.frombuffer(_joined(lines, len(lines))[0].as_py(), np.uint8), 1, constant_values=ord("\n"))
-            quotes = np.flatnonzero(data == ord(_QUOTE))
-            may_open, may_close = np.isin(data[quotes - 1], list(b',"\n')), np.isin(data[quotes + 1], list(b',"\r\n'))
-            is_even = (seen + np.arange(len(quotes))) % 2 == 0
-            fits_outside &= np.where(is_even, may_open, may_close).all()
-            fits_inside &= np.where(is_even, may_close, may_open).all()
-            seen += len(quotes)
-        tally = {"file": file, "start": start, "quotes": seen, "fits_outside": fits_outside, "fits_inside": fits_inside}
-        yield pa.RecordBatch.from_pylist([tally])
+@dataclass
+class _Tally:
+    """A range's quotes, and whether they all stand at the edges of values if it begins outside or inside one."""
 
+    file: int
+    start: int
+    quotes: int = 0
+    fits_outside: bool = True
+    fits_inside: bool = True
+    cut_as_inside: bool = False
 
-def _begun_inside(lines: DataFrame) -> set[Range] | None:
-    """The ranges that begin inside a value, or None if a stray quote makes counting unsafe.
+    def _add(self, lines: pa.Array) -> None:
+        data = np.pad(np.frombuffer(_joined(lines, len(lines))[0].as_py(), np.uint8), 1, constant_values=ord("\n"))
+        quotes = np.flatnonzero(data == ord(_QUOTE))
+        may_open, may_close = np.isin(data[quotes - 1], list(b',"\n')), np.isin(data[quotes + 1], list(b',"\r\n'))
+        is_even = (self.quotes + np.arange(len(quotes))) % 2 == 0
+        self.fits_outside &= np.where(is_even, may_open, may_close).all()
+        self.fits_inside &= np.where(is_even, may_close, may_open).all()
+        self.quotes += len(quotes)
+
+    def counted(self, lines: pa.Array) -> pa.Array:
+        """Add the range's next lines, and pass them on. Counting copies them, so it takes a slice at a time."""
+        step = len(lines) * _BYTES_AT_ONCE // lines.nbytes + 1
+        for first in range(0, len(lines), step):
+            self._add(lines.slice(first, step))
+        return lines
+
+    def fits(self, is_inside: bool) -> bool:
+        """Whether the range may begin this way."""
+        return self.fits_inside if is_inside else self.fits_outside
+
+    def seems_inside(self) -> bool:
+        """Whether the range begins inside a value. If both ways fit, the lines so far are taken to end outside one."""
+        return bool(self.start and self.fits_inside and (not self.fits_outside or self.quotes % 2))
+
+
+def _begun_inside(tallies: Iterable[_Tally]) -> set[Range] | None:
+    """The ranges that begin inside a value, from the tallies in order, or None if a stray quote makes counting unsafe.
 
     This takes a row per range, and Spark lists the ranges in this process anyway.
     """
     found = set()
-    for _, tallies in groupby(sorted(lines.mapInArrow(_tallies, _TALLIES).collect()), itemgetter(0)):
+    for _, of_file in groupby(tallies, attrgetter("file")):
         is_inside = False
-        for tally in tallies:
-            if not (tally.fits_inside if is_inside else tally.fits_outside):
+        for tally in of_file:
+            if not tally.fits(is_inside):
                 return None
             if is_inside:
                 found.add((tally.file, tally.start))
@@ -103,6 +130,50 @@ def _pieces(place: Range, stretches: Iterator[pa.Array], is_continued: bool) ->
         yield labelled(_joined(unfinished, len(unfinished)), _OPENED)
 
 
+def _guessed_pieces(tally: _Tally, stretches: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+    """Cut a range as its first quotes suggest, and fill in its tally. Once the guess fails, lines are only counted."""
+    counted, ahead = map(tally.counted, stretches), []
+    for lines in counted:
+        ahead.append(lines)
+        if not (tally.fits_outside and tally.fits_inside) or sum(held.nbytes for held in ahead) >= _LOOK_AHEAD_BYTES:
+            break
+    tally.cut_as_inside = tally.seems_inside()
+    # Unlike the list, its iterator lets go of the held lines once they are cut.
+    fitting = (lines for lines in chain(iter(ahead), counted) if tally.fits(tally.cut_as_inside))
+    return _pieces((tally.file, tally.start), fitting, tally.cut_as_inside)
+
+
+def _cut_by_guess(lines: DataFrame) -> tuple[DataFrame, list[_Tally]]:
+    """From one scan, the stored pieces of all ranges, and the ranges' tallies in order."""
+    schema, seen = StructType.fromDDL(f"{_PIECES}, tally struct<{_TALLIES}>"), Observation()
+    arrow_schema = to_arrow_schema(schema)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, stretches in _ranges(batches):
+            tally = _Tally(*place)
+            for pieces in _guessed_pieces(tally, stretches):
+                yield pieces.append_column("tally", pa.nulls(len(pieces), arrow_schema.field("tally").type))
+            yield pa.RecordBatch.from_pylist([{"tally": asdict(tally)}], arrow_schema)
+
+    tallied = lines.mapInArrow(cut, schema).observe(seen, F.collect_set("tally").alias("tallies"))
+    stored = store(tallied.filter(F.col("tally").isNull()).drop("tally"))
+    return stored, [_Tally(*row) for row in sorted(seen.get["tallies"])]
+
+
+def _cut_again(lines: DataFrame, pieces: DataFrame, begins_inside: dict[Range, bool]) -> DataFrame:
+    """Replace the pieces of some ranges, given how each of them really begins."""
+    spark = lines.sparkSession
+    shared = spark.sparkContext.broadcast(begins_inside)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, stretches in _ranges(batches):
+            if place in shared.value:
+                yield from _pieces(place, stretches, shared.value[place])
+
+    replaced = F.broadcast(small_table(spark, begins_inside, "file bigint, start bigint"))
+    return pieces.join(replaced, ["file", "start"], "anti").unionByName(store(lines.mapInArrow(cut, _PIECES)))
+
+
 def _stitched(parts: DataFrame) -> DataFrame:
     """The records that cross ranges, from their parts. A range has two of those at most."""
     opened_so_far = F.count_if(F.col("kind") == _OPENED).over(Window.partitionBy("file").orderBy("start", "kind"))
@@ -140,15 +211,11 @@ def split_records(spark: SparkSession, path: str) -> DataFrame | None:
         F.col("value").cast("binary").alias("line"),
     )
     with _steady_ranges(spark):
-        if (inside := _begun_inside(lines)) is None:
+        pieces, tallies = _cut_by_guess(lines)
+        if (inside := _begun_inside(tallies)) is None:
             return None
-        shared = spark.sparkContext.broadcast(inside)
-
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for place, stretches in _ranges(batches):
-                yield from _pieces(place, stretches, place in shared.value)
-
-        pieces = store(lines.mapInArrow(cut, _PIECES))
+        if misjudged := inside ^ {(tally.file, tally.start) for tally in tallies if tally.cut_as_inside}:
+            pieces = _cut_again(lines, pieces, {place: place in inside for place in misjudged})
     is_whole, record = F.col("kind") == _WHOLE, F.col("record")
     records = pieces.filter(is_whole).unionByName(_stitched(pieces.filter(~is_whole)), allowMissingColumns=True)
     length = F.length(record) - (F.substring(record, -1, 1) == F.lit(b"\r")).cast("int")

@@ -6,6 +6,7 @@ import random
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from emberwick.sources import csv_records
 from emberwick.sources.csv import read_csv
 from emberwick.sources.csv_records import split_records
 from tests.support import assert_rows, rows_of, settings
@@ -20,6 +21,18 @@ def short_ranges(spark):
         yield
 
 
+@pytest.fixture
+def lines_scanned(spark, monkeypatch):
+    count, ranges = spark.sparkContext.accumulator(0), csv_records._ranges
+
+    def counted(batch):
+        count.add(len(batch))
+        return batch
+
+    monkeypatch.setattr(csv_records, "_ranges", lambda batches: ranges(map(counted, batches)))
+    return count
+
+
 def _write(path, rows, header=("id", "note", "price"), encoding="utf-8", ending="\n") -> str:
     with open(path, "w", encoding=encoding, newline="") as file:
         csv.writer(file, lineterminator=ending).writerows([header, *rows])
@@ -69,3 +82,33 @@ def test_a_malformed_record_fails_the_read(spark, tmp_path):
     path = _write(tmp_path / "lines.csv", [(1, "a\nb", "cheap")])
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         read_csv(spark, path, SCHEMA, whole_file_bytes=0).collect()
+
+
+@pytest.mark.parametrize("plain_rows", [0, 400])
+def test_the_lines_are_scanned_once(spark, tmp_path, lines_scanned, plain_rows):
+    odd = [(1, 'a "long" note\n' * 30 + "ends", 2.0)] * 8 + [(None, None, None), (2, " a\r\nb ", None)]
+    rows = (odd + [(3, "plain", 1.0)] * plain_rows) * 3
+    path = tmp_path / "lines.csv"
+    assert_rows(read_csv(spark, _write(path, rows), SCHEMA, whole_file_bytes=0), rows)
+    assert lines_scanned.value == path.read_bytes().count(b"\n")
+
+
+@pytest.mark.parametrize("notes", [["7,no record,1\n" * 300] * 2, ["\n" * 7] * 900], ids=["no quotes", "either way"])
+def test_a_misjudged_range_is_cut_again(spark, tmp_path, lines_scanned, notes):
+    rows, path = [(number, note, 0.5) for number, note in enumerate(notes)], tmp_path / "lines.csv"
+    assert_rows(read_csv(spark, _write(path, rows), SCHEMA, whole_file_bytes=0), rows)
+    assert lines_scanned.value == 2 * path.read_bytes().count(b"\n")
+
+
+@pytest.mark.parametrize("stray", ['pipe 5"', '"never closed', '12" pizza'])
+def test_a_stray_quote_is_noticed_in_a_later_range(spark, tmp_path, stray):
+    plain = "1,plain,2\n" * 400
+    (tmp_path / "lines.csv").write_text(f'id,note,price\n2,"a\nb",1\n{plain}3,{stray},2\n{plain}')
+    assert split_records(spark, str(tmp_path)) is None
+
+
+@pytest.mark.parametrize("text", ["", "\n\n", "id,note,price\n"])
+def test_a_file_without_records_gives_none_of_them(spark, tmp_path, text):
+    (tmp_path / "lines.csv").write_text(text)
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1500"}):
+        assert_rows(split_records(spark, str(tmp_path)), [])
